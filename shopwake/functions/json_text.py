@@ -1,7 +1,5 @@
 """Strict JSON parsing that never raises, and the JSON form in which rows are written."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +10,6 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _WRITING = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the costly ``value`` evaluated once however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def parse_whole(text: Column, schema: str) -> Column:
     """``text`` as a value of ``schema``; null unless all of it is one well-formed JSON value that fits.
 
@@ -25,17 +18,13 @@ def parse_whole(text: Column, schema: str) -> Column:
     """
     framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(framed, f"items array<{schema}>, closed boolean, damaged string", _STRICT)
-    return once(
-        parsed,
-        lambda frame: F.when(
-            frame["closed"] & frame["damaged"].isNull() & (F.size(frame["items"]) == 1), F.get(frame["items"], 0)
-        ),
-    )
 
+    def content(frame: Column) -> Column:
+        intact = frame["closed"] & frame["damaged"].isNull() & (F.size(frame["items"]) == 1)
+        return F.when(intact, F.get(frame["items"], 0))
 
-def object_fields(text: Column) -> Column:
-    """The fields of a JSON object; null if ``text`` is anything else."""
-    return parse_whole(text, FIELDS)
+    # As the argument of a lambda, the frame is parsed once however often it is mentioned.
+    return F.transform(F.array(parsed), content)[0]
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -43,7 +32,17 @@ def parse_object(text: Column, schema: str) -> Column:
 
     Objects that fit are parsed once. Only the rare others are parsed again, to tell bad syntax from a bad field.
     """
-    return F.coalesce(parse_whole(text, schema), F.when(object_fields(text).isNotNull(), F.from_json(text, schema)))
+    is_object = parse_whole(text, FIELDS).isNotNull()
+    return F.coalesce(parse_whole(text, schema), F.when(is_object, F.from_json(text, schema)))
+
+
+def has_key(text: Column, key: str) -> Column:
+    """Whether a JSON object has a top-level key of the letters a-z, even with a null value.
+
+    Only text that holds the key, or some escaped letter, has to be parsed for it.
+    """
+    might = text.contains(f'"{key}"') | text.contains(r"\u006") | text.contains(r"\u007")
+    return might & F.array_contains(F.json_object_keys(text), key)
 
 
 def typed_fields(text: Column, path: Column) -> Column:

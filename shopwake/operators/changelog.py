@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwake.schema import DELETE, Table
@@ -45,6 +45,12 @@ def distinct_changes(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("seq", *columns).distinct()
 
 
+def without_copies(log: DataFrame) -> DataFrame:
+    """Whole rows, one per ``seq``. Spark applies the limit before the shuffle too, and it spares hashing wide rows."""
+    copy_no = F.row_number().over(Window.partitionBy("seq").orderBy("seq"))
+    return log.withColumn("__copy_no", copy_no).where(F.col("__copy_no") == 1).drop("__copy_no")
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """The whole row that comes last in ``order``, per key."""
     return _one_per_key(rows, keys, order, F.max_by)

@@ -10,45 +10,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwake.functions.json_text import FIELDS, object_fields, once, parse_object
+from shopwake.functions.json_text import FIELDS, has_key, parse_object
 from shopwake.functions.wire import AmountEncoding, read_integer, read_value
 from shopwake.schema import DATABASE, Table
 
 METADATA_PREFIX = "__"
 
+_METADATA = "__op:string,op:string,__source_ts_ms:string,source:struct<ts_ms:string>"
 _ENVELOPE = f"struct<before:{FIELDS},after:{FIELDS},op:string,source:struct<db:string,table:string,ts_ms:string>>"
 
 
-def open_messages(messages: DataFrame) -> DataFrame:
+def open_messages(messages: DataFrame, columns: Sequence[str] = ("id",)) -> DataFrame:
     """Parse the ``payload`` of every message, flat or wrapped, and add these columns:
 
     * ``is_object``: whether the payload is one well-formed JSON object;
-    * ``image``: the row's fields as text, null without a row. In a wrapped payload it is ``after``, else ``before``;
-    * ``image_path``: the JSON path at which the image lies;
+    * ``image``: a struct of the row's ``columns`` as text, null without a row. Other fields are skipped unread.
+      A payload with an ``after`` key is wrapped, and its row is ``after``, else ``before``;
+    * ``image_path``: the JSON path at which the row lies;
     * ``op`` and ``source_ts_ms``: the operation and its commit time.
     """
-    payload = F.col("payload")
+    row = ",".join(f"{name}:string" for name in columns)
+    schema = f"struct<{row},{_METADATA},before:struct<{row}>,after:struct<{row}>>"
+    parsed = _with_fields(messages, F.struct(parse_object(F.col("payload"), schema).alias("top")))
 
-    def describe(top: Column) -> Column:
-        wrapped = F.map_contains_key(top, "after")
-        return once(
-            F.when(wrapped | F.map_contains_key(top, "source"), F.from_json(payload, _ENVELOPE)),
-            lambda envelope: F.struct(
-                top.isNotNull().alias("is_object"),
-                F.when(wrapped, F.coalesce(envelope["after"], envelope["before"])).otherwise(top).alias("image"),
-                F.when(wrapped, image_path(envelope["after"].isNotNull())).otherwise("$").alias("image_path"),
-                F.coalesce(top["__op"], top["op"]).alias("op"),
-                read_integer(F.coalesce(top["__source_ts_ms"], envelope["source"]["ts_ms"])).alias("source_ts_ms"),
-            ),
-        )
+    top = F.col("top")
+    wrapped = F.struct(
+        F.coalesce(top["after"], top["before"]).alias("image"), image_path(top["after"].isNotNull()).alias("image_path")
+    )
+    flat = F.struct(
+        F.when(top.isNotNull(), F.struct(*(top[name].alias(name) for name in columns))).alias("image"),
+        F.lit("$").alias("image_path"),
+    )
+    is_wrapped = top["after"].isNotNull() | has_key(F.col("payload"), "after")
+    return _with_fields(parsed, F.when(is_wrapped, wrapped).otherwise(flat)).select(
+        *messages.columns,
+        top.isNotNull().alias("is_object"),
+        "image",
+        "image_path",
+        F.coalesce(top["__op"], top["op"]).alias("op"),
+        read_integer(F.coalesce(top["__source_ts_ms"], top["source"]["ts_ms"])).alias("source_ts_ms"),
+    )
 
-    return _with_fields(messages, once(object_fields(payload), describe))
+
+def all_image_fields() -> Column:
+    """For opened messages: every field of the row, declared or not, as a map of texts. This parses once more."""
+    envelope = F.from_json("payload", _ENVELOPE)
+    return F.when(F.col("image_path") == "$", F.from_json("payload", FIELDS)).otherwise(
+        F.coalesce(envelope["after"], envelope["before"])
+    )
 
 
 def decode(messages: DataFrame, table: Table, amounts: AmountEncoding = AmountEncoding.NUMBER) -> DataFrame:
     """The typed change log of a topic. Tombstones and rejects yield nothing; a bad field is null and spoils no other."""
     return (
-        open_messages(messages)
+        open_messages(messages, table.columns)
         .where(F.col("image").isNotNull())
         .select("seq", "arrived_at", "op", "source_ts_ms", *typed_columns(F.col("image"), table, amounts))
     )
@@ -56,11 +71,9 @@ def decode(messages: DataFrame, table: Table, amounts: AmountEncoding = AmountEn
 
 def rejects(messages: DataFrame) -> DataFrame:
     """The messages that are neither tombstones nor decodable, with the ``reason``."""
-    return (
-        open_messages(messages.where(F.col("payload").isNotNull()))
-        .where(F.col("image").isNull())
-        .select(*messages.columns, F.when(F.col("is_object"), "no_row_image").otherwise("not_an_object").alias("reason"))
-    )
+    reason = F.when(F.col("is_object"), "no_row_image").otherwise("not_an_object")
+    opened = open_messages(messages.where(F.col("payload").isNotNull()))
+    return opened.where(F.col("image").isNull()).select(*messages.columns, reason.alias("reason"))
 
 
 def open_envelopes(records: DataFrame, tables: Sequence[str], database: str = DATABASE) -> DataFrame:

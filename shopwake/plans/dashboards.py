@@ -15,10 +15,9 @@ from shopwake.functions.money import TOTAL
 from shopwake.functions.text import or_unknown
 from shopwake.functions.times import HOUR, instant, period_start
 from shopwake.operators.changelog import union_all
-from shopwake.plans.enrichment import enriched_orders
-from shopwake.plans.profiles import customer_profiles
-from shopwake.plans.revenue import closed_revenue_windows
-from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS
+from shopwake.plans.enrichment import ENRICHMENT_INPUTS, enriched_orders
+from shopwake.plans.profiles import PROFILE_INPUTS, customer_profiles
+from shopwake.plans.revenue import REVENUE_INPUTS, closed_revenue_windows
 from shopwake.sinks.bulk_files import read_bulk_files, write_bulk_files
 from shopwake.sources.folder import Folder
 from shopwake.workspace import new_folder
@@ -100,13 +99,11 @@ def _exact(published_amount: str) -> Column:
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = Folder(spark, data_dir)
-    return enriched_orders(folder.changes(ORDERS), folder.changes(CUSTOMERS))
+    return enriched_orders(*map(Folder(spark, data_dir).changes, ENRICHMENT_INPUTS))
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = Folder(spark, data_dir)
-    return closed_revenue_windows(folder.changes(ORDERS), folder.changes(PRODUCTS))
+    return closed_revenue_windows(*map(Folder(spark, data_dir).changes, REVENUE_INPUTS))
 
 
 def gold_tier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +133,7 @@ def revenue_time_range(
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Dashboard list: the customers with the highest reported spend."""
-    folder = Folder(spark, data_dir)
-    return top_spenders(customer_profiles(folder.changes(ORDERS), folder.changes(CUSTOMERS)), count)
+    return top_spenders(customer_profiles(*map(Folder(spark, data_dir).changes, PROFILE_INPUTS)), count)
 
 
 def export_search_bulk_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -27,6 +27,9 @@ _DOCUMENT_DEFAULTS = {
     "channel": "",
 }
 
+# What enrichment decodes of the two topics.
+ENRICHMENT_INPUTS = (ORDERS.only(["id", "customer_id", *_DOCUMENT_DEFAULTS]), CUSTOMERS.only(["id", *CARD_SOURCES]))
+
 
 def customer_card(deleted: Column) -> Column:
     """The card of a customer row, with empty text for its null fields; null if the customer is ``deleted``."""

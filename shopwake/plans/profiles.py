@@ -23,6 +23,9 @@ SPEND_FIELDS = (
     "channel string, channel_seq bigint"
 )
 
+# What profiles decode of the two topics.
+PROFILE_INPUTS = (ORDERS.only(["id", "status", *PURCHASE_COLUMNS]), CUSTOMERS.only(["id", *PROFILE_COLUMNS]))
+
 
 def spend_by(orders: DataFrame, *keys: str) -> DataFrame:
     """The spend summary of each group of orders."""

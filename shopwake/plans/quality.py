@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from shopwake.functions.money import TOTAL
 from shopwake.functions.text import ascii_lower, names_where
-from shopwake.operators.changelog import current_rows, distinct_changes, having, is_delete, union_all, union_tables
+from shopwake.operators.changelog import (
+    current_rows,
+    distinct_changes,
+    having,
+    is_delete,
+    union_all,
+    union_tables,
+    without_copies,
+)
 from shopwake.operators.joins import look_up
 from shopwake.operators.timeline import Timeline, previous
 from shopwake.schema import CUSTOMERS, OPS, ORDERS, PRODUCTS, TABLES, Field, Table
@@ -129,7 +137,7 @@ def fill_defaults(log: DataFrame, table: Table) -> DataFrame:
     """The log without its copies and with nulls replaced by column defaults; ``filled_columns`` lists where."""
     defaults = _defaults(table)
     filled = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in defaults)))
-    return log.distinct().withColumn("filled_columns", filled).fillna(defaults)
+    return without_copies(log).withColumn("filled_columns", filled).fillna(defaults)
 
 
 def default_profile(repaired: DataFrame, table: Table) -> DataFrame:

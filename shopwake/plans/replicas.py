@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from shopwake.functions.text import names_where
 from shopwake.functions.times import ceil_millis, instant, utc_date
-from shopwake.operators.changelog import current_rows, existing, having, is_delete, last_commits, union_tables
+from shopwake.operators.changelog import (
+    current_rows,
+    existing,
+    having,
+    is_delete,
+    last_commits,
+    union_tables,
+    without_copies,
+)
 from shopwake.operators.daily import daily_states
 from shopwake.operators.joins import look_up, matching
 from shopwake.operators.timeline import Timeline, following, max_before, previous, sum_before
@@ -118,7 +126,7 @@ def overtaken_changes(logs: DataFrame) -> DataFrame:
 def erase_deleted(customer_log: DataFrame) -> DataFrame:
     """The log without its copies, and without personal fields in any change of a customer who ended up deleted."""
     verdicts = having(customer_log, "id").groupBy("id").agg(F.max_by(is_delete(), "seq").alias("erased"))
-    marked = look_up(customer_log.distinct(), verdicts.where("erased"), ["id"]).fillna({"erased": False})
+    marked = look_up(without_copies(customer_log), verdicts.where("erased"), ["id"]).fillna({"erased": False})
     return marked.withColumns({name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_COLUMNS})
 
 

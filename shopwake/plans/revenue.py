@@ -33,6 +33,9 @@ MEASURE_FIELDS = f"order_count bigint, priced_count bigint, amount {TOTAL}"
 # All that revenue needs of an order change, besides its seq and op.
 SALE_COLUMNS = ("status", "created_at", "product_id", "total_amount")
 
+# What revenue decodes of the two topics.
+REVENUE_INPUTS = (ORDERS.only(SALE_COLUMNS), PRODUCTS.only(["id", "category"]))
+
 
 def in_windows(orders: DataFrame) -> DataFrame:
     """The orders that have a ``created_at``, with the ``window_start`` it falls into."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shopwake.functions.json_text import json_type, typed_fields
 from shopwake.functions.wire import AmountEncoding, read_value
-from shopwake.operators.changelog import having, newest_per_key, union_all, union_tables
-from shopwake.operators.messages import METADATA_PREFIX, open_messages
+from shopwake.operators.changelog import having, newest_per_key, union_tables
+from shopwake.operators.messages import METADATA_PREFIX, all_image_fields, open_messages
 from shopwake.operators.timeline import Timeline, previous
 from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Field, Table
 from shopwake.sinks.tables import save_table
@@ -26,7 +26,7 @@ def field_outcomes(messages: DataFrame, table: Table, amounts: AmountEncoding =
         return (
             F.when(read_value(image[field.name], field.type, amounts).isNotNull(), 3)
             .when(image[field.name].isNotNull(), 2)
-            .when(F.map_contains_key(image, field.name), 1)
+            .when(F.map_contains_key(all_image_fields(), field.name), 1)
             .otherwise(0)
         )
 
@@ -34,7 +34,8 @@ def field_outcomes(messages: DataFrame, table: Table, amounts: AmountEncoding =
         tallies = (F.count_if(F.col(field.name) == index).alias(name) for index, name in enumerate(_OUTCOMES))
         return F.struct(F.lit(field.name).alias("field_name"), *tallies)
 
-    outcomes = having(open_messages(messages), "image").select(*(outcome(field).alias(field.name) for field in fields))
+    opened = having(open_messages(messages, [field.name for field in fields]), "image")
+    outcomes = opened.select(*(outcome(field).alias(field.name) for field in fields))
     return outcomes.agg(F.array(*map(counts, fields)).alias("fields")).select(F.inline("fields"))
 
 

@@ -1,7 +1,8 @@
 """The shop's three source tables with their constraints, and the layouts in which their changes travel."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 DATABASE = "ecommerce"
 TOPIC_PREFIX = "cdc"
@@ -55,15 +56,16 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return self.ddl_of(self.columns)
+        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
     @property
     def topic(self) -> str:
         return f"{TOPIC_PREFIX}.{DATABASE}.{self.name}"
 
-    def ddl_of(self, columns: Sequence[str]) -> str:
-        types = {field.name: field.type for field in self.fields}
-        return ", ".join(f"{name} {types[name]}" for name in columns)
+    def only(self, columns: Sequence[str]) -> Self:
+        """The table narrowed to some of its columns, in the given order."""
+        by_name = {field.name: field for field in self.fields}
+        return replace(self, fields=tuple(by_name[name] for name in columns))
 
 
 _ROW_TIMES = (Field("created_at", "timestamp", required=False), Field("updated_at", "timestamp", required=False))

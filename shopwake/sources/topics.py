@@ -24,5 +24,5 @@ class TopicSource(ABC):
         return union_tables({table: self.messages(table) for table in TABLES})
 
     def changes(self, table: Table) -> DataFrame:
-        """A table's topic, decoded into a typed change log."""
+        """A table's topic, decoded into a typed change log. Of a narrowed table, just its columns are parsed."""
         return decode(self.messages(table), table, self.amounts)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwake.operators.changelog import without_copies
 from shopwake.plans.quality import broken_order_rules
 from shopwake.schema import ORDERS
 from shopwake.sinks.tables import AppendLog
@@ -51,8 +52,8 @@ class OrderQualityGate(MicroBatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_sound = F.col("failed_rules") == ""
-        self.clean.append_new(batch.where(is_sound).distinct())
-        self.quarantine.append_new(batch.where(~is_sound).distinct())
+        self.clean.append_new(without_copies(batch.where(is_sound)))
+        self.quarantine.append_new(without_copies(batch.where(~is_sound)))
 
     def result(self) -> DataFrame:
         """The verdict on every change in either table."""

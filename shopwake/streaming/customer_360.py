@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwake.operators.changelog import having, newest_per_key, rows_of, union_all, union_tables
+from shopwake.operators.changelog import having, newest_per_key, rows_of, union_all
 from shopwake.operators.joins import matching
 from shopwake.plans.profiles import (
     PROFILE_COLUMNS,
+    PROFILE_INPUTS,
     PURCHASE_COLUMNS,
     SPEND_FIELDS,
     latest_profiles,
@@ -23,11 +24,11 @@ from shopwake.plans.rules import is_live
 from shopwake.schema import CUSTOMERS, ORDERS
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
-from shopwake.streaming.job import UpsertJob, stacked_logs
+from shopwake.streaming.job import UpsertJob, stacked_logs, stacked_topics
 from shopwake.streaming.state import StateChange
 
 _SPEND = f"customer_id bigint, {SPEND_FIELDS}"
-_PROFILES = f"customer_id bigint, {CUSTOMERS.ddl_of(PROFILE_COLUMNS)}, versions bigint, profile_seq bigint"
+_PROFILES = f"customer_id bigint, {CUSTOMERS.only(PROFILE_COLUMNS).ddl}, versions bigint, profile_seq bigint"
 _BLOCKS = f"customer_id bigint, block bigint, batch_id bigint, {SPEND_FIELDS}"
 
 # Orders whose ids differ only in this many low bits share a block.
@@ -57,12 +58,7 @@ class Customer360(_Profiles):
     name = "customer-360"
 
     def stream(self, source: TopicSource) -> DataFrame:
-        return union_tables(
-            {
-                ORDERS: source.changes(ORDERS).select("seq", "op", "status", "id", *PURCHASE_COLUMNS),
-                CUSTOMERS: source.changes(CUSTOMERS).select("seq", "id", *PROFILE_COLUMNS),
-            }
-        )
+        return stacked_topics(source, PROFILE_INPUTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch)

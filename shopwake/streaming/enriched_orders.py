@@ -8,6 +8,7 @@ from shopwake.operators.joins import look_up, matching
 from shopwake.plans.enrichment import (
     CARD_FIELDS,
     CARD_SOURCES,
+    ENRICHMENT_INPUTS,
     customer_card,
     customer_cards,
     last_order_changes,
@@ -39,8 +40,8 @@ class EnrichedOrders(UpsertJob):
     newest_by = ("seq",)
 
     def stream(self, source: TopicSource) -> DataFrame:
-        orders = source.changes(ORDERS).drop("source_ts_ms", "unit_price", "created_at", "updated_at")
-        return union_tables({ORDERS: orders, CUSTOMERS: customer_cards(source.changes(CUSTOMERS))})
+        orders, customers = map(source.changes, ENRICHMENT_INPUTS)
+        return union_tables({ORDERS: orders.drop("source_ts_ms"), CUSTOMERS: customer_cards(customers)})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch)
@@ -72,7 +73,7 @@ class RefreshedOrders(UpsertJob):
     """
 
     name = "enriched-orders-refreshed"
-    schema = f"order_id bigint, {ORDERS.ddl_of(_REFRESHED_COLUMNS)}, {CARD_FIELDS}"
+    schema = f"order_id bigint, {ORDERS.only(_REFRESHED_COLUMNS).ddl}, {CARD_FIELDS}"
     keys = ("order_id",)
 
     def stream(self, source: Folder) -> DataFrame:

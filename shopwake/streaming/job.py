@@ -96,7 +96,7 @@ class MicroBatchJob(StreamJob):
 
         Deletes stay, flagged as ``deleted``, so that an older change which is read later cannot undo them.
         """
-        schema = f"id bigint, seq bigint, deleted boolean, {table.ddl_of(columns)}"
+        schema = f"id bigint, seq bigint, deleted boolean, {table.only(columns).ddl}"
         rows = self.state(table.name, schema, "id", partial(newest_per_key, keys=["id"]))
         return rows.add(last_changes(rows_of(batch, table), *columns), batch_id)
 
@@ -143,6 +143,11 @@ class UpsertJob(MicroBatchJob):
         return self.table.read()
 
 
+def stacked_topics(source: TopicSource, tables: Sequence[Table]) -> DataFrame:
+    """Several decoded topics as one stream: ``source_table``, ``seq``, ``op`` and the columns of each table."""
+    return union_tables({table: source.changes(table).select("seq", "op", *table.columns) for table in tables})
+
+
 def stacked_logs(source: Folder, columns: Mapping[Table, Sequence[str]]) -> DataFrame:
     """Several change logs as one stream: ``source_table``, ``seq``, ``op``, ``id`` and the given columns of each."""
     return union_tables({table: source.log(table).select("seq", "op", "id", *names) for table, names in columns.items()})

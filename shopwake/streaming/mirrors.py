@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwake.operators.changelog import having, last_changes
-from shopwake.operators.messages import METADATA_PREFIX, open_messages, typed_columns
+from shopwake.operators.messages import METADATA_PREFIX, all_image_fields, open_messages, typed_columns
 from shopwake.schema import ORDERS
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
@@ -46,11 +46,11 @@ class EvolvingOrdersMirror(UpsertJob):
         def is_added(field: Column) -> Column:
             return ~field["key"].isin(ORDERS.columns) & ~field["key"].startswith(METADATA_PREFIX)
 
-        return having(open_messages(source.messages(ORDERS)), "image").select(
+        return having(open_messages(source.messages(ORDERS), ORDERS.columns), "image").select(
             "seq",
             "op",
             *typed_columns(F.col("image"), ORDERS, source.amounts),
-            F.filter(F.map_entries("image"), is_added).alias("added"),
+            F.filter(F.map_entries(all_image_fields()), is_added).alias("added"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

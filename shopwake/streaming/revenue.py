@@ -15,6 +15,7 @@ from shopwake.plans.revenue import (
     LATENESS_SECONDS,
     MEASURE_FIELDS,
     MEASURES,
+    REVENUE_INPUTS,
     SALE_COLUMNS,
     WINDOW_SECONDS,
     in_windows,
@@ -28,7 +29,7 @@ from shopwake.plans.rules import is_counted, is_live
 from shopwake.schema import CREATE, ORDERS, PRODUCTS
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
-from shopwake.streaming.job import UpsertJob, first_sightings, stacked_logs
+from shopwake.streaming.job import UpsertJob, first_sightings, stacked_logs, stacked_topics
 
 _SALES = f"window_start timestamp, product_id bigint, {MEASURE_FIELDS}"
 _VERSIONS = "product_id bigint, category string, versions bigint"
@@ -63,8 +64,7 @@ class Revenue5m(_CategoryRevenue):
     name = "revenue-5m"
 
     def stream(self, source: TopicSource) -> DataFrame:
-        orders = source.changes(ORDERS).select("seq", "op", *SALE_COLUMNS)
-        return union_tables({ORDERS: orders, PRODUCTS: source.changes(PRODUCTS).select("seq", "id", "category")})
+        return stacked_topics(source, REVENUE_INPUTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch)
