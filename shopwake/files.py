@@ -11,7 +11,8 @@ class Location:
     """A path on the Hadoop file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -21,8 +22,12 @@ class Location:
         return self._file_system.exists(self._path.suffix(f"/{child}"))
 
     def children(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)] if self.exists() else []
+        """The names in this folder; none if it does not exist. They leave the JVM in one call, not one each."""
+        if not self.exists():
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._path))
+        listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def size(self) -> tuple[int, int]:
         """The number of files at or below this path, and their bytes."""

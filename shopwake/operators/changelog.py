@@ -2,7 +2,9 @@
 
 A change log has ``seq`` (order of arrival), ``arrived_at``, ``op``, ``source_ts_ms`` (commit time) and the whole
 source row, keyed by ``id``. Rows that share a ``seq`` are copies. Only an ``op`` of exactly ``d`` deletes.
-States are found by aggregation, so each task reduces a hot id to one row before anything is shuffled.
+
+Picking one row per key is written as ``row_number() = 1``. Spark plans that as a group limit on both sides of the
+shuffle, so each task reduces a hot key to a single row before anything is sent.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -46,19 +48,18 @@ def distinct_changes(log: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def without_copies(log: DataFrame) -> DataFrame:
-    """Whole rows, one per ``seq``. Spark applies the limit before the shuffle too, and it spares hashing wide rows."""
-    copy_no = F.row_number().over(Window.partitionBy("seq").orderBy("seq"))
-    return log.withColumn("__copy_no", copy_no).where(F.col("__copy_no") == 1).drop("__copy_no")
+    """Whole rows, one per ``seq``. Unlike ``distinct``, this does not hash wide rows."""
+    return oldest_per_key(log, ["seq"])
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """The whole row that comes last in ``order``, per key."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.desc)
 
 
 def oldest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """The whole row that comes first in ``order``, per key."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.asc)
 
 
 def last_changes(log: DataFrame, *columns: str, order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -82,8 +83,8 @@ def current_rows(log: DataFrame, *columns: str) -> DataFrame:
     return existing(last_changes(log, *columns))
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), position).alias("__row"))
-    return picked.select(*(name if name in keys else f"__row.{name}" for name in rows.columns))
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
+) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(direction, order)))
+    return rows.withColumn("__place", place).where(F.col("__place") == 1).drop("__place")

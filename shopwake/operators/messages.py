@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopwake.functions.json_text import FIELDS, has_key, parse_object
 from shopwake.functions.wire import AmountEncoding, read_integer, read_value
+from shopwake.operators.changelog import having
 from shopwake.schema import DATABASE, Table
 
 METADATA_PREFIX = "__"
@@ -69,11 +70,15 @@ def decode(messages: DataFrame, table: Table, amounts: AmountEncoding = AmountEn
     )
 
 
+def reject_reason() -> Column:
+    """For opened messages: why one cannot be decoded; null if it can, or if it is a tombstone."""
+    reason = F.when(F.col("is_object"), "no_row_image").otherwise("not_an_object")
+    return F.when(F.col("payload").isNotNull() & F.col("image").isNull(), reason)
+
+
 def rejects(messages: DataFrame) -> DataFrame:
     """The messages that are neither tombstones nor decodable, with the ``reason``."""
-    reason = F.when(F.col("is_object"), "no_row_image").otherwise("not_an_object")
-    opened = open_messages(messages.where(F.col("payload").isNotNull()))
-    return opened.where(F.col("image").isNull()).select(*messages.columns, reason.alias("reason"))
+    return having(open_messages(messages).select(*messages.columns, reject_reason().alias("reason")), "reason")
 
 
 def open_envelopes(records: DataFrame, tables: Sequence[str], database: str = DATABASE) -> DataFrame:

@@ -1,6 +1,6 @@
 """The capture side: making topic messages from envelopes and table exports, and auditing the envelopes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,11 @@ def snapshot_messages(dump: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def snapshot_all(dump: Callable[[Table], DataFrame]) -> DataFrame:
+    """The snapshot messages of all source tables, whose exports ``dump`` reads."""
+    return union_all(snapshot_messages(dump(table), table) for table in TABLES)
+
+
 def order_amounts(records: DataFrame) -> DataFrame:
     """The exact amounts of every order envelope, which the capture writes as base64 strings."""
     image = F.coalesce("after", "before")
@@ -150,9 +155,7 @@ def _digest(image: str) -> Column:
 
 def initial_snapshot_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every row of the three table exports, one folder per topic, so that consumers start from the full state."""
-    folder = Folder(spark, data_dir)
-    messages = union_all(snapshot_messages(folder.dump(table), table) for table in TABLES)
-    return save_table(messages, output, partition_by=["topic"])
+    return save_table(snapshot_all(Folder(spark, data_dir).dump), output, partition_by=["topic"])
 
 
 def decode_binary_decimals(spark: SparkSession, data_dir: str) -> DataFrame:

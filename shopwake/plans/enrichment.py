@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwake.functions.text import or_empty
+from shopwake.functions.times import elapsed, utc_date
 from shopwake.operators.asof import asof_join
 from shopwake.operators.changelog import current_rows, distinct_changes, having, is_delete, newest_per_key
+from shopwake.operators.joins import look_up
 from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS
 from shopwake.sinks.tables import save_table
 from shopwake.sources.folder import Folder
@@ -78,6 +80,33 @@ def enrich_every_change(order_log: DataFrame, customer_log: DataFrame) -> DataFr
     return with_customer_at_arrival(changes, customer_cards(customer_log), shaped_like=order_log)
 
 
+def missed_customers(order_log: DataFrame, customer_log: DataFrame) -> DataFrame:
+    """Per day of arrival and ``reason``: the order changes that found no customer.
+
+    Where the customer ``arrived_later``, ``longest_wait_seconds`` says how long orders would have had to be held back.
+    """
+    customers = customer_log.select(F.col("id").alias("customer_id"), "seq", "arrived_at", is_delete().alias("gone"))
+    firsts = customers.groupBy("customer_id").agg(F.min_by("arrived_at", "seq").alias("known_from"))
+    changes = distinct_changes(order_log.where(~is_delete()), "id", "customer_id", "arrived_at")
+    met = asof_join(changes, customers, "customer_id", "seq", "gone", shaped_like=order_log)
+    reason = (
+        F.when(F.col("customer_id").isNull(), "no_customer_id")
+        .when(F.col("known_from").isNull(), "never_seen")
+        .when(F.col("gone"), "deleted")
+        .otherwise("arrived_later")
+    )
+    wait = F.when(reason == "arrived_later", elapsed("arrived_at", "known_from"))
+    return (
+        look_up(met.where(~F.col("gone").eqNullSafe(False)), firsts, ["customer_id"])
+        .groupBy(utc_date("arrived_at").alias("arrival_date"), reason.alias("reason"))
+        .agg(
+            F.count("*").alias("change_count"),
+            F.count_distinct("id").alias("order_count"),
+            F.max(wait).alias("longest_wait_seconds"),
+        )
+    )
+
+
 def purchase_facts(order_log: DataFrame, customer_log: DataFrame, product_log: DataFrame) -> DataFrame:
     """Each current order with the tier, city, category and list price that had been committed when it was placed."""
 
@@ -103,6 +132,12 @@ def enriched_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_every_change(folder.log(ORDERS), folder.log(CUSTOMERS))
 
 
+def enrichment_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why order documents lack their customer: not named, never seen, deleted, or arrived after the order."""
+    folder = Folder(spark, data_dir)
+    return missed_customers(folder.log(ORDERS), folder.log(CUSTOMERS))
+
+
 def order_facts_at_purchase(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write an order fact table with the customer and product attributes that held at the time of purchase."""
     folder = Folder(spark, data_dir)

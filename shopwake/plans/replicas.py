@@ -40,28 +40,34 @@ def table_before(log: DataFrame, table: Table, moment: Column) -> DataFrame:
     return existing(last_commits(committed, *table.columns)).select(*table.columns, "source_ts_ms")
 
 
+def dumped_at(dump: DataFrame) -> Column:
+    """The moment that an export shows."""
+    return dump.select(F.max("dumped_at")).scalar()
+
+
 def changes_since_dump(log: DataFrame, dump: DataFrame, table: Table) -> DataFrame:
     """The last change per id committed since the export, with whether it ``deleted`` and its ``merge_action``."""
-    changes = last_commits(log.where(F.col("source_ts_ms") >= ceil_millis(_dumped_at(dump))), *table.columns)
+    changes = last_commits(log.where(F.col("source_ts_ms") >= ceil_millis(dumped_at(dump))), *table.columns)
     exported = dump.select("id", F.lit("updated").alias("merge_action"))
     return changes.join(exported, "id", "left").fillna({"merge_action": "inserted"})
 
 
+def mismatched_rows(log: DataFrame, dump: DataFrame, table: Table) -> DataFrame:
+    """Each ``id`` whose ``dumped`` row is not the one ``logged`` for the moment of the export; either may be null."""
+    row = F.struct(*(name for name in table.columns if name != "id"))
+    logged = table_before(log, table, dumped_at(dump)).select("id", row.alias("logged"))
+    both = logged.join(dump.select("id", row.alias("dumped")), "id", "full")
+    return both.where(~F.col("logged").eqNullSafe(F.col("dumped")))
+
+
 def disagreements(log: DataFrame, dump: DataFrame, table: Table) -> DataFrame:
-    """The ids on which an export and the state rebuilt from the log for that moment disagree, and in which columns."""
+    """The ids on which an export and the log disagree, and in which columns."""
+    logged, dumped = F.col("logged"), F.col("dumped")
+    finding = F.when(logged.isNull(), "missing_in_log").when(dumped.isNull(), "missing_in_dump").otherwise("different")
     compared = sorted(name for name in table.columns if name != "id")
-    logged = table_before(log, table, _dumped_at(dump)).select("id", F.struct(*compared).alias("logged"))
-    dumped = dump.select("id", F.struct(*compared).alias("dumped"))
-    finding = (
-        F.when(F.col("logged").isNull(), "missing_in_log")
-        .when(F.col("dumped").isNull(), "missing_in_dump")
-        .otherwise("different")
-    )
-    differing = names_where({name: ~F.col("logged")[name].eqNullSafe(F.col("dumped")[name]) for name in compared})
-    return (
-        logged.join(dumped, "id", "full")
-        .where(~F.col("logged").eqNullSafe(F.col("dumped")))
-        .select("id", finding.alias("finding"), F.when(finding == "different", differing).alias("differing_columns"))
+    differing = names_where({name: ~logged[name].eqNullSafe(dumped[name]) for name in compared})
+    return mismatched_rows(log, dump, table).select(
+        "id", finding.alias("finding"), F.when(finding == "different", differing).alias("differing_columns")
     )
 
 
@@ -130,10 +136,6 @@ def erase_deleted(customer_log: DataFrame) -> DataFrame:
     return marked.withColumns({name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_COLUMNS})
 
 
-def _dumped_at(dump: DataFrame) -> Column:
-    return dump.select(F.max("dumped_at")).scalar()
-
-
 def customers_current(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collapse the customer change log into a table of the current customers."""
     return save_table(current_table(Folder(spark, data_dir).log(CUSTOMERS), CUSTOMERS), output)

@@ -19,9 +19,9 @@ from shopwake.operators.joins import look_up
 from shopwake.operators.lateness import closing_seqs, watermark_marks
 from shopwake.plans.rules import is_counted, is_live
 from shopwake.schema import ORDERS, PRODUCTS
-from shopwake.sinks.tables import save_table
+from shopwake.sinks.tables import KeyedTable
 from shopwake.sources.folder import Folder
-from shopwake.workspace import materialize
+from shopwake.workspace import materialize, new_folder
 
 WINDOW_SECONDS = 5 * MINUTE
 LATENESS_SECONDS = 5
@@ -30,6 +30,12 @@ CANDIDATE_DELAYS = (LATENESS_SECONDS, MINUTE, 5 * MINUTE, HOUR, DAY)
 MEASURES = ("order_count", "priced_count", "amount")
 MEASURE_FIELDS = f"order_count bigint, priced_count bigint, amount {TOTAL}"
 
+REVENUE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, category string, order_count bigint, total_revenue double, "
+    "avg_order_value double"
+)
+REVENUE_KEYS = ("window_start", "category")
+
 # All that revenue needs of an order change, besides its seq and op.
 SALE_COLUMNS = ("status", "created_at", "product_id", "total_amount")
 
@@ -172,9 +178,11 @@ def _reported_revenue(counted: DataFrame, product_changes: DataFrame) -> DataFra
 
 
 def revenue_5m_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recompute five-minute category revenue over the whole history and write it to a revenue table."""
+    """Recompute five-minute category revenue over the whole history and upsert it into a revenue table."""
     folder = Folder(spark, data_dir)
-    return save_table(all_revenue_windows(folder.log(ORDERS), folder.log(PRODUCTS)), output)
+    table = KeyedTable(spark, output or new_folder(spark, "revenue"), REVENUE_SCHEMA, REVENUE_KEYS)
+    table.upsert(all_revenue_windows(folder.log(ORDERS), folder.log(PRODUCTS)))
+    return table.read()
 
 
 def revenue_overcount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Size-limited bulk requests for a search store: an action line and a document line per document."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwake.files import escape_glob
@@ -13,6 +13,11 @@ MAX_REQUEST_BYTES = 2 * 1024 * 1024
 _ACTION_START = '{"index":{'
 
 
+def action_line(action: str, index_name: Column, doc_id: Column) -> Column:
+    """The line of a bulk request that says to ``index`` or ``delete`` a document."""
+    return F.to_json(F.struct(F.struct(index_name.alias("_index"), doc_id.alias("_id")).alias(action)))
+
+
 def write_bulk_files(documents: DataFrame, path: str, max_bytes: int = MAX_REQUEST_BYTES) -> None:
     """Replace the export at ``path`` by ``documents (index_name, doc_id, document)``, which are flat JSON objects.
 
@@ -21,11 +26,11 @@ def write_bulk_files(documents: DataFrame, path: str, max_bytes: int = MAX_REQUE
     """
     spark = documents.sparkSession
     room = max_bytes // 16
-    action = F.struct(F.struct(F.col("index_name").alias("_index"), F.col("doc_id").alias("_id")).alias("index"))
+    action = action_line("index", F.col("index_name"), F.col("doc_id"))
     entries = documents.select(
         "doc_id",
         F.pmod(F.xxhash64("doc_id"), F.lit(4 * int(spark.conf.get("spark.sql.shuffle.partitions")))).alias("shard"),
-        F.concat(F.to_json(action), F.lit("\n"), "document").alias("entry"),
+        F.concat(action, F.lit("\n"), "document").alias("entry"),
     )
 
     size = F.octet_length("entry") + 1

@@ -7,7 +7,7 @@ clean-up, and a plan that is still reading older commits stays valid. A folder h
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from shopwake.files import Location
 
 _NAME = re.compile(r"(\d{10})-since-(\d{10})-(.+)")
+_TABLE_NAME = re.compile(r"[A-Za-z][\w-]*")
 _MARKER = "_SUCCESS"
 
 
@@ -63,3 +64,11 @@ class CommitFolder:
     def _all(self) -> list[Commit]:
         names = filter(None, map(_NAME.fullmatch, self._location.children()))
         return sorted(Commit(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names)
+
+
+def obsolete_below(spark: SparkSession, path: str, depth: int = 3) -> Iterator[str]:
+    """The obsolete commits of every table at ``path`` or up to ``depth`` folders below it."""
+    yield from (commit.path for commit in CommitFolder(spark, path).obsolete())
+    if depth:
+        for name in sorted(filter(_TABLE_NAME.fullmatch, Location(spark, path).children())):
+            yield from obsolete_below(spark, f"{path}/{name}", depth - 1)

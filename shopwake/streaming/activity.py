@@ -23,7 +23,7 @@ _SIGNUPS = "period timestamp, customer_id bigint, signed_up_at timestamp"
 _PLACEMENTS = "period timestamp, customer_id bigint, order_id bigint, ordered_at timestamp"
 
 
-class CustomerSessions(UpsertJob):
+class CustomerSessions(UpsertJob[Folder]):
     """Each customer's new orders, grouped into sessions that a pause of more than 30 minutes ends.
 
     Orders in the same half hour of the clock always share a session, so the state holds one summary per customer and
@@ -55,7 +55,7 @@ class CustomerSessions(UpsertJob):
         self.publish(union_all([grown, absorbed]), batch_id, deleted=F.col("order_count").isNull())
 
 
-class SignupOrders(MicroBatchJob):
+class SignupOrders(MicroBatchJob[Folder]):
     """New customers matched with the orders that they place in their first hour, whichever change arrives first.
 
     Both sides are filed under hours of the clock, a sign-up under the two that its first hour touches. The join is on

@@ -20,7 +20,7 @@ from shopwake.streaming.job import StreamJob
 _DEAD_LETTERS = "source_table string, seq bigint, partition_id bigint, msg_offset bigint, reason string, payload string"
 
 
-class ChangeCapture(StreamJob):
+class ChangeCapture(StreamJob[Folder]):
     """Filters, flattens and keys the captured envelopes, and writes them to one folder per topic."""
 
     name = "change-capture"
@@ -43,7 +43,7 @@ class ChangeCapture(StreamJob):
         return _read(self.spark, self.output, ROUTED_SCHEMA).drop("msg_key", "arrived_at")
 
 
-class DeadLetters(StreamJob):
+class DeadLetters(StreamJob[TopicSource]):
     """Appends each message that no job can decode to a table, with its position and the reason."""
 
     name = "dead-letters"

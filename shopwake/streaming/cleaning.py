@@ -14,7 +14,7 @@ _CHANGE_COLUMNS = ("op", "source_ts_ms", *ORDERS.columns)
 _LOG = f"seq bigint, arrived_at timestamp, op string, source_ts_ms bigint, {ORDERS.ddl}"
 
 
-class DropResentChanges(MicroBatchJob):
+class DropResentChanges(MicroBatchJob[Folder]):
     """Keeps the first copy of each change. Copies agree in all but ``seq`` and ``arrived_at``, however far apart."""
 
     name = "orders-once"
@@ -34,7 +34,7 @@ class DropResentChanges(MicroBatchJob):
         return self.log.read().drop("arrived_at")
 
 
-class OrderQualityGate(MicroBatchJob):
+class OrderQualityGate(MicroBatchJob[Folder]):
     """Passes sound order changes on to a clean table, and quarantines the others with the rules that they break."""
 
     name = "order-quality-gate"

@@ -24,7 +24,7 @@ from shopwake.plans.rules import is_live
 from shopwake.schema import CUSTOMERS, ORDERS
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
-from shopwake.streaming.job import UpsertJob, stacked_logs, stacked_topics
+from shopwake.streaming.job import Source, UpsertJob, stacked_logs, stacked_topics
 from shopwake.streaming.state import StateChange
 
 _SPEND = f"customer_id bigint, {SPEND_FIELDS}"
@@ -35,7 +35,7 @@ _BLOCKS = f"customer_id bigint, block bigint, batch_id bigint, {SPEND_FIELDS}"
 _BLOCK_BITS = 20
 
 
-class _Profiles(UpsertJob):
+class _Profiles(UpsertJob[Source]):
     """A table of profiles, each stamped with the time at which it was ``computed_at``."""
 
     schema = (
@@ -49,7 +49,7 @@ class _Profiles(UpsertJob):
         return super().result().drop("computed_at")
 
 
-class Customer360(_Profiles):
+class Customer360(_Profiles[TopicSource]):
     """Reported profiles: every counted order change adds to its customer's figures, and nothing is taken back.
 
     The state is one spend summary per customer and one count per profile that they have had; no order is kept.
@@ -71,7 +71,7 @@ class Customer360(_Profiles):
         self.publish(changed.withColumn("computed_at", F.current_timestamp()), batch_id)
 
 
-class NetCustomer360(_Profiles):
+class NetCustomer360(_Profiles[Folder]):
     """Profiles of the current customers over their live orders, each counted once.
 
     The last order time and channel cannot be taken back by subtraction, so they are recomputed. To spare a customer

@@ -14,7 +14,9 @@ from shopwake.operators.changelog import union_all
 from shopwake.plans.dashboards import document_counts, order_counts
 from shopwake.schema import CUSTOMERS, ORDERS
 from shopwake.sources.folder import Folder, FolderStream
+from shopwake.sources.routed import RoutedTopics
 from shopwake.sources.topics import TopicSource
+from shopwake.streaming.capture import ChangeCapture
 from shopwake.streaming.customer_360 import Customer360
 from shopwake.streaming.enriched_orders import EnrichedOrders
 from shopwake.streaming.job import DEFAULT_INTERVAL, StreamJob, UpsertJob
@@ -72,6 +74,18 @@ def run_all_jobs(
     return document_counts({job.name: job.result() for job in jobs})
 
 
+def capture_to_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Run the whole chain: route the captured envelopes to topics, build the three outputs from those and count them."""
+    output, checkpoint = output or new_folder(spark, "documents"), checkpoint or new_folder(spark, "checkpoints")
+    capture = ChangeCapture(spark, f"{output}/{ChangeCapture.name}", f"{checkpoint}/{ChangeCapture.name}")
+    capture.drain(FolderStream(spark, data_dir))
+    jobs = document_jobs(spark, output, checkpoint)
+    run_together(jobs, RoutedTopics(spark, capture.output), interval=None)
+    return document_counts({job.name: job.result() for job in jobs})
+
+
 def restart_and_replay(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 5, 5, 12, tzinfo=UTC)
 ) -> DataFrame:

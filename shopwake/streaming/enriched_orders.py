@@ -23,7 +23,7 @@ _CARDS = f"customer_id bigint, seq bigint, card struct<{CARD_FIELDS}>"
 _REFRESHED_COLUMNS = ("order_ref", "customer_id", "total_amount", "status")
 
 
-class EnrichedOrders(UpsertJob):
+class EnrichedOrders(UpsertJob[TopicSource]):
     """One document per order: its last change, with the customer as known when that change arrived.
 
     Later customer changes leave a document alone, and an order's delete does not remove it. The state is the card
@@ -38,6 +38,7 @@ class EnrichedOrders(UpsertJob):
     )
     keys = ("order_id",)
     newest_by = ("seq",)
+    hidden = ("seq", "customer_id")
 
     def stream(self, source: TopicSource) -> DataFrame:
         orders, customers = map(source.changes, ENRICHMENT_INPUTS)
@@ -53,9 +54,6 @@ class EnrichedOrders(UpsertJob):
         orders = self.cached(orders)
         self.publish(with_customer_at_arrival(orders, cards.after(orders)), batch_id)
 
-    def result(self) -> DataFrame:
-        return super().result().drop("seq", "customer_id")
-
     def _ran_ahead(self, cards: DataFrame) -> DataFrame:
         """The documents that were written before customer changes which precede them had been read.
 
@@ -65,7 +63,7 @@ class EnrichedOrders(UpsertJob):
         return matching(self.table.read(where=F.col("seq") >= earliest), cards.select("customer_id"))
 
 
-class RefreshedOrders(UpsertJob):
+class RefreshedOrders(UpsertJob[Folder]):
     """One document per current order, with its customer as they are now.
 
     A customer change rewrites that customer's documents, but only if it alters what they show. An order's delete

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
-from typing import ClassVar
+from typing import ClassVar, Generic, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,11 @@ from shopwake.workspace import new_folder
 
 DEFAULT_INTERVAL = "30 seconds"
 
+# What a job reads: any source of topics, or a data folder, which also has change logs and envelopes.
+Source = TypeVar("Source", bound=TopicSource)
 
-class StreamJob(ABC):
+
+class StreamJob(ABC, Generic[Source]):
     """A job that writes below ``output`` and keeps its progress and state below ``checkpoint``.
 
     Started again with the same two locations, it goes on where it stopped. Either defaults to a new folder.
@@ -36,43 +39,46 @@ class StreamJob(ABC):
         self.checkpoint = checkpoint or new_folder(spark, f"{self.name}-checkpoint")
 
     @abstractmethod
-    def writer(self, source: TopicSource) -> DataStreamWriter:
+    def writer(self, source: Source) -> DataStreamWriter:
         """The job's stream and its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What a reader of the output sees now. The job need not be running, or have run in this session."""
 
-    def start(self, source: TopicSource, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    def start(self, source: Source, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Process new input and save progress at every ``interval``; with ``None``, stop when the input is used up."""
         set_unless_chosen(self.spark, STATE_STORE_SETTINGS)
         writer = self.writer(source).option("checkpointLocation", f"{self.checkpoint}/progress")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
-    def drain(self, source: TopicSource) -> DataFrame:
+    def drain(self, source: Source) -> DataFrame:
         """Process all input that has arrived, and return the result."""
         self.start(source, interval=None).awaitTermination()
         return self.result()
 
 
-class MicroBatchJob(StreamJob):
+class MicroBatchJob(StreamJob[Source]):
     """A job that applies each micro-batch of its stream to tables. ``watchers`` get the batch once it is applied."""
 
+    # What a stream that aggregates yields: the groups that changed, or with "append" those that have closed.
+    output_mode: ClassVar[str] = "update"
+
     def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
         self.watchers: list[Callable[[DataFrame], None]] = []
         self._cached: list[DataFrame] = []
 
     @abstractmethod
-    def stream(self, source: TopicSource) -> DataFrame:
-        """The input, decoded and narrowed to what :meth:`apply` needs. If it aggregates, it yields changed groups."""
+    def stream(self, source: Source) -> DataFrame:
+        """The input, decoded and narrowed to what :meth:`apply` needs."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring state and output up to date. Applying the latest batch again must change nothing."""
 
-    def writer(self, source: TopicSource) -> DataStreamWriter:
-        return self.stream(source).writeStream.outputMode("update").foreachBatch(self.run_batch)
+    def writer(self, source: Source) -> DataStreamWriter:
+        return self.stream(source).writeStream.outputMode(self.output_mode).foreachBatch(self.run_batch)
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         try:
@@ -111,7 +117,7 @@ class MicroBatchJob(StreamJob):
         return self.state("totals", schema, keys[0], merge).add(moves, batch_id).after()
 
 
-class UpsertJob(MicroBatchJob):
+class UpsertJob(MicroBatchJob[Source]):
     """A job whose output is one keyed table.
 
     ``forward`` is also handed each batch's upserts and deletes, to pass them on to another store.
@@ -120,6 +126,8 @@ class UpsertJob(MicroBatchJob):
     schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
     newest_by: ClassVar[tuple[str, ...]] = ()
+    # Columns of the table that serve only the job itself.
+    hidden: ClassVar[tuple[str, ...]] = ()
     # A job whose keys can vanish cannot name those of an earlier run, so a replay starts its table afresh.
     replay_replaces: ClassVar[bool] = False
 
@@ -137,10 +145,10 @@ class UpsertJob(MicroBatchJob):
     def publish(self, rows: DataFrame, batch_id: int, deleted: Column | None = None) -> None:
         written = self.table.upsert(rows, deleted, replace=self.replay_replaces and batch_id == 0)
         if self.forward:
-            self.forward(written)
+            self.forward(written.drop(*self.hidden))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(*self.hidden)
 
 
 def stacked_topics(source: TopicSource, tables: Sequence[Table]) -> DataFrame:

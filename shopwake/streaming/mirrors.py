@@ -13,7 +13,7 @@ from shopwake.streaming.job import UpsertJob
 _SHOWN = ("coupon_code", "gift_note")
 
 
-class OrdersMirror(UpsertJob):
+class OrdersMirror(UpsertJob[Folder]):
     """Applies the inserts, updates and deletes of the order log to a table, in whatever order they are read."""
 
     name = "orders-mirror"
@@ -29,7 +29,7 @@ class OrdersMirror(UpsertJob):
         self.publish(changes, batch_id, deleted=F.col("deleted"))
 
 
-class EvolvingOrdersMirror(UpsertJob):
+class EvolvingOrdersMirror(UpsertJob[TopicSource]):
     """Mirrors the raw order topic, and gains a text column for every field that the source adds.
 
     Rows written before a column existed are not rewritten; they read as null there. Should a faulty producer invent
@@ -39,7 +39,7 @@ class EvolvingOrdersMirror(UpsertJob):
     name = "orders-mirror-evolving"
     schema = f"{ORDERS.ddl}, __seq bigint, __other_fields array<struct<key:string,value:string>>"
     keys = ("id",)
-    newest_by = ("__seq",)
+    newest_by = hidden = ("__seq",)
     max_added_columns = 1000
 
     def stream(self, source: TopicSource) -> DataFrame:

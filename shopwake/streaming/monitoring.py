@@ -21,7 +21,7 @@ _OP_COUNTS = {"creates": CREATE, "updates": UPDATE, "deletes": DELETE, "snapshot
 _LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
-class ChangeThroughput(UpsertJob):
+class ChangeThroughput(UpsertJob[Folder]):
     """Changes per table and operation, and the worst lag, for every five minutes of arrival."""
 
     name = "change-throughput"
@@ -46,7 +46,7 @@ class ChangeThroughput(UpsertJob):
         self.publish(batch, batch_id)
 
 
-class CaptureLag(UpsertJob):
+class CaptureLag(UpsertJob[Folder]):
     """Estimated percentiles of the lag from commit to arrival, per table and day. Snapshot reads are left out."""
 
     name = "capture-lag"

@@ -17,7 +17,7 @@ from shopwake.streaming.job import UpsertJob, first_sightings
 _HISTORY = "id bigint, seq bigint, arrived_at timestamp, customer_id bigint, open_status string"
 
 
-class StatusFlows(UpsertJob):
+class StatusFlows(UpsertJob[Folder]):
     """Orders and units entering and leaving each status per hour of commit.
 
     An envelope's after image enters its status and its before image leaves one, so no order has to be remembered.
@@ -52,7 +52,7 @@ class StatusFlows(UpsertJob):
         self.publish(self.add_up(terms, batch_id, self.schema, self.keys), batch_id)
 
 
-class StuckOrders(UpsertJob):
+class StuckOrders(UpsertJob[Folder]):
     """Open orders whose status has not moved for more than ``patience_hours``.
 
     The table holds every open order with the time since which it has had its status, and ``clock`` the latest

@@ -1,4 +1,4 @@
-"""Revenue per window: as reported, as booked, net of later changes, and rolling."""
+"""Revenue per window: as reported, under Spark's own watermark, as booked, net of later changes, and rolling."""
 
 from functools import partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopwake.functions.money import TOTAL
 from shopwake.functions.text import or_unknown
 from shopwake.operators.asof import asof_join
-from shopwake.operators.changelog import having, is_delete, oldest_per_key, rows_of, union_tables
+from shopwake.operators.changelog import existing, having, is_delete, oldest_per_key, rows_of, union_tables
 from shopwake.operators.joins import look_up
 from shopwake.operators.lateness import MARK_SCHEMA, is_closed, merge_marks, watermark_marks
 from shopwake.plans.revenue import (
@@ -16,6 +16,8 @@ from shopwake.plans.revenue import (
     MEASURE_FIELDS,
     MEASURES,
     REVENUE_INPUTS,
+    REVENUE_KEYS,
+    REVENUE_SCHEMA,
     SALE_COLUMNS,
     WINDOW_SECONDS,
     in_windows,
@@ -29,7 +31,7 @@ from shopwake.plans.rules import is_counted, is_live
 from shopwake.schema import CREATE, ORDERS, PRODUCTS
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
-from shopwake.streaming.job import UpsertJob, first_sightings, stacked_logs, stacked_topics
+from shopwake.streaming.job import Source, UpsertJob, first_sightings, stacked_logs, stacked_topics
 
 _SALES = f"window_start timestamp, product_id bigint, {MEASURE_FIELDS}"
 _VERSIONS = "product_id bigint, category string, versions bigint"
@@ -37,14 +39,11 @@ _BOOKINGS = "id bigint, seq bigint, window_start timestamp, product_id bigint, t
 _CATEGORIES = "product_id bigint, seq bigint, category string"
 
 
-class _CategoryRevenue(UpsertJob):
+class _CategoryRevenue(UpsertJob[Source]):
     """A table of revenue per five-minute window and category, kept by adding and taking back contributions."""
 
-    schema = (
-        "window_start timestamp, window_end timestamp, category string, order_count bigint, total_revenue double, "
-        "avg_order_value double"
-    )
-    keys = ("window_start", "category")
+    schema = REVENUE_SCHEMA
+    keys = REVENUE_KEYS
     replay_replaces = True
 
     def correct(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
@@ -54,7 +53,7 @@ class _CategoryRevenue(UpsertJob):
         self.publish(revenue_rows(totals), batch_id, deleted=F.col("order_count") == 0)
 
 
-class Revenue5m(_CategoryRevenue):
+class Revenue5m(_CategoryRevenue[TopicSource]):
     """Reported revenue, published as each window closes; changes that come after that are dropped.
 
     Sales pair with every version of their product, whenever it arrives. So the state keeps the sales per window and
@@ -85,7 +84,44 @@ class Revenue5m(_CategoryRevenue):
         self.correct(paired_sales(corrected, old_versions), paired_sales(due, new_versions), batch_id)
 
 
-class BookedRevenue(_CategoryRevenue):
+class WatermarkedRevenue(UpsertJob[TopicSource]):
+    """A lighter form of :class:`Revenue5m`, whose order state is just the open windows in Spark's state store.
+
+    Each counted change counts once, under the category that its product has when the window closes, and a published
+    window never changes. Spark's watermark moves only between batches, so which changes are late depends on their
+    boundaries, and a replay in larger batches drops fewer.
+    """
+
+    name = "revenue-5m-watermarked"
+    schema = REVENUE_SCHEMA
+    keys = REVENUE_KEYS
+    output_mode = "append"
+    replay_replaces = True
+
+    def stream(self, source: TopicSource) -> DataFrame:
+        orders, products = map(source.changes, REVENUE_INPUTS)
+        counted = having(orders, "created_at").where(is_counted())
+        closed = sales_by(
+            counted.withWatermark("created_at", f"{LATENESS_SECONDS} seconds"),
+            F.window("created_at", f"{WINDOW_SECONDS} seconds"),
+            "product_id",
+        )
+        sales = closed.select(F.col("window.start").alias("window_start"), "product_id", *MEASURES)
+        return union_tables({ORDERS: sales, PRODUCTS: products.select("seq", "op", "id", "category")})
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.cached(batch)
+        products = self.track_rows(batch, batch_id, PRODUCTS, ["category"])
+        sales = rows_of(batch, ORDERS).select("window_start", F.col("product_id").alias("id"), *MEASURES)
+        totals = (
+            look_up(sales, existing(products.after(sales)), ["id"])
+            .groupBy("window_start", or_unknown("category").alias("category"))
+            .agg(*(F.sum(name).alias(name) for name in MEASURES))
+        )
+        self.publish(revenue_rows(totals), batch_id)
+
+
+class BookedRevenue(_CategoryRevenue[Folder]):
     """Each order once, by its first counted change and under the category that its product had then.
 
     Later amendments, cancellations and deletes alter nothing, and no booking is too late for its window.
@@ -123,7 +159,7 @@ class BookedRevenue(_CategoryRevenue):
         return sales_by(booked, "window_start", or_unknown("category").alias("category"))
 
 
-class NetRevenue(_CategoryRevenue):
+class NetRevenue(_CategoryRevenue[Folder]):
     """Each live order once, as it stands and under its product's present category.
 
     Amendments, cancellations, deletes and category moves correct the windows that they concern, however old.
@@ -150,7 +186,7 @@ class NetRevenue(_CategoryRevenue):
         self.correct(contributions(old, old_products), contributions(new, new_products), batch_id)
 
 
-class RollingRevenue(UpsertJob):
+class RollingRevenue(UpsertJob[Folder]):
     """The revenue of newly created orders per channel, in windows of an hour that start every five minutes."""
 
     name = "revenue-rolling"
@@ -185,6 +221,13 @@ def revenue_5m_job(
     return Revenue5m(spark, output, checkpoint).drain(FolderStream(spark, data_dir))
 
 
+def stream_revenue_5m_watermarked(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Keep five-minute category revenue with bounded state: each window is published once, when it closes."""
+    return WatermarkedRevenue(spark, output, checkpoint).drain(FolderStream(spark, data_dir))
+
+
 def stream_revenue_5m_booked(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

@@ -44,7 +44,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_close, row, other)), f"found {row}, expected {other}"
 
 
-def assert_as_defined(rows: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_as_defined(rows: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """The rows are those that the SQL statement ``name`` gives for the folder."""
     assert_same_rows(rows, run_sql(definition(name), data_dir))
 
