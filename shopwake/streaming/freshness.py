@@ -40,7 +40,7 @@ from shopwake.workspace import materialize, new_folder
 
 TARGET_SECONDS = 10
 
-_RECEIPTS = (
+RECEIPT_SCHEMA = (
     "output_name string, source_table string, seq bigint, last_seq bigint, running_since timestamp, visible_at timestamp"
 )
 _FATES = ("shown", "waiting", "late", "ignored")
@@ -50,7 +50,7 @@ class FreshnessMonitor:
     """Keeps the receipts of running jobs in a small table at ``path``, and reports on them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.receipts = AppendLog(spark, path, _RECEIPTS, ["output_name", "source_table", "seq"], probe=["seq"])
+        self.receipts = AppendLog(spark, path, RECEIPT_SCHEMA, ["output_name", "source_table", "seq"], probe=["seq"])
         self._writing = threading.Lock()
 
     def watch(self, jobs: Sequence[MicroBatchJob]) -> None:

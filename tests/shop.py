@@ -52,7 +52,9 @@ class Shop:
             folder = Path(self.path, f"{name}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             content = pa.Table.from_pylist(list(rows), _layouts()[name])
-            pq.write_table(content, folder / f"{next(self._file_numbers):04d}.parquet")
+            # Spark skips names that start with an underscore, so a running stream never sees half a file.
+            pq.write_table(content, folder / "_landing")
+            (folder / "_landing").rename(folder / f"{next(self._file_numbers):04d}.parquet")
         return self
 
     def log(self, table: Table, *changes: dict) -> Self:
