@@ -41,8 +41,8 @@ def has_key(text: Column, key: str) -> Column:
 
     Only text that holds the key, or some escaped letter, has to be parsed for it.
     """
-    might = text.contains(f'"{key}"') | text.contains(r"\u006") | text.contains(r"\u007")
-    return might & F.array_contains(F.json_object_keys(text), key)
+    has_escaped_letter = text.contains("\\") & text.rlike(r"\\u00[67]")
+    return (text.contains(key) | has_escaped_letter) & F.array_contains(F.json_object_keys(text), key)
 
 
 def typed_fields(text: Column, path: Column) -> Column:

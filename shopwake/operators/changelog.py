@@ -69,7 +69,7 @@ def last_changes(log: DataFrame, *columns: str, order: Sequence[str] = ("seq",))
 
 
 def last_commits(log: DataFrame, *columns: str) -> DataFrame:
-    """Like :func:`last_changes`, in the order in which the database committed. Changes without that time are ignored."""
+    """Like :func:`last_changes`, in the database's commit order. Changes without a commit time are ignored."""
     return last_changes(having(log, "source_ts_ms"), *columns, order=("source_ts_ms", "seq"))
 
 

@@ -42,5 +42,5 @@ def matching(stored: DataFrame, probes: DataFrame) -> DataFrame:
 
     in_range = leading.between(*(F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in bounds))
     candidates = stored.where(in_range | leading.isNull() if nulls else in_range)
-    wanted = F.broadcast(probes.distinct()) if count <= _MAX_BROADCAST_PROBES else probes.distinct()
+    wanted = F.broadcast(probes) if count <= _MAX_BROADCAST_PROBES else probes.distinct()
     return join_null_safe(candidates, wanted, probes.columns, "left_semi")

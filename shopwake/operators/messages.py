@@ -18,7 +18,7 @@ from shopwake.schema import DATABASE, Table
 METADATA_PREFIX = "__"
 
 _METADATA = "__op:string,op:string,__source_ts_ms:string,source:struct<ts_ms:string>"
-_ENVELOPE = f"struct<before:{FIELDS},after:{FIELDS},op:string,source:struct<db:string,table:string,ts_ms:string>>"
+_ENVELOPE = "struct<before:{image},after:{image},op:string,source:struct<db:string,table:string,ts_ms:string>>"
 
 
 def open_messages(messages: DataFrame, columns: Sequence[str] = ("id",)) -> DataFrame:
@@ -30,7 +30,7 @@ def open_messages(messages: DataFrame, columns: Sequence[str] = ("id",)) -> Data
     * ``image_path``: the JSON path at which the row lies;
     * ``op`` and ``source_ts_ms``: the operation and its commit time.
     """
-    row = ",".join(f"{name}:string" for name in columns)
+    row = _as_text(columns)
     schema = f"struct<{row},{_METADATA},before:struct<{row}>,after:struct<{row}>>"
     parsed = _with_fields(messages, F.struct(parse_object(F.col("payload"), schema).alias("top")))
 
@@ -55,14 +55,14 @@ def open_messages(messages: DataFrame, columns: Sequence[str] = ("id",)) -> Data
 
 def all_image_fields() -> Column:
     """For opened messages: every field of the row, declared or not, as a map of texts. This parses once more."""
-    envelope = F.from_json("payload", _ENVELOPE)
+    envelope = F.from_json("payload", _ENVELOPE.format(image=FIELDS))
     return F.when(F.col("image_path") == "$", F.from_json("payload", FIELDS)).otherwise(
         F.coalesce(envelope["after"], envelope["before"])
     )
 
 
 def decode(messages: DataFrame, table: Table, amounts: AmountEncoding = AmountEncoding.NUMBER) -> DataFrame:
-    """The typed change log of a topic. Tombstones and rejects yield nothing; a bad field is null and spoils no other."""
+    """A topic's typed change log. Tombstones and rejects yield nothing; a bad field is null and spoils no other."""
     return (
         open_messages(messages, table.columns)
         .where(F.col("image").isNotNull())
@@ -81,13 +81,17 @@ def rejects(messages: DataFrame) -> DataFrame:
     return having(open_messages(messages).select(*messages.columns, reject_reason().alias("reason")), "reason")
 
 
-def open_envelopes(records: DataFrame, tables: Sequence[str], database: str = DATABASE) -> DataFrame:
+def open_envelopes(
+    records: DataFrame, tables: Sequence[str], columns: Sequence[str] = (), database: str = DATABASE
+) -> DataFrame:
     """Keep the envelopes of the given tables, adding ``source_table``, ``op``, ``source_ts_ms`` and both images.
 
-    ``before`` and ``after`` hold the fields as text, and are null unless they are objects.
+    ``before`` and ``after`` are null unless they are objects. They hold all fields as text, or just the ``columns``
+    if any are named, which is much cheaper.
     """
+    schema = _ENVELOPE.format(image=f"struct<{_as_text(columns)}>" if columns else FIELDS)
     return (
-        _with_fields(records, parse_object(F.col("payload"), _ENVELOPE))
+        _with_fields(records, parse_object(F.col("payload"), schema))
         .where((F.col("source.db") == database) & F.col("source.table").isin(*tables))
         .withColumns({"source_table": F.col("source.table"), "source_ts_ms": read_integer(F.col("source.ts_ms"))})
         .drop("source")
@@ -104,6 +108,10 @@ def image_path(use_after: Column) -> Column:
     return F.when(use_after, "$.after").otherwise("$.before")
 
 
+def _as_text(columns: Sequence[str]) -> str:
+    return ",".join(f"{name}:string" for name in columns)
+
+
 def _with_fields(rows: DataFrame, parsed: Column) -> DataFrame:
     """Add the fields of a parsed struct through a generator.
 

@@ -2,7 +2,7 @@
 
 ``Window.partitionBy(key).orderBy(time)`` sorts all rows of a key in a single task, which stalls when one customer
 or product holds a third of the data. A :class:`Timeline` samples the data once and cuts each such key into slices
-of consecutive rows, about the size of an average shuffle partition. Windows then run within slices. What they
+of consecutive rows, smaller than an average shuffle partition. Windows then run within slices. What they
 need from other slices comes from one pre-aggregated summary row per slice.
 
 The cuts only spread the work: results are exact wherever they fall. Without a hot key there are no cuts, and the
@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shopwake.operators.joins import join_null_safe
+from shopwake.session import shuffle_partitions
 
 # Keys with fewer rows than this setting are not worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.shopwake.minSliceRows"
 _MIN_SLICE_ROWS = 50_000
 
+# Slices land in partitions by hash. Several small ones even out better than a single large one.
+_SLICES_PER_PARTITION = 4
+
 # Whatever the size of the data, the sample has about 4,096 x 24 rows of a few integers at most.
 _MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 24
@@ -96,10 +100,10 @@ class Timeline:
         can stand in for a costly table derived from it.
         """
         uncut = cls(tuple(keys), tuple(order))
-        conf = rows.sparkSession.conf
-        slices = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+        spark = rows.sparkSession
+        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
         row_count = rows.count()
-        slice_rows = max(row_count // slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
+        slice_rows = max(row_count // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
         if row_count <= slice_rows:
             return uncut
 
@@ -148,7 +152,8 @@ class Timeline:
         in_order = Window.partitionBy(*self.keys).orderBy("__own")
         first = F.when(F.lag("__own").over(in_order).isNull(), self._slice_at([])).otherwise(F.col("__own"))
         last = F.coalesce(F.lead("__own").over(in_order) - 1, self._slice_at([F.lit(_HIGHEST)] * len(self.order)))
-        every_slice = summaries.withColumn("__slice", F.sequence(first, last)).withColumn("__slice", F.explode("__slice"))
+        covering = summaries.withColumn("__slices", F.sequence(first, last))
+        every_slice = covering.withColumn("__slice", F.explode("__slices"))
         is_own = F.col("__slice") == F.col("__own")
         return every_slice.select(
             *self.keys,

@@ -24,7 +24,8 @@ def route_envelopes(records: DataFrame, tables: Sequence[str] = SHOP_TABLES, dat
     The payload is the row with all its fields, declared or not, plus the change's metadata. A delete carries the old
     row and is followed by a tombstone, so that compaction can forget the key. Anything else yields no message.
     """
-    changes = open_envelopes(records, tables, database).where(F.col("op").isin(*OPS) & _changed_row().isNotNull())
+    envelopes = open_envelopes(records, tables, ["id"], database)
+    changes = envelopes.where(F.col("op").isin(*OPS) & _changed_row().isNotNull())
     metadata = _metadata(F.col("op"), F.col("source_table"), F.col("source_ts_ms"))
     row = F.map_filter(typed_fields(F.col("payload"), image_path(~is_delete())), lambda name, _: ~name.isin(*metadata))
     added = F.create_map(*(part for name, value in metadata.items() for part in (F.lit(name), value.cast("variant"))))
@@ -68,7 +69,7 @@ def snapshot_all(dump: Callable[[Table], DataFrame]) -> DataFrame:
 
 def order_amounts(records: DataFrame) -> DataFrame:
     """The exact amounts of every order envelope, which the capture writes as base64 strings."""
-    image = F.coalesce("after", "before")
+    image, amounts = F.coalesce("after", "before"), ORDERS.only(["unit_price", "total_amount"])
 
     def amount(name: str, sql_type: str) -> Column:
         # As text, the JSON values 1234 and true look like base64. Only such text needs its JSON type checked.
@@ -77,14 +78,14 @@ def order_amounts(records: DataFrame) -> DataFrame:
         return F.when(is_string, read_base64_amount(image[name], sql_type)).alias(name)
 
     return (
-        open_envelopes(records, [ORDERS.name])
+        open_envelopes(records, [ORDERS.name], ["id", "quantity", *amounts.columns])
         .where(image.isNotNull())
         .select(
             "seq",
             "op",
             read_integer(image["id"]).alias("order_id"),
             read_integer(image["quantity"], "int").alias("quantity"),
-            *(amount(field.name, field.type) for field in ORDERS.fields if field.type.startswith("decimal")),
+            *(amount(field.name, field.type) for field in amounts.fields),
         )
     )
 
@@ -95,20 +96,18 @@ def column_changes(records: DataFrame) -> DataFrame:
     changed = F.filter(
         F.array_union(F.map_keys(before), F.map_keys(after)), lambda name: ~before[name].eqNullSafe(after[name])
     )
-    differences = F.transform(
-        changed,
-        lambda name: F.struct(name.alias("column_name"), before[name].alias("old_value"), after[name].alias("new_value")),
-    )
+    differences = F.inline(F.transform(changed, lambda name: F.struct(name, before[name], after[name])))
+    differences = differences.alias("column_name", "old_value", "new_value")
     return (
         having(open_envelopes(records, SHOP_TABLES), "before", "after")
         .where(F.col("op") == UPDATE)
-        .select("seq", "source_table", read_integer(after["id"]).alias("row_id"), F.inline(differences))
+        .select("seq", "source_table", read_integer(after["id"]).alias("row_id"), differences)
         .select("seq", "column_name", "source_table", "row_id", "old_value", "new_value")
     )
 
 
 def chain_breaks(records: DataFrame) -> DataFrame:
-    """The envelopes that do not continue their row's previous one, which points to a lost, repeated or overtaken change.
+    """The envelopes that do not continue their row's previous one: a change was lost, repeated or overtaken.
 
     Images are compared by digest, so only a few bytes per envelope are shuffled.
     """
@@ -154,7 +153,7 @@ def _digest(image: str) -> Column:
 
 
 def initial_snapshot_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every row of the three table exports, one folder per topic, so that consumers start from the full state."""
+    """Publish every row of the table exports, one folder per topic, so that consumers start from the full state."""
     return save_table(snapshot_all(Folder(spark, data_dir).dump), output, partition_by=["topic"])
 
 

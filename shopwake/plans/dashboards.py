@@ -66,7 +66,8 @@ def in_period(documents: DataFrame, time_column: str, start: datetime, end: date
 def with_running_revenue(windows: DataFrame) -> DataFrame:
     """Add each category's revenue so far. A category has one row per five minutes, however large the shop is."""
     so_far = Window.partitionBy("category").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return windows.withColumn("running_revenue", F.zeroifnull(F.sum(_exact("total_revenue")).over(so_far)).cast("double"))
+    running = F.zeroifnull(F.sum(_exact("total_revenue")).over(so_far))
+    return windows.withColumn("running_revenue", running.cast("double"))
 
 
 def top_spenders(profiles: DataFrame, count: int) -> DataFrame:

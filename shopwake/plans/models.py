@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopwake.functions.times import DAY, HOUR, WEEK, add_seconds, elapsed, floor_div, instant
+from shopwake.functions.times import HOUR, WEEK, add_seconds, elapsed, floor_div, instant
 from shopwake.operators.asof import asof_join
 from shopwake.operators.changelog import having, is_delete, union_all
 from shopwake.plans.customers import buyer_totals, purchases
@@ -30,7 +30,9 @@ def spend_segments(order_log: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each buyer's totals and k-means ``segment``, over standardised log order count, log spend and last order time."""
     buyers = materialize(buyer_totals(order_log).select("customer_id", "order_count", "total_spend", "last_order_time"))
     measures = [F.log1p("order_count"), _log_size("total_spend"), F.unix_micros("last_order_time").cast("double")]
-    moments = buyers.agg(*(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in measures))
+    moments = buyers.agg(
+        *(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in measures)
+    )
     scaled = [(value - mean) / spread for value, (mean, spread, varies) in zip(measures, moments.first()) if varies]
     if not scaled:
         return buyers.withColumn("segment", F.lit(0))
@@ -42,7 +44,7 @@ def spend_segments(order_log: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def placements(order_log: DataFrame, customer_log: DataFrame) -> DataFrame:
-    """Each current order as it was created, with the customer's ``tier`` known then and whether it ended ``cancelled``."""
+    """Each current order as created, with its customer's ``tier`` at that time and whether it ended ``cancelled``."""
     placed = F.struct("seq", "customer_id", "created_at", "quantity", "total_amount", "channel")
     orders = (
         having(order_log, "id")
@@ -53,7 +55,8 @@ def placements(order_log: DataFrame, customer_log: DataFrame) -> DataFrame:
         )
         .select("order_id", "cancelled", "placed.*")
     )
-    tiers = customer_log.select(F.col("id").alias("customer_id"), "seq", F.when(~is_delete(), F.col("tier")).alias("tier"))
+    tier = F.when(~is_delete(), F.col("tier"))
+    tiers = customer_log.select(F.col("id").alias("customer_id"), "seq", tier.alias("tier"))
     known = having(orders, "cancelled", "created_at")
     return asof_join(known, tiers, "customer_id", "seq", "tier", shaped_like=order_log)
 

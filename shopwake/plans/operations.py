@@ -81,11 +81,12 @@ def daily_stock(product_log: DataFrame) -> DataFrame:
 
 
 def stock_outs(product_log: DataFrame, order_log: DataFrame) -> DataFrame:
-    """The periods in which a product's stock was 0 or less, until a restock or delete, and the orders created in them."""
+    """The periods from a product's stock reaching 0 or less to a restock or delete, and the orders created in them."""
+    is_out = ~is_delete() & (F.col("stock") <= 0)
     levels = (
         having(product_log, "id")
         .where(is_delete() | F.col("stock").isNotNull())
-        .select(F.col("id").alias("product_id"), "seq", "arrived_at", (~is_delete() & (F.col("stock") <= 0)).alias("out"))
+        .select(F.col("id").alias("product_id"), "seq", "arrived_at", is_out.alias("out"))
     )
     timeline = Timeline.fit(levels, ["product_id"], ["seq"])
     turns = (

@@ -219,5 +219,7 @@ def check_status_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_column_defaults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the three logs with nulls replaced by the source's column defaults, and profile what was filled."""
     folder, output = Folder(spark, data_dir), output or new_folder(spark, "repaired")
-    repaired = {table: save_table(fill_defaults(folder.log(table), table), f"{output}/{table.name}") for table in TABLES}
+    repaired = {
+        table: save_table(fill_defaults(log, table), f"{output}/{table.name}") for table, log in folder.logs().items()
+    }
     return union_tables({table: default_profile(log, table) for table, log in repaired.items()})

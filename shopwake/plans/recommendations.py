@@ -19,6 +19,7 @@ from shopwake.operators.joins import look_up
 from shopwake.operators.timeline import Timeline, previous, sum_before
 from shopwake.plans.rules import live_orders
 from shopwake.schema import ORDERS
+from shopwake.session import shuffle_partitions
 from shopwake.sources.folder import Folder
 from shopwake.workspace import materialize
 
@@ -28,6 +29,7 @@ PRIOR_STEPS = 20
 MIN_CONFIDENCE = 0.02
 POPULARITY_WEIGHT = 0.3
 
+_PAIR = ("customer_id", "product_id")
 _RANKS_PER_TASK = 10_000
 
 
@@ -60,44 +62,46 @@ def recommend(order_log: DataFrame, until: datetime, count: int) -> DataFrame:
         .scan(history.where(F.col("created_at") < instant(until)), previous_product=previous("product_id"))
         .select("customer_id", "previous_product", "product_id")
     )
-    bought = steps.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"))
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("orders").alias("all_orders"))
-    popular = rank_by_popularity(bought)
-
-    weighted = look_up(bought, customers, ["customer_id"], "inner")
-    by_rule = look_up(weighted, learn_rules(steps), ["product_id"], "inner").select(
-        "customer_id",
-        F.col("suggested").alias("product_id"),
-        (F.col("confidence") * F.col("orders") / F.col("all_orders")).alias("affinity"),
-    )
-    by_popularity = look_up(_leading_ranks(customers, count), popular, ["rank"], "inner")
-    pair = ["customer_id", "product_id"]
-    candidates = (
-        union_all([by_rule, by_popularity.select(pair), bought])
-        .groupBy(pair)
-        .agg(F.zeroifnull(F.sum(F.col("affinity").cast("decimal(13,12)"))).alias("affinity"), F.max("orders").alias("orders"))
-        .where(F.col("orders").isNull())
-    )
-
-    score = F.col("affinity").cast("double") + POPULARITY_WEIGHT * F.col("popularity")
+    bought = materialize(steps.groupBy(*_PAIR).agg(F.count("*").alias("orders")))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        look_up(candidates, popular, ["product_id"], "inner")
-        .select(*pair, score.alias("score"))
+        _scored_candidates(bought, learn_rules(steps), count)
         .select("customer_id", F.row_number().over(best_first).alias("suggestion_rank"), "product_id", "score")
         .where(F.col("suggestion_rank") <= count)
     )
 
 
+def _scored_candidates(bought: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """The ``score`` of every product that is new to a customer and could be among their ``count`` best."""
+    customers = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("orders").alias("all_orders"))
+    popular = materialize(rank_by_popularity(bought))
+    rules = rules.join(popular.select(F.col("product_id").alias("suggested"), "popularity"), "suggested")
+
+    # As decimals, affinities add up alike in any order, so ties between products are broken the same way every time.
+    affinity = (F.col("confidence") * F.col("orders") / F.col("all_orders")).cast("decimal(13,12)")
+    by_rule = look_up(look_up(bought, customers, ["customer_id"], "inner"), rules, ["product_id"], "inner").select(
+        "customer_id", F.col("suggested").alias("product_id"), affinity.alias("affinity"), "popularity"
+    )
+    by_popularity = _leading_ranks(customers, count).join(popular, "rank")
+    score = F.zeroifnull(F.sum("affinity")).cast("double") + POPULARITY_WEIGHT * F.max("popularity")
+    return (
+        union_all([by_rule, by_popularity, bought])
+        .groupBy(*_PAIR)
+        .agg(score.alias("score"), F.max("orders").isNull().alias("is_new"))
+        .where("is_new")
+    )
+
+
 def _leading_ranks(customers: DataFrame, count: int) -> DataFrame:
     """The popularity ranks among which ``count`` products are new to a customer, whichever they have bought.
 
     A customer who bought much of the catalogue needs a long list, which is made in parts by several tasks.
     """
     last = F.col("products") + count - 1
+    tasks = shuffle_partitions(customers.sparkSession)
     return (
         customers.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_TASK))))
-        .repartition("customer_id", "first")
+        .repartition(tasks, "customer_id", "first")
         .withColumn("rank", F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_TASK - 1, last))))
         .select("customer_id", "rank")
     )

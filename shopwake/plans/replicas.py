@@ -121,9 +121,10 @@ def overtaken_changes(logs: DataFrame) -> DataFrame:
     """
     changes = having(logs, "id").select("source_table", "id", "seq", "source_ts_ms")
     timeline = Timeline.fit(changes, ["source_table", "id"], ["seq"])
+    changes = timeline.drop_copies(changes)
     behind = F.col("newest_commit") - F.col("source_ts_ms")
     return (
-        timeline.scan(timeline.drop_copies(changes), newest_commit=max_before("source_ts_ms"), next_seq=following("seq"))
+        timeline.scan(changes, newest_commit=max_before("source_ts_ms"), next_seq=following("seq"))
         .where(behind > 0)
         .select("source_table", "seq", "id", behind.alias("behind_ms"), F.col("next_seq").isNull().alias("is_last"))
     )

@@ -63,7 +63,8 @@ def best_sellers(order_log: DataFrame, product_log: DataFrame, count: int) -> Da
         products.withColumn("revenue_rank", F.row_number().over(ranking))
         .where(F.col("revenue_rank") <= count)
         .join(products.groupBy("category").agg(F.sum("revenue").alias("of_category")), "category")
-        .select("category", "revenue_rank", *per_product.columns, ratio("revenue", "of_category").alias("category_share"))
+        .withColumn("category_share", ratio("revenue", "of_category"))
+        .select("category", "revenue_rank", *per_product.columns, "category_share")
     )
 
 

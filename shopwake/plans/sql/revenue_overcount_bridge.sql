@@ -1,5 +1,6 @@
 WITH counted AS {{counted_changes}}, terms AS (
-    SELECT 'paired' AS figure, c.created_at, total_amount FROM counted c LEFT JOIN {{product_log}} p ON p.id = c.product_id
+    SELECT 'paired' AS figure, c.created_at, total_amount
+    FROM counted c LEFT JOIN {{product_log}} p ON p.id = c.product_id
     UNION ALL
     SELECT 'change', created_at, total_amount FROM counted
     UNION ALL

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopwake.files import escape_glob
 from shopwake.functions.times import floor_div
+from shopwake.session import shuffle_partitions
 from shopwake.sinks.commits import CommitFolder
 
 MAX_REQUEST_BYTES = 2 * 1024 * 1024
@@ -29,7 +30,7 @@ def write_bulk_files(documents: DataFrame, path: str, max_bytes: int = MAX_REQUE
     action = action_line("index", F.col("index_name"), F.col("doc_id"))
     entries = documents.select(
         "doc_id",
-        F.pmod(F.xxhash64("doc_id"), F.lit(4 * int(spark.conf.get("spark.sql.shuffle.partitions")))).alias("shard"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(4 * shuffle_partitions(spark))).alias("shard"),
         F.concat(action, F.lit("\n"), "document").alias("entry"),
     )
 

@@ -34,14 +34,18 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 class GrowingTable:
-    """A table that gains a commit per micro-batch. Subclasses say how the rows of several commits combine."""
+    """A table that gains a commit per micro-batch. Subclasses say how the rows of several commits combine.
+
+    Rows are looked up by the column ``key``. Merged files are sorted by it, so that a lookup skips most of them.
+    """
 
     max_commits = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
         self.spark = spark
         self.folder = CommitFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self.key = key
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -54,12 +58,12 @@ class GrowingTable:
 
     def write(self, rows: DataFrame, label: str, since: int | None = None) -> Commit:
         """Commit the table's columns of ``rows``, under their declared types. Those that ``rows`` lacks are null."""
-        given = set(rows.columns)
+        given = {name: f"`{name}`" for name in rows.columns}
         columns = (
-            (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType.simpleString()).alias(field.name)
+            f"CAST({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema
         )
-        return self.folder.commit(rows.select(*columns).write.parquet, label, since)
+        return self.folder.commit(rows.selectExpr(*columns).write.parquet, label, since)
 
     def adopt_stored_schema(self) -> None:
         """Take on the columns of the latest commit, for a table that is widened as it goes."""
@@ -78,7 +82,8 @@ class GrowingTable:
         kept, merged = live[:-2], live[-2:]
         while kept and kept[-1].number - kept[-1].since <= merged[-1].number - merged[0].since:
             merged.insert(0, kept.pop())
-        return [*kept, self.write(self.merge(self.scan(merged)), "merged", merged[0].since)]
+        rows = self.merge(self.scan(merged)).sortWithinPartitions(self.key)
+        return [*kept, self.write(rows, "merged", merged[0].since)]
 
 
 class KeyedTable(GrowingTable):
@@ -89,7 +94,7 @@ class KeyedTable(GrowingTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], newest_by: Sequence[str] = ()):
-        super().__init__(spark, path, f"{schema}, {DELETED} boolean, {_COMMIT} bigint")
+        super().__init__(spark, path, f"{schema}, {DELETED} boolean, {_COMMIT} bigint", keys[0])
         self.keys = list(keys)
         self.newest_by = list(newest_by)
 
@@ -131,9 +136,9 @@ class AppendLog(GrowingTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, identity: Sequence[str], probe: Sequence[str] = ()):
-        super().__init__(spark, path, schema)
         self.identity = list(identity)
         self.probe = list(probe or identity)
+        super().__init__(spark, path, schema, self.probe[0])
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those of the distinct ``rows`` that the log does not hold yet."""

@@ -21,6 +21,7 @@ FIRST_ORDER_SECONDS = HOUR
 
 _SIGNUPS = "period timestamp, customer_id bigint, signed_up_at timestamp"
 _PLACEMENTS = "period timestamp, customer_id bigint, order_id bigint, ordered_at timestamp"
+_MATCHES = "customer_id bigint, signed_up_at timestamp, order_id bigint, ordered_at timestamp, seconds_to_order bigint"
 
 
 class CustomerSessions(UpsertJob[Folder]):
@@ -31,7 +32,10 @@ class CustomerSessions(UpsertJob[Folder]):
     """
 
     name = "customer-sessions"
-    schema = f"customer_id bigint, first_order_at timestamp, last_order_at timestamp, order_count bigint, total_amount {TOTAL}"
+    schema = (
+        "customer_id bigint, first_order_at timestamp, last_order_at timestamp, order_count bigint, "
+        f"total_amount {TOTAL}"
+    )
     keys = ("customer_id", "first_order_at")
     replay_replaces = True
 
@@ -66,8 +70,7 @@ class SignupOrders(MicroBatchJob[Folder]):
 
     @property
     def log(self) -> AppendLog:
-        schema = "customer_id bigint, signed_up_at timestamp, order_id bigint, ordered_at timestamp, seconds_to_order bigint"
-        return AppendLog(self.spark, self.output, schema, ["ordered_at", "order_id", "customer_id", "signed_up_at"])
+        return AppendLog(self.spark, self.output, _MATCHES, ["ordered_at", "order_id", "customer_id", "signed_up_at"])
 
     def stream(self, source: Folder) -> DataFrame:
         period = period_start("created_at", FIRST_ORDER_SECONDS)
@@ -77,7 +80,10 @@ class SignupOrders(MicroBatchJob[Folder]):
             F.col("created_at").alias("signed_up_at"),
         )
         orders = having(_creations(source, ORDERS), "customer_id").select(
-            period.alias("period"), "customer_id", F.col("id").alias("order_id"), F.col("created_at").alias("ordered_at")
+            period.alias("period"),
+            "customer_id",
+            F.col("id").alias("order_id"),
+            F.col("created_at").alias("ordered_at"),
         )
         return union_tables({CUSTOMERS: signups, ORDERS: orders})
 
@@ -116,7 +122,8 @@ def _span(parts: DataFrame, group: str) -> DataFrame:
 def _sessions(slots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("customer_id").orderBy("slot")
     after_pause = F.col("first_order_at") > add_seconds(F.lag("last_order_at").over(in_order), SESSION_GAP_SECONDS)
-    numbered = slots.withColumn("after_pause", after_pause).withColumn("session", F.count_if("after_pause").over(in_order))
+    marked = slots.withColumn("after_pause", after_pause)
+    numbered = marked.withColumn("session", F.count_if("after_pause").over(in_order))
     return _span(numbered, "session").drop("session")
 
 

@@ -77,7 +77,7 @@ def run_all_jobs(
 def capture_to_documents(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Run the whole chain: route the captured envelopes to topics, build the three outputs from those and count them."""
+    """Run the whole chain: route the envelopes to topics, build the three outputs from those, and count documents."""
     output, checkpoint = output or new_folder(spark, "documents"), checkpoint or new_folder(spark, "checkpoints")
     capture = ChangeCapture(spark, f"{output}/{ChangeCapture.name}", f"{checkpoint}/{ChangeCapture.name}")
     capture.drain(FolderStream(spark, data_dir))

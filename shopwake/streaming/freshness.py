@@ -27,7 +27,7 @@ from shopwake.operators.lateness import closing_seqs, watermark_marks
 from shopwake.plans.estimates import QUANTILE_ACCURACY
 from shopwake.plans.revenue import LATENESS_SECONDS, WINDOW_SECONDS
 from shopwake.plans.rules import is_counted
-from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Table
+from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, Table
 from shopwake.sinks.tables import AppendLog
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
@@ -41,8 +41,10 @@ from shopwake.workspace import materialize, new_folder
 TARGET_SECONDS = 10
 
 RECEIPT_SCHEMA = (
-    "output_name string, source_table string, seq bigint, last_seq bigint, running_since timestamp, visible_at timestamp"
+    "output_name string, source_table string, seq bigint, last_seq bigint, running_since timestamp, "
+    "visible_at timestamp"
 )
+_DECODED = {ORDERS: ("id", "customer_id", "product_id", "status", "created_at"), CUSTOMERS: ("id",), PRODUCTS: ("id",)}
 _FATES = ("shown", "waiting", "late", "ignored")
 
 
@@ -60,7 +62,8 @@ class FreshnessMonitor:
 
     def report(self, source: TopicSource, target_seconds: float = TARGET_SECONDS) -> DataFrame:
         """The figures for all messages in ``source``, which is read as a batch."""
-        return freshness_report({table: source.changes(table) for table in TABLES}, self.receipts.read(), target_seconds)
+        changes = {table: source.changes(table.only(columns)) for table, columns in _DECODED.items()}
+        return freshness_report(changes, self.receipts.read(), target_seconds)
 
     def _note(self, output_name: str, running_since: datetime, batch: DataFrame) -> None:
         receipts = batch.groupBy("source_table").agg(
@@ -126,7 +129,7 @@ def _demands(changes: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per change and output that it can alter, with the ``release``: the message after which it can show."""
     stacked = materialize(
         union_tables(changes).select(
-            *("source_table", "seq", "source_ts_ms", "op", "id", "customer_id", "product_id", "status", "created_at"),
+            *("source_table", "seq", "source_ts_ms", "op", *_DECODED[ORDERS]),
             F.struct("seq", "arrived_at", "source_table").alias("message"),
         )
     )

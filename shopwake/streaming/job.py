@@ -158,7 +158,8 @@ def stacked_topics(source: TopicSource, tables: Sequence[Table]) -> DataFrame:
 
 def stacked_logs(source: Folder, columns: Mapping[Table, Sequence[str]]) -> DataFrame:
     """Several change logs as one stream: ``source_table``, ``seq``, ``op``, ``id`` and the given columns of each."""
-    return union_tables({table: source.log(table).select("seq", "op", "id", *names) for table, names in columns.items()})
+    logs = {table: source.log(table).select("seq", "op", "id", *names) for table, names in columns.items()}
+    return union_tables(logs)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ class EvolvingOrdersMirror(UpsertJob[TopicSource]):
 
 
 def column_for(field_name: Column | str) -> Column:
-    """The column that holds a field. Spark ignores case in names, so all but plain lower-case ones get a hash suffix."""
+    """A field's column. Spark ignores case in names, so all but plain lower-case ones get a hash suffix."""
     plain = F.regexp_replace(F.lower(field_name), "[^a-z0-9]+", "_")
     suffixed = F.concat(F.lit("field_"), plain, F.lit("__"), F.substring(F.sha2(field_name, 256), 1, 12))
     return F.when(F.rlike(field_name, F.lit(r"^[a-z][a-z0-9]*(_[a-z0-9]+)*\z")), plain).otherwise(suffixed)

@@ -36,7 +36,8 @@ class StatusFlows(UpsertJob[Folder]):
                 F.zeroifnull(read_integer(image["quantity"])).alias(f"{name}_units"),
             ]
 
-        moves = having(open_envelopes(source.envelopes(), [ORDERS.name]), "source_ts_ms").select(
+        envelopes = open_envelopes(source.envelopes(), [ORDERS.name], ["status", "quantity"])
+        moves = having(envelopes, "source_ts_ms").select(
             F.unhex(F.sha2("payload", 256)).alias("digest"),
             period_start(from_millis(F.col("source_ts_ms")), HOUR).alias("hour_start"),
             *side("before"),

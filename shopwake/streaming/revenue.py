@@ -75,7 +75,8 @@ class Revenue5m(_CategoryRevenue[TopicSource]):
 
         closing = F.col("closing_seq")
         on_time = with_closing_seq(orders, marks.merged).where(closing.isNull() | (F.col("seq") < closing))
-        sales = self.state("sales", _SALES, "window_start").add(sales_by(on_time, "window_start", "product_id"), batch_id)
+        sales = self.state("sales", _SALES, "window_start")
+        sales = sales.add(sales_by(on_time, "window_start", "product_id"), batch_id)
 
         was_closed = is_closed(marks.stored)
         corrected = sales.stored_with(versions.added.select("product_id")).where(was_closed)

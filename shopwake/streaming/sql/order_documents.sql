@@ -1,6 +1,7 @@
 -- A document for every order message but the deletes, with the seq of that message.
 WITH joined AS (
-    SELECT o.*, c.seq IS NOT NULL AND c.op IS DISTINCT FROM 'd' AS known, email, first_name, last_name, city, country, tier
+    SELECT o.*, c.seq IS NOT NULL AND c.op IS DISTINCT FROM 'd' AS known,
+        email, first_name, last_name, city, country, tier
     FROM {{decode_order_topic}} o
     ASOF LEFT JOIN {{decode_customer_topic}} c ON c.id = o.customer_id AND c.seq <= o.seq
     WHERE o.op IS DISTINCT FROM 'd'

@@ -3,7 +3,8 @@ WITH orders AS (
     FROM {{order_log}}
     WHERE op = 'c' AND id IS NOT NULL AND customer_id IS NOT NULL AND created_at IS NOT NULL
 ), paused AS (
-    SELECT *, created_at > lag(created_at) OVER (PARTITION BY customer_id ORDER BY created_at) + INTERVAL 30 MINUTE AS pause
+    SELECT *,
+        created_at > lag(created_at) OVER (PARTITION BY customer_id ORDER BY created_at) + INTERVAL 30 MINUTE AS pause
     FROM orders
 ), numbered AS (
     SELECT *, count(*) FILTER (pause) OVER (PARTITION BY customer_id ORDER BY created_at) AS session_no FROM paused

@@ -9,7 +9,8 @@ WITH envelopes AS (
 )
 SELECT date_trunc('hour', epoch_ms(source_ts_ms)) AS hour_start, coalesce(fields ->> 'status', 'UNKNOWN') AS status,
     count(*) FILTER (direction = 1) AS entered_count, count(*) FILTER (direction = -1) AS left_count,
-    coalesce(sum(direction * TRY_CAST(regexp_extract(fields ->> 'quantity', '^-?\d+$') AS BIGINT)), 0)::BIGINT AS net_units
+    coalesce(sum(direction * TRY_CAST(regexp_extract(fields ->> 'quantity', '^-?\d+$') AS BIGINT)), 0)::BIGINT
+        AS net_units
 FROM flows
 WHERE fields IS NOT NULL
 GROUP BY ALL

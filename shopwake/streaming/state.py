@@ -4,7 +4,7 @@ Spark's state store serves a single aggregation well, and the jobs that are one
 joins two updating inputs, takes back earlier results or looks rows up by a second key. Those jobs keep tables here.
 
 A batch only appends its own pre-aggregated rows and reads back just the keys it needs. It always sees the state as
-the previous batch left it, so a batch that is retried after a failure computes the same and writes nothing twice.
+the previous batch left it, so a batch that is retried after a failure computes the same and counts nothing twice.
 """
 
 from collections.abc import Callable
@@ -21,23 +21,27 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 class StateTable(GrowingTable):
-    """Rows that ``merge`` combines, in any grouping and order, and that are looked up by the column ``key``."""
+    """Rows that ``merge`` combines, in any grouping and order."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, merge: Merge):
-        super().__init__(spark, path, schema)
-        self.key = key
+        super().__init__(spark, path, schema, key)
         self._merge = merge
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows)
 
     def add(self, rows: DataFrame, batch_id: int) -> "StateChange":
-        """Append the already merged rows of a batch, unless an earlier attempt at the batch has done so."""
+        """Append the already merged rows of a batch, in place of those that an earlier attempt at it wrote.
+
+        A retry must not skip the write: a stream that aggregates saves its own state only when its rows are read.
+        """
         label = f"batch-{batch_id}"
         live = self.folder.live()
-        if not live or live[-1].label != label:
-            live = [*self.compact(), self.write(rows, label)]
-        return StateChange(self, stored=self.scan(live[:-1]), added=self.scan(live[-1:]), is_first=len(live) == 1)
+        if live and live[-1].label == label:
+            earlier, own = live[:-1], self.write(rows, label, since=live[-1].since)
+        else:
+            earlier, own = self.compact(), self.write(rows, label)
+        return StateChange(self, stored=self.scan(earlier), added=self.scan([own]), is_first=not earlier)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,5 @@
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -19,8 +18,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests run many short, different plans, which never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -48,27 +46,30 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes settings of the session until the end of the test."""
+    before = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
     """Make small data take the paths of large data, sliced hot keys and shuffled joins, in a zone other than UTC."""
-    settings = {
-        MIN_SLICE_ROWS_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-    }
-    with _changed(spark, settings):
-        yield
-
-
-@contextmanager
-def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    configure(
+        {
+            MIN_SLICE_ROWS_SETTING: "4",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.session.timeZone": "Pacific/Chatham",
+        }
+    )

@@ -47,7 +47,7 @@ def crashing_after(method):
 
 
 def thirds(data: dict[str, list[dict]]) -> list[dict[str, list[dict]]]:
-    """Three deliveries. The orders run ahead: the second has no customers or products, and the third makes up for it."""
+    """Three deliveries. The orders run ahead in the second, and customers and products catch up in the third."""
 
     def part(name: str, rows: list[dict], index: int) -> list[dict]:
         ends = (0, 1, 1, 3) if name.startswith(("customer", "product")) else (0, 1, 2, 3)
