@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -39,6 +40,8 @@ _PARAMETER_FORMS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shopwake").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
@@ -192,4 +195,4 @@ def _stream_source(spark: SparkSession, arguments: Namespace) -> TopicSource:
 
 def _source_type(job: type[StreamJob]) -> type[TopicSource]:
     """The kind of source that a job is declared to read."""
-    return get_type_hints(getattr(job, "stream", job.writer))["source"]
+    return get_type_hints(job.stream)["source"]

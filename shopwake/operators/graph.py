@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopwake.operators.changelog import union_all
 from shopwake.operators.joins import look_up
-from shopwake.workspace import cut_lineage
+from shopwake.workspace import cut_lineage, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     )
     # An empty loop on every node keeps those that nothing leads to in the result.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    shares = cut_lineage(union_all([shares, loops]))
+    shares = materialize(union_all([shares, loops]))
 
     scores = nodes.withColumn("score", F.lit(1.0 / node_count))
     for _ in range(iterations):

@@ -1,11 +1,15 @@
-"""Models learned from the order history: customer segments, cancellations, repeat purchases and hourly demand."""
+"""Models learned from the order history: customer segments, cancellations, repeat purchases and hourly demand.
+
+MLlib does the fitting, and rows are scored by column expressions over the fitted numbers. ``model.transform`` would
+ship the model's training summary to every task, and with it the session, which is not always serializable.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +41,10 @@ def spend_segments(order_log: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if not scaled:
         return buyers.withColumn("segment", F.lit(0))
 
-    points = buyers.withColumn("features", _vector(scaled))
+    points = buyers.select(array_to_vector(_features(scaled)).alias("features"))
     fits = (KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points) for seed in range(KMEANS_STARTS))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return model.transform(points).select(*buyers.columns, F.col("prediction").alias("segment"))
+    centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    return buyers.withColumn("segment", _nearest(scaled, sorted(centre.tolist() for centre in centres)))
 
 
 def placements(order_log: DataFrame, customer_log: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def cancellation_risk(order_log: DataFrame, customer_log: DataFrame, train_until
         _log_size("total_amount"),
         F.col("total_amount").isNull(),
     ]
-    orders = materialize(placements(order_log, customer_log)).withColumn("features", _vector(features))
+    orders = materialize(placements(order_log, customer_log)).withColumn("features", _features(features))
     is_earlier = F.col("created_at") < instant(train_until)
     scored = _with_probability(orders.where(is_earlier), orders.where(~is_earlier), "cancelled", "cancel_probability")
     return scored.select("order_id", "cancelled", "cancel_probability")
@@ -96,7 +100,7 @@ def buyers_at(orders: DataFrame, cut: datetime) -> DataFrame:
         .agg(
             F.count_if(created < instant(cut)).alias("prior_orders"),
             (orders_between(0, 1) > 0).alias("ordered_again"),
-            _vector([*map(F.log1p, spans), F.log1p(F.count_if(created < instant(cut)))]).alias("features"),
+            _features([*map(F.log1p, spans), F.log1p(F.count_if(created < instant(cut)))]).alias("features"),
         )
         .where(F.col("prior_orders") > 0)
     )
@@ -155,8 +159,15 @@ def _log_size(name: str) -> Column:
     return F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))
 
 
-def _vector(values: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*(value.cast("double") for value in values)))
+def _features(values: Sequence[Column]) -> Column:
+    return F.array(*(value.cast("double") for value in values))
+
+
+def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+    """The index of the centre that is closest to ``point``."""
+    distances = (sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in centres)
+    ranked = (F.struct(distance, F.lit(index).alias("index")) for index, distance in enumerate(distances))
+    return F.array_min(F.array(*ranked))["index"]
 
 
 def _with_probability(examples: DataFrame, rows: DataFrame, outcome: str, name: str) -> DataFrame:
@@ -167,9 +178,10 @@ def _with_probability(examples: DataFrame, rows: DataFrame, outcome: str, name:
     count, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, count):
         return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
-    labelled = examples.select("features", F.col(outcome).cast("double").alias("label"))
+    labelled = examples.withColumns({"features": array_to_vector("features"), "label": F.col(outcome).cast("double")})
     model = LogisticRegression(regParam=1 / count, maxIter=30, tol=1e-4).fit(labelled)
-    return model.transform(rows).withColumn(name, vector_to_array("probability")[1])
+    terms = (F.col("features")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def customer_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

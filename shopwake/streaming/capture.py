@@ -1,29 +1,48 @@
-"""Jobs at the edge of the topics: routing captured envelopes into them, and setting aside what cannot be read.
-
-Both work message by message and use Spark's file sink, whose own log makes the output exactly-once. That log belongs
-to the checkpoint, so a new checkpoint needs a new output folder.
-"""
+"""Jobs at the edge of the topics: routing captured envelopes into them, and setting aside what cannot be read."""
 
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from shopwake.files import Location
 from shopwake.operators.messages import rejects
 from shopwake.plans.capture import SHOP_TABLES, route_envelopes
 from shopwake.schema import ROUTED_SCHEMA
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
-from shopwake.streaming.job import StreamJob
+from shopwake.streaming.job import Source, StreamJob
+
+
+class _FileJob(StreamJob[Source]):
+    """A job that appends its stream to Parquet files with Spark's file sink, whose own log makes that exactly-once."""
 
-_DEAD_LETTERS = "source_table string, seq bigint, partition_id bigint, msg_offset bigint, reason string, payload string"
+    schema: ClassVar[str]
+    partition_by: ClassVar[tuple[str, ...]] = ()
 
+    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
+        super().__init__(spark, output, checkpoint or (output and f"{output}/_checkpoint"))
+
+    def writer(self, source: Source) -> DataStreamWriter:
+        # The sink would take the first batches of a new checkpoint for those that it has, and drop them silently.
+        has_output = Location(self.spark, self.output).has("_spark_metadata")
+        if has_output and not Location(self.spark, self.progress).exists():
+            raise FileNotFoundError(f"{self.output} was not written with {self.checkpoint}; choose a new output.")
+        writer = self.stream(source).writeStream.format("parquet").option("path", self.output)
+        return writer.partitionBy(*self.partition_by)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.output).select(StructType.fromDDL(self.schema).names)
 
-class ChangeCapture(StreamJob[Folder]):
+
+class ChangeCapture(_FileJob[Folder]):
     """Filters, flattens and keys the captured envelopes, and writes them to one folder per topic."""
 
     name = "change-capture"
+    schema = ROUTED_SCHEMA
+    partition_by = ("topic",)
 
     def __init__(
         self,
@@ -35,28 +54,21 @@ class ChangeCapture(StreamJob[Folder]):
         super().__init__(spark, output, checkpoint)
         self.tables = tables
 
-    def writer(self, source: Folder) -> DataStreamWriter:
-        messages = route_envelopes(source.envelopes(), self.tables)
-        return messages.writeStream.format("parquet").partitionBy("topic").option("path", self.output)
+    def stream(self, source: Folder) -> DataFrame:
+        return route_envelopes(source.envelopes(), self.tables)
 
     def result(self) -> DataFrame:
-        return _read(self.spark, self.output, ROUTED_SCHEMA).drop("msg_key", "arrived_at")
+        return super().result().drop("msg_key", "arrived_at")
 
 
-class DeadLetters(StreamJob[TopicSource]):
+class DeadLetters(_FileJob[TopicSource]):
     """Appends each message that no job can decode to a table, with its position and the reason."""
 
     name = "dead-letters"
+    schema = "source_table string, seq bigint, partition_id bigint, msg_offset bigint, reason string, payload string"
 
-    def writer(self, source: TopicSource) -> DataStreamWriter:
-        return rejects(source.all_messages()).writeStream.format("parquet").option("path", self.output)
-
-    def result(self) -> DataFrame:
-        return _read(self.spark, self.output, _DEAD_LETTERS)
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+    def stream(self, source: TopicSource) -> DataFrame:
+        return rejects(source.all_messages())
 
 
 def change_capture_job(

@@ -1,10 +1,11 @@
 """Running the three document jobs side by side, and rehearsing their recovery."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,18 +47,25 @@ def run_together(jobs: Sequence[StreamJob], source: TopicSource, interval: str |
     """Run jobs until all have ended. A failure is logged at once, stops no other job and is raised at the end."""
     running: dict[str, StreamingQuery] = {}
     failures: dict[str, Exception] = {}
+
+    @contextmanager
+    def on_its_own(name: str) -> Iterator[None]:
+        try:
+            yield
+        except (PySparkException, FileNotFoundError) as error:
+            _log.error("Job %s failed: %s", name, error)
+            failures[name] = error
+            running.pop(name, None)
+
     try:
         for job in jobs:
-            running[job.name] = job.start(source, interval)
+            with on_its_own(job.name):
+                running[job.name] = job.start(source, interval)
         while running:
             for name, query in list(running.items()):
-                try:
+                with on_its_own(name):
                     if query.awaitTermination(1):
                         del running[name]
-                except StreamingQueryException as error:
-                    _log.error("Job %s failed: %s", name, error)
-                    failures[name] = error
-                    del running[name]
     finally:
         for query in running.values():
             query.stop()

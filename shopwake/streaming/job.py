@@ -1,5 +1,7 @@
 """What all streaming jobs share: locations, triggers, state tables and the output table."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
@@ -16,7 +18,7 @@ from shopwake.session import STATE_STORE_SETTINGS, set_unless_chosen
 from shopwake.sinks.tables import KeyedTable
 from shopwake.sources.folder import Folder
 from shopwake.sources.topics import TopicSource
-from shopwake.streaming.state import Merge, StateChange, StateTable
+from shopwake.streaming.state import StateChange, StateTable, Transform
 from shopwake.workspace import new_folder
 
 DEFAULT_INTERVAL = "30 seconds"
@@ -24,23 +26,32 @@ DEFAULT_INTERVAL = "30 seconds"
 # What a job reads: any source of topics, or a data folder, which also has change logs and envelopes.
 Source = TypeVar("Source", bound=TopicSource)
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC, Generic[Source]):
     """A job that writes below ``output`` and keeps its progress and state below ``checkpoint``.
 
-    Started again with the same two locations, it goes on where it stopped. Either defaults to a new folder.
+    Started again with the same two locations, it goes on where it stopped. Both default to new folders.
     """
 
     name: ClassVar[str]
 
     def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
+        if checkpoint and not output:
+            raise ValueError("A checkpoint needs its output: a new one would lack all that has been read before.")
         self.spark = spark
         self.output = output or new_folder(spark, self.name)
         self.checkpoint = checkpoint or new_folder(spark, f"{self.name}-checkpoint")
+        self.progress = f"{self.checkpoint}/progress"
+
+    @abstractmethod
+    def stream(self, source: Source) -> DataFrame:
+        """The input, decoded and narrowed to what the sink needs."""
 
     @abstractmethod
     def writer(self, source: Source) -> DataStreamWriter:
-        """The job's stream and its sink."""
+        """The job's stream with its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -49,7 +60,7 @@ class StreamJob(ABC, Generic[Source]):
     def start(self, source: Source, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Process new input and save progress at every ``interval``; with ``None``, stop when the input is used up."""
         set_unless_chosen(self.spark, STATE_STORE_SETTINGS)
-        writer = self.writer(source).option("checkpointLocation", f"{self.checkpoint}/progress")
+        writer = self.writer(source).option("checkpointLocation", self.progress)
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def drain(self, source: Source) -> DataFrame:
@@ -69,10 +80,6 @@ class MicroBatchJob(StreamJob[Source]):
         self.watchers: list[Callable[[DataFrame], None]] = []
         self._cached: list[DataFrame] = []
 
-    @abstractmethod
-    def stream(self, source: Source) -> DataFrame:
-        """The input, decoded and narrowed to what :meth:`apply` needs."""
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring state and output up to date. Applying the latest batch again must change nothing."""
@@ -81,8 +88,10 @@ class MicroBatchJob(StreamJob[Source]):
         return self.stream(source).writeStream.outputMode(self.output_mode).foreachBatch(self.run_batch)
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         try:
             self.apply(batch, batch_id)
+            _log.info("Job %s applied batch %d in %.1f s", self.name, batch_id, time.monotonic() - started)
             for watcher in self.watchers:
                 watcher(batch)
         finally:
@@ -94,8 +103,8 @@ class MicroBatchJob(StreamJob[Source]):
         self._cached.append(rows.persist())
         return rows
 
-    def state(self, name: str, schema: str, key: str, merge: Merge = lambda rows: rows) -> StateTable:
-        return StateTable(self.spark, f"{self.checkpoint}/state/{name}", schema, key, merge)
+    def state(self, name: str, schema: str, key: str, merge: Transform = lambda rows: rows) -> StateTable:
+        return StateTable(self.spark, f"{self.checkpoint}/state/{name}", schema, key, merge, self.cached)
 
     def track_rows(self, batch: DataFrame, batch_id: int, table: Table, columns: Sequence[str]) -> StateChange:
         """Keep the last change of each row of ``table`` from a batch of :func:`stacked_logs`.

@@ -17,14 +17,18 @@ from shopwake.operators.changelog import union_all
 from shopwake.operators.joins import matching
 from shopwake.sinks.tables import GrowingTable
 
-Merge = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class StateTable(GrowingTable):
-    """Rows that ``merge`` combines, in any grouping and order."""
+    """Rows that ``merge`` combines, in any grouping and order.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, merge: Merge):
+    ``cached`` keeps what a lookup has found for the rest of the batch, so that the table is read once per lookup.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, merge: Transform, cached: Transform):
         super().__init__(spark, path, schema, key)
+        self.cached = cached
         self._merge = merge
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ class StateChange:
         """The merged state without and with this batch, for the keys it touched and those in the ``wanted`` frames."""
         if self.is_first:
             return self.stored, self.added
-        earlier = matching(self.stored, union_all(rows.select(self.table.key) for rows in (self.added, *wanted)))
+        earlier = self.stored_with(union_all(rows.select(self.table.key) for rows in (self.added, *wanted)))
         return self.table.merge(earlier), self.table.merge(earlier.unionByName(self.added))
 
     def after(self, *wanted: DataFrame) -> DataFrame:
@@ -82,4 +86,4 @@ class StateChange:
 
     def stored_with(self, probes: DataFrame) -> DataFrame:
         """The stored rows, not merged, that match ``probes`` in columns that need not be the key."""
-        return self.stored if self.is_first else matching(self.stored, probes)
+        return self.stored if self.is_first else self.table.cached(matching(self.stored, probes))

@@ -6,6 +6,8 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from shopwake.definitions import definition
 from shopwake.plans import recommendations
@@ -155,3 +157,12 @@ def test_outcomes_of_scored_orders_change_no_risk(spark, shop):
     after = order_cancellation_model(spark, shop.path, MESSY_CUT).toArrow()
     assert scored and all(row["cancelled"] and 0 <= row["cancel_probability"] <= 1 for row in records(after))
     assert_same_rows(after.drop_columns("cancelled"), before.drop_columns("cancelled"))
+
+
+@pytest.mark.parametrize(
+    ("model", "arguments"), [(customer_spend_clusters, []), (order_cancellation_model, [MESSY_CUT])]
+)
+def test_models_work_in_a_session_that_observes_metrics(spark, messy_dir, model, arguments):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert model(session, messy_dir, *arguments).collect()

@@ -1,6 +1,7 @@
 """Batch boundaries, lagging inputs, crashes and replays must not show in what the streaming jobs write."""
 
 import inspect
+import shutil
 from functools import partial
 from random import Random
 
@@ -135,6 +136,31 @@ def test_failed_job_is_reported_and_stops_no_other(spark, shop, monkeypatch):
     assert [job.result().count() for job in jobs] == [1, 0, 1]
 
 
+def test_job_that_cannot_start_stops_no_other(spark, shop, tmp_path):
+    shop.topic(CUSTOMERS, customer(1, 1)).topic(ORDERS, order(2, 7))
+    incomplete = shutil.copytree(shop.path, tmp_path / "incomplete", ignore=shutil.ignore_patterns("product_*"))
+    jobs = document_jobs(spark)
+    with pytest.raises(JobsFailed, match="revenue-5m failed: .*product_topic"):
+        run_together(jobs, FolderStream(spark, str(incomplete)), interval=None)
+    assert [job.result().count() for job in jobs] == [1, 0, 1]
+
+
+def test_locations_that_would_lose_rows_are_refused(spark, shop, resume, tmp_path):
+    with pytest.raises(ValueError, match="needs its output"):
+        OrdersMirror(spark, checkpoint=str(tmp_path))
+    resume("topic_dead_letters")
+    with pytest.raises(FileNotFoundError, match="choose a new output"):
+        resume("topic_dead_letters", "fresh-checkpoint")
+
+
+def test_file_sink_keeps_its_checkpoint_with_its_output(spark, shop, tmp_path):
+    # Two undecodable messages, made up for the test.
+    for seq in (1, 2):
+        shop.deliver({"order_topic": [message(order(seq, 7), "oops")]})
+        letters = JOBS["topic_dead_letters"](spark, shop.path, str(tmp_path / "letters"))
+    assert tuples(letters, "seq") == [(1,), (2,)]
+
+
 def test_watermarked_window_is_published_once(shop, resume):
     run = partial(resume, "stream_revenue_5m_watermarked")
     shop.topic(PRODUCTS, product(1, 1)).topic(ORDERS, order(2, 1), order(3, 2, created_at=at(seconds=305)))
