@@ -61,13 +61,16 @@ def all_image_fields() -> Column:
     )
 
 
-def decode(messages: DataFrame, table: Table, amounts: AmountEncoding = AmountEncoding.NUMBER) -> DataFrame:
-    """A topic's typed change log. Tombstones and rejects yield nothing; a bad field is null and spoils no other."""
-    return (
-        open_messages(messages, table.columns)
-        .where(F.col("image").isNotNull())
-        .select("seq", "arrived_at", "op", "source_ts_ms", *typed_columns(F.col("image"), table, amounts))
-    )
+def decode(
+    messages: DataFrame, table: Table, amounts: AmountEncoding = AmountEncoding.NUMBER, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The typed change log of a topic, with any further columns of the messages that it is to ``keep``.
+
+    Tombstones and rejects yield nothing; a bad field is null and spoils no other.
+    """
+    row = typed_columns(F.col("image"), table, amounts)
+    opened = having(open_messages(messages, table.columns), "image")
+    return opened.select("seq", "arrived_at", "op", "source_ts_ms", *row, *keep)
 
 
 def reject_reason() -> Column:

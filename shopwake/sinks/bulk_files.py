@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from shopwake.files import escape_glob
 from shopwake.functions.times import floor_div
-from shopwake.session import shuffle_partitions
 from shopwake.sinks.commits import CommitFolder
 
 MAX_REQUEST_BYTES = 2 * 1024 * 1024
 
+# Enough for some ten requests, of which only the last is not full.
+_DOCUMENTS_PER_SHARD = 50_000
+
 # How every action line starts. It cannot occur in a flat document, in which quotes inside text are escaped.
 _ACTION_START = '{"index":{'
 
@@ -30,7 +32,7 @@ def write_bulk_files(documents: DataFrame, path: str, max_bytes: int = MAX_REQUE
     action = action_line("index", F.col("index_name"), F.col("doc_id"))
     entries = documents.select(
         "doc_id",
-        F.pmod(F.xxhash64("doc_id"), F.lit(4 * shuffle_partitions(spark))).alias("shard"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(documents.count() // _DOCUMENTS_PER_SHARD + 1)).alias("shard"),
         F.concat(action, F.lit("\n"), "document").alias("entry"),
     )
 

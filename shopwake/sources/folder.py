@@ -13,6 +13,7 @@ The entities are ``order``, ``customer`` and ``product``. Every data set is read
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopwake.files import Location, escape_glob
 from shopwake.functions.wire import AmountEncoding
@@ -26,7 +27,7 @@ _SPREAD_UP_TO_BYTES = 32 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Folder(TopicSource):
-    """Reads what a data folder holds now."""
+    """Reads what a data folder holds now, and adds to it."""
 
     spark: SparkSession
     path: str
@@ -35,6 +36,9 @@ class Folder(TopicSource):
     def messages(self, table: Table) -> DataFrame:
         return self._load_payloads(f"{table.entity}_topic.parquet", MESSAGE_SCHEMA)
 
+    def append_messages(self, table: Table, messages: DataFrame) -> None:
+        messages.write.mode("append").parquet(f"{self.path}/{table.entity}_topic.parquet")
+
     def envelopes(self) -> DataFrame:
         return self._load_payloads("capture_envelopes.parquet", ENVELOPE_SCHEMA)
 
@@ -44,6 +48,12 @@ class Folder(TopicSource):
         landed = self._load(f"{table.entity}_changes.parquet", schema)
         return landed.withColumnsRenamed({"__op": "op", "__source_ts_ms": "source_ts_ms"})
 
+    def append_log(self, table: Table, changes: DataFrame) -> None:
+        """Add decoded changes to a table's log."""
+        metadata = (F.col("op").alias("__op"), F.col("source_ts_ms").alias("__source_ts_ms"))
+        landed = changes.select("seq", "arrived_at", *table.columns, *metadata)
+        landed.write.mode("append").parquet(f"{self.path}/{table.entity}_changes.parquet")
+
     def logs(self) -> dict[Table, DataFrame]:
         return {table: self.log(table) for table in TABLES}
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shopwake.files import Location
 from shopwake.operators.messages import rejects
 from shopwake.plans.capture import SHOP_TABLES, route_envelopes
 from shopwake.schema import ROUTED_SCHEMA
@@ -21,15 +20,10 @@ class _FileJob(StreamJob[Source]):
 
     schema: ClassVar[str]
     partition_by: ClassVar[tuple[str, ...]] = ()
-
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
-        super().__init__(spark, output, checkpoint or (output and f"{output}/_checkpoint"))
+    # The sink would take the first batches of a new checkpoint for those that it has, and drop them silently.
+    can_replay = False
 
     def writer(self, source: Source) -> DataStreamWriter:
-        # The sink would take the first batches of a new checkpoint for those that it has, and drop them silently.
-        has_output = Location(self.spark, self.output).has("_spark_metadata")
-        if has_output and not Location(self.spark, self.progress).exists():
-            raise FileNotFoundError(f"{self.output} was not written with {self.checkpoint}; choose a new output.")
         writer = self.stream(source).writeStream.format("parquet").option("path", self.output)
         return writer.partitionBy(*self.partition_by)
 

@@ -111,7 +111,7 @@ def restart_and_replay(
 
     def deliver(part: Column) -> None:
         for table, messages in topics.items():
-            messages.where(part).write.mode("append").parquet(f"{drill}/inbox/{table.entity}_topic.parquet")
+            Folder(spark, f"{drill}/inbox").append_messages(table, messages.where(part))
 
     def run(stage: str, checkpoint: str) -> DataFrame:
         job = EnrichedOrders(spark, f"{drill}/output", f"{drill}/{checkpoint}")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopwake.files import Location
 from shopwake.operators.changelog import last_changes, newest_per_key, rows_of, union_tables
 from shopwake.schema import Table
 from shopwake.session import STATE_STORE_SETTINGS, set_unless_chosen
@@ -36,13 +37,17 @@ class StreamJob(ABC, Generic[Source]):
     """
 
     name: ClassVar[str]
+    # Whether a new checkpoint may write to an old output. If not, the checkpoint lies within the output by default.
+    can_replay: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
         if checkpoint and not output:
             raise ValueError("A checkpoint needs its output: a new one would lack all that has been read before.")
         self.spark = spark
         self.output = output or new_folder(spark, self.name)
-        self.checkpoint = checkpoint or new_folder(spark, f"{self.name}-checkpoint")
+        self.checkpoint = checkpoint or (
+            new_folder(spark, f"{self.name}-checkpoint") if self.can_replay else f"{self.output}/_checkpoint"
+        )
         self.progress = f"{self.checkpoint}/progress"
 
     @abstractmethod
@@ -59,6 +64,9 @@ class StreamJob(ABC, Generic[Source]):
 
     def start(self, source: Source, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Process new input and save progress at every ``interval``; with ``None``, stop when the input is used up."""
+        is_new = not Location(self.spark, self.progress).exists()
+        if is_new and not self.can_replay and Location(self.spark, self.output).children():
+            raise FileNotFoundError(f"{self.output} was not written with {self.checkpoint}; choose a new output.")
         set_unless_chosen(self.spark, STATE_STORE_SETTINGS)
         writer = self.writer(source).option("checkpointLocation", self.progress)
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -117,7 +117,8 @@ def test_export_holds_each_document_once(spark, messy_dir, tmp_path):
     assert all(row["field_count"] == len(expected[row["doc_id"]]) for row in exported)
 
 
-def test_bulk_files_stay_within_their_limit(spark, tmp_path):
+def test_bulk_files_stay_within_their_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shopwake.sinks.bulk_files._DOCUMENTS_PER_SHARD", 700)
     limit, lengths = 4096, [number % 70 for number in range(3000)] + [300, 5000]
     documents = {str(key): json.dumps({"text": "é" * length}, ensure_ascii=False) for key, length in enumerate(lengths)}
     documents["quoting"] = json.dumps({"text": '{"index":{'})

@@ -1,5 +1,7 @@
 """The command line, run within the tests' Spark session."""
 
+from pathlib import Path
+
 import pytest
 
 from shopwake.catalog import entry_points
@@ -17,6 +19,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listed for name in entry_points())
 
 
+def test_documentation_lists_every_job():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in entry_points() if f"| `{name}` |" not in listed] == []
+
+
 def test_run_passes_parameters_and_saves_the_result(spark, shop, tmp_path):
     shop.log(ORDERS, order(1, 1), order(100, 2))
     saved = str(tmp_path / "saved")

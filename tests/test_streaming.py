@@ -13,7 +13,7 @@ from shopwake.definitions import has_definition
 from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS
 from shopwake.sinks.commits import CommitFolder
 from shopwake.sinks.tables import GrowingTable
-from shopwake.sources.folder import FolderStream
+from shopwake.sources.folder import Folder, FolderStream
 from shopwake.streaming.deployment import JobsFailed, document_jobs, run_together
 from shopwake.streaming.job import MicroBatchJob
 from shopwake.streaming.mirrors import EvolvingOrdersMirror, OrdersMirror
@@ -24,7 +24,8 @@ from tests.shop import at, customer, flat, message, order, product
 
 JOBS = entry_points()
 RESUMABLE = {name for name, job in JOBS.items() if "checkpoint" in inspect.signature(job).parameters}
-BATCH_INDEPENDENT = sorted(filter(has_definition, RESUMABLE - {"run_all_jobs", "stream_revenue_5m_watermarked"}))
+TESTED_APART = {"run_all_jobs", "stream_land_topics", "stream_revenue_5m_watermarked"}
+BATCH_INDEPENDENT = sorted(filter(has_definition, RESUMABLE - TESTED_APART))
 ORDER_INDEPENDENT = [
     "stream_customer_360_net",
     "stream_customer_sessions",
@@ -161,6 +162,27 @@ def test_file_sink_keeps_its_checkpoint_with_its_output(spark, shop, tmp_path):
     assert tuples(letters, "seq") == [(1,), (2,)]
 
 
+def test_landed_logs_hold_the_decoded_topics_in_order(spark, shop, resume, monkeypatch, tmp_path):
+    first, *rest = thirds(messy_data(seed=4))
+    shop.deliver(first)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
+        patch.setattr(MicroBatchJob, "run_batch", crashing_after(MicroBatchJob.run_batch))
+        resume("stream_land_topics")
+    for delivery in rest:
+        shop.deliver(delivery)
+    resume("stream_land_topics")
+
+    for table, log in Folder(spark, str(tmp_path / "output")).logs().items():
+        landed, decoded = tuples(log.distinct()), tuples(Folder(spark, shop.path).changes(table))
+        assert [row[1:] for row in landed] == [row[1:] for row in decoded]
+        assert len({row[0] for row in landed}) == len(landed)
+
+
+def test_landing_parts_messages_that_tie(shop, resume):
+    shop.topic(ORDERS, order(1, 7), order(1, 8)).topic(CUSTOMERS, customer(1, 1))
+    assert tuples(resume("stream_land_topics"), "seq", "id") == [(0, 1), (1, 8), (2, 7)]
+
+
 def test_watermarked_window_is_published_once(shop, resume):
     run = partial(resume, "stream_revenue_5m_watermarked")
     shop.topic(PRODUCTS, product(1, 1)).topic(ORDERS, order(2, 1), order(3, 2, created_at=at(seconds=305)))
