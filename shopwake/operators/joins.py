@@ -21,7 +21,8 @@ def look_up(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: st
     """Join facts, among which a key may be hot, to a dimension that has just been aggregated by that key.
 
     Spark broadcasts the dimension if it is small, and otherwise splits the hot partitions of the join. It can only
-    split them if both sides come straight from a shuffle, so the dimension must not keep its partitioning.
+    split them if both sides come straight from a shuffle, so the dimension must not keep its partitioning. Nor does
+    it by default if the next step groups by all of the ``keys``, and so relies on the partitioning of the join.
     """
     return facts.join(dimension.hint("rebalance"), list(keys), how)
 

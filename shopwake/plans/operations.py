@@ -11,7 +11,6 @@ from shopwake.functions.times import ceil_millis, floor_div, utc_date, week_star
 from shopwake.operators.asof import asof_join
 from shopwake.operators.changelog import having, is_delete
 from shopwake.operators.daily import daily_totals
-from shopwake.operators.joins import look_up
 from shopwake.operators.quantiles import exact_quantiles
 from shopwake.operators.timeline import Timeline, following, previous
 from shopwake.schema import CREATE, OPEN_STATUSES, ORDERS, PRODUCTS
@@ -97,9 +96,8 @@ def stock_outs(product_log: DataFrame, order_log: DataFrame) -> DataFrame:
     turns = materialize(timeline.scan(turns, ended_at=following("arrived_at")))
 
     placed = having(order_log, "id", "product_id").where(F.col("op") == CREATE).select("product_id", "seq", "id")
-    exposed = look_up(placed, turns.select("product_id").distinct(), ["product_id"], "left_semi").distinct()
     taken = (
-        having(asof_join(exposed, turns, "product_id", "seq", "start_seq", shaped_like=placed), "start_seq")
+        having(asof_join(placed.distinct(), turns, "product_id", "seq", "start_seq", shaped_like=placed), "start_seq")
         .groupBy("product_id", "start_seq")
         .agg(F.count_distinct("id").alias("orders_taken"))
     )

@@ -162,9 +162,9 @@ def delay_losses(order_log: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS)
             total(F.when(late, F.col("total_amount"))).alias("late_amount"),
         )
 
+    counted = in_windows(distinct_changes(order_log.where(is_counted()), "op", "created_at", "total_amount"))
     return (
-        in_windows(distinct_changes(order_log.where(is_counted()), "op", "created_at", "total_amount"))
-        .join(closings, "window_start")
+        look_up(counted, closings, ["window_start"], "inner")
         .groupBy("op")
         .agg(F.count("*").alias("change_count"), F.array(*map(loss, delays)).alias("losses"))
         .select("op", "change_count", F.inline("losses"))

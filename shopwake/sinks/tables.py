@@ -165,7 +165,9 @@ class DailyTable:
     def replace(self, rows: DataFrame, day: date | None = None) -> None:
         """Make ``rows`` the content of one day, or of the whole table."""
         if day is None:
-            self.folder.commit(rows.write.partitionBy(self.day_column).parquet, self._ALL_DAYS, since=0)
+            # Otherwise every task would write a small file into the folder of every day.
+            by_day = rows.hint("rebalance", self.day_column)
+            self.folder.commit(by_day.write.partitionBy(self.day_column).parquet, self._ALL_DAYS, since=0)
         else:
             of_day = rows.where(F.col(self.day_column) == day)
             self.folder.commit(of_day.write.partitionBy(self.day_column).parquet, day.isoformat())

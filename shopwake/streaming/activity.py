@@ -97,6 +97,7 @@ class SignupOrders(MicroBatchJob[Folder]):
         matches = (
             look_up(near_orders, near_signups.distinct(), meeting, "inner")
             .where(F.col("ordered_at").between(F.col("signed_up_at"), add_seconds("signed_up_at", FIRST_ORDER_SECONDS)))
+            .drop("period")
             .distinct()
         )
         self.log.append_new(matches.withColumn("seconds_to_order", elapsed("signed_up_at", "ordered_at")))
