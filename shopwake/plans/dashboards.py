@@ -20,6 +20,7 @@ from shopwake.plans.profiles import PROFILE_INPUTS, customer_profiles
 from shopwake.plans.revenue import REVENUE_INPUTS, closed_revenue_windows
 from shopwake.sinks.bulk_files import read_bulk_files, write_bulk_files
 from shopwake.sources.folder import Folder
+from shopwake.sources.topics import TopicSource
 from shopwake.workspace import new_folder
 
 
@@ -94,32 +95,36 @@ def search_documents(rows: DataFrame, index_name: str, key: str) -> DataFrame:
     )
 
 
-def _exact(published_amount: str) -> Column:
-    """Documents hold money as doubles. As decimals again, it adds up alike in any order."""
-    return F.col(published_amount).cast(TOTAL)
+def recomputed_orders(topics: TopicSource) -> DataFrame:
+    return enriched_orders(*map(topics.changes, ENRICHMENT_INPUTS))
+
 
+def recomputed_windows(topics: TopicSource) -> DataFrame:
+    return closed_revenue_windows(*map(topics.changes, REVENUE_INPUTS))
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched_orders(*map(Folder(spark, data_dir).changes, ENRICHMENT_INPUTS))
 
+def recomputed_profiles(topics: TopicSource) -> DataFrame:
+    return customer_profiles(*map(topics.changes, PROFILE_INPUTS))
 
-def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closed_revenue_windows(*map(Folder(spark, data_dir).changes, REVENUE_INPUTS))
+
+def _exact(published_amount: str) -> Column:
+    """Documents hold money as doubles. As decimals again, it adds up alike in any order."""
+    return F.col(published_amount).cast(TOTAL)
 
 
 def gold_tier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard filter: the enriched orders of GOLD customers."""
-    return orders_of_tier(_orders(spark, data_dir), "GOLD")
+    return orders_of_tier(recomputed_orders(Folder(spark, data_dir)), "GOLD")
 
 
 def enriched_orders_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard histogram: order documents per hour and customer tier."""
-    return hourly_histogram(_orders(spark, data_dir))
+    return hourly_histogram(recomputed_orders(Folder(spark, data_dir)))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard bar chart: the revenue of each category over all closed windows."""
-    return category_revenue(_windows(spark, data_dir))
+    return category_revenue(recomputed_windows(Folder(spark, data_dir)))
 
 
 def revenue_time_range(
@@ -129,18 +134,19 @@ def revenue_time_range(
     end: datetime = datetime(2025, 5, 5, 17, tzinfo=UTC),
 ) -> DataFrame:
     """Dashboard time filter: the revenue windows of a period, with each category's running total."""
-    return with_running_revenue(in_period(_windows(spark, data_dir), "window_start", start, end))
+    return with_running_revenue(in_period(recomputed_windows(Folder(spark, data_dir)), "window_start", start, end))
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Dashboard list: the customers with the highest reported spend."""
-    return top_spenders(customer_profiles(*map(Folder(spark, data_dir).changes, PROFILE_INPUTS)), count)
+    return top_spenders(recomputed_profiles(Folder(spark, data_dir)), count)
 
 
 def export_search_bulk_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Package the enriched orders as bulk requests of 2 MB at most, and list what the files hold."""
     output = output or new_folder(spark, "bulk")
-    write_bulk_files(search_documents(_orders(spark, data_dir), "enriched-orders", "order_id"), output)
+    orders = recomputed_orders(Folder(spark, data_dir))
+    write_bulk_files(search_documents(orders, "enriched-orders", "order_id"), output)
     return read_bulk_files(spark, output).select(
         "doc_id", "index_name", F.size(F.json_object_keys("document")).alias("field_count"), "document", "bulk_file"
     )

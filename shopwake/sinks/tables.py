@@ -52,18 +52,13 @@ class GrowingTable:
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits, not merged. Columns that a commit lacks are null."""
-        rows = self.spark.read.schema(self.schema).parquet(*(escape_glob(commit.path) for commit in commits))
-        # The limit tells the optimizer that there are no rows, so that joins and unions with them fall away.
-        return rows if commits else rows.limit(0)
+        if not commits:
+            # The limit tells the optimizer that there are no rows, so that joins and unions with them fall away.
+            return self._conform(self.spark.range(1).select()).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*(escape_glob(commit.path) for commit in commits))
 
     def write(self, rows: DataFrame, label: str, since: int | None = None) -> Commit:
-        """Commit the table's columns of ``rows``, under their declared types. Those that ``rows`` lacks are null."""
-        given = {name: f"`{name}`" for name in rows.columns}
-        columns = (
-            f"CAST({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in self.schema
-        )
-        return self.folder.commit(rows.selectExpr(*columns).write.parquet, label, since)
+        return self.folder.commit(self._conform(rows).write.parquet, label, since)
 
     def adopt_stored_schema(self) -> None:
         """Take on the columns of the latest commit, for a table that is widened as it goes."""
@@ -85,6 +80,15 @@ class GrowingTable:
         rows = self.merge(self.scan(merged)).sortWithinPartitions(self.key)
         return [*kept, self.write(rows, "merged", merged[0].since)]
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, under their declared types. Those that ``rows`` lacks are null."""
+        given = {name: f"`{name}`" for name in rows.columns}
+        columns = (
+            f"CAST({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in self.schema
+        )
+        return rows.selectExpr(*columns)
+
 
 class KeyedTable(GrowingTable):
     """One row per key, kept by upserts that write only the changed rows. Repeating an upsert changes nothing.

@@ -54,6 +54,7 @@ def assert_predicts(rows, outcome: str, probability: str, bias: float) -> None:
     assert abs(chances.mean() - outcomes.mean()) <= bias
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, data_root, scale):
     rows = tuples(customer_spend_clusters(spark, str(data_root / scale)))
@@ -75,11 +76,13 @@ def test_equal_customers_share_a_segment(spark, shop, amounts):
     assert len({(spend > 0, segment) for spend, segment in rows}) == len({segment for _, segment in rows}) == len(kinds)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_cancellations_are_predicted(spark, data_root, scale):
     assert_predicts(order_cancellation_model(spark, str(data_root / scale)), "cancelled", "cancel_probability", 0.05)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_repeat_purchases_are_predicted(spark, data_root, scale):
     assert_predicts(repeat_purchase_model(spark, str(data_root / scale)), "ordered_again", "repeat_probability", 0.15)

@@ -3,10 +3,13 @@
 import inspect
 import shutil
 from functools import partial
+from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from shopwake.catalog import entry_points
 from shopwake.definitions import has_definition
@@ -20,11 +23,11 @@ from shopwake.streaming.mirrors import EvolvingOrdersMirror, OrdersMirror
 from shopwake.streaming.revenue import Revenue5m
 from tests.comparison import assert_as_defined, records, tuples
 from tests.messy import messy_data
-from tests.shop import at, customer, flat, message, order, product
+from tests.shop import Shop, at, customer, flat, message, order, product
 
 JOBS = entry_points()
 RESUMABLE = {name for name, job in JOBS.items() if "checkpoint" in inspect.signature(job).parameters}
-TESTED_APART = {"run_all_jobs", "stream_land_topics", "stream_revenue_5m_watermarked"}
+TESTED_APART = {"audit_documents", "run_all_jobs", "stream_land_topics", "stream_revenue_5m_watermarked"}
 BATCH_INDEPENDENT = sorted(filter(has_definition, RESUMABLE - TESTED_APART))
 ORDER_INDEPENDENT = [
     "stream_customer_360_net",
@@ -40,12 +43,58 @@ class Crash(Exception):
     pass
 
 
-def crashing_after(method):
-    def patched(*arguments, **named):
-        method(*arguments, **named)
-        raise Crash
+class Deployment:
+    """A job with a data folder, an output and a checkpoint of its own."""
 
-    return patched
+    def __init__(self, spark: SparkSession, parent: Path, name: str):
+        self.spark, self.name, self.folder = spark, name, parent / name
+        self.shop = Shop(self.folder / "data")
+
+    def run(self, checkpoint: str = "checkpoint") -> DataFrame:
+        return JOBS[self.name](self.spark, self.shop.path, f"{self.folder}/output", f"{self.folder}/{checkpoint}")
+
+    def run_and_check(self, checkpoint: str = "checkpoint") -> None:
+        assert_as_defined(self.run(checkpoint), self.name, self.shop.path)
+
+    def run_and_crash(self, doomed: set[Path]) -> None:
+        doomed.add(self.folder)
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            self.run()
+        doomed.remove(self.folder)
+
+
+@pytest.fixture
+def deploy(spark, tmp_path):
+    return partial(Deployment, spark, tmp_path)
+
+
+@pytest.fixture
+def after_batch(monkeypatch) -> set[Path]:
+    """Jobs in these folders crash when they have applied a batch, before its progress is saved."""
+    return crash_after(monkeypatch, MicroBatchJob, "run_batch", location="output")
+
+
+@pytest.fixture
+def after_first_write(monkeypatch) -> set[Path]:
+    return crash_after(monkeypatch, CommitFolder, "commit", location="path")
+
+
+@pytest.fixture
+def eager_compaction(monkeypatch) -> None:
+    monkeypatch.setattr(GrowingTable, "max_commits", 2)
+
+
+def crash_after(monkeypatch, owner: type, method: str, location: str) -> set[Path]:
+    original, doomed = getattr(owner, method), set()
+
+    def patched(self, *arguments, **named):
+        result = original(self, *arguments, **named)
+        if any(folder in doomed for folder in Path(getattr(self, location)).parents):
+            raise Crash
+        return result
+
+    monkeypatch.setattr(owner, method, patched)
+    return doomed
 
 
 def thirds(data: dict[str, list[dict]]) -> list[dict[str, list[dict]]]:
@@ -58,60 +107,48 @@ def thirds(data: dict[str, list[dict]]) -> list[dict[str, list[dict]]]:
     return [{name: part(name, rows, index) for name, rows in data.items()} for index in range(3)]
 
 
-@pytest.fixture
-def resume(spark, shop, tmp_path):
-    """Runs a job by name on the shop, always with the same output and, unless told otherwise, the same checkpoint."""
-
-    def run(name: str, checkpoint: str = "checkpoint"):
-        return JOBS[name](spark, shop.path, str(tmp_path / "output"), str(tmp_path / checkpoint))
-
-    return run
-
-
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", BATCH_INDEPENDENT)
-def test_restarts_retries_and_replays(shop, resume, monkeypatch, name):
+def test_restarts_retries_and_replays(deploy, after_batch, eager_compaction, name):
+    job, uses_file_sink = deploy(name), name == "topic_dead_letters"
     first, second, third = thirds(messy_data(seed=1))
-    uses_file_sink = name == "topic_dead_letters"
-    monkeypatch.setattr(GrowingTable, "max_commits", 2)
-
-    shop.deliver(first)
-    resume(name)
+    job.shop.deliver(first)
+    job.run_and_check()
 
-    shop.deliver(second)
+    job.shop.deliver(second)
     if not uses_file_sink:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-            patch.setattr(MicroBatchJob, "run_batch", crashing_after(MicroBatchJob.run_batch))
-            resume(name)
-    assert_as_defined(resume(name), name, shop.path)
+        job.run_and_crash(after_batch)
+    job.run_and_check()
 
-    shop.deliver(third)
-    assert_as_defined(resume(name), name, shop.path)
+    job.shop.deliver(third)
+    job.run_and_check()
     if not uses_file_sink:
-        assert_as_defined(resume(name, "fresh-checkpoint"), name, shop.path)
+        job.run_and_check("fresh-checkpoint")
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["enriched_orders_job", "revenue_5m_job", "customer_360_job"])
-def test_crash_between_two_writes_of_a_batch(shop, resume, monkeypatch, name):
+def test_crash_between_two_writes_of_a_batch(deploy, after_first_write, name):
+    job = deploy(name)
     first, second, third = thirds(messy_data(seed=2))
-    shop.deliver(first)
-    resume(name)
+    job.shop.deliver(first)
+    job.run()
 
-    shop.deliver(second)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-        patch.setattr(CommitFolder, "commit", crashing_after(CommitFolder.commit))
-        resume(name)
+    job.shop.deliver(second)
+    job.run_and_crash(after_first_write)
 
-    shop.deliver(third)
-    assert_as_defined(resume(name), name, shop.path)
+    job.shop.deliver(third)
+    job.run_and_check()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ORDER_INDEPENDENT)
-def test_any_reading_order(shop, resume, name):
+def test_any_reading_order(deploy, name):
+    job = deploy(name)
     shuffled = {data_set: Random(3).sample(rows, len(rows)) for data_set, rows in messy_data(seed=3).items()}
     for delivery in thirds(shuffled):
-        shop.deliver(delivery)
-        rows = resume(name)
-    assert_as_defined(rows, name, shop.path)
+        job.shop.deliver(delivery)
+        job.run_and_check()
 
 
 def test_running_job_picks_up_new_files(spark, shop):
@@ -129,7 +166,7 @@ def test_running_job_picks_up_new_files(spark, shop):
 
 def test_failed_job_is_reported_and_stops_no_other(spark, shop, monkeypatch):
     shop.topic(CUSTOMERS, customer(1, 1)).topic(ORDERS, order(2, 7))
-    monkeypatch.setattr(Revenue5m, "apply", crashing_after(lambda *_: None))
+    monkeypatch.setattr(Revenue5m, "apply", Mock(side_effect=Crash))
     jobs = document_jobs(spark)
     with pytest.raises(JobsFailed) as raised:
         run_together(jobs, FolderStream(spark, shop.path), interval=None)
@@ -146,12 +183,13 @@ def test_job_that_cannot_start_stops_no_other(spark, shop, tmp_path):
     assert [job.result().count() for job in jobs] == [1, 0, 1]
 
 
-def test_locations_that_would_lose_rows_are_refused(spark, shop, resume, tmp_path):
+def test_locations_that_would_lose_rows_are_refused(spark, deploy, tmp_path):
     with pytest.raises(ValueError, match="needs its output"):
         OrdersMirror(spark, checkpoint=str(tmp_path))
-    resume("topic_dead_letters")
+    job = deploy("topic_dead_letters")
+    job.run()
     with pytest.raises(FileNotFoundError, match="choose a new output"):
-        resume("topic_dead_letters", "fresh-checkpoint")
+        job.run("fresh-checkpoint")
 
 
 def test_file_sink_keeps_its_checkpoint_with_its_output(spark, shop, tmp_path):
@@ -162,57 +200,70 @@ def test_file_sink_keeps_its_checkpoint_with_its_output(spark, shop, tmp_path):
     assert tuples(letters, "seq") == [(1,), (2,)]
 
 
-def test_landed_logs_hold_the_decoded_topics_in_order(spark, shop, resume, monkeypatch, tmp_path):
-    first, *rest = thirds(messy_data(seed=4))
-    shop.deliver(first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-        patch.setattr(MicroBatchJob, "run_batch", crashing_after(MicroBatchJob.run_batch))
-        resume("stream_land_topics")
-    for delivery in rest:
-        shop.deliver(delivery)
-    resume("stream_land_topics")
+def test_landed_logs_hold_the_decoded_topics_in_order(spark, deploy, after_batch):
+    job = deploy("stream_land_topics")
+    first, second, third = thirds(messy_data(seed=4))
+    job.shop.deliver(first)
+    job.run_and_crash(after_batch)
+    job.shop.deliver(second).deliver(third)
+    job.run()
 
-    for table, log in Folder(spark, str(tmp_path / "output")).logs().items():
-        landed, decoded = tuples(log.distinct()), tuples(Folder(spark, shop.path).changes(table))
+    for table, log in Folder(spark, f"{job.folder}/output").logs().items():
+        landed, decoded = tuples(log.distinct()), tuples(Folder(spark, job.shop.path).changes(table))
         assert [row[1:] for row in landed] == [row[1:] for row in decoded]
         assert len({row[0] for row in landed}) == len(landed)
 
 
-def test_landing_parts_messages_that_tie(shop, resume):
-    shop.topic(ORDERS, order(1, 7), order(1, 8)).topic(CUSTOMERS, customer(1, 1))
-    assert tuples(resume("stream_land_topics"), "seq", "id") == [(0, 1), (1, 8), (2, 7)]
+def test_landing_parts_messages_that_tie(deploy):
+    job = deploy("stream_land_topics")
+    job.shop.topic(ORDERS, order(1, 7), order(1, 8)).topic(CUSTOMERS, customer(1, 1))
+    assert tuples(job.run(), "seq", "id") == [(0, 1), (1, 8), (2, 7)]
+
+
+def test_watermarked_window_is_published_once(deploy, after_batch):
+    job, shown = deploy("stream_revenue_5m_watermarked"), ("window_start", "category", "order_count")
+    job.shop.topic(PRODUCTS, product(1, 1)).topic(ORDERS, order(2, 1), order(3, 2, created_at=at(seconds=305)))
+    assert tuples(job.run(), *shown) == [(at(), "HOME", 1)]
+
+    job.shop.topic(PRODUCTS, product(4, 1, "u", category="TRAVEL"))
+    job.shop.topic(ORDERS, order(5, 3), order(6, 4, created_at=at(seconds=605)))
+    job.run_and_crash(after_batch)
+    assert tuples(job.run(), *shown) == [(at(), "HOME", 1), (at(minutes=5), "TRAVEL", 1)]
 
 
-def test_watermarked_window_is_published_once(shop, resume):
-    run = partial(resume, "stream_revenue_5m_watermarked")
-    shop.topic(PRODUCTS, product(1, 1)).topic(ORDERS, order(2, 1), order(3, 2, created_at=at(seconds=305)))
-    assert tuples(run(), "window_start", "category", "order_count") == [(at(), "HOME", 1)]
+def test_late_order_joins_two_sessions(deploy):
+    job = deploy("stream_customer_sessions")
+    job.shop.log(ORDERS, order(1, 1), order(2, 2, created_at=at(minutes=60)))
+    assert tuples(job.run(), "order_count") == [(1,), (1,)]
 
-    shop.topic(PRODUCTS, product(4, 1, "u", category="TRAVEL"))
-    shop.topic(ORDERS, order(5, 3), order(6, 4, created_at=at(seconds=605)))
-    expected = [(at(), "HOME", 1), (at(minutes=5), "TRAVEL", 1)]
-    assert tuples(run(), "window_start", "category", "order_count") == expected
+    job.shop.log(ORDERS, order(3, 3, created_at=at(minutes=30)), order(4, 1))
+    assert tuples(job.run(), "first_order_at", "last_order_at", "order_count") == [(at(), at(minutes=60), 3)]
 
 
-def test_late_order_joins_two_sessions(shop, resume):
-    run = partial(resume, "stream_customer_sessions")
-    shop.log(ORDERS, order(1, 1), order(2, 2, created_at=at(minutes=60)))
-    assert tuples(run(), "order_count") == [(1,), (1,)]
+def test_order_gets_stuck_without_a_change_of_its_own(deploy):
+    job = deploy("stream_stuck_orders")
+    job.shop.log(ORDERS, order(0, 1), order(1, 2, arrived_at=at(hours=72)))
+    assert tuples(job.run()) == []
 
-    shop.log(ORDERS, order(3, 3, created_at=at(minutes=30)), order(4, 1))
-    assert tuples(run(), "first_order_at", "last_order_at", "order_count") == [(at(), at(minutes=60), 3)]
+    job.shop.log(ORDERS, order(2, None, arrived_at=at(hours=72, seconds=1)))
+    assert tuples(job.run(), "order_id", "waiting_hours") == [(1, 72)]
 
+    job.shop.log(ORDERS, order(3, 1, "u", status="CONFIRMED", arrived_at=at(hours=73)))
+    assert tuples(job.run()) == []
 
-def test_order_gets_stuck_without_a_change_of_its_own(shop, resume):
-    run = partial(resume, "stream_stuck_orders")
-    shop.log(ORDERS, order(0, 1), order(1, 2, arrived_at=at(hours=72)))
-    assert tuples(run()) == []
 
-    shop.log(ORDERS, order(2, None, arrived_at=at(hours=72, seconds=1)))
-    assert tuples(run(), "order_id", "waiting_hours") == [(1, 72)]
+def test_audit_finds_tampered_documents(spark, deploy):
+    audit = deploy("audit_documents")
+    audit.shop.topic(CUSTOMERS, customer(1, 1)).topic(ORDERS, order(2, 1), order(3, 2), order(4, 3))
+    audit.run()
 
-    shop.log(ORDERS, order(3, 1, "u", status="CONFIRMED", arrived_at=at(hours=73)))
-    assert tuples(run()) == []
+    tampered = spark.createDataFrame([(1, 99), (2, 99), (9, 99)], "order_id bigint, seq bigint")
+    document_jobs(spark, f"{audit.folder}/output")[0].table.upsert(tampered, deleted=tampered["order_id"] == 1)
+    assert tuples(audit.run()) == [
+        ("customer-360", 1, 0, 0, 0),
+        ("enriched-orders", 1, 1, 1, 1),
+        ("revenue-5m", 0, 0, 0, 0),
+    ]
 
 
 def test_mirror_widens_up_to_its_limit_and_keeps_the_other_fields(spark, shop, monkeypatch):
