@@ -1,12 +1,18 @@
 """Looking at folders on any file system that Spark can reach."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
 
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
 class Location:
     """A path on the Hadoop file system that its scheme names."""
 
@@ -29,10 +35,12 @@ class Location:
         listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
-    def size(self) -> tuple[int, int]:
-        """The number of files at or below this path, and their bytes."""
+    def size(self) -> Size:
+        """How much lies at or below this path; nothing if it does not exist."""
+        if not self.exists():
+            return Size(0, 0)
         summary = self._file_system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+        return Size(summary.getFileCount(), summary.getLength())
 
 
 def escape_glob(path: str) -> str:

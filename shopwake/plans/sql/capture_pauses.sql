@@ -1,5 +1,5 @@
 WITH changes AS (
-    SELECT source_table, seq, source_ts_ms, epoch_us(arrived_at) // 1000 AS arrived_ms FROM {{all_logs}}
+    SELECT source_table, seq, source_ts_ms, floor(epoch_us(arrived_at) / 1000)::BIGINT AS arrived_ms FROM {{all_logs}}
 ), silences AS (
     SELECT lag(arrived_ms) OVER (ORDER BY arrived_ms) AS paused_ms, arrived_ms AS resumed_ms FROM changes
 )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopwake.files import escape_glob
+from shopwake.files import Location, escape_glob
 from shopwake.operators.changelog import newest_per_key, union_all
 from shopwake.operators.joins import join_null_safe, matching
 from shopwake.sinks.commits import Commit, CommitFolder
@@ -68,14 +68,15 @@ class GrowingTable:
     def compact(self) -> list[Commit]:
         """Merge the newest commits into one when there are too many, and return the live ones.
 
-        An older commit joins in only once the newer ones stand for as many writes as it does, so the bulk of a
-        table is rewritten ever more rarely.
+        An older commit joins in only once the newer ones together are as large, so the bulk of a table is rewritten
+        only when as much again has been written.
         """
         live = self.folder.live()
         if len(live) < self.max_commits:
             return live
+        size = {commit: Location(self.spark, commit.path).size().bytes for commit in live}
         kept, merged = live[:-2], live[-2:]
-        while kept and kept[-1].number - kept[-1].since <= merged[-1].number - merged[0].since:
+        while kept and size[kept[-1]] <= sum(size[commit] for commit in merged):
             merged.insert(0, kept.pop())
         rows = self.merge(self.scan(merged)).sortWithinPartitions(self.key)
         return [*kept, self.write(rows, "merged", merged[0].since)]

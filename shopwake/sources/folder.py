@@ -66,10 +66,9 @@ class Folder(TopicSource):
     def _load_payloads(self, name: str, schema: str) -> DataFrame:
         """Compressed JSON costs far more to parse than its size suggests, so a few small files go to all cores."""
         rows = self._load(name, schema)
-        location = Location(self.spark, f"{self.path}/{name}")
+        size = Location(self.spark, f"{self.path}/{name}").size()
         cores = self.spark.sparkContext.defaultParallelism
-        file_count, size = location.size() if location.exists() else (0, 0)
-        if file_count < cores and _SPREAD_FROM_BYTES < size < cores * _SPREAD_UP_TO_BYTES:
+        if size.files < cores and _SPREAD_FROM_BYTES < size.bytes < cores * _SPREAD_UP_TO_BYTES:
             return rows.repartition(cores, "seq")
         return rows
 

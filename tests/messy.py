@@ -35,6 +35,16 @@ _VALUES = {
     "stock": [5, 3, 0, 0, -2],
 }
 
+_FAR_TIMES = [datetime(1901, 1, 1, 0, 2), datetime(1969, 12, 31, 23, 59, 59, 999_500), datetime(2200, 1, 1, 0, 0, 0, 1)]
+_EXTREMES = {
+    **dict.fromkeys(["id", "customer_id", "product_id"], [0, -7, 2**63 - 1, -(2**63)]),
+    **dict.fromkeys(["quantity", "stock"], [2**31 - 1, -(2**31)]),
+    **dict.fromkeys(["unit_price", "price"], [Decimal("99999999.99"), Decimal("-99999999.99")]),
+    "arrived_at": _FAR_TIMES,
+    "created_at": [*_FAR_TIMES, datetime(1, 1, 9), datetime(9999, 12, 30)],
+    "__source_ts_ms": [0, -1500, 253_402_300_799_000],
+}
+
 
 def messy_data(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of every data set, in the order of their arrival."""
@@ -51,6 +61,17 @@ def messy_data(seed: int = 0) -> dict[str, list[dict]]:
     return data
 
 
+def extreme_logs() -> dict[str, list[dict]]:
+    """The three change logs, with an eighth of their numbers and times at the edges of their types."""
+
+    def stretched(change: dict) -> dict:
+        random = Random(change["seq"])
+        picked = {name: random.choice(values) for name, values in _EXTREMES.items() if random.random() < 1 / 8}
+        return {**change, **picked, "seq": (change["seq"] - 300) * 10**15}
+
+    return {name: list(map(stretched, rows)) for name, rows in messy_data().items() if name.endswith("_changes")}
+
+
 def _changes(random: Random, table: Table, start: datetime, span: timedelta, grid: timedelta) -> list[dict]:
     size, ids = _SIZES[table]
     new_row = {ORDERS: order, CUSTOMERS: customer, PRODUCTS: product}[table]

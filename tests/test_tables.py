@@ -42,6 +42,17 @@ def test_compaction_bounds_the_commits_and_leaves_open_reads_valid(spark, tmp_pa
     assert len(table.folder.obsolete()) + len(table.folder.live()) == len(list(tmp_path.iterdir()))
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.max_commits = 3
+    table.upsert(spark.range(100_000))
+    (bulk,) = table.folder.live()
+    for key in range(5):
+        table.upsert(spark.range(key, key + 1), deleted=F.lit(True))
+    assert table.folder.live()[0] == bulk
+    assert table.read().count() == 100_000 - 5
+
+
 def test_unfinished_write_is_never_read(spark, tmp_path):
     path = str(tmp_path / "odd [name], {here}")
     save_table(spark.range(2), path)
