@@ -1,11 +1,12 @@
-"""After something went wrong upstream: when the capture stood still, and which rows have to be sent again."""
+"""After something went wrong upstream: when the capture stood still, which rows are stale, and how to heal them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwake.files import Location
 from shopwake.functions.times import MINUTE, ceil_millis, period_start
 from shopwake.operators.asof import asof_join
-from shopwake.operators.changelog import having, union_tables
+from shopwake.operators.changelog import having, union_all, union_tables, without_copies
 from shopwake.operators.joins import look_up
 from shopwake.operators.messages import open_messages, reject_reason
 from shopwake.operators.timeline import Timeline, previous
@@ -13,7 +14,7 @@ from shopwake.plans.replicas import dumped_at, mismatched_rows
 from shopwake.schema import DELETE, ORDERS, SNAPSHOT, Table
 from shopwake.sinks.tables import save_table
 from shopwake.sources.folder import Folder
-from shopwake.workspace import materialize
+from shopwake.workspace import materialize, new_folder
 
 
 def pauses(logs: DataFrame, min_seconds: int) -> DataFrame:
@@ -95,6 +96,24 @@ def repairs(log: DataFrame, dump: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def rebased_log(log: DataFrame, dump: DataFrame, table: Table, before_seq: int) -> DataFrame:
+    """A log that starts with the exported rows, numbered below ``before_seq``, and goes on with the changes since.
+
+    The rows keep the distances of their ids, which the database counts up, so numbering them needs no sort.
+    A change without a commit time is judged by its arrival. An empty export names no moment, so all changes stay.
+    """
+    moment = dumped_at(dump)
+    snapshot = dump.select(
+        (before_seq - 1 - (dump.select(F.max("id")).scalar() - F.col("id"))).alias("seq"),
+        moment.alias("arrived_at"),
+        F.lit(SNAPSHOT).alias("op"),
+        (ceil_millis(moment) - 1).alias("source_ts_ms"),
+        *table.columns,
+    )
+    is_later = F.coalesce(F.col("source_ts_ms") >= ceil_millis(moment), F.col("arrived_at") >= moment, F.lit(True))
+    return snapshot.unionByName(without_copies(log.where(is_later)))
+
+
 def capture_pauses(spark: SparkSession, data_dir: str, min_seconds: int = MINUTE) -> DataFrame:
     """Find the times at which the capture stood still, how many changes it held back and when it had caught up."""
     return pauses(union_tables(Folder(spark, data_dir).logs()), min_seconds)
@@ -109,3 +128,18 @@ def repair_orders_from_dump(spark: SparkSession, data_dir: str, output: str | No
     """Write the few changes that heal the orders which the log has wrong, in place of a whole new snapshot."""
     folder = Folder(spark, data_dir)
     return save_table(repairs(folder.log(ORDERS), folder.dump(ORDERS), ORDERS), output)
+
+
+def rebase_logs_on_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a new data folder whose logs start from the exports, so that jobs need not read the history before them."""
+    source, target = Folder(spark, data_dir), Folder(spark, output or new_folder(spark, "rebased"))
+    if Location(spark, target.path).children():
+        raise FileExistsError(f"{target.path} is not empty.")
+
+    first_seq = union_all(source.logs().values()).agg(F.min("seq")).first()[0] or 0
+    order_seqs = source.dump(ORDERS).agg(F.max("id") - F.min("id") + 1).first()[0] or 0
+    for table, log in source.logs().items():
+        # Exported customers and products go before the exported orders that name them.
+        before_seq = first_seq if table == ORDERS else first_seq - order_seqs
+        target.append_log(table, rebased_log(log, source.dump(table), table, before_seq))
+    return target.log_index()

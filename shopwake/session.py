@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Results do not depend on any of these settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ _SQL_SETTINGS = {
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streams that run side by side share the cores, so the backlog of one does not hold up the others.
+    "spark.scheduler.mode": "FAIR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -51,3 +54,15 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Streams that are started in this block run in the named pool, unless the caller has chosen one."""
+    context, key = spark.sparkContext, "spark.scheduler.pool"
+    chosen = context.getLocalProperty(key)
+    context.setLocalProperty(key, chosen or name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, chosen)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopwake.files import Location, escape_glob
 from shopwake.functions.wire import AmountEncoding
+from shopwake.operators.changelog import union_tables
 from shopwake.schema import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, TABLES, Table
 from shopwake.sources.topics import TopicSource
 
@@ -57,6 +58,10 @@ class Folder(TopicSource):
     def logs(self) -> dict[Table, DataFrame]:
         return {table: self.log(table) for table in TABLES}
 
+    def log_index(self) -> DataFrame:
+        """The changes of all logs, with just the table and id of the row that each concerns."""
+        return union_tables(self.logs()).select("source_table", "seq", "arrived_at", "op", "source_ts_ms", "id")
+
     def dump(self, table: Table) -> DataFrame:
         return self._load(f"{table.entity}_dump.parquet", f"{table.ddl}, dumped_at timestamp")
 

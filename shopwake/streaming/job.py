@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shopwake.files import Location
 from shopwake.operators.changelog import last_changes, newest_per_key, rows_of, union_tables
 from shopwake.schema import Table
-from shopwake.session import STATE_STORE_SETTINGS, set_unless_chosen
+from shopwake.session import STATE_STORE_SETTINGS, scheduler_pool, set_unless_chosen
 from shopwake.sinks.tables import KeyedTable
 from shopwake.sources.folder import Folder
 from shopwake.sources.topics import TopicSource
@@ -69,7 +69,9 @@ class StreamJob(ABC, Generic[Source]):
             raise FileNotFoundError(f"{self.output} was not written with {self.checkpoint}; choose a new output.")
         set_unless_chosen(self.spark, STATE_STORE_SETTINGS)
         writer = self.writer(source).option("checkpointLocation", self.progress)
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        with scheduler_pool(self.spark, self.name):
+            return writer.start()
 
     def drain(self, source: Source) -> DataFrame:
         """Process all input that has arrived, and return the result."""

@@ -43,8 +43,7 @@ class LandedLogs(MicroBatchJob[TopicSource]):
 
     def result(self) -> DataFrame:
         """Which row each landed change concerns; the rows themselves are read through :class:`Folder`."""
-        landed = union_tables(Folder(self.spark, self.output).logs())
-        return landed.select("source_table", "seq", "arrived_at", "op", "source_ts_ms", "id")
+        return Folder(self.spark, self.output).log_index()
 
 
 def stream_land_topics(

@@ -31,6 +31,7 @@ TESTED_APART = {"audit_documents", "run_all_jobs", "stream_land_topics", "stream
 BATCH_INDEPENDENT = sorted(filter(has_definition, RESUMABLE - TESTED_APART))
 ORDER_INDEPENDENT = [
     "stream_customer_360_net",
+    "stream_customer_history",
     "stream_customer_sessions",
     "stream_enriched_orders_refresh",
     "stream_orders_mirror",
@@ -164,6 +165,14 @@ def test_running_job_picks_up_new_files(spark, shop):
         query.stop()
 
 
+def test_each_job_runs_in_its_own_scheduler_pool(spark, shop):
+    job, pools = OrdersMirror(spark), []
+    job.watchers.append(lambda _: pools.append(spark.sparkContext.getLocalProperty("spark.scheduler.pool")))
+    job.drain(FolderStream(spark, shop.path))
+    assert pools == ["orders-mirror"]
+    assert spark.sparkContext.getLocalProperty("spark.scheduler.pool") is None
+
+
 def test_failed_job_is_reported_and_stops_no_other(spark, shop, monkeypatch):
     shop.topic(CUSTOMERS, customer(1, 1)).topic(ORDERS, order(2, 7))
     monkeypatch.setattr(Revenue5m, "apply", Mock(side_effect=Crash))

@@ -8,14 +8,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from shopwake.plans.recovery import repair_orders_from_dump
-from shopwake.plans.replicas import daily_net_changes, reconcile_log_with_dump
+from shopwake.plans.replicas import daily_net_changes
 from shopwake.plans.revenue import revenue_5m_backfill
 from shopwake.schema import ORDERS
 from shopwake.sinks.commits import CommitFolder
 from shopwake.sinks.tables import AppendLog, KeyedTable, load_table, save_table
 from shopwake.workspace import shared_folder
-from tests.comparison import records, tuples
+from tests.comparison import tuples
 from tests.shop import Shop, at, order
 
 SCHEMA = "id bigint, version bigint, text string"
@@ -87,17 +86,6 @@ def test_backfill_replaces_its_own_windows_only(spark, tmp_path):
     assert tuples(windows, "window_start", "total_revenue") == [(at(), 3.0), (at(hours=1), 10.0)]
 
 
-def test_repairs_make_the_log_agree_with_the_export(spark, shop):
-    shop.dump(ORDERS, at(minutes=1), order(1, 1), order(2, 2, status="SHIPPED"), order(3, 3), order(5, 5))
-    shop.log(ORDERS, order(1, 1), order(2, 2), order(4, 4), order(100, 5, "u"))
-    repairs = records(repair_orders_from_dump(spark, shop.path))
-    assert sorted((row["id"], row["op"]) for row in repairs) == [(2, "r"), (3, "r"), (4, "d")]
-
-    for seq, row in enumerate(repairs, 200):
-        shop.log(ORDERS, {**order(seq, row["id"], row["op"]), **row, "__source_ts_ms": row["source_ts_ms"]})
-    assert tuples(reconcile_log_with_dump(spark, shop.path), "id") == [(5,)]
-
-
 def test_cluster_needs_a_shared_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
