@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwake.operators.changelog import union_all
-from shopwake.operators.joins import look_up
+from shopwake.operators.joins import fits_broadcast, look_up
 from shopwake.workspace import cut_lineage, materialize
 
 
@@ -51,7 +51,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """Weighted PageRank of distinct ``node`` values under ``edges (source, target, weight)``, as ``node, score``.
 
     Nodes without outgoing edges spread their score over all nodes. Scores add up to 1, so that share and the random
-    jump together are whatever did not flow along an edge.
+    jump together are whatever did not flow along an edge. With few enough nodes, the edges are never shuffled again.
     """
     node_count = nodes.count()
     if node_count == 0:
@@ -67,10 +67,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     scores = nodes.withColumn("score", F.lit(1.0 / node_count))
     for _ in range(iterations):
+        if fits_broadcast(node_count):
+            flows = shares.join(F.broadcast(scores), "node")
+        else:
+            flows = look_up(shares, scores, ["node"], "inner")
         inflows = cut_lineage(
-            look_up(shares, scores, ["node"], "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+            flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
         )
         flowed = inflows.agg(F.sum("inflow")).first()[0]
         scores = inflows.select("node", (F.col("inflow") + (1.0 - flowed) / node_count).alias("score"))

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-# Probes are a few fixed-width columns, so this many rows take some tens of megabytes.
-_MAX_BROADCAST_PROBES = 1_000_000
+# Of a few fixed-width columns, this many rows take some tens of megabytes.
+_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many rows of a few fixed-width columns may be sent to every executor."""
+    return row_count <= _MAX_BROADCAST_ROWS
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -43,5 +48,5 @@ def matching(stored: DataFrame, probes: DataFrame) -> DataFrame:
 
     in_range = leading.between(*(F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in bounds))
     candidates = stored.where(in_range | leading.isNull() if nulls else in_range)
-    wanted = F.broadcast(probes) if count <= _MAX_BROADCAST_PROBES else probes.distinct()
+    wanted = F.broadcast(probes) if fits_broadcast(count) else probes.distinct()
     return join_null_safe(candidates, wanted, probes.columns, "left_semi")

@@ -56,16 +56,12 @@ class EvolvingOrdersMirror(UpsertJob[TopicSource]):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch)
         columns = self._widen(batch)
-
-        def value_of(name: str) -> Column:
-            return F.get(F.filter("added", lambda field: field["key"] == name), 0)["value"]
-
         changes = last_changes(batch, *ORDERS.columns, "added").select(
             *ORDERS.columns,
             F.col("seq").alias("__seq"),
             F.col("deleted").alias("__gone"),
             F.filter("added", lambda field: ~field["key"].isin(*columns)).alias("__other_fields"),
-            *(value_of(name).alias(column) for name, column in columns.items()),
+            *(_value_of(name, "added").alias(column) for name, column in columns.items()),
         )
         self.publish(changes, batch_id, deleted=F.col("__gone"))
 
@@ -92,6 +88,11 @@ def column_for(field_name: Column | str) -> Column:
     return F.when(F.rlike(field_name, F.lit(r"^[a-z][a-z0-9]*(_[a-z0-9]+)*\z")), plain).otherwise(suffixed)
 
 
+def _value_of(name: str, fields: str) -> Column:
+    """The value of a field in a column of key and value pairs; null if it is not there."""
+    return F.get(F.filter(fields, lambda field: field["key"] == name), 0)["value"]
+
+
 def stream_orders_mirror(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -104,5 +105,5 @@ def stream_mirror_new_columns(
 ) -> DataFrame:
     """Keep an order table that takes on new source columns without a rebuild; show its coupon codes and gift notes."""
     orders = EvolvingOrdersMirror(spark, output, checkpoint).drain(FolderStream(spark, data_dir))
-    added = (F.col(name) if name in orders.columns else F.lit(None).cast("string").alias(name) for name in _SHOWN)
+    added = (name if name in orders.columns else _value_of(name, "__other_fields").alias(name) for name in _SHOWN)
     return orders.select("id", "status", "total_amount", *added)

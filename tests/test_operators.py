@@ -91,7 +91,7 @@ def test_exact_quantiles(spark, sliced):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_matching(spark, monkeypatch, as_if_large, broadcast_limit):
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_PROBES", broadcast_limit)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", broadcast_limit)
     stored = spark.createDataFrame([(1, 1), (1, 2), (5, None), (None, 1), (9, 1)], "a bigint, b bigint")
     probes = spark.createDataFrame([(1, 2), (1, 2), (5, None), (None, 1), (7, 7)], "a bigint, b bigint")
     assert tuples(joins.matching(stored, probes)) == [(None, 1), (1, 2), (5, None)]
@@ -107,7 +107,9 @@ def test_connected_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert tuples(connected_components(edges)) == sorted((node, root) for root in roots for node in roots[root])
 
 
-def test_page_rank(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_page_rank(spark, monkeypatch, as_if_large, broadcast_limit):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", broadcast_limit)
     size, edges = 5, [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 2), (2, 3, 1)]
     weights = np.zeros((size, size))
     for source, target, weight in edges:

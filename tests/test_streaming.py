@@ -287,3 +287,11 @@ def test_mirror_widens_up_to_its_limit_and_keeps_the_other_fields(spark, shop, m
     assert (old["note"], new["note"], new["status"]) == (None, "hi", "PLACED")
     assert [value for name, value in new.items() if name.startswith("field_status__")] == ["x"]
     assert new["__other_fields"] == [{"key": "zone", "value": "3"}]
+
+
+def test_added_fields_may_have_any_name_and_show_beyond_the_limit(deploy, monkeypatch):
+    monkeypatch.setattr(EvolvingOrdersMirror, "max_added_columns", 4)
+    job, change = deploy("stream_mirror_new_columns"), order(1, 1)
+    fields = {"a.b `c`": 1, "added": 2, "coupon_code": "SPRING", "deleted": True, "gift_note": "Enjoy"}
+    job.shop.deliver({"order_topic": [message(change, flat(change, ORDERS, **fields))]})
+    assert tuples(job.run(), "id", "coupon_code", "gift_note") == [(1, "SPRING", "Enjoy")]
