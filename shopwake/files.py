@@ -35,6 +35,10 @@ class Location:
         listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
+    def rename_child(self, name: str, new_name: str) -> None:
+        if not self._file_system.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
+            raise OSError(f"Could not rename {name} to {new_name} in {self._path.toString()}.")
+
     def size(self) -> Size:
         """How much lies at or below this path; nothing if it does not exist."""
         if not self.exists():
