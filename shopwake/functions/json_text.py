@@ -1,5 +1,8 @@
 """Strict JSON parsing that never raises, and the JSON form in which rows are written."""
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,23 +11,35 @@ FIELDS = "map<string,string>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _WRITING = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_FRAME_END = "closed boolean, damaged string"
+
+# Each match starts where the last one ended and skips whole strings, so nothing inside a string is ever matched.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+# Random characters, which no payload has by chance.
+_TAG = "q7Zx91KdW4mT0bVr"
+_TAGGED = rf'"?{_TAG}([\d.eE+-]+){_TAG}"?'
 
 
 def parse_whole(text: Column, schema: str) -> Column:
     """``text`` as a value of ``schema``; null unless all of it is one well-formed JSON value that fits.
 
-    Spark's parser stops after the first value and ignores what follows. Inside a frame, anything that follows
-    either breaks the frame or shows as a second element.
+    Spark's parser stops after the first value and ignores what follows. Inside an array, anything that follows
+    either breaks the frame or shows as a second element, unless it closes the array itself. Text that could do so is
+    also put in an object, in which that bracket is an error.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"items array<{schema}>, closed boolean, damaged string", _STRICT)
+    in_array = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    in_object = F.concat(F.lit('{"item":'), text, F.lit(',"closed":true}'))
+
+    def is_intact(frame: Column) -> Column:
+        return frame["closed"] & frame["damaged"].isNull()
 
     def content(frame: Column) -> Column:
-        intact = frame["closed"] & frame["damaged"].isNull() & (F.size(frame["items"]) == 1)
-        return F.when(intact, F.get(frame["items"], 0))
+        stays_inside = ~text.contains("]") | _once(F.from_json(in_object, _FRAME_END, _STRICT), is_intact)
+        return F.when(is_intact(frame) & (F.size(frame["items"]) == 1) & stays_inside, F.get(frame["items"], 0))
 
-    # As the argument of a lambda, the frame is parsed once however often it is mentioned.
-    return F.transform(F.array(parsed), content)[0]
+    return _once(F.from_json(in_array, f"items array<{schema}>, {_FRAME_END}", _STRICT), content)
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -45,21 +60,49 @@ def has_key(text: Column, key: str) -> Column:
     return (text.contains(key) | has_escaped_letter) & F.array_contains(F.json_object_keys(text), key)
 
 
-def typed_fields(text: Column, path: Column) -> Column:
-    """The fields of the object at ``path`` as variants, which keep their JSON types and all their digits."""
-    return F.try_variant_get(F.try_parse_json(text), path, "map<string,variant>")
-
+def fields_as_written(text: Column) -> Column:
+    """The ``FIELDS`` of a well-formed object, with every number in its own digits. Of a repeated key the last counts.
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, object, array or null."""
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(value.isNull() | (sql_type == "VOID"), "null")
-        .when(sql_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(sql_type))
-        .otherwise("number")
+    The parser passes numbers with a fraction or an exponent through a double. So they travel as tagged strings.
+    """
+    tagged = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_TAG}$2{_TAG}"')
+    return F.transform_values(
+        _last_per_key(F.from_json(tagged, FIELDS, _STRICT)),
+        lambda _, value: F.when(value.contains(_TAG), F.regexp_replace(value, _TAGGED, "$1")).otherwise(value),
     )
 
 
+def field_types(text: Column) -> Column:
+    """The JSON type of each field of a well-formed object: string, number, boolean, object, array or null."""
+
+    def json_type(_: Column, value: Column) -> Column:
+        by_first_character = {"": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+        types = F.create_map(*map(F.lit, chain.from_iterable(by_first_character.items())))
+        return F.when(value.isNull(), "null").otherwise(F.coalesce(types[F.substring(value, 1, 1)], F.lit("number")))
+
+    with_empty_strings = F.regexp_replace(text, _NEXT_STRING_VALUE, '$1""')
+    return F.transform_values(_last_per_key(F.from_json(with_empty_strings, FIELDS, _STRICT)), json_type)
+
+
 def to_document(row: Column, keep_nulls: bool) -> Column:
     """A struct as one line of JSON, with times in ISO-8601, in UTC and to the microsecond."""
     return F.to_json(row, {**_WRITING, "ignoreNullFields": str(not keep_nulls).lower()})
+
+
+def _last_per_key(fields: Column) -> Column:
+    """The parser leaves a repeated key in its map twice."""
+
+    def reduced(parsed: Column) -> Column:
+        keys = F.map_keys(parsed)
+        last = F.filter(
+            F.map_entries(parsed),
+            lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"]),
+        )
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(parsed)
+
+    return _once(fields, reduced)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, ``value`` is computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

@@ -7,8 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"^-?\d+\z"
-# The JSON parser hands over very large and very small unquoted numbers in the form 1.25E7.
-_DECIMAL = r"^-?\d+(\.\d+(E-?\d{1,3})?)?\z"
+_DECIMAL = r"^-?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _ISO_TIME = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?{_ZONE}\z"
 _ISO_MINUTE = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d{_ZONE}\z"

@@ -6,59 +6,69 @@ Everything here works row by row, on batches and streams alike, and no payload c
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwake.functions.json_text import FIELDS, has_key, parse_object
+from shopwake.functions.json_text import FIELDS, fields_as_written, has_key, parse_object, to_document
 from shopwake.functions.wire import AmountEncoding, read_integer, read_value
 from shopwake.operators.changelog import having
-from shopwake.schema import DATABASE, Table
+from shopwake.schema import DATABASE, DELETE, ORDERS, Table
 
 METADATA_PREFIX = "__"
 
 _METADATA = "__op:string,op:string,__source_ts_ms:string,source:struct<ts_ms:string>"
 _ENVELOPE = "struct<before:{image},after:{image},op:string,source:struct<db:string,table:string,ts_ms:string>>"
 
+# What the parser gives for a text field that held a fraction, alone or nested, and for an amount that needs rounding.
+_RESPELLED_TEXT = r'^(-?\d+\.\d|"-?Infinity|[\[{])'
+_ROUNDED_AMOUNT = r"\.\d{3}"
+_HAS_FRACTION = r"\d[.eE][\d.eE+-]++\s*+[,\]}]"
 
-def open_messages(messages: DataFrame, columns: Sequence[str] = ("id",)) -> DataFrame:
+
+def open_messages(messages: DataFrame, table: Table = ORDERS.only(["id"])) -> DataFrame:
     """Parse the ``payload`` of every message, flat or wrapped, and add these columns:
 
     * ``is_object``: whether the payload is one well-formed JSON object;
-    * ``image``: a struct of the row's ``columns`` as text, null without a row. Other fields are skipped unread.
+    * ``image``: a struct of the columns of ``table`` as text, null without a row. Other fields are skipped unread.
       A payload with an ``after`` key is wrapped, and its row is ``after``, else ``before``;
-    * ``image_path``: the JSON path at which the row lies;
+    * ``image_key``: the key under which the row lies, null in a flat payload;
     * ``op`` and ``source_ts_ms``: the operation and its commit time.
     """
-    row = _as_text(columns)
+    row = _as_text(table.columns)
     schema = f"struct<{row},{_METADATA},before:struct<{row}>,after:struct<{row}>>"
     parsed = _with_fields(messages, F.struct(parse_object(F.col("payload"), schema).alias("top")))
 
     top = F.col("top")
     wrapped = F.struct(
-        F.coalesce(top["after"], top["before"]).alias("image"), image_path(top["after"].isNotNull()).alias("image_path")
+        F.coalesce(top["after"], top["before"]).alias("image"), image_key(top["after"].isNotNull()).alias("image_key")
     )
     flat = F.struct(
-        F.when(top.isNotNull(), F.struct(*(top[name].alias(name) for name in columns))).alias("image"),
-        F.lit("$").alias("image_path"),
+        F.when(top.isNotNull(), F.struct(*(top[name].alias(name) for name in table.columns))).alias("image"),
+        F.lit(None).cast("string").alias("image_key"),
     )
     is_wrapped = top["after"].isNotNull() | has_key(F.col("payload"), "after")
-    return _with_fields(parsed, F.when(is_wrapped, wrapped).otherwise(flat)).select(
+    opened = _with_fields(parsed, F.when(is_wrapped, wrapped).otherwise(flat)).withColumnRenamed("image", "quick")
+    return _with_fields(opened, F.struct(_with_own_digits(F.col("quick"), table).alias("image"))).select(
         *messages.columns,
         top.isNotNull().alias("is_object"),
         "image",
-        "image_path",
+        "image_key",
         F.coalesce(top["__op"], top["op"]).alias("op"),
         read_integer(F.coalesce(top["__source_ts_ms"], top["source"]["ts_ms"])).alias("source_ts_ms"),
     )
 
 
+def image_text(key: Column) -> Column:
+    """The JSON text of the row that lies under ``key`` in the ``payload``, or, if that is null, is the payload."""
+    return F.when(key.isNull(), F.col("payload")).otherwise(fields_as_written(F.col("payload"))[key])
+
+
 def all_image_fields() -> Column:
     """For opened messages: every field of the row, declared or not, as a map of texts. This parses once more."""
-    envelope = F.from_json("payload", _ENVELOPE.format(image=FIELDS))
-    return F.when(F.col("image_path") == "$", F.from_json("payload", FIELDS)).otherwise(
-        F.coalesce(envelope["after"], envelope["before"])
-    )
+    return fields_as_written(image_text(F.col("image_key")))
 
 
 def decode(
@@ -69,7 +79,7 @@ def decode(
     Tombstones and rejects yield nothing; a bad field is null and spoils no other.
     """
     row = typed_columns(F.col("image"), table, amounts)
-    opened = having(open_messages(messages, table.columns), "image")
+    opened = having(open_messages(messages, table), "image")
     return opened.select("seq", "arrived_at", "op", "source_ts_ms", *row, *keep)
 
 
@@ -93,12 +103,21 @@ def open_envelopes(
     if any are named, which is much cheaper.
     """
     schema = _ENVELOPE.format(image=f"struct<{_as_text(columns)}>" if columns else FIELDS)
-    return (
+    envelopes = (
         _with_fields(records, parse_object(F.col("payload"), schema))
         .where((F.col("source.db") == database) & F.col("source.table").isin(*tables))
         .withColumns({"source_table": F.col("source.table"), "source_ts_ms": read_integer(F.col("source.ts_ms"))})
         .drop("source")
     )
+    if columns:
+        return envelopes
+
+    def exact(key: str) -> Column:
+        in_doubt = F.col(key).isNotNull() & F.col("payload").rlike(_HAS_FRACTION)
+        return F.when(in_doubt, fields_as_written(image_text(F.lit(key)))).otherwise(F.col(key)).alias(f"exact_{key}")
+
+    exact_images = _with_fields(envelopes, F.struct(exact("before"), exact("after"))).drop("before", "after")
+    return exact_images.withColumnsRenamed({"exact_before": "before", "exact_after": "after"})
 
 
 def typed_columns(image: Column, table: Table, amounts: AmountEncoding = AmountEncoding.NUMBER) -> list[Column]:
@@ -106,9 +125,33 @@ def typed_columns(image: Column, table: Table, amounts: AmountEncoding = AmountE
     return [read_value(image[field.name], field.type, amounts).alias(field.name) for field in table.fields]
 
 
-def image_path(use_after: Column) -> Column:
-    """The JSON path of one of an envelope's two images."""
-    return F.when(use_after, "$.after").otherwise("$.before")
+def image_key(use_after: Column) -> Column:
+    """The key of one of an envelope's two images."""
+    return F.when(use_after, "after").otherwise("before")
+
+
+def flat_metadata(op: Column, table_name: Column, committed_ms: Column) -> list[Column]:
+    """The fields that a flat payload has besides the row's own."""
+    deleted = (op == DELETE).cast("string")
+    values = {"__op": op, "__table": table_name, "__source_ts_ms": committed_ms, "__deleted": deleted}
+    return [value.alias(name) for name, value in values.items()]
+
+
+def flat_payload(table: Table, op: Column, committed_ms: Column) -> Column:
+    """The typed columns of ``table`` as a flat payload, which ``decode`` turns back into them."""
+    return to_document(F.struct(*table.columns, *flat_metadata(op, F.lit(table.name), committed_ms)), keep_nulls=True)
+
+
+def _with_own_digits(image: Column, table: Table) -> Column:
+    """The quick parse passes fractions through a double. The rare rows in which that could show are read again."""
+    doubts = [image[field.name].rlike(_RESPELLED_TEXT) for field in table.fields if field.type == "string"]
+    doubts += [image[field.name].rlike(_ROUNDED_AMOUNT) for field in table.fields if field.type.startswith("decimal")]
+    if not doubts:
+        return image
+    as_struct = F.transform(
+        F.array(all_image_fields()), lambda fields: F.struct(*(fields[name].alias(name) for name in table.columns))
+    )
+    return F.when(reduce(or_, doubts), as_struct[0]).otherwise(image)
 
 
 def _as_text(columns: Sequence[str]) -> str:

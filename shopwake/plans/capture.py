@@ -5,12 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwake.functions.json_text import json_type, to_document, typed_fields
+from shopwake.functions.json_text import field_types, to_document
 from shopwake.functions.wire import message_key, read_base64_amount, read_integer
 from shopwake.operators.changelog import having, is_delete, union_all
-from shopwake.operators.messages import image_path, open_envelopes
+from shopwake.operators.messages import flat_metadata, flat_payload, image_key, image_text, open_envelopes
 from shopwake.operators.timeline import Timeline, previous
-from shopwake.schema import CREATE, DATABASE, DELETE, OPS, ORDERS, SNAPSHOT, TABLES, TOPIC_PREFIX, UPDATE, Table
+from shopwake.schema import CREATE, DATABASE, OPS, ORDERS, SNAPSHOT, TABLES, TOPIC_PREFIX, UPDATE, Table
 from shopwake.sinks.tables import save_table
 from shopwake.sources.folder import Folder
 from shopwake.workspace import materialize
@@ -21,19 +21,19 @@ SHOP_TABLES = tuple(table.name for table in TABLES)
 def route_envelopes(records: DataFrame, tables: Sequence[str] = SHOP_TABLES, database: str = DATABASE) -> DataFrame:
     """Turn the envelopes of the allowed tables into flat, keyed messages for one topic per table.
 
-    The payload is the row with all its fields, declared or not, plus the change's metadata. A delete carries the old
+    The payload is the row's own text, whatever its fields, and then the change's metadata. A delete carries the old
     row and is followed by a tombstone, so that compaction can forget the key. Anything else yields no message.
     """
     envelopes = open_envelopes(records, tables, ["id"], database)
     changes = envelopes.where(F.col("op").isin(*OPS) & _changed_row().isNotNull())
-    metadata = _metadata(F.col("op"), F.col("source_table"), F.col("source_ts_ms"))
-    row = F.map_filter(typed_fields(F.col("payload"), image_path(~is_delete())), lambda name, _: ~name.isin(*metadata))
-    added = F.create_map(*(part for name, value in metadata.items() for part in (F.lit(name), value.cast("variant"))))
+    metadata = F.struct(*flat_metadata(F.col("op"), F.col("source_table"), F.col("source_ts_ms")))
+    # Compact JSON has no line break, so the one that is put between the two objects marks where they are joined.
+    both = F.concat_ws("\n", image_text(image_key(~is_delete())), to_document(metadata, keep_nulls=True))
     content = {
         "op": F.col("op"),
         "source_ts_ms": F.col("source_ts_ms"),
         "deleted": metadata["__deleted"],
-        "payload": F.to_json(F.map_concat(row, added)),
+        "payload": F.replace(F.replace(both, F.lit("{}\n")), F.lit("}\n{"), F.lit(",")),
     }
     row_id = read_integer(_changed_row()["id"])
     kinds = F.when(is_delete(), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
@@ -51,14 +51,13 @@ def route_envelopes(records: DataFrame, tables: Sequence[str] = SHOP_TABLES, dat
 def snapshot_messages(dump: DataFrame, table: Table) -> DataFrame:
     """One flat message per row of a table export, as a change with op ``r`` committed at ``dumped_at``."""
     op, taken_at = F.lit(SNAPSHOT), F.unix_millis("dumped_at")
-    metadata = (value.alias(name) for name, value in _metadata(op, F.lit(table.name), taken_at).items())
     return dump.select(
         F.lit(table.topic).alias("topic"),
         F.col("id").alias("row_id"),
         message_key("id").alias("msg_key"),
         op.alias("op"),
         taken_at.alias("source_ts_ms"),
-        to_document(F.struct(*table.columns, *metadata), keep_nulls=True).alias("payload"),
+        flat_payload(table, op, taken_at).alias("payload"),
     )
 
 
@@ -73,8 +72,8 @@ def order_amounts(records: DataFrame) -> DataFrame:
 
     def amount(name: str, sql_type: str) -> Column:
         # As text, the JSON values 1234 and true look like base64. Only such text needs its JSON type checked.
-        value = typed_fields(F.col("payload"), image_path(F.col("after").isNotNull()))[name]
-        is_string = F.when(image[name].rlike(r"^(\d+|true)$"), json_type(value) == "string").otherwise(True)
+        json_type = field_types(image_text(image_key(F.col("after").isNotNull())))[name]
+        is_string = F.when(image[name].rlike(r"^(\d+|true)$"), json_type == "string").otherwise(True)
         return F.when(is_string, read_base64_amount(image[name], sql_type)).alias(name)
 
     return (
@@ -141,11 +140,6 @@ def _changed_row() -> Column:
     return F.when(is_delete(), F.col("before")).otherwise(F.col("after"))
 
 
-def _metadata(op: Column, table: Column, committed_ms: Column) -> dict[str, Column]:
-    """The fields that a flat payload has besides the row's own."""
-    return {"__op": op, "__table": table, "__source_ts_ms": committed_ms, "__deleted": (op == DELETE).cast("string")}
-
-
 def _digest(image: str) -> Column:
     """A SHA-256 of an image that ignores the order of its fields and those that are null."""
     filled = F.filter(F.map_entries(image), lambda entry: entry["value"].isNotNull())

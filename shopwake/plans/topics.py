@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwake.functions.json_text import json_type, typed_fields
+from shopwake.functions.json_text import field_types
 from shopwake.functions.wire import AmountEncoding, read_value
 from shopwake.operators.changelog import having, newest_per_key, union_tables
-from shopwake.operators.messages import METADATA_PREFIX, all_image_fields, open_messages
+from shopwake.operators.messages import METADATA_PREFIX, all_image_fields, image_text, open_messages
 from shopwake.operators.timeline import Timeline, previous
 from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Field, Table
 from shopwake.sinks.tables import save_table
@@ -34,19 +34,19 @@ def field_outcomes(messages: DataFrame, table: Table, amounts: AmountEncoding =
         tallies = (F.count_if(F.col(field.name) == index).alias(name) for index, name in enumerate(_OUTCOMES))
         return F.struct(F.lit(field.name).alias("field_name"), *tallies)
 
-    opened = having(open_messages(messages, [field.name for field in fields]), "image")
+    opened = having(open_messages(messages, table.only([field.name for field in fields])), "image")
     outcomes = opened.select(*(outcome(field).alias(field.name) for field in fields))
     return outcomes.agg(F.array(*map(counts, fields)).alias("fields")).select(F.inline("fields"))
 
 
 def observed_fields(messages: DataFrame, table: Table) -> DataFrame:
     """Every field and JSON type that the row images carry, when they were seen, and whether the table declares them."""
-    fields = F.explode(typed_fields(F.col("payload"), F.col("image_path"))).alias("field_name", "value")
+    fields = F.explode(field_types(image_text(F.col("image_key")))).alias("field_name", "json_type")
     return (
         having(open_messages(messages), "image")
         .select("arrived_at", fields)
         .where(~F.col("field_name").startswith(METADATA_PREFIX))
-        .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("arrived_at").alias("first_seen"),

@@ -166,8 +166,9 @@ class UpsertJob(MicroBatchJob[Source]):
         if self.forward:
             self.forward(written.drop(*self.hidden))
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(*self.hidden)
+    def result(self, where: Column | None = None) -> DataFrame:
+        """The table's rows. A condition on the keys may be given as ``where``, and then reaches the files."""
+        return self.table.read(where).drop(*self.hidden)
 
 
 def stacked_topics(source: TopicSource, tables: Sequence[Table]) -> DataFrame:

@@ -10,6 +10,10 @@ from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
 from shopwake.streaming.job import UpsertJob
 
+# Far more columns than any source database allows in a table.
+TOO_WIDE = 20_000
+
+_MAX_NAME_LENGTH = 128
 _SHOWN = ("coupon_code", "gift_note")
 
 
@@ -33,64 +37,51 @@ class EvolvingOrdersMirror(UpsertJob[TopicSource]):
     """Mirrors the raw order topic, and gains a text column for every field that the source adds.
 
     Rows written before a column existed are not rewritten; they read as null there. Should a faulty producer invent
-    names without end, the table stops widening at ``max_added_columns`` and keeps the rest in ``__other_fields``.
+    more names than Spark can plan columns for, the batch fails before anything is written.
     """
 
     name = "orders-mirror-evolving"
-    schema = f"{ORDERS.ddl}, __seq bigint, __other_fields array<struct<key:string,value:string>>"
+    schema = f"{ORDERS.ddl}, __seq bigint"
     keys = ("id",)
     newest_by = hidden = ("__seq",)
-    max_added_columns = 1000
 
     def stream(self, source: TopicSource) -> DataFrame:
-        def is_added(field: Column) -> Column:
-            return ~field["key"].isin(ORDERS.columns) & ~field["key"].startswith(METADATA_PREFIX)
-
-        return having(open_messages(source.messages(ORDERS), ORDERS.columns), "image").select(
-            "seq",
-            "op",
-            *typed_columns(F.col("image"), ORDERS, source.amounts),
-            F.filter(F.map_entries(all_image_fields()), is_added).alias("added"),
+        def is_added(name: Column, _: Column) -> Column:
+            return ~name.isin(ORDERS.columns) & ~name.startswith(METADATA_PREFIX)
+
+        added = F.transform_keys(F.map_filter(all_image_fields(), is_added), lambda name, _: column_for(name))
+        return having(open_messages(source.messages(ORDERS), ORDERS), "image").select(
+            "seq", "op", *typed_columns(F.col("image"), ORDERS, source.amounts), added.alias("__added")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch)
-        columns = self._widen(batch)
-        changes = last_changes(batch, *ORDERS.columns, "added").select(
-            *ORDERS.columns,
-            F.col("seq").alias("__seq"),
-            F.col("deleted").alias("__gone"),
-            F.filter("added", lambda field: ~field["key"].isin(*columns)).alias("__other_fields"),
-            *(_value_of(name, "added").alias(column) for name, column in columns.items()),
-        )
+        added = (f"__added['{column}'] AS `{column}`" for column in self._widen(batch))
+        changes = last_changes(batch, *ORDERS.columns, "__added")
+        changes = changes.selectExpr(*ORDERS.columns, "seq AS __seq", "deleted AS __gone", *added)
         self.publish(changes, batch_id, deleted=F.col("__gone"))
 
-    def result(self) -> DataFrame:
+    def result(self, where: Column | None = None) -> DataFrame:
         self.table.adopt_stored_schema()
-        return super().result()
+        return super().result(where)
 
-    def _widen(self, batch: DataFrame) -> dict[str, str]:
-        """Add columns for the batch's new fields, and return the column of each of its fields that has one."""
+    def _widen(self, batch: DataFrame) -> list[str]:
+        """Add columns for the batch's new fields, and return the columns of all its added fields."""
         self.table.adopt_stored_schema()
-        known = [name for name in self.table.schema.names if name not in ORDERS.columns and not name.startswith("__")]
-        names = batch.select(F.explode("added.key").alias("name")).distinct().withColumn("column", column_for("name"))
-        found = names.orderBy(~F.col("column").isin(known), "name").take(self.max_added_columns)
-        new = [column for _, column in found if column not in known][: self.max_added_columns - len(known)]
+        columns = sorted(column for (column,) in batch.select(F.explode(F.map_keys("__added"))).distinct().take(TOO_WIDE))
+        new = sorted(set(columns) - set(self.table.schema.names))
+        if len(self.table.schema) + len(new) >= TOO_WIDE:
+            raise RuntimeError(f"The order topic has {TOO_WIDE} different fields or more; no table can hold them all.")
         for column in new:
             self.table.schema.add(column, "string")
-        return {name: column for name, column in found if column in self.table.schema.names}
+        return columns
 
 
 def column_for(field_name: Column | str) -> Column:
     """A field's column. Spark ignores case in names, so all but plain lower-case ones get a hash suffix."""
-    plain = F.regexp_replace(F.lower(field_name), "[^a-z0-9]+", "_")
+    plain = F.substring(F.regexp_replace(F.lower(field_name), "[^a-z0-9]+", "_"), 1, _MAX_NAME_LENGTH)
     suffixed = F.concat(F.lit("field_"), plain, F.lit("__"), F.substring(F.sha2(field_name, 256), 1, 12))
-    return F.when(F.rlike(field_name, F.lit(r"^[a-z][a-z0-9]*(_[a-z0-9]+)*\z")), plain).otherwise(suffixed)
-
-
-def _value_of(name: str, fields: str) -> Column:
-    """The value of a field in a column of key and value pairs; null if it is not there."""
-    return F.get(F.filter(fields, lambda field: field["key"] == name), 0)["value"]
+    return F.when(F.equal_null(plain, field_name) & plain.rlike("^[a-z](.*[a-z0-9])?$"), plain).otherwise(suffixed)
 
 
 def stream_orders_mirror(
@@ -105,5 +96,5 @@ def stream_mirror_new_columns(
 ) -> DataFrame:
     """Keep an order table that takes on new source columns without a rebuild; show its coupon codes and gift notes."""
     orders = EvolvingOrdersMirror(spark, output, checkpoint).drain(FolderStream(spark, data_dir))
-    added = (name if name in orders.columns else _value_of(name, "__other_fields").alias(name) for name in _SHOWN)
+    added = (name if name in orders.columns else F.lit(None).cast("string").alias(name) for name in _SHOWN)
     return orders.select("id", "status", "total_amount", *added)

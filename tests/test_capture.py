@@ -8,9 +8,10 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 from shopwake.operators.messages import decode
-from shopwake.plans.capture import initial_snapshot_job
+from shopwake.plans.capture import envelope_chain_breaks, envelope_column_changes, initial_snapshot_job
 from shopwake.plans.dashboards import export_search_bulk_files
 from shopwake.plans.enrichment import enriched_orders
+from shopwake.plans.topics import topic_schema_drift
 from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES
 from shopwake.sinks.bulk_files import read_bulk_files, write_bulk_files
 from shopwake.sources.folder import Folder
@@ -65,11 +66,37 @@ def test_routing_resumes_and_obeys_its_allow_list(spark, shop, tmp_path):
     assert {path.name for path in tmp_path.glob("topics/topic=*")} == {f"topic=cdc.ecommerce.{name}" for name in tables}
 
 
+def order_envelope(before: str, after: str, op: str) -> str:
+    return f'{{"before":{before},"after":{after},"op":"{op}","source":{{"db":"ecommerce","table":"orders"}}}}'
+
+
 def test_routing_keeps_unusual_values(spark, shop):
-    row = '{"id":"x","big":12345678901234567890.123456789,"text":"1","nested":{"a":[null,true]},"__op":"stale"}'
-    text = f'{{"before":5,"after":{row},"op":"c","source":{{"db":"ecommerce","table":"orders"}}}}'
-    routed = change_capture_job(spark, shop.payloads("capture_envelopes", text).path)
-    assert with_parsed_payloads(routed) == routed_by_hand([{"seq": 1, "payload": text}], ("orders",))
+    rows = [
+        '{"id":"x","big":12345678901234567890.123456789,"text":"1","nested":{"a":[null,true]},"__op":"stale"}',
+        '{"id":1,"twice":1,"twice":2}',
+        f'{{"id":2,\n"huge":1e400,"long":{"7" * 42},"text":"}}\\n{{","empty":{{}}}}',
+        "{ }",
+    ]
+    texts = [order_envelope("5", row, "c") for row in rows]
+    routed = change_capture_job(spark, shop.payloads("capture_envelopes", *texts).path)
+    envelopes = [{"seq": seq, "payload": text} for seq, text in enumerate(texts, 1)]
+    assert with_parsed_payloads(routed) == routed_by_hand(envelopes, ("orders",))
+
+
+def test_audits_compare_numbers_digit_by_digit(spark, shop):
+    first, second, third = (f'{{"id":1,"rate":12345678.9000000000{digit}0}}' for digit in "123")
+    texts = [order_envelope("null", first, "c"), order_envelope(second, third, "u")]
+    shop.payloads("capture_envelopes", *texts)
+    changes = tuples(envelope_column_changes(spark, shop.path), "old_value", "new_value")
+    assert changes == [("12345678.900000000020", "12345678.900000000030")]
+    assert tuples(envelope_chain_breaks(spark, shop.path), "seq", "reason") == [(2, "image_mismatch")]
+
+
+def test_schema_drift_counts_every_message_that_decodes(spark, shop):
+    values = ['1, "a": "last"', '"1"', "1e400", "9" * 42, '{"b": 1, "b": 2}', '["x"]', "false", "null"]
+    shop.payloads("order_topic", *(f'{{"a": {value}}}' for value in values), '{"after": {"a": "{"}}')
+    types = dict(tuples(topic_schema_drift(spark, shop.path), "json_type", "message_count"))
+    assert types == {"string": 3, "number": 2, "object": 1, "array": 1, "boolean": 1, "null": 1}
 
 
 def test_snapshot_decodes_to_the_exports_also_after_a_second_run(spark, messy_dir, tmp_path, as_if_large):

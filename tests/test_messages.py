@@ -23,6 +23,12 @@ READINGS = {
         '"-0.005"': Decimal("-0.01"),
         "7": Decimal(7),
         "0.0001": Decimal(0),
+        "1.00499999999999999999": Decimal(1),
+        '"1.00499999999999999999"': Decimal(1),
+        "12345678.90": Decimal("12345678.90"),
+        "1e2": Decimal(100),
+        "1234.5e-2": Decimal("12.35"),
+        "1e400": None,
         "9999999999.99": Decimal("9999999999.99"),
         "9999999999.995": None,
         '"1,5"': None,
@@ -42,6 +48,12 @@ READINGS = {
         "9000000000000000000": None,
     },
     "status": {'" \\u00e9\\" "': ' é" ', "5": "5", "false": "false", '{"a": [1]}': '{"a":[1]}', "null": None},
+    "order_ref": {
+        **{text: text for text in ("12345678.90", "-0.10", "1e400", "2E+3", "9" * 42, '{"a":[1.50,"2.50"]}')},
+        '"1.50 \\" 2.50"': '1.50 " 2.50',
+        '7.10, "order_ref": 7.20': "7.20",
+        '1.50, "note": "' + "a\\n" * 15_000 + '"': "1.50",
+    },
 }
 
 
@@ -80,6 +92,7 @@ def test_every_message_is_a_row_a_reject_or_a_tombstone(spark, shop):
         '{"id": 1, "after": [], "before": {"id": 2}}': 2,
     }
     broken = ["", " ", "oops", "null", "7", "[]", '[{"id":1}]', '{"id":1', "{'id':1}", '{"id":1} x', '{"id":1},{}']
+    broken += ['{"id":4}],"closed":true} junk', '{"id":4}],"x":[1', '{"id":4}],"items":[{"id":5}']
     rowless = ['{"after": null, "id": 1}', '{"after": "x", "before": 1}', '{"\\u0061fter": null}']
     folder = Folder(spark, shop.payloads("order_topic", *rows, *broken, *rowless, None).path)
 

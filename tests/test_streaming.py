@@ -275,23 +275,29 @@ def test_audit_finds_tampered_documents(spark, deploy):
     ]
 
 
-def test_mirror_widens_up_to_its_limit_and_keeps_the_other_fields(spark, shop, monkeypatch):
-    monkeypatch.setattr(EvolvingOrdersMirror, "max_added_columns", 2)
+def test_mirror_gains_a_column_for_each_of_over_a_thousand_fields(spark, shop):
     job, source = EvolvingOrdersMirror(spark), FolderStream(spark, shop.path)
     shop.topic(ORDERS, order(1, 1))
-    assert "note" not in job.drain(source).columns
+    assert "zone" not in job.drain(source).columns
 
-    change = order(2, 2)
-    shop.deliver({"order_topic": [message(change, flat(change, ORDERS, note="hi", Status="x", zone=3))]})
-    old, new = records(job.drain(source).orderBy("id"))
-    assert (old["note"], new["note"], new["status"]) == (None, "hi", "PLACED")
-    assert [value for name, value in new.items() if name.startswith("field_status__")] == ["x"]
-    assert new["__other_fields"] == [{"key": "zone", "value": "3"}]
+    change, fields = order(2, 2), {f"a{number}": str(number) for number in range(1100)} | {"zone": "3"}
+    shop.deliver({"order_topic": [message(change, flat(change, ORDERS, Status="x", **fields))]})
+    old, new = sorted(records(job.drain(source)), key=lambda row: row["id"])
+    assert {name: new[name] for name in fields} == fields and not any(old[name] for name in fields)
+    assert [value for name, value in new.items() if "status" in name] == ["PLACED", "x"]
 
 
-def test_added_fields_may_have_any_name_and_show_beyond_the_limit(deploy, monkeypatch):
-    monkeypatch.setattr(EvolvingOrdersMirror, "max_added_columns", 4)
+def test_added_fields_may_have_any_name_and_keep_their_digits(deploy):
     job, change = deploy("stream_mirror_new_columns"), order(1, 1)
-    fields = {"a.b `c`": 1, "added": 2, "coupon_code": "SPRING", "deleted": True, "gift_note": "Enjoy"}
-    job.shop.deliver({"order_topic": [message(change, flat(change, ORDERS, **fields))]})
-    assert tuples(job.run(), "id", "coupon_code", "gift_note") == [(1, "SPRING", "Enjoy")]
+    fields = {"a.b `c`'": 1, "added": 2, "coupon_code": "SPRING", "deleted": True, "seq": 0, "": 4, "n" * 500: 5}
+    payload = flat(change, ORDERS, **fields).replace("{", '{"gift_note": 12345678.90, ', 1)
+    job.shop.deliver({"order_topic": [message(change, payload)]})
+    assert tuples(job.run(), "id", "coupon_code", "gift_note") == [(1, "SPRING", "12345678.90")]
+
+
+def test_mirror_fails_rather_than_leave_a_field_out(deploy, monkeypatch):
+    monkeypatch.setattr("shopwake.streaming.mirrors.TOO_WIDE", 20)
+    job, change = deploy("stream_mirror_new_columns"), order(1, 1)
+    job.shop.deliver({"order_topic": [message(change, flat(change, ORDERS, **dict.fromkeys("abcdefgh", 1)))]})
+    with pytest.raises(StreamingQueryException, match="no table can hold them all"):
+        job.run()
