@@ -1,16 +1,18 @@
 """Product suggestions learned from what customers bought one after the other.
 
 The model has two parts. *Rules* say that buyers of one product go on to another, with some confidence. *Popularity*
-is each product's share of all buyers. A customer's preference for a product is the mean confidence of the rules that
-lead to it from their own orders, plus a weight times its popularity.
+is each product's share of all buyers. A customer's preference for a product is the greatest confidence of the rules
+that lead to it from their own products, plus a weight times its popularity.
 
-The best products under this score are found exactly without scoring every customer against every product: one that
-no rule leads to can only be among the best if it is among the most popular that the customer has not bought.
+The best products under this score are found exactly, with every rule in force, yet without scoring every customer
+against every product. The rules of each product form a list, best first, and so do the products by popularity alone.
+A customer who has bought ``n`` products finds ``count`` new ones among the first ``n + count`` of any list, so nothing
+further down can be among their best.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwake.functions.times import instant
@@ -19,18 +21,17 @@ from shopwake.operators.joins import look_up
 from shopwake.operators.timeline import Timeline, previous, sum_before
 from shopwake.plans.rules import live_orders
 from shopwake.schema import ORDERS
-from shopwake.session import shuffle_partitions
 from shopwake.sources.folder import Folder
 from shopwake.workspace import materialize
 
 # Steps that every product is assumed to have had besides the observed ones; rare products get weaker rules.
 PRIOR_STEPS = 20
-# Below this confidence a step is put down to chance. Confidences add up to 1 at most, so rules per product are few.
-MIN_CONFIDENCE = 0.02
 POPULARITY_WEIGHT = 0.3
 
 _PAIR = ("customer_id", "product_id")
-_RANKS_PER_TASK = 10_000
+_FIRST_BAND_BITS = 4
+# Lists are ordered by integers, so scores are kept in steps that a double holds exactly.
+_SCORE_STEPS = 2**50
 
 
 def learn_rules(steps: DataFrame) -> DataFrame:
@@ -39,19 +40,22 @@ def learn_rules(steps: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "previous_product", "product_id", "product_id", "previous_product")
     counts = moves.select(both_ways.alias("product_id", "suggested")).groupBy("product_id", "suggested").count()
     totals = counts.groupBy("product_id").agg(F.sum("count").alias("all_steps"))
-    return (
-        look_up(counts, totals, ["product_id"], "inner")
-        .select("product_id", "suggested", (F.col("count") / (F.col("all_steps") + PRIOR_STEPS)).alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+    confidence = (F.col("count") / (F.col("all_steps") + PRIOR_STEPS)).alias("confidence")
+    return look_up(counts, totals, ["product_id"], "inner").select("product_id", "suggested", confidence)
 
 
-def rank_by_popularity(bought: DataFrame) -> DataFrame:
-    """``product_id, popularity, rank`` from one row per buyer and product; rank 0 has the most buyers."""
-    buyers = materialize(bought.groupBy("product_id").count().withColumn("descending", -F.col("count")))
-    ranked = Timeline.fit(buyers, [], ["descending", "product_id"]).scan(buyers, rank=sum_before(F.lit(1)))
+def ranked_lists(bought: DataFrame, rules: DataFrame) -> DataFrame:
+    """``list, suggested, score, rank``; rank 0 is a list's best. ``list`` holds a product, or null for popularity."""
+    buyers = materialize(bought.groupBy(F.col("product_id").alias("suggested")).count())
     popularity = F.col("count") / buyers.select(F.sum("count")).scalar()
-    return ranked.select("product_id", popularity.alias("popularity"), F.zeroifnull("rank").alias("rank"))
+    score = F.zeroifnull("confidence") + POPULARITY_WEIGHT * popularity
+    entries = union_all([buyers, rules.join(buyers, "suggested")]).select(
+        F.struct("product_id").alias("list"), "suggested", F.floor(score * -_SCORE_STEPS).alias("descending")
+    )
+    entries = materialize(entries)
+    ranked = Timeline.fit(entries, ["list"], ["descending", "suggested"]).scan(entries, rank=sum_before(F.lit(1)))
+    score = (F.col("descending") / -_SCORE_STEPS).alias("score")
+    return ranked.select("list", "suggested", score, F.zeroifnull("rank").alias("rank"))
 
 
 def recommend(order_log: DataFrame, until: datetime, count: int) -> DataFrame:
@@ -62,49 +66,33 @@ def recommend(order_log: DataFrame, until: datetime, count: int) -> DataFrame:
         .scan(history.where(F.col("created_at") < instant(until)), previous_product=previous("product_id"))
         .select("customer_id", "previous_product", "product_id")
     )
-    bought = materialize(steps.groupBy(*_PAIR).agg(F.count("*").alias("orders")))
+    bought = materialize(steps.select(*_PAIR).distinct())
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        _scored_candidates(bought, learn_rules(steps), count)
+        _scored_candidates(bought, ranked_lists(bought, learn_rules(steps)), count)
         .select("customer_id", F.row_number().over(best_first).alias("suggestion_rank"), "product_id", "score")
         .where(F.col("suggestion_rank") <= count)
     )
 
 
-def _scored_candidates(bought: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    """The ``score`` of every product that is new to a customer and could be among their ``count`` best."""
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("orders").alias("all_orders"))
-    popular = materialize(rank_by_popularity(bought))
-    rules = rules.join(popular.select(F.col("product_id").alias("suggested"), "popularity"), "suggested")
+def _scored_candidates(bought: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The ``score`` of every product that is new to a customer and could be among their ``count`` best.
 
-    # As decimals, affinities add up alike in any order, so ties between products are broken the same way every time.
-    affinity = (F.col("confidence") * F.col("orders") / F.col("all_orders")).cast("decimal(13,12)")
-    by_rule = look_up(look_up(bought, customers, ["customer_id"], "inner"), rules, ["product_id"], "inner").select(
-        "customer_id", F.col("suggested").alias("product_id"), affinity.alias("affinity"), "popularity"
-    )
-    by_popularity = _leading_ranks(customers, count).join(popular, "rank")
-    score = F.zeroifnull(F.sum("affinity")).cast("double") + POPULARITY_WEIGHT * F.max("popularity")
-    return (
-        union_all([by_rule, by_popularity, bought])
-        .groupBy(*_PAIR)
-        .agg(score.alias("score"), F.max("orders").isNull().alias("is_new"))
-        .where("is_new")
+    Lists are joined in bands of ranks that double in length, so a customer meets twice the entries they need at most.
+    """
+    customers = bought.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
+    readers = union_all([customers, look_up(bought, customers, ["customer_id"], "inner")]).select(
+        *("customer_id", "depth", F.struct("product_id").alias("list")),
+        F.explode(F.sequence(_band(F.lit(0)), _band(F.col("depth") - 1))).alias("band"),
     )
+    entries = look_up(readers, lists.withColumn("band", _band(F.col("rank"))), ["list", "band"], "inner")
+    offers = entries.where(F.col("rank") < F.col("depth")).withColumnRenamed("suggested", "product_id")
+    best = union_all([offers.select(*_PAIR, "score"), bought]).groupBy(*_PAIR)
+    return best.agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new")).where("is_new")
 
 
-def _leading_ranks(customers: DataFrame, count: int) -> DataFrame:
-    """The popularity ranks among which ``count`` products are new to a customer, whichever they have bought.
-
-    A customer who bought much of the catalogue needs a long list, which is made in parts by several tasks.
-    """
-    last = F.col("products") + count - 1
-    tasks = shuffle_partitions(customers.sparkSession)
-    return (
-        customers.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_TASK))))
-        .repartition(tasks, "customer_id", "first")
-        .withColumn("rank", F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_TASK - 1, last))))
-        .select("customer_id", "rank")
-    )
+def _band(rank: Column) -> Column:
+    return F.greatest(F.length(F.bin(rank)), F.lit(_FIRST_BAND_BITS))
 
 
 def product_recommendations(

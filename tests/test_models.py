@@ -116,8 +116,10 @@ def test_suggestions_hit_as_often_as_best_sellers(spark, sample_dir):
     assert len(later & set(suggested)) >= len(later & best_sellers)
 
 
-def test_suggestions_are_the_best_of_all_products(spark, messy_dir, as_if_large):
-    bought = histories(messy_dir, MESSY_CUT)
+@pytest.mark.parametrize(("data_set", "count"), [("messy", 3), ("sf0.01", 10)])
+def test_suggestions_are_the_best_of_all_products(spark, messy_dir, data_root, as_if_large, data_set, count):
+    data_dir, until = (messy_dir, MESSY_CUT) if data_set == "messy" else (str(data_root / data_set), datetime(2025, 4, 14))
+    bought = histories(data_dir, until)
     buyers = Counter(product for products in bought.values() for product in set(products))
     moves = [(first, second) for products in bought.values() for first, second in pairwise(products) if first != second]
     steps = Counter(moves + [move[::-1] for move in moves])
@@ -125,15 +127,14 @@ def test_suggestions_are_the_best_of_all_products(spark, messy_dir, as_if_large)
 
     def score(own: list[int], product: int) -> float:
         confidences = [steps[first, product] / (all_steps[first] + recommendations.PRIOR_STEPS) for first in own]
-        affinity = sum(value for value in confidences if value >= recommendations.MIN_CONFIDENCE) / len(own)
-        return affinity + recommendations.POPULARITY_WEIGHT * buyers[product] / buyers.total()
+        return max(confidences) + recommendations.POPULARITY_WEIGHT * buyers[product] / buyers.total()
 
-    suggestions = tuples(product_recommendations(spark, messy_dir, MESSY_CUT, count=3))
+    suggestions = tuples(product_recommendations(spark, data_dir, until, count))
     assert {row[0] for row in suggestions} <= set(bought)
     for buyer, own in bought.items():
-        best = sorted((score(own, product) for product in buyers if product not in own), reverse=True)[:3]
+        best = sorted((score(own, product) for product in buyers if product not in own), reverse=True)[:count]
         found = [row[1:] for row in suggestions if row[0] == buyer]
-        assert [rank for rank, _, _ in found] == [1, 2, 3][: len(best)]
+        assert [rank for rank, _, _ in found] == list(range(1, len(best) + 1))
         assert [value for _, _, value in found] == pytest.approx(best)
         assert all(product not in own and value == pytest.approx(score(own, product)) for _, product, value in found)
 
