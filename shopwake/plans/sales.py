@@ -23,18 +23,20 @@ def rollup_by_period(order_log: DataFrame, product_log: DataFrame) -> DataFrame:
     orders = live_orders(order_log, "product_id", "customer_id", "total_amount", complete_in=("created_at",))
     periods = F.stack(
         F.lit(3),
-        *(F.lit("hour"), period_start("created_at", HOUR)),
-        *(F.lit("day"), period_start("created_at", DAY)),
-        *(F.lit("week"), week_start("created_at")),
+        *(F.lit("hour"), F.col("hour_start")),
+        *(F.lit("day"), period_start("hour_start", DAY)),
+        *(F.lit("week"), week_start("hour_start")),
     )
     period = ["grain", "period_start"]
     return (
         with_category(orders, product_log)
-        .select("category", "customer_id", "total_amount", periods.alias(*period))
+        .groupBy(period_start("created_at", HOUR).alias("hour_start"), "category", "customer_id")
+        .agg(F.count("*").alias("order_count"), total("total_amount").alias("total_amount"))
+        .select("category", "customer_id", "order_count", "total_amount", periods.alias(*period))
         .groupingSets([[*period, "category"], period], *period, "category")
         .agg(
             (F.grouping("category") == 1).alias("all_categories"),
-            F.count("*").alias("order_count"),
+            F.sum("order_count").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
             total("total_amount").alias("total_revenue"),
         )
