@@ -17,7 +17,7 @@ class Training:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
-    steps: int = 600
+    steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.01
     # Most embeddings belong to rare words, and at full speed they would learn single documents by heart.

@@ -16,6 +16,7 @@ from shopwake.llm.html_tree import Node, parse_page
 
 # Elements that may hold a whole article, as opposed to one paragraph, list or table of it.
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_DECLARED = ("article", "main")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -82,6 +83,8 @@ class _Page:
             part = best_below[index]
             if reached[index] and index not in on_path and part is not None and self._continues(article, part):
                 kept[self._whole_article(part)] = True
+        if (headline := self._headline_before(kept.index(True))) is not None:
+            kept[headline] = True
         for index, node in enumerate(self.nodes[1:], 1):
             is_menu = index not in on_path and self._is_link_list(index) and self.density[index] < threshold
             kept[index] = (kept[index] or kept[node.parent]) and not self.excluded[index] and not is_menu
@@ -125,7 +128,7 @@ class _Page:
                 best[index] = self._denser(index, best[index])
             if index:
                 best[node.parent] = self._denser(best[index], best[node.parent])
-                in_articles[node.parent] += prose[index] if node.tag in ("article", "main") else in_articles[index]
+                in_articles[node.parent] += prose[index] if node.tag in _DECLARED else in_articles[index]
         return best
 
     def _denser(self, one: int | None, other: int | None) -> int | None:
@@ -136,9 +139,18 @@ class _Page:
         return next((outer for outer in self._path(index) if self.nodes[outer].tag == "article"), index)
 
     def _continues(self, article: int, part: int) -> bool:
-        """Where a page declares its article, only further articles can add to it."""
-        declared = ("article", "main")
-        return self.nodes[article].tag not in declared or self.nodes[self._whole_article(part)].tag in declared
+        """A further part has half the article's density sum at least, and is declared as an article if that one is."""
+        if self.nodes[article].tag in _DECLARED and self.nodes[self._whole_article(part)].tag not in _DECLARED:
+            return False
+        return 2 * self.density_sum[part] >= self.density_sum[article]
+
+    def _headline_before(self, first: int) -> int | None:
+        """The top-level heading that directly precedes undeclared content, which is too short to be dense itself."""
+        if any(self.nodes[index].tag == "article" for index in self._path(first)):
+            return None
+        runs = (index for index in range(first - 1, 0, -1) if self.nodes[index].text and not self.excluded[index])
+        block = self.nodes[next(runs, 0)].parent
+        return block if block > 0 and self.nodes[block].tag == "h1" and not self.link_characters[block] else None
 
     def _is_link_list(self, index: int) -> bool:
         is_group = self.nodes[index].tag in ("div", "ol", "section", "ul")

@@ -55,7 +55,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), output)
     inventory = page_inventory(read_archives(spark, output))
-    return inventory.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "error")
+    return inventory.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

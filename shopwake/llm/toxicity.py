@@ -29,6 +29,8 @@ _FEATURES_PER_WORD = 2
 # The blocks of Latin-1, general and CJK punctuation.
 _PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _THRESHOLD_STEPS = 200
+# Every feature starts as if so many average texts had it, and is presumed, with these odds, to say nothing.
+_PRIOR_TEXTS, _PRIOR_LOG_ODDS_AGAINST = 3, 11
 
 
 @dataclass(frozen=True)
@@ -157,9 +159,8 @@ def _telling_features(labelled: DataFrame, n_toxic: int, n_clean: int, limit: in
         F.when(seen > 0, seen * F.log(seen / (toxic + clean) / expected)).otherwise(0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    log_odds_ratio = F.log((toxic + share) / share) - F.log((clean + 1 - share) / (1 - share))
-    # The prior odds that a feature has anything to do with the label are 1 to e ** 6.
-    credibility = 1 / (1 + F.exp(6 - log_likelihood_ratio))
+    log_odds_ratio = F.log1p(toxic / (_PRIOR_TEXTS * share)) - F.log1p(clean / (_PRIOR_TEXTS * (1 - share)))
+    credibility = 1 / (1 + F.exp(_PRIOR_LOG_ODDS_AGAINST - log_likelihood_ratio))
     best = counts.where(toxic + clean > 1).orderBy(log_likelihood_ratio.desc(), "feature").limit(limit)
     table = best.select("feature", (log_odds_ratio * credibility).alias("evidence")).toArrow().sort_by("feature")
     return table["feature"].to_numpy(), table["evidence"].to_numpy()

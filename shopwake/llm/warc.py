@@ -10,7 +10,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -112,7 +112,7 @@ def page_inventory(records: DataFrame) -> DataFrame:
     ``refers_to`` (the page of a revisit's response) and ``error``. A damaged record has only the last of these.
     """
 
-    def header(name: str):
+    def header(name: str) -> Column:
         return F.try_element_at("headers", F.lit(name))
 
     listed = records.select(
@@ -162,8 +162,8 @@ def _record_id(page_id: int | None, digest: bytes) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{digest.hex()}').urn}>"
 
 
-def _open(uri: str) -> BinaryIO:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+def _open(name: str) -> BinaryIO:
+    file_system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", name), safe="/:@"))
     return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
 
 
