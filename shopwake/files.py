@@ -1,6 +1,7 @@
-"""Looking at folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,10 @@ class Location:
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def rename_child(self, name: str, new_name: str) -> None:
-        if not self._file_system.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
+        """Both names are relative to this folder, and may lead into subfolders."""
+        target = self._path.suffix(f"/{new_name}")
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._path.suffix(f"/{name}"), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self._path.toString()}.")
 
     def size(self) -> Size:
@@ -46,6 +50,30 @@ class Location:
         summary = self._file_system.getContentSummary(self._path)
         return Size(summary.getFileCount(), summary.getLength())
 
+    def size_of_first(self, files: int) -> Size:
+        """Like :meth:`size`, but it stops looking after so many files."""
+        found, listing = Size(0, 0), self._file_system.listFiles(self._path, True)
+        while found.files < files and listing.hasNext():
+            found = Size(found.files + 1, found.bytes + listing.next().getLen())
+        return found
+
+
+class OwnFolder(Location):
+    """A folder that did not exist until this run let ``make`` write it. The library removes nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str, make: Callable[[str], None]):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        make(path)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches just ``path``."""

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+KEY_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 # Streaming state lives on disk rather than on the heap, and only its changes are uploaded with each batch.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,12 +16,14 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SQL_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# What the plans rely on at scale. Jobs apply these to whichever session they are given.
+PLAN_SETTINGS = {
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this encoding has statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to this length, a list of keys skips the Parquet pages between them, and not only those outside their range.
+    KEY_LIST_SETTING: "256",
 }
 
 _STARTUP_SETTINGS = {
@@ -41,7 +45,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    set_unless_chosen(spark, _SQL_SETTINGS)
+    set_unless_chosen(spark, {"spark.sql.session.timeZone": "UTC", **PLAN_SETTINGS})
     return spark
 
 

@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwake.files import OwnFolder
+from shopwake.session import PLAN_SETTINGS, set_unless_chosen
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
+_steps: ContextVar[list[OwnFolder]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -28,16 +35,33 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table, for plans that read them several times.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table that lasts as long as the application, for plans that reread them.
 
     Readers of the table get column pruning, and joins with it are planned by its true size.
     """
+    set_unless_chosen(rows.sparkSession, PLAN_SETTINGS)
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    step = OwnFolder(rows.sparkSession, path, rows.write.options(**options or {}).parquet)
+    step.remove_at_exit()
+    _steps.get([]).append(step)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_only_result(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the intermediate tables that it made on the way."""
+    steps: list[OwnFolder] = []
+    outer = _steps.set(steps)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows)
+    for step in steps:
+        step.remove()
+    return result
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, so that the plan of an iterative job stays short."""
     shared_folder(rows.sparkSession)
