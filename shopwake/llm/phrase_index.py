@@ -30,13 +30,14 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from shopwake.llm.arrays import as_lists, bounded_slices, expand, flat_lists, offsets_of
 from shopwake.llm.words import ALPHANUMERIC, chunks, split_words
 from shopwake.operators.joins import look_up
-from shopwake.workspace import materialize, new_folder
+from shopwake.workspace import materialize
 
 SEGMENT_BYTES = 8 * 1024 * 1024
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _DIRECTORY = ""
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 _STARTS_AT_ONCE = 500_000
 _MATCH_COLUMNS = ("phrase_id", "segment", "ordinal", "start", "end")
 
@@ -55,17 +56,18 @@ class PhraseIndex:
 
     @classmethod
     def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> "PhraseIndex":
-        """Index every word of ``documents (doc_id, text)`` in a new folder, by default below the shared one.
+        """Index every word of ``documents (doc_id, text)`` in the new folder ``path``, or for this application only.
 
         Each row is a document of its own, whether its ``doc_id``, which may be of any type, is null or repeated. A null
         text has no words, and a text longer than ``segment_bytes`` gets a segment to itself. Other columns are ignored.
         """
-        path = path or new_folder(documents.sparkSession, "phrase-index")
         schema = StructType().add("segment", "long").add("term", "string").add("count", "long")
         schema.add("gaps", ArrayType(IntegerType())).add("doc_ids", ArrayType(documents.schema["doc_id"].dataType))
         texts = documents.select("doc_id", "text")
         postings = texts.mapInArrow(lambda batches: _segments(batches, segment_bytes), schema)
-        postings.write.options(**{"compression": "zstd", "parquet.enable.dictionary": "false"}).parquet(path)
+        if path is None:
+            return cls(materialize(postings, _WRITE_OPTIONS))
+        postings.write.options(**_WRITE_OPTIONS).parquet(path)
         return cls.open(documents.sparkSession, path)
 
     @classmethod
