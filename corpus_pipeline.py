@@ -18,7 +18,7 @@ from shopwake.llm.queries import STANDARD_MIX, training_labels
 from shopwake.llm.simhash import near_duplicate_groups
 from shopwake.llm.tables import read_table
 from shopwake.llm.toxicity import drop_toxic
-from shopwake.workspace import materialize
+from shopwake.workspace import materialize, materialize_only_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of whose words a twentieth or more lie in 13-word windows of the benchmark."""
-    report = contamination(PhraseIndex.build(_identified(docs)), read_table(spark, sf_dir, "benchmark"))
-    return _join(docs, report.where("contaminated"), "left_anti")
+
+    def contaminated() -> DataFrame:
+        index = PhraseIndex.build(_identified(docs))
+        return contamination(index, read_table(spark, sf_dir, "benchmark")).where("contaminated")
+
+    return _join(docs, materialize_only_result(contaminated), "left_anti")
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_only_result(stage, spark, docs, sf_dir)
     return docs
 
 
