@@ -11,9 +11,9 @@ from shopwake.operators.changelog import having, is_delete, union_all
 from shopwake.operators.messages import flat_metadata, flat_payload, image_key, image_text, open_envelopes
 from shopwake.operators.timeline import Timeline, previous
 from shopwake.schema import CREATE, DATABASE, OPS, ORDERS, SNAPSHOT, TABLES, TOPIC_PREFIX, UPDATE, Table
-from shopwake.sinks.tables import save_table
+from shopwake.sinks.partitions import save_partitions
 from shopwake.sources.folder import Folder
-from shopwake.workspace import materialize
+from shopwake.workspace import materialize, new_folder
 
 SHOP_TABLES = tuple(table.name for table in TABLES)
 
@@ -148,7 +148,7 @@ def _digest(image: str) -> Column:
 
 def initial_snapshot_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every row of the table exports, one folder per topic, so that consumers start from the full state."""
-    return save_table(snapshot_all(Folder(spark, data_dir).dump), output, partition_by=["topic"])
+    return save_partitions(snapshot_all(Folder(spark, data_dir).dump), output or new_folder(spark, "snapshot"), "topic")
 
 
 def decode_binary_decimals(spark: SparkSession, data_dir: str) -> DataFrame:

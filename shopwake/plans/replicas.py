@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwake.files import Location
 from shopwake.functions.text import names_where
 from shopwake.functions.times import ceil_millis, instant, utc_date
 from shopwake.operators.changelog import (
@@ -20,7 +21,8 @@ from shopwake.operators.daily import daily_states
 from shopwake.operators.joins import look_up, matching
 from shopwake.operators.timeline import Timeline, following, max_before, previous, sum_before
 from shopwake.schema import CUSTOMERS, ORDERS, TABLES, Table
-from shopwake.sinks.tables import DailyTable, KeyedTable, save_table
+from shopwake.sinks.partitions import save_partitions
+from shopwake.sinks.tables import KeyedTable, save_table
 from shopwake.sources.folder import Folder
 from shopwake.workspace import new_folder
 
@@ -173,10 +175,9 @@ def daily_net_changes(
     spark: SparkSession, data_dir: str, output: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Write a feed for daily consumers, one folder per day. With ``day``, only that day is computed and replaced."""
-    changes = net_order_changes(Folder(spark, data_dir).log(ORDERS), day)
-    feed = DailyTable(spark, output or new_folder(spark, "feed"), changes.schema, "change_date")
-    feed.replace(changes, day)
-    return feed.read().select(changes.columns)
+    # Without the hint, every task would write a small file into the folder of every day.
+    changes = net_order_changes(Folder(spark, data_dir).log(ORDERS), day).hint("rebalance", "change_date")
+    return save_partitions(changes, output or new_folder(spark, "feed"), "change_date", day and day.isoformat())
 
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +186,11 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Carry customer deletes through to the stored log: write a copy that no longer says who these customers were."""
+    """Carry customer deletes through to the stored log: write a copy that no longer says who these customers were.
+
+    The output has to be new. An earlier copy there would still hold the customers who have been deleted since.
+    """
+    if output and Location(spark, output).children():
+        raise FileExistsError(f"{output} is not empty. Write the cleaned log to a new folder, then remove the old one.")
     cleaned = save_table(erase_deleted(Folder(spark, data_dir).log(CUSTOMERS)), output)
     return cleaned.select("seq", "id", "op", *TRACKED_CUSTOMER_COLUMNS, "erased")

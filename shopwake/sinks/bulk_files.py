@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopwake.files import escape_glob
 from shopwake.functions.times import floor_div
-from shopwake.sinks.commits import CommitFolder
+from shopwake.sinks.partitions import replace_partitions
 
 MAX_REQUEST_BYTES = 2 * 1024 * 1024
 
@@ -45,13 +45,12 @@ def write_bulk_files(documents: DataFrame, path: str, max_bytes: int = MAX_REQUE
         "entry", F.concat_ws("-", "shard", F.when(size <= room, stretch).otherwise(alone)).alias("request")
     )
     writer = requests.write.partitionBy("request").options(compression="none", lineSep="\n")
-    CommitFolder(spark, path).commit(writer.text, "full", since=0)
+    replace_partitions(spark, path, "request", writer.text)
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of the last export: ``doc_id, index_name, document, bulk_file``."""
-    export = escape_glob(CommitFolder(spark, path).live()[-1].path)
-    entries = spark.read.text(export, lineSep=_ACTION_START, recursiveFileLookup=True).where(F.col("value") != "")
+    entries = spark.read.text(escape_glob(path), lineSep=_ACTION_START, recursiveFileLookup=True).where("value <> ''")
     lines = F.split("value", "\n")
     action = F.from_json(F.concat(F.lit(_ACTION_START), lines[0]), "index struct<_index:string,_id:string>")["index"]
     return entries.select(

@@ -1,4 +1,4 @@
-"""Output folders that only ever grow.
+"""Output folders in which nothing is ever overwritten.
 
 Plain Parquet has no transactions, and overwriting a folder loses the old result before the new one exists. So every
 write goes to a new numbered subfolder, a *commit*, which counts once Spark has put its ``_SUCCESS`` marker there.
@@ -7,12 +7,22 @@ clean-up, and a plan that is still reading older commits stays valid. A folder h
 """
 
 import re
+import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from shopwake.files import Location
+from shopwake.files import Location, OwnFolder
+from shopwake.session import PLAN_SETTINGS, set_unless_chosen
+from shopwake.sinks.partitions import SET_ASIDE
+
+# How long a running job keeps the commits that it has superseded, for reads that began earlier.
+GRACE_SETTING = "spark.shopwake.commitGraceSeconds"
+_GRACE_SECONDS = 3600
 
 _NAME = re.compile(r"(\d{10})-since-(\d{10})-(.+)")
 _TABLE_NAME = re.compile(r"[A-Za-z][\w-]*")
@@ -29,6 +39,34 @@ class Commit:
     path: str
 
 
+class Retention:
+    """Removes the commits that one run of a job has written, once they have been superseded for the grace period."""
+
+    current: ContextVar["Retention"] = ContextVar("retention")
+
+    def __init__(self, spark: SparkSession):
+        self._grace_seconds = float(spark.conf.get(GRACE_SETTING, str(_GRACE_SECONDS)))
+        self._live: dict[str, list[tuple[int, OwnFolder]]] = defaultdict(list)
+        self._superseded: deque[tuple[float, OwnFolder]] = deque()
+
+    @contextmanager
+    def in_charge(self) -> Iterator[None]:
+        """Take on the commits that this thread makes in the block, and remove those that are due after it."""
+        outer = self.current.set(self)
+        try:
+            yield
+        finally:
+            self.current.reset(outer)
+        while self._superseded and time.monotonic() >= self._superseded[0][0] + self._grace_seconds:
+            self._superseded.popleft()[1].remove()
+
+    def note(self, table_path: str, commit: Commit, folder: OwnFolder) -> None:
+        live = self._live[table_path]
+        while live and live[-1][0] >= commit.since:
+            self._superseded.append((time.monotonic(), live.pop()[1]))
+        live.append((commit.number, folder))
+
+
 class CommitFolder:
     """The commits below one path."""
 
@@ -56,10 +94,13 @@ class CommitFolder:
         number = max((commit.number for commit in self._all()), default=-1) + 1
         since = number if since is None else since
         path = f"{self.path}/{number:010d}-since-{since:010d}-{label}"
-        write(path)
-        if not Location(self.spark, path).has(_MARKER):
+        set_unless_chosen(self.spark, PLAN_SETTINGS)
+        commit, folder = Commit(number, since, label, path), OwnFolder(self.spark, path, write)
+        if not folder.has(_MARKER):
             raise RuntimeError(f"No {_MARKER} in {path}: enable mapreduce.fileoutputcommitter.marksuccessfuljobs.")
-        return Commit(number, since, label, path)
+        if retention := Retention.current.get(None):
+            retention.note(self.path, commit, folder)
+        return commit
 
     def _all(self) -> list[Commit]:
         names = filter(None, map(_NAME.fullmatch, self._location.children()))
@@ -67,8 +108,9 @@ class CommitFolder:
 
 
 def obsolete_below(spark: SparkSession, path: str, depth: int = 3) -> Iterator[str]:
-    """The obsolete commits of every table at ``path`` or up to ``depth`` folders below it."""
+    """The obsolete commits and set-aside partitions of every table at ``path`` or up to ``depth`` folders below it."""
     yield from (commit.path for commit in CommitFolder(spark, path).obsolete())
+    yield from (f"{path}/{SET_ASIDE}/{name}" for name in sorted(Location(spark, f"{path}/{SET_ASIDE}").children()))
     if depth:
         for name in sorted(filter(_TABLE_NAME.fullmatch, Location(spark, path).children())):
             yield from obsolete_below(spark, f"{path}/{name}", depth - 1)

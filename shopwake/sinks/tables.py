@@ -1,20 +1,26 @@
-"""Parquet tables made of commits: replaced whole, upserted by key, appended to, or replaced day by day."""
+"""Parquet tables made of commits: replaced whole, upserted by key, or appended to."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopwake.files import Location, escape_glob
-from shopwake.operators.changelog import newest_per_key, union_all
+from shopwake.operators.changelog import having, newest_per_key, union_all
 from shopwake.operators.joins import join_null_safe, matching
 from shopwake.sinks.commits import Commit, CommitFolder
 from shopwake.workspace import new_folder
 
 DELETED = "__deleted"
 _COMMIT = "__commit"
+_REPLACES = "__replaces"
+_MERGED = "merged"
+# A smaller commit has so few files that it does not matter if each spans all keys.
+_BULK_BYTES = 256 * 1024 * 1024
+
+# With small pages and no dictionaries to load first, looking up a key reads about a page of rows from each commit.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "64", "parquet.enable.dictionary": "false"}
 
 
 def save_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -36,10 +42,12 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
 class GrowingTable:
     """A table that gains a commit per micro-batch. Subclasses say how the rows of several commits combine.
 
-    Rows are looked up by the column ``key``. Merged files are sorted by it, so that a lookup skips most of them.
+    Rows are looked up by the column ``key``. Every file is sorted by it, and merged files also divide its range
+    among them, so that Parquet's statistics skip the files and pages of other keys.
     """
 
     max_commits = 16
+    write_options = _SMALL_PAGES
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
         self.spark = spark
@@ -58,7 +66,8 @@ class GrowingTable:
         return self.spark.read.schema(self.schema).parquet(*(escape_glob(commit.path) for commit in commits))
 
     def write(self, rows: DataFrame, label: str, since: int | None = None) -> Commit:
-        return self.folder.commit(self._conform(rows).write.parquet, label, since)
+        in_order = self._conform(rows).sortWithinPartitions(*self._sort_columns())
+        return self.folder.commit(in_order.write.options(**self.write_options).parquet, label, since)
 
     def adopt_stored_schema(self) -> None:
         """Take on the columns of the latest commit, for a table that is widened as it goes."""
@@ -69,17 +78,25 @@ class GrowingTable:
         """Merge the newest commits into one when there are too many, and return the live ones.
 
         An older commit joins in only once the newer ones together are as large, so the bulk of a table is rewritten
-        only when as much again has been written.
+        only when as much again has been written. One that has never been merged, such as a backlog, joins in once.
         """
         live = self.folder.live()
         if len(live) < self.max_commits:
             return live
         size = {commit: Location(self.spark, commit.path).size().bytes for commit in live}
+
+        def is_unmerged_bulk(commit: Commit) -> bool:
+            return commit.label != _MERGED and size[commit] > _BULK_BYTES
+
         kept, merged = live[:-2], live[-2:]
-        while kept and size[kept[-1]] <= sum(size[commit] for commit in merged):
+        while kept and (is_unmerged_bulk(kept[-1]) or size[kept[-1]] <= sum(size[commit] for commit in merged)):
             merged.insert(0, kept.pop())
-        rows = self.merge(self.scan(merged)).sortWithinPartitions(self.key)
-        return [*kept, self.write(rows, "merged", merged[0].since)]
+        rows = self.merge(self.scan(merged)).repartitionByRange(*self._sort_columns())
+        return [*kept, self.write(rows, _MERGED, merged[0].since)]
+
+    def _sort_columns(self) -> list[str]:
+        """The key, and then the next column, by which the rows of a hot key can be divided among tasks."""
+        return list(dict.fromkeys([self.key, *self.schema.names]))[:2]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, under their declared types. Those that ``rows`` lacks are null."""
@@ -98,6 +115,9 @@ class KeyedTable(GrowingTable):
     row that is written later cannot bring its key back. Keys are never null.
     """
 
+    # Dashboards scan these tables rather than look keys up.
+    write_options = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], newest_by: Sequence[str] = ()):
         super().__init__(spark, path, f"{schema}, {DELETED} boolean, {_COMMIT} bigint", keys[0])
         self.keys = list(keys)
@@ -106,11 +126,14 @@ class KeyedTable(GrowingTable):
     def upsert(self, rows: DataFrame, deleted: Column | None = None, replace: bool = False) -> DataFrame:
         """Write rows with distinct keys, removing the keys for which ``deleted`` holds, and return them as written.
 
-        With ``replace`` they become the whole table.
+        With ``replace`` they become the whole table, and its other keys are written and returned as deletes.
         """
         live = self.folder.live() if replace else self.compact()
         rank = live[-1].number + 1 if live else 0
         marked = rows.withColumns({DELETED: F.lit(False) if deleted is None else deleted, _COMMIT: F.lit(rank)})
+        if replace and live:
+            former = self.scan(live).select(*self.keys, F.lit(True).alias(DELETED), F.lit(rank - 1).alias(_COMMIT))
+            marked = self.merge(union_all([marked, former]))
         commit = self.write(marked, "full", since=0) if replace else self.write(marked, "upsert")
         return self.scan([commit]).drop(_COMMIT)
 
@@ -156,33 +179,24 @@ class AppendLog(GrowingTable):
         return self.scan(self.folder.live())
 
 
-class DailyTable:
-    """A table with one folder per day, in which a day can be replaced, even by no rows, without touching the rest."""
+class FirstCopyLog(AppendLog):
+    """A log of the copy with the least ``seq`` of each row, in whatever order the copies come.
 
-    _ALL_DAYS = "full"
+    A copy that turns up after a later one is appended too, and names the ``seq`` that it replaces.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day_column: str):
-        self.spark = spark
-        self.folder = CommitFolder(spark, path)
-        self.schema = schema
-        self.day_column = day_column
-
-    def replace(self, rows: DataFrame, day: date | None = None) -> None:
-        """Make ``rows`` the content of one day, or of the whole table."""
-        if day is None:
-            # Otherwise every task would write a small file into the folder of every day.
-            by_day = rows.hint("rebalance", self.day_column)
-            self.folder.commit(by_day.write.partitionBy(self.day_column).parquet, self._ALL_DAYS, since=0)
-        else:
-            of_day = rows.where(F.col(self.day_column) == day)
-            self.folder.commit(of_day.write.partitionBy(self.day_column).parquet, day.isoformat())
+    def __init__(self, spark: SparkSession, path: str, schema: str, identity: Sequence[str], probe: Sequence[str] = ()):
+        super().__init__(spark, path, f"{schema}, {_REPLACES} bigint", identity, probe)
+
+    def append_new(self, rows: DataFrame) -> None:
+        if live := self.compact():
+            known = matching(self.scan(live), rows.select(self.probe))
+            known = known.groupBy(self.identity).agg(F.min("seq").alias(_REPLACES))
+            is_earlier = F.col(_REPLACES).isNull() | (F.col("seq") < F.col(_REPLACES))
+            rows = join_null_safe(rows, known, self.identity, "left").where(is_earlier)
+        self.write(rows, "append")
 
     def read(self) -> DataFrame:
-        newest = {commit.label: commit for commit in self.folder.live()}
-        if not newest:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
-        parts = {label: self.spark.read.schema(self.schema).parquet(escape_glob(c.path)) for label, c in newest.items()}
-        if self._ALL_DAYS in parts:
-            replaced = [date.fromisoformat(label) for label in parts if label != self._ALL_DAYS]
-            parts[self._ALL_DAYS] = parts[self._ALL_DAYS].where(~F.col(self.day_column).isin(replaced))
-        return union_all(parts.values())
+        rows = super().read()
+        replaced = having(rows, _REPLACES).select(F.col(_REPLACES).alias("seq"))
+        return rows.drop(_REPLACES).join(replaced, "seq", "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopwake.operators.changelog import without_copies
 from shopwake.plans.quality import broken_order_rules
 from shopwake.schema import ORDERS
-from shopwake.sinks.tables import AppendLog
+from shopwake.sinks.tables import AppendLog, FirstCopyLog
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.streaming.job import MicroBatchJob
 
@@ -20,8 +20,8 @@ class DropResentChanges(MicroBatchJob[Folder]):
     name = "orders-once"
 
     @property
-    def log(self) -> AppendLog:
-        return AppendLog(self.spark, self.output, _LOG, identity=_CHANGE_COLUMNS, probe=["source_ts_ms", "id"])
+    def log(self) -> FirstCopyLog:
+        return FirstCopyLog(self.spark, self.output, _LOG, identity=_CHANGE_COLUMNS, probe=["source_ts_ms", "id"])
 
     def stream(self, source: Folder) -> DataFrame:
         return source.log(ORDERS)

@@ -5,16 +5,19 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwake.plans.replicas import daily_net_changes
+from shopwake.files import Location, OwnFolder
+from shopwake.plans.replicas import daily_net_changes, erase_deleted_customers
 from shopwake.plans.revenue import revenue_5m_backfill
 from shopwake.schema import ORDERS
 from shopwake.sinks.commits import CommitFolder
-from shopwake.sinks.tables import AppendLog, KeyedTable, load_table, save_table
-from shopwake.workspace import shared_folder
-from tests.comparison import tuples
+from shopwake.sinks.tables import AppendLog, FirstCopyLog, KeyedTable, load_table, save_table
+from shopwake.workspace import materialize, materialize_only_result, shared_folder
+from tests.comparison import records, tuples
 from tests.shop import Shop, at, order
 
 SCHEMA = "id bigint, version bigint, text string"
@@ -75,6 +78,47 @@ def test_running_a_day_again_replaces_only_that_day(spark, shop, tmp_path):
     shop.log(ORDERS, order(3, 1, "d"), order(4, 3, arrived_at=at(days=1)))
     assert tuples(daily_net_changes(spark, shop.path, output, date(2025, 5, 5)), "order_id") == [(2,)]
     assert tuples(daily_net_changes(spark, shop.path, output, date(2025, 5, 6)), "order_id") == [(2,), (3,)]
+    on_disk = sorted((row["change_date"], row["order_id"]) for row in records(pq.read_table(output)))
+    assert on_disk == [("2025-05-06", 2), ("2025-05-06", 3)]
+
+
+def test_a_second_run_leaves_foreign_files_alone_and_deletes_nothing(spark, shop, tmp_path):
+    output = tmp_path / "feed"
+    daily_net_changes(spark, shop.log(ORDERS, order(1, 1)).path, str(output))
+    (output / "_notes.txt").write_text("kept")
+    before = {path.name for path in output.rglob("*")}
+    daily_net_changes(spark, shop.path, str(output))
+    assert before < {path.name for path in output.rglob("*")}
+    assert {path.name for path in output.iterdir()} == {"_notes.txt", "_superseded", "change_date=2025-05-05"}
+
+
+def test_erasure_refuses_an_output_that_holds_an_earlier_copy(spark, shop, tmp_path):
+    erase_deleted_customers(spark, shop.path, str(tmp_path / "cleaned"))
+    with pytest.raises(FileExistsError, match="new folder"):
+        erase_deleted_customers(spark, shop.path, str(tmp_path / "cleaned"))
+
+
+def test_an_earlier_copy_replaces_a_later_one(spark, tmp_path):
+    log = FirstCopyLog(spark, str(tmp_path), "id bigint, seq bigint", identity=["id"])
+    for batch in ([(1, 5), (2, 6)], [(1, 3), (2, 7)], [(1, 3)], [(1, 2), (None, 8)]):
+        log.append_new(spark.createDataFrame(batch, "id bigint, seq bigint"))
+    assert tuples(log.read(), "id", "seq") == [(None, 8), (1, 2), (2, 6)]
+
+
+def test_intermediate_tables_go_once_their_result_is_stored(spark):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def doubled() -> DataFrame:
+        steps.append(materialize(earlier))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert tuples(materialize_only_result(doubled)) == [(0,), (2,), (4,)]
+    assert earlier.count() == 3 and not Location(spark, steps[0].inputFiles()[0]).exists()
+
+
+def test_a_folder_that_existed_never_becomes_removable(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path), Mock())
 
 
 def test_backfill_replaces_its_own_windows_only(spark, tmp_path):
