@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from shopwake.session import KEY_LIST_SETTING
+
 # Of a few fixed-width columns, this many rows take some tens of megabytes.
 _MAX_BROADCAST_ROWS = 1_000_000
+_MAX_PUSHED_KEYS = 10_000
 
 
 def fits_broadcast(row_count: int) -> bool:
@@ -35,18 +38,31 @@ def look_up(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: st
 def matching(stored: DataFrame, probes: DataFrame) -> DataFrame:
     """The rows of a large table that equal some probe in all of the probes' columns, nulls included.
 
-    The columns are integers or timestamps. The range of the first one is pushed down to skip files, so it should be
-    one that grows with time. The probes are counted; if they are few, they are broadcast and ``stored`` is not
-    shuffled.
+    The columns are integers or timestamps, and the table should be sorted by the first. The values of up to 10,000
+    probes are pushed down, so that only the Parquet pages that hold them are read. Of more, their range is; those are
+    counted, and broadcast if they are few enough, so that ``stored`` is not shuffled.
     """
-    leading = F.col(probes.columns[0])
-    is_time = isinstance(probes.schema[0].dataType, TimestampType)
-    number = F.unix_micros(leading) if is_time else leading
-    count, nulls, *bounds = probes.agg(F.count("*"), F.count_if(leading.isNull()), F.min(number), F.max(number)).first()
-    if count == 0:
+    names, probes = probes.columns, probes.distinct()
+    times = {field.name for field in probes.schema if isinstance(field.dataType, TimestampType)}
+    numbers = probes.withColumns({name: F.unix_micros(name) for name in times})
+    few = numbers.take(_MAX_PUSHED_KEYS + 1)
+    if not few:
         return stored.limit(0)
 
-    in_range = leading.between(*(F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in bounds))
-    candidates = stored.where(in_range | leading.isNull() if nulls else in_range)
-    wanted = F.broadcast(probes) if fits_broadcast(count) else probes.distinct()
-    return join_null_safe(candidates, wanted, probes.columns, "left_semi")
+    def literal(name: str, number: int | None) -> str:
+        return "NULL" if number is None else f"timestamp_micros({number}L)" if name in times else f"{number}L"
+
+    if (count := len(few)) <= _MAX_PUSHED_KEYS:
+        step = max(int(stored.sparkSession.conf.get(KEY_LIST_SETTING)), 1)
+        for name, values in zip(names, map(set, zip(*few))):
+            keys = [literal(name, value) for value in sorted(values - {None})]
+            tests = [f"{name} IN ({', '.join(keys[first : first + step])})" for first in range(0, len(keys), step)]
+            stored = stored.where(" OR ".join(tests + [f"{name} IS NULL"] * (None in values)))
+        if len(names) == 1:
+            return stored
+    else:
+        name = names[0]
+        count, nulls, *ends = numbers.agg(F.count("*"), F.count_if(F.isnull(name)), F.min(name), F.max(name)).first()
+        in_range = f"{name} BETWEEN {literal(name, ends[0])} AND {literal(name, ends[1])}"
+        stored = stored.where(f"{in_range} OR {name} IS NULL" if nulls else in_range)
+    return join_null_safe(stored, F.broadcast(probes) if fits_broadcast(count) else probes, names, "left_semi")

@@ -14,17 +14,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shopwake.files import Location, escape_glob
 from shopwake.functions.wire import AmountEncoding
 from shopwake.operators.changelog import union_tables
 from shopwake.schema import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, TABLES, Table
+from shopwake.session import PLAN_SETTINGS, set_unless_chosen
 from shopwake.sources.topics import TopicSource
 
 # JSON is worth shuffling before it is parsed only between these sizes on disk; the upper one is per core.
 _SPREAD_FROM_BYTES = 512 * 1024
 _SPREAD_UP_TO_BYTES = 32 * 1024 * 1024
 
+# How much of each data set a micro-batch takes at most, so that a backlog shows results and saves progress as it goes.
+BATCH_BYTES_SETTING = "spark.shopwake.batchBytes"
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Folder(TopicSource):
@@ -66,13 +72,14 @@ class Folder(TopicSource):
         return self._load(f"{table.entity}_dump.parquet", f"{table.ddl}, dumped_at timestamp")
 
     def _load(self, name: str, schema: str) -> DataFrame:
+        set_unless_chosen(self.spark, PLAN_SETTINGS)
         return self.spark.read.schema(schema).parquet(escape_glob(f"{self.path}/{name}"))
 
     def _load_payloads(self, name: str, schema: str) -> DataFrame:
         """Compressed JSON costs far more to parse than its size suggests, so a few small files go to all cores."""
         rows = self._load(name, schema)
-        size = Location(self.spark, f"{self.path}/{name}").size()
         cores = self.spark.sparkContext.defaultParallelism
+        size = Location(self.spark, f"{self.path}/{name}").size_of_first(cores)
         if size.files < cores and _SPREAD_FROM_BYTES < size.bytes < cores * _SPREAD_UP_TO_BYTES:
             return rows.repartition(cores, "seq")
         return rows
@@ -85,10 +92,17 @@ class FolderStream(Folder):
     max_files_per_trigger: int | None = None
 
     def _load(self, name: str, schema: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        reader = file_stream(self.spark, schema, self.max_files_per_trigger)
         if not Location(self.spark, self.path).has(name):
             raise FileNotFoundError(f"{self.path}/{name}")
         # A plain path has to be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{escape_glob(self.path)}/{{{name}}}")
+
+
+def file_stream(spark: SparkSession, schema: str, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader whose batches are bounded, by a number of files or else by their size, and together cover all files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))

@@ -10,15 +10,20 @@ from shopwake.functions.wire import AmountEncoding
 from shopwake.schema import Table
 from shopwake.sources.topics import TopicSource
 
-# A millisecond is worth 2^21 offsets in ``seq``, which then fits a bigint until the year 2109.
-_OFFSET_BITS = 21
+# A millisecond is worth 2^21 in ``seq``, which then fits a bigint until the year 2109.
+_FRACTION_BITS = 21
+_MESSAGES_PER_CORE = 1_000_000
+
+MAX_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
 class KafkaTopics(TopicSource):
     """Reads each topic from its earliest message: as a stream, or with ``streaming=False`` up to its present end.
 
-    ``options`` are further options of Spark's Kafka source, such as ``kafka.security.protocol``.
+    ``options`` are further options of Spark's Kafka source, such as ``kafka.security.protocol``. Unless it is given
+    another limit, a batch takes a million messages per core from each topic. ``max_partitions`` is explained at
+    :func:`as_messages`.
     """
 
     spark: SparkSession
@@ -27,27 +32,35 @@ class KafkaTopics(TopicSource):
     max_messages_per_trigger: int | None = None
     streaming: bool = True
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_partitions: int = MAX_PARTITIONS
 
     def messages(self, table: Table) -> DataFrame:
         reader = self.spark.readStream if self.streaming else self.spark.read
-        return as_messages(reader.format("kafka").options(**self.reader_options(table)).load())
+        return as_messages(reader.format("kafka").options(**self.reader_options(table)).load(), self.max_partitions)
 
     def reader_options(self, table: Table) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": table.topic, "startingOffsets": "earliest"}
-        if self.streaming and self.max_messages_per_trigger:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_trigger)
+        if self.streaming:
+            cores = self.spark.sparkContext.defaultParallelism
+            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_trigger or cores * _MESSAGES_PER_CORE)
         return {**options, **self.options}
 
 
-def as_messages(records: DataFrame) -> DataFrame:
+def as_messages(records: DataFrame, max_partitions: int = MAX_PARTITIONS) -> DataFrame:
     """Kafka records in the layout of ``MESSAGE_SCHEMA``.
 
-    Kafka has no order across partitions, so ``seq`` is the record's time with its offset added as a small fraction.
-    On a topic with ``message.timestamp.type=LogAppendTime`` it rises strictly within a partition, and hence for every
-    row. Across partitions and topics it follows the clock, to half a second per billion offsets, and may tie.
+    Kafka has no order across partitions, so ``seq`` is the record's time with its offset and partition added as a small
+    fraction. On a topic with ``message.timestamp.type=LogAppendTime`` it is unique, and rises within a partition and
+    hence for every row. Across partitions and topics it follows the clock, to ``max_partitions`` half seconds per
+    billion offsets by which they differ. That bound is a power of two, and a topic with more partitions is refused.
     """
+    if max_partitions.bit_count() != 1:
+        raise ValueError("max_partitions must be a power of two.")
+    too_many = F.raise_error(F.lit(f"The topic has more than {max_partitions} partitions; raise max_partitions."))
+    partition = F.when(F.col("partition") < max_partitions, F.col("partition")).otherwise(too_many)
+    fraction = F.col("offset") * max_partitions + partition
     return records.select(
-        (F.shiftleft(F.unix_millis("timestamp"), _OFFSET_BITS) + F.col("offset")).alias("seq"),
+        (F.shiftleft(F.unix_millis("timestamp"), _FRACTION_BITS) + fraction).alias("seq"),
         F.col("timestamp").alias("arrived_at"),
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),

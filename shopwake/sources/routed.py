@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopwake.functions.wire import AmountEncoding
 from shopwake.schema import ROUTED_SCHEMA, Table
+from shopwake.sources.folder import file_stream
 from shopwake.sources.topics import TopicSource
 
 
@@ -19,7 +20,7 @@ class RoutedTopics(TopicSource):
     amounts: AmountEncoding = AmountEncoding.BASE64
 
     def messages(self, table: Table) -> DataFrame:
-        routed = self.spark.readStream.schema(ROUTED_SCHEMA).parquet(self.path).where(F.col("topic") == table.topic)
+        routed = file_stream(self.spark, ROUTED_SCHEMA).parquet(self.path).where(F.col("topic") == table.topic)
         # A tombstone shares the seq of its delete, and has to follow it.
         position = F.col("seq") * 2 + F.col("tombstone").cast("bigint")
         return routed.select(

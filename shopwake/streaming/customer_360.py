@@ -2,11 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwake.operators.changelog import having, newest_per_key, rows_of, union_all
-from shopwake.operators.joins import matching
 from shopwake.plans.profiles import (
     PROFILE_COLUMNS,
     PROFILE_INPUTS,
@@ -45,8 +44,8 @@ class _Profiles(UpsertJob[Source]):
     )
     keys = ("customer_id",)
 
-    def result(self) -> DataFrame:
-        return super().result().drop("computed_at")
+    def result(self, where: Column | None = None) -> DataFrame:
+        return super().result(where).drop("computed_at")
 
 
 class Customer360(_Profiles[TopicSource]):
@@ -90,7 +89,8 @@ class NetCustomer360(_Profiles[Folder]):
         customers = self.track_rows(batch, batch_id, CUSTOMERS, PROFILE_COLUMNS)
         newest = partial(newest_per_key, keys=["customer_id", "block"], order=["batch_id"])
         blocks = self.state("blocks", _BLOCKS, "customer_id", newest)
-        blocks = blocks.add(self._recomputed_blocks(orders).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        recomputed = self._recomputed_blocks(orders, batch_id)
+        blocks = blocks.add(recomputed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
         spend = merge_spend(blocks.after(customers.added.withColumnRenamed("id", "customer_id")), "customer_id")
         owners = customers.after(blocks.added.withColumnRenamed("customer_id", "id"))
@@ -102,19 +102,19 @@ class NetCustomer360(_Profiles[Folder]):
         )
         self.publish(profiles, batch_id, deleted=F.col("gone"))
 
-    @staticmethod
-    def _recomputed_blocks(orders: StateChange) -> DataFrame:
+    def _recomputed_blocks(self, orders: StateChange, batch_id: int) -> DataFrame:
         """A summary of each block that an order has entered, left or changed in; an empty one if no order remains."""
-        place = ["block", "customer_id"]
+        place = ["customer_id", "block"]
 
         def placed(rows: DataFrame) -> DataFrame:
             return having(rows, "customer_id").where(is_live()).withColumn("block", F.shiftright("id", _BLOCK_BITS))
 
         old, new = map(placed, orders.before_and_after())
+        holders = self.index(placed(orders.added), batch_id, *place)
         if orders.is_first:
             return spend_by(new, *place)
         touched = union_all([old, new]).select(place).distinct()
-        members = placed(orders.after(matching(placed(orders.stored), touched)))
+        members = placed(orders.after(holders.stored_with(touched)))
         return touched.join(spend_by(members, *place), place, "left")
 
 

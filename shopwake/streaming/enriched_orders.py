@@ -82,7 +82,7 @@ class RefreshedOrders(UpsertJob[Folder]):
         customers = self.track_rows(batch, batch_id, CUSTOMERS, CARD_SOURCES)
 
         restyled = customers.altered(customer_card(F.col("deleted"))).select(F.col("id").alias("customer_id"))
-        affected = orders.after(orders.stored_with(restyled))
+        affected = orders.after(self.index(orders.added, batch_id, "customer_id").stored_with(restyled))
         cards = customers.after(affected.select(F.col("customer_id").alias("id"))).select(
             F.col("id").alias("customer_id"), customer_card(F.col("deleted")).alias("card")
         )

@@ -15,8 +15,9 @@ _CHANGES = f"id bigint, seq bigint, arrived_at timestamp, op string, {_ATTRIBUTE
 class CustomerHistory(UpsertJob[Folder]):
     """One row per version of a customer, with its period of validity.
 
-    A batch rebuilds the versions of just the customers that it concerns, so changes may be read in any order.
-    A further change can split a version but never joins two, so no version number ever has to be removed.
+    A batch rebuilds the versions of just the customers that it concerns, so changes may be read in any order, and
+    writes those that differ from before. A further change can split a version but never joins two, so no version
+    number ever has to be removed.
     """
 
     name = "customer-history"
@@ -30,8 +31,11 @@ class CustomerHistory(UpsertJob[Folder]):
         return having(source.log(CUSTOMERS), "id").select("id", "seq", "arrived_at", "op", *TRACKED_CUSTOMER_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.state("changes", _CHANGES, "id").add(batch, batch_id).after()
-        versions = version_history(changes, TRACKED_CUSTOMER_COLUMNS)
+        changes = self.state("changes", _CHANGES, "id").add(batch, batch_id)
+        before, after = changes.before_and_after()
+        versions = version_history(after, TRACKED_CUSTOMER_COLUMNS)
+        if not changes.is_first:
+            versions = versions.subtract(version_history(before, TRACKED_CUSTOMER_COLUMNS))
         self.publish(versions.withColumnRenamed("id", "customer_id"), batch_id)
 
 

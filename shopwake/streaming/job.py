@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopwake.files import Location
-from shopwake.operators.changelog import last_changes, newest_per_key, rows_of, union_tables
+from shopwake.operators.changelog import having, last_changes, newest_per_key, rows_of, union_tables
 from shopwake.schema import Table
-from shopwake.session import STATE_STORE_SETTINGS, scheduler_pool, set_unless_chosen
+from shopwake.session import PLAN_SETTINGS, STATE_STORE_SETTINGS, scheduler_pool, set_unless_chosen
+from shopwake.sinks.commits import Retention
 from shopwake.sinks.tables import KeyedTable
 from shopwake.sources.folder import Folder
 from shopwake.sources.topics import TopicSource
@@ -67,7 +68,7 @@ class StreamJob(ABC, Generic[Source]):
         is_new = not Location(self.spark, self.progress).exists()
         if is_new and not self.can_replay and Location(self.spark, self.output).children():
             raise FileNotFoundError(f"{self.output} was not written with {self.checkpoint}; choose a new output.")
-        set_unless_chosen(self.spark, STATE_STORE_SETTINGS)
+        set_unless_chosen(self.spark, PLAN_SETTINGS | STATE_STORE_SETTINGS)
         writer = self.writer(source).option("checkpointLocation", self.progress)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with scheduler_pool(self.spark, self.name):
@@ -89,6 +90,7 @@ class MicroBatchJob(StreamJob[Source]):
         super().__init__(spark, output, checkpoint)
         self.watchers: list[Callable[[DataFrame], None]] = []
         self._cached: list[DataFrame] = []
+        self._retention = Retention(spark)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -100,7 +102,8 @@ class MicroBatchJob(StreamJob[Source]):
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         try:
-            self.apply(batch, batch_id)
+            with self._retention.in_charge():
+                self.apply(batch, batch_id)
             _log.info("Job %s applied batch %d in %.1f s", self.name, batch_id, time.monotonic() - started)
             for watcher in self.watchers:
                 watcher(batch)
@@ -125,6 +128,12 @@ class MicroBatchJob(StreamJob[Source]):
         rows = self.state(table.name, schema, "id", partial(newest_per_key, keys=["id"]))
         return rows.add(last_changes(rows_of(batch, table), *columns), batch_id)
 
+    def index(self, rows: DataFrame, batch_id: int, *columns: str) -> StateChange:
+        """Note which ``id`` has had which values of some integer columns, so that rows can be found by those too."""
+        schema = ", ".join(f"{name} bigint" for name in (*columns, "id"))
+        entries = self.state(f"ids-by-{columns[0]}", schema, columns[0], lambda entries: entries.distinct())
+        return entries.add(having(rows, *columns), batch_id)
+
     def add_up(self, terms: DataFrame, batch_id: int, schema: str, keys: Sequence[str]) -> DataFrame:
         """Add a batch's terms, which may be negative, to running totals, and return the totals that moved."""
         measures = [name for name in terms.columns if name not in keys]

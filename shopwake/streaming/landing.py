@@ -1,49 +1,35 @@
 """From raw topics to the typed change logs that the reports, checks and net jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopwake.operators.changelog import rows_of, union_tables
-from shopwake.operators.messages import decode
-from shopwake.operators.timeline import Timeline, sum_before
-from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, Table
+from shopwake.schema import TABLES
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
 from shopwake.streaming.job import MicroBatchJob
 
-# Of changes that arrive together, an order comes after the rows that it names.
-_PARENTS_FIRST = (CUSTOMERS, PRODUCTS, ORDERS)
-_SEQS_PER_BATCH = 2**40
-
 
 class LandedLogs(MicroBatchJob[TopicSource]):
     """Decodes the three topics once, and appends them to the change logs of the data folder ``output``.
 
-    In a log only copies may share a ``seq``, whereas messages of different Kafka partitions can tie. So the changes
-    are numbered anew, by batch and place in it. A retried batch gives them the same numbers, and just leaves copies.
+    Every change keeps the ``seq`` of its message, so neither batch boundaries nor a lagging topic alter its place.
+    A retried batch just leaves copies, which logs may have.
     """
 
     name = "landed-logs"
     can_replay = False
 
     def stream(self, source: TopicSource) -> DataFrame:
-        def changes(table: Table) -> DataFrame:
-            decoded = decode(source.messages(table), table, source.amounts, keep=["partition_id"])
-            return decoded.withColumn("table_no", F.lit(_PARENTS_FIRST.index(table)))
-
-        return union_tables({table: changes(table) for table in _PARENTS_FIRST})
+        return union_tables({table: source.changes(table) for table in TABLES})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.cached(batch.withColumn("first_seq", F.lit(batch_id * _SEQS_PER_BATCH)))
-        timeline = Timeline.fit(batch, ["first_seq"], ["seq", "table_no", "partition_id"])
-        placed = timeline.scan(batch, earlier=sum_before(F.lit(1)))
-        numbered = self.cached(placed.withColumn("seq", F.col("first_seq") + F.zeroifnull("earlier")))
-        for table in _PARENTS_FIRST:
-            Folder(self.spark, self.output).append_log(table, rows_of(numbered, table))
+        batch = self.cached(batch)
+        for table in TABLES:
+            Folder(self.spark, self.output).append_log(table, rows_of(batch, table))
 
     def result(self) -> DataFrame:
         """Which row each landed change concerns; the rows themselves are read through :class:`Folder`."""
-        return Folder(self.spark, self.output).log_index()
+        return Folder(self.spark, self.output).log_index().distinct()
 
 
 def stream_land_topics(

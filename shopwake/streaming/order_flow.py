@@ -90,9 +90,9 @@ class StuckOrders(UpsertJob[Folder]):
         self.publish(waits, batch_id, deleted=F.col("status") == "")
         self.clock.upsert(batch.agg(F.lit(ORDERS.name).alias("log"), F.max("arrived_at").alias("now")))
 
-    def result(self) -> DataFrame:
+    def result(self, where: Column | None = None) -> DataFrame:
         now = self.clock.read().select(F.max("now")).scalar()
-        overdue = super().result().where(F.col("waiting_since") < add_seconds(now, -self.patience_hours * HOUR))
+        overdue = super().result(where).where(F.col("waiting_since") < add_seconds(now, -self.patience_hours * HOUR))
         return overdue.withColumn("waiting_hours", elapsed("waiting_since", now, HOUR))
 
 

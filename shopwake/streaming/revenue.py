@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shopwake.functions.money import TOTAL
 from shopwake.functions.text import or_unknown
 from shopwake.operators.asof import asof_join
-from shopwake.operators.changelog import existing, having, is_delete, oldest_per_key, rows_of, union_tables
-from shopwake.operators.joins import look_up
+from shopwake.operators.changelog import existing, having, is_delete, oldest_per_key, rows_of, union_all, union_tables
+from shopwake.operators.joins import look_up, matching
 from shopwake.operators.lateness import MARK_SCHEMA, is_closed, merge_marks, watermark_marks
 from shopwake.plans.revenue import (
     LATENESS_SECONDS,
@@ -34,6 +34,8 @@ from shopwake.sources.topics import TopicSource
 from shopwake.streaming.job import Source, UpsertJob, first_sightings, stacked_logs, stacked_topics
 
 _SALES = f"window_start timestamp, product_id bigint, {MEASURE_FIELDS}"
+_SALE_KEYS = ("window_start", "product_id")
+_ACCEPTED = f"seq bigint, op string, {ORDERS.only(SALE_COLUMNS).ddl}"
 _VERSIONS = "product_id bigint, category string, versions bigint"
 _BOOKINGS = "id bigint, seq bigint, window_start timestamp, product_id bigint, total_amount decimal(12,2)"
 _CATEGORIES = "product_id bigint, seq bigint, category string"
@@ -48,7 +50,7 @@ class _CategoryRevenue(UpsertJob[Source]):
 
     def correct(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Replace the ``old`` contributions by the ``new`` ones. A group that is left without orders is removed."""
-        terms = new.unionByName(old.withColumns({name: -F.col(name) for name in MEASURES}))
+        terms = new.unionByName(_taken_back(old))
         totals = self.add_up(terms, batch_id, f"window_start timestamp, category string, {MEASURE_FIELDS}", self.keys)
         self.publish(revenue_rows(totals), batch_id, deleted=F.col("order_count") == 0)
 
@@ -58,6 +60,9 @@ class Revenue5m(_CategoryRevenue[TopicSource]):
 
     Sales pair with every version of their product, whenever it arrives. So the state keeps the sales per window and
     product, and a new version corrects the closed windows in which its product sold.
+
+    Changes may be read in any order. If one turns out to have closed a window earlier than was known, the changes
+    that had been accepted after it are taken back.
     """
 
     name = "revenue-5m"
@@ -73,14 +78,17 @@ class Revenue5m(_CategoryRevenue[TopicSource]):
         marks = self.state("marks", MARK_SCHEMA, "window_start", merge_marks)
         marks = marks.add(watermark_marks(orders, WINDOW_SECONDS, [LATENESS_SECONDS]), batch_id)
 
-        closing = F.col("closing_seq")
-        on_time = with_closing_seq(orders, marks.merged).where(closing.isNull() | (F.col("seq") < closing))
-        sales = self.state("sales", _SALES, "window_start")
-        sales = sales.add(sales_by(on_time, "window_start", "product_id"), batch_id)
+        accepted = self.state("accepted", _ACCEPTED, "seq").add(_on_time(orders, marks.merged), batch_id)
+        moves = sales_by(in_windows(accepted.added), *_SALE_KEYS)
+        ran_ahead = accepted.stored_since(marks.added, "entered_seq")
+        if not (accepted.is_first or ran_ahead.isEmpty()):
+            counted = with_closing_seq(_on_time(ran_ahead, merge_marks(marks.stored)), marks.merged)
+            moves = moves.unionByName(_taken_back(sales_by(counted.where("seq >= closing_seq"), *_SALE_KEYS)))
+        sales = self.state("sales", _SALES, "product_id").add(moves, batch_id)
 
-        was_closed = is_closed(marks.stored)
+        was_closed, now_closed = is_closed(marks.stored), is_closed(marks.everything)
         corrected = sales.stored_with(versions.added.select("product_id")).where(was_closed)
-        due = sales.everything.where(is_closed(marks.everything) & ~was_closed).unionByName(corrected)
+        due = union_all([sales.stored.where(now_closed & ~was_closed), sales.added.where(now_closed), corrected])
         old_versions, new_versions = versions.before_and_after(due)
         self.correct(paired_sales(corrected, old_versions), paired_sales(due, new_versions), batch_id)
 
@@ -148,8 +156,9 @@ class BookedRevenue(_CategoryRevenue[Folder]):
         categories = categories.add(rows_of(batch, PRODUCTS).distinct(), batch_id)
 
         # Bookings that were read before product changes which precede them; none while the logs are read in step.
-        ran_ahead = bookings.stored_with(categories.added.select("product_id"))
-        ran_ahead = ran_ahead.where(F.col("seq") >= categories.added.select(F.min("seq")).scalar())
+        ran_ahead = bookings.stored_since(categories.added)
+        if not bookings.is_first:
+            ran_ahead = matching(ran_ahead, categories.added.select("product_id"))
         old, new = bookings.before_and_after(ran_ahead)
         old_categories, new_categories = categories.before_and_after(old, new)
         self.correct(self._booked(old, old_categories), self._booked(new, new_categories), batch_id)
@@ -182,7 +191,7 @@ class NetRevenue(_CategoryRevenue[Folder]):
             return sales_by(sold, "window_start", or_unknown("category").alias("category"))
 
         moved = products.altered(category).select(F.col("id").alias("product_id"))
-        old, new = orders.before_and_after(orders.stored_with(moved))
+        old, new = orders.before_and_after(self.index(orders.added, batch_id, "product_id").stored_with(moved))
         old_products, new_products = products.before_and_after(old.union(new).select(F.col("product_id").alias("id")))
         self.correct(contributions(old, old_products), contributions(new, new_products), batch_id)
 
@@ -211,6 +220,14 @@ class RollingRevenue(UpsertJob[Folder]):
         self.publish(self.add_up(terms, batch_id, self.schema, ["window_start", "window_end", "channel"]), batch_id)
 
 
+def _on_time(orders: DataFrame, marks: DataFrame) -> DataFrame:
+    return with_closing_seq(orders, marks).where("closing_seq IS NULL OR seq < closing_seq").drop("closing_seq")
+
+
+def _taken_back(sales: DataFrame) -> DataFrame:
+    return sales.withColumns({name: -F.col(name) for name in MEASURES})
+
+
 def _add_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("product_id", "category").agg(F.sum("versions").alias("versions"))
 

@@ -1,5 +1 @@
--- The logs after all messages have been read as one batch. Each further batch starts a new range of seq.
-SELECT source_table,
-    row_number() OVER (ORDER BY seq, list_position(['customers', 'products', 'orders'], source_table)) - 1 AS seq,
-    arrived_at, op, source_ts_ms, id
-FROM {{decoded_messages}}
+SELECT source_table, seq, arrived_at, op, source_ts_ms, id FROM {{decoded_messages}}

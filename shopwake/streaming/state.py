@@ -85,5 +85,12 @@ class StateChange:
         return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select(key)
 
     def stored_with(self, probes: DataFrame) -> DataFrame:
-        """The stored rows, not merged, that match ``probes`` in columns that need not be the key."""
+        """The stored rows, not merged, that match ``probes`` in the key and any further columns."""
         return self.stored if self.is_first else self.table.cached(matching(self.stored, probes))
+
+    def stored_since(self, changes: DataFrame, seq: str = "seq") -> DataFrame:
+        """The stored rows, not merged, that do not precede all of these changes.
+
+        While the inputs are read in order there are none, and file statistics skip the whole table.
+        """
+        return self.stored if self.is_first else self.stored.where(F.col("seq") >= changes.agg(F.min(seq)).first()[0])

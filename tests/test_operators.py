@@ -89,12 +89,14 @@ def test_exact_quantiles(spark, sliced):
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_matching(spark, monkeypatch, as_if_large, broadcast_limit):
+@pytest.mark.parametrize(("pushed_limit", "broadcast_limit"), [(0, 0), (0, 100), (100, 100)])
+def test_matching(spark, monkeypatch, as_if_large, pushed_limit, broadcast_limit):
+    monkeypatch.setattr(joins, "_MAX_PUSHED_KEYS", pushed_limit)
     monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", broadcast_limit)
     stored = spark.createDataFrame([(1, 1), (1, 2), (5, None), (None, 1), (9, 1)], "a bigint, b bigint")
     probes = spark.createDataFrame([(1, 2), (1, 2), (5, None), (None, 1), (7, 7)], "a bigint, b bigint")
     assert tuples(joins.matching(stored, probes)) == [(None, 1), (1, 2), (5, None)]
+    assert tuples(joins.matching(stored, probes.select("a"))) == [(None, 1), (1, 1), (1, 2), (5, None)]
     assert tuples(joins.matching(stored, probes.limit(0))) == []
 
 

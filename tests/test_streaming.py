@@ -2,6 +2,7 @@
 
 import inspect
 import shutil
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwake.catalog import entry_points
 from shopwake.definitions import has_definition
 from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS
-from shopwake.sinks.commits import CommitFolder
+from shopwake.sinks.commits import GRACE_SETTING, CommitFolder
 from shopwake.sinks.tables import GrowingTable
-from shopwake.sources.folder import Folder, FolderStream
+from shopwake.sources.folder import BATCH_BYTES_SETTING, Folder, FolderStream
+from shopwake.streaming.customer_360 import Customer360
 from shopwake.streaming.deployment import JobsFailed, document_jobs, run_together
 from shopwake.streaming.job import MicroBatchJob
 from shopwake.streaming.mirrors import EvolvingOrdersMirror, OrdersMirror
@@ -29,15 +31,6 @@ JOBS = entry_points()
 RESUMABLE = {name for name, job in JOBS.items() if "checkpoint" in inspect.signature(job).parameters}
 TESTED_APART = {"audit_documents", "run_all_jobs", "stream_land_topics", "stream_revenue_5m_watermarked"}
 BATCH_INDEPENDENT = sorted(filter(has_definition, RESUMABLE - TESTED_APART))
-ORDER_INDEPENDENT = [
-    "stream_customer_360_net",
-    "stream_customer_history",
-    "stream_customer_sessions",
-    "stream_enriched_orders_refresh",
-    "stream_orders_mirror",
-    "stream_revenue_5m_net",
-    "stream_signup_orders",
-]
 
 
 class Crash(Exception):
@@ -143,7 +136,7 @@ def test_crash_between_two_writes_of_a_batch(deploy, after_first_write, name):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("name", ORDER_INDEPENDENT)
+@pytest.mark.parametrize("name", [*BATCH_INDEPENDENT, "stream_land_topics"])
 def test_any_reading_order(deploy, name):
     job = deploy(name)
     shuffled = {data_set: Random(3).sample(rows, len(rows)) for data_set, rows in messy_data(seed=3).items()}
@@ -152,6 +145,39 @@ def test_any_reading_order(deploy, name):
         job.run_and_check()
 
 
+def test_a_change_that_closed_a_window_earlier_takes_back_what_came_after_it(deploy):
+    job, shown = deploy("revenue_5m_job"), ("window_start", "order_count")
+    job.shop.topic(ORDERS, order(1, 1), order(3, 3), order(4, 4, created_at=at(minutes=7)))
+    assert tuples(job.run(), *shown) == [(at(), 2)]
+    job.shop.topic(ORDERS, order(2, 2, created_at=at(minutes=6)))
+    assert tuples(job.run(), *shown) == [(at(), 1)]
+
+
+def test_a_backlog_is_read_in_bounded_batches_that_each_save_progress(deploy, configure):
+    configure({BATCH_BYTES_SETTING: "1"})
+    job, changes = deploy("stream_drop_resent_changes"), messy_data(seed=5)["order_changes"]
+    for part in (changes[2::3], changes[0::3], changes[1::3]):
+        job.shop.deliver({"order_changes": part})
+    job.run_and_check()
+    assert len(list(job.folder.glob("checkpoint/progress/commits/[0-9]"))) == 4
+
+
+def test_a_running_job_removes_the_commits_it_has_superseded_and_no_others(spark, shop, tmp_path, configure, eager_compaction):
+    def commits() -> set[Path]:
+        return set(tmp_path.glob("job/**/*-since-*"))
+
+    configure({GRACE_SETTING: "0"})
+    locations = (f"{tmp_path}/job/output", f"{tmp_path}/job/checkpoint")
+    source = FolderStream(spark, shop.topic(CUSTOMERS, customer(0, 1)).path)
+    Customer360(spark, *locations).drain(source)
+    of_earlier_run = commits()
+    for seq in range(1, 7):
+        shop.topic(ORDERS, order(seq, seq))
+    profiles = Customer360(spark, *locations).drain(replace(source, max_files_per_trigger=1))
+    assert tuples(profiles, "order_count") == [(6,)]
+    assert of_earlier_run < commits() and len(commits() - of_earlier_run) == 2 * len(of_earlier_run)
+
+
 def test_running_job_picks_up_new_files(spark, shop):
     job = OrdersMirror(spark)
     query = job.start(FolderStream(spark, shop.path), interval="200 milliseconds")
@@ -219,14 +245,18 @@ def test_landed_logs_hold_the_decoded_topics_in_order(spark, deploy, after_batch
 
     for table, log in Folder(spark, f"{job.folder}/output").logs().items():
         landed, decoded = tuples(log.distinct()), tuples(Folder(spark, job.shop.path).changes(table))
-        assert [row[1:] for row in landed] == [row[1:] for row in decoded]
+        assert landed == decoded
         assert len({row[0] for row in landed}) == len(landed)
 
 
-def test_landing_parts_messages_that_tie(deploy):
+def test_a_lagging_topic_keeps_its_place_in_the_landed_logs(spark, deploy):
     job = deploy("stream_land_topics")
-    job.shop.topic(ORDERS, order(1, 7), order(1, 8)).topic(CUSTOMERS, customer(1, 1))
-    assert tuples(job.run(), "seq", "id") == [(0, 1), (1, 8), (2, 7)]
+    job.shop.topic(ORDERS, order(1, 7), order(5, 8))
+    job.run()
+    job.shop.topic(CUSTOMERS, customer(1, 1, tier="GOLD"))
+    job.run()
+    enriched = JOBS["enriched_order_changes"](spark, f"{job.folder}/output")
+    assert tuples(enriched, "seq", "customer_tier") == [(1, "GOLD"), (5, "GOLD")]
 
 
 def test_watermarked_window_is_published_once(deploy, after_batch):
