@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from typing import get_type_hints
 
@@ -18,14 +19,18 @@ from shopwake.plans.dashboards import category_revenue, document_counts, orders_
 from shopwake.session import build_session
 from shopwake.sinks.commits import obsolete_below
 from shopwake.sinks.kafka import publish_messages
+from shopwake.sinks.partitions import save_partitions
 from shopwake.sinks.search import SearchIndex
 from shopwake.sinks.tables import save_table
 from shopwake.sources.database import Database
 from shopwake.sources.folder import Folder, FolderStream
-from shopwake.sources.kafka import KafkaTopics
+from shopwake.sources.kafka import MAX_PARTITIONS, KafkaTopics
 from shopwake.sources.routed import RoutedTopics
+from shopwake.sources.snapshot import SnapshotThenLive
 from shopwake.sources.topics import TopicSource
+from shopwake.streaming.capture import BrokerCapture
 from shopwake.streaming.deployment import DOCUMENT_JOBS, document_jobs, run_together
+from shopwake.streaming.freshness import TARGET_SECONDS, FreshnessMonitor
 from shopwake.streaming.job import DEFAULT_INTERVAL, StreamJob, UpsertJob
 
 # How a parameter of an entry point is read from the command line, by its annotation.
@@ -56,14 +61,22 @@ def stream(arguments: Namespace) -> None:
     """Run streaming jobs side by side, each with its own folder below the output and the checkpoint."""
     spark = build_session(arguments.master)
     source = _stream_source(spark, arguments)
+    if arguments.snapshot:
+        source = SnapshotThenLive(spark, arguments.snapshot, source)
     kinds = [stream_jobs()[name] for name in dict.fromkeys(arguments.jobs)]
     if unfit := [kind.name for kind in kinds if not isinstance(source, _source_type(kind))]:
         raise SystemExit(f"These jobs read more than topics, so they need --data: {', '.join(unfit)}")
+    if BrokerCapture in kinds and not arguments.publish:
+        raise SystemExit(f"{BrokerCapture.name} needs --publish")
 
     jobs = [kind(spark, f"{arguments.output}/{kind.name}", f"{arguments.checkpoint}/{kind.name}") for kind in kinds]
     for job in jobs:
         if arguments.search and isinstance(job, UpsertJob):
             job.forward = SearchIndex(arguments.search, job.name, job.keys, arguments.options.get("search", {})).write
+        if isinstance(job, BrokerCapture):
+            job.send = partial(publish_messages, servers=arguments.publish, options=arguments.options.get("kafka"))
+    if arguments.watch:
+        FreshnessMonitor(spark, arguments.output).watch([job for job in jobs if type(job) in DOCUMENT_JOBS])
     run_together(jobs, source, None if arguments.drain else arguments.interval)
 
 
@@ -77,7 +90,7 @@ def snapshot(arguments: Namespace) -> None:
     if arguments.kafka:
         publish_messages(messages, arguments.kafka, arguments.options.get("kafka"))
     else:
-        save_table(messages, arguments.output, partition_by=["topic"])
+        save_partitions(messages, arguments.output, "topic")
 
 
 def dashboard(arguments: Namespace) -> None:
@@ -90,6 +103,14 @@ def dashboard(arguments: Namespace) -> None:
     orders_of_tier(orders, arguments.tier).orderBy("event_time", ascending=False).show(10)
 
 
+def freshness(arguments: Namespace) -> None:
+    """Show how long changes took from their commit to a document, for jobs that were started with --watch."""
+    spark = build_session(arguments.master)
+    topics = Folder(spark, arguments.data) if arguments.data else _kafka_topics(spark, arguments, streaming=False)
+    report = FreshnessMonitor(spark, arguments.output).report(topics, arguments.target)
+    report.orderBy("hour_start", ascending=False).show(arguments.rows)
+
+
 def obsolete(arguments: Namespace) -> None:
     """List the folders that no table below a path needs any more. Nothing is deleted."""
     for path in obsolete_below(build_session(arguments.master), arguments.path):
@@ -117,6 +138,7 @@ def _parser() -> ArgumentParser:
     _add_stream_arguments(command(stream))
     _add_snapshot_arguments(command(snapshot))
     _add_dashboard_arguments(command(dashboard))
+    _add_freshness_arguments(command(freshness))
     command(obsolete).add_argument("path", help="an output or checkpoint folder")
     return parser
 
@@ -143,10 +165,8 @@ def _add_stream_arguments(parser: ArgumentParser) -> None:
         metavar="JOB",
         help="any of %(choices)s (default: the three document jobs)",
     )
-    source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="read a data folder")
-    source.add_argument("--kafka", metavar="SERVERS", help="read Kafka topics")
-    source.add_argument("--routed", metavar="FOLDER", help="read the output of the change-capture job")
+    _add_topic_arguments(parser, routed=True)
+    parser.add_argument("--snapshot", metavar="FOLDER", help="start from this output of the snapshot command")
     parser.add_argument("--output", required=True, help="where the tables go")
     parser.add_argument("--checkpoint", required=True, help="where progress and state go")
     pace = parser.add_mutually_exclusive_group()
@@ -160,6 +180,29 @@ def _add_stream_arguments(parser: ArgumentParser) -> None:
         help="how messages write decimals (default: base64 with --routed, otherwise number)",
     )
     parser.add_argument("--search", metavar="URL", help="also keep an index per keyed output in this search store")
+    parser.add_argument("--publish", metavar="SERVERS", help=f"the Kafka cluster to which {BrokerCapture.name} sends")
+    parser.add_argument("--watch", action="store_true", help="note when documents show, for the freshness command")
+
+
+def _add_freshness_arguments(parser: ArgumentParser) -> None:
+    _add_topic_arguments(parser, routed=False)
+    parser.add_argument("--output", required=True, help="the output folder of the stream command")
+    parser.add_argument("--target", type=float, default=TARGET_SECONDS, help="in seconds (default: %(default)s)")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
+
+
+def _add_topic_arguments(parser: ArgumentParser, routed: bool) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="read a data folder")
+    source.add_argument("--kafka", metavar="SERVERS", help="read Kafka topics")
+    if routed:
+        source.add_argument("--routed", metavar="FOLDER", help="read the output of the change-capture job")
+    parser.add_argument(
+        "--max-partitions",
+        type=int,
+        default=MAX_PARTITIONS,
+        help="a power of two that no Kafka topic's number of partitions exceeds (default: %(default)s)",
+    )
 
 
 def _add_snapshot_arguments(parser: ArgumentParser) -> None:
@@ -187,10 +230,12 @@ def _stream_source(spark: SparkSession, arguments: Namespace) -> TopicSource:
         return RoutedTopics(spark, arguments.routed, **encoding)
     if arguments.data:
         return FolderStream(spark, arguments.data, max_files_per_trigger=arguments.batch_limit, **encoding)
+    return _kafka_topics(spark, arguments, max_messages_per_trigger=arguments.batch_limit, **encoding)
+
+
+def _kafka_topics(spark: SparkSession, arguments: Namespace, **settings) -> KafkaTopics:
     options = arguments.options.get("kafka", {})
-    return KafkaTopics(
-        spark, arguments.kafka, max_messages_per_trigger=arguments.batch_limit, options=options, **encoding
-    )
+    return KafkaTopics(spark, arguments.kafka, options=options, max_partitions=arguments.max_partitions, **settings)
 
 
 def _source_type(job: type[StreamJob]) -> type[TopicSource]:

@@ -1,7 +1,8 @@
 """What dashboards and a search store ask of the three documents: enriched orders, revenue windows and profiles.
 
 The transformations take the documents as a DataFrame, usually the ``result()`` of a running job. The entry points
-need no running job: they recompute the documents from the topics with the batch form of each job.
+read the tables below ``documents``, the folder to which the three jobs write. Only without it do they recompute the
+documents from the whole topics, with the batch form of each job.
 """
 
 from collections.abc import Mapping
@@ -21,6 +22,10 @@ from shopwake.plans.revenue import REVENUE_INPUTS, closed_revenue_windows
 from shopwake.sinks.bulk_files import read_bulk_files, write_bulk_files
 from shopwake.sources.folder import Folder
 from shopwake.sources.topics import TopicSource
+from shopwake.streaming.customer_360 import Customer360
+from shopwake.streaming.enriched_orders import EnrichedOrders
+from shopwake.streaming.job import UpsertJob
+from shopwake.streaming.revenue import Revenue5m
 from shopwake.workspace import new_folder
 
 
@@ -59,9 +64,9 @@ def category_revenue(windows: DataFrame) -> DataFrame:
     )
 
 
-def in_period(documents: DataFrame, time_column: str, start: datetime, end: datetime) -> DataFrame:
-    """The documents from ``start``, included, to ``end``, excluded."""
-    return documents.where((F.col(time_column) >= instant(start)) & (F.col(time_column) < instant(end)))
+def in_period(time_column: str, start: datetime, end: datetime) -> Column:
+    """Whether a document lies between ``start``, included, and ``end``, excluded."""
+    return (F.col(time_column) >= instant(start)) & (F.col(time_column) < instant(end))
 
 
 def with_running_revenue(windows: DataFrame) -> DataFrame:
@@ -107,24 +112,39 @@ def recomputed_profiles(topics: TopicSource) -> DataFrame:
     return customer_profiles(*map(topics.changes, PROFILE_INPUTS))
 
 
+BATCH_FORMS = {EnrichedOrders: recomputed_orders, Revenue5m: recomputed_windows, Customer360: recomputed_profiles}
+
+
 def _exact(published_amount: str) -> Column:
     """Documents hold money as doubles. As decimals again, it adds up alike in any order."""
     return F.col(published_amount).cast(TOTAL)
 
 
-def gold_tier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _documents(
+    spark: SparkSession, data_dir: str, documents: str | None, kind: type[UpsertJob], where: Column | None = None
+) -> DataFrame:
+    if documents is None:
+        recomputed = BATCH_FORMS[kind](Folder(spark, data_dir))
+        return recomputed if where is None else recomputed.where(where)
+    job = kind(spark, f"{documents}/{kind.name}")
+    if not job.table.folder.live():
+        raise FileNotFoundError(f"No job has written to {job.output}.")
+    return job.result(where)
+
+
+def gold_tier_orders(spark: SparkSession, data_dir: str, documents: str | None = None) -> DataFrame:
     """Dashboard filter: the enriched orders of GOLD customers."""
-    return orders_of_tier(recomputed_orders(Folder(spark, data_dir)), "GOLD")
+    return orders_of_tier(_documents(spark, data_dir, documents, EnrichedOrders), "GOLD")
 
 
-def enriched_orders_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_orders_histogram(spark: SparkSession, data_dir: str, documents: str | None = None) -> DataFrame:
     """Dashboard histogram: order documents per hour and customer tier."""
-    return hourly_histogram(recomputed_orders(Folder(spark, data_dir)))
+    return hourly_histogram(_documents(spark, data_dir, documents, EnrichedOrders))
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, data_dir: str, documents: str | None = None) -> DataFrame:
     """Dashboard bar chart: the revenue of each category over all closed windows."""
-    return category_revenue(recomputed_windows(Folder(spark, data_dir)))
+    return category_revenue(_documents(spark, data_dir, documents, Revenue5m))
 
 
 def revenue_time_range(
@@ -132,21 +152,27 @@ def revenue_time_range(
     data_dir: str,
     start: datetime = datetime(2025, 5, 5, 9, tzinfo=UTC),
     end: datetime = datetime(2025, 5, 5, 17, tzinfo=UTC),
+    documents: str | None = None,
 ) -> DataFrame:
     """Dashboard time filter: the revenue windows of a period, with each category's running total."""
-    return with_running_revenue(in_period(recomputed_windows(Folder(spark, data_dir)), "window_start", start, end))
+    period = in_period("window_start", start, end)
+    return with_running_revenue(_documents(spark, data_dir, documents, Revenue5m, period))
 
 
-def top_customers_by_spend(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_customers_by_spend(
+    spark: SparkSession, data_dir: str, count: int = 10, documents: str | None = None
+) -> DataFrame:
     """Dashboard list: the customers with the highest reported spend."""
-    return top_spenders(recomputed_profiles(Folder(spark, data_dir)), count)
+    return top_spenders(_documents(spark, data_dir, documents, Customer360), count)
 
 
-def export_search_bulk_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_search_bulk_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, documents: str | None = None
+) -> DataFrame:
     """Package the enriched orders as bulk requests of 2 MB at most, and list what the files hold."""
     output = output or new_folder(spark, "bulk")
-    orders = recomputed_orders(Folder(spark, data_dir))
-    write_bulk_files(search_documents(orders, "enriched-orders", "order_id"), output)
+    orders = _documents(spark, data_dir, documents, EnrichedOrders)
+    write_bulk_files(search_documents(orders, EnrichedOrders.name, "order_id"), output)
     return read_bulk_files(spark, output).select(
         "doc_id", "index_name", F.size(F.json_object_keys("document")).alias("field_count"), "document", "bulk_file"
     )

@@ -11,7 +11,16 @@ def as_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
+def in_key_order(routed: DataFrame) -> DataFrame:
+    """Routed messages arranged so that one task sends all of a key, by ``seq`` and each tombstone after its delete.
+
+    That is the order which consumers rely on, and a broker keeps a key in one partition for the same reason.
+    """
+    key = F.coalesce("msg_key", F.col("seq").cast("string"))
+    return routed.repartition("topic", key).sortWithinPartitions("seq", "tombstone")
+
+
 def publish_messages(messages: DataFrame, servers: str, options: Mapping[str, str] | None = None) -> None:
-    """Send each message to its ``topic``, at least once and in no particular order, as suits a snapshot."""
-    writer = as_records(messages).write.format("kafka")
-    writer.options(**{"kafka.bootstrap.servers": servers, **(options or {})}).save()
+    """Send each message to its ``topic``, at least once. Those of one partition of ``messages`` keep their order."""
+    settings = {"kafka.bootstrap.servers": servers, "kafka.enable.idempotence": "true", **(options or {})}
+    as_records(messages).write.format("kafka").options(**settings).save()

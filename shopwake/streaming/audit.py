@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwake.files import Location
 from shopwake.operators.changelog import union_all
-from shopwake.plans.dashboards import recomputed_orders, recomputed_profiles, recomputed_windows
+from shopwake.plans.capture import initial_snapshot_job
+from shopwake.plans.dashboards import BATCH_FORMS
 from shopwake.sources.folder import Folder, FolderStream
-from shopwake.streaming.customer_360 import Customer360
+from shopwake.sources.snapshot import ReplayedLogs, SnapshotThenLive
+from shopwake.sources.topics import TopicSource
 from shopwake.streaming.deployment import document_jobs, run_together
-from shopwake.streaming.enriched_orders import EnrichedOrders
-from shopwake.streaming.revenue import Revenue5m
-
-_BATCH_FORMS = {EnrichedOrders: recomputed_orders, Revenue5m: recomputed_windows, Customer360: recomputed_profiles}
+from shopwake.streaming.job import UpsertJob
+from shopwake.workspace import new_folder
 
 
 def compare_documents(output_name: str, written: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,8 +41,26 @@ def audit_documents(
 
     The jobs must not be running elsewhere, and no message should land meanwhile.
     """
-    jobs, topics = document_jobs(spark, output, checkpoint), Folder(spark, data_dir)
+    jobs = document_jobs(spark, output, checkpoint)
     run_together(jobs, FolderStream(spark, data_dir), interval=None)
-    return union_all(
-        compare_documents(job.name, job.result(), _BATCH_FORMS[type(job)](topics), job.keys) for job in jobs
-    )
+    return _audit(jobs, Folder(spark, data_dir))
+
+
+def documents_from_snapshot(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Build the three outputs from a snapshot of the exports and the changes logged since, and audit them.
+
+    The snapshot is published below ``output`` before the jobs first start. Later runs go on with the new changes.
+    """
+    output = output or new_folder(spark, "documents")
+    jobs, snapshot = document_jobs(spark, output, checkpoint), f"{output}/snapshot"
+    if not any(Location(spark, job.progress).exists() for job in jobs):
+        initial_snapshot_job(spark, data_dir, snapshot)
+    live, whole = (SnapshotThenLive(spark, snapshot, ReplayedLogs(kind(spark, data_dir))) for kind in (FolderStream, Folder))
+    run_together(jobs, live, interval=None)
+    return _audit(jobs, whole)
+
+
+def _audit(jobs: Sequence[UpsertJob], topics: TopicSource) -> DataFrame:
+    return union_all(compare_documents(job.name, job.result(), BATCH_FORMS[type(job)](topics), job.keys) for job in jobs)

@@ -1,18 +1,21 @@
 """Jobs at the edge of the topics: routing captured envelopes into them, and setting aside what cannot be read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shopwake.operators.messages import rejects
 from shopwake.plans.capture import SHOP_TABLES, route_envelopes
 from shopwake.schema import ROUTED_SCHEMA
+from shopwake.sinks.kafka import in_key_order
+from shopwake.sinks.tables import KeyedTable
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
-from shopwake.streaming.job import Source, StreamJob
+from shopwake.streaming.job import MicroBatchJob, Source, StreamJob
 
 
 class _FileJob(StreamJob[Source]):
@@ -55,6 +58,41 @@ class ChangeCapture(_FileJob[Folder]):
         return super().result().drop("msg_key", "arrived_at")
 
 
+class BrokerCapture(MicroBatchJob[Folder]):
+    """Routes the captured envelopes like :class:`ChangeCapture`, but hands them to ``send``, for a broker's topics.
+
+    Messages go out at least once, and for each key in the order of the envelope files and of ``seq`` within a batch.
+    The ``output`` only records how many messages each batch has sent to each topic.
+    """
+
+    name = "broker-capture"
+    can_replay = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None = None,
+        checkpoint: str | None = None,
+        send: Callable[[DataFrame], None] | None = None,
+    ):
+        super().__init__(spark, output, checkpoint)
+        self.send = send
+        self.sent = KeyedTable(spark, self.output, "batch_id bigint, topic string, count bigint", ["batch_id", "topic"])
+
+    def stream(self, source: Folder) -> DataFrame:
+        if self.send is None:
+            raise ValueError(f"Job {self.name} needs a broker to send to.")
+        return route_envelopes(source.envelopes())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.cached(batch)
+        self.send(in_key_order(batch))
+        self.sent.upsert(batch.groupBy("topic").count().withColumn("batch_id", F.lit(batch_id)))
+
+    def result(self) -> DataFrame:
+        return self.sent.read()
+
+
 class DeadLetters(_FileJob[TopicSource]):
     """Appends each message that no job can decode to a table, with its position and the reason."""
 

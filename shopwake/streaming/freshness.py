@@ -1,14 +1,16 @@
 """How long a database change takes from its commit to a visible document.
 
 While the document jobs run, a :class:`FreshnessMonitor` notes for each batch which messages it held and when its
-writes had finished. The report joins these receipts to the changes, and splits each delay into three parts:
+writes had finished. The report joins these receipts to the changes. A change's delay is all the time from its commit
+to the end of that write, and has four parts:
 
 * *capture*: from the commit to the arrival of the message;
 * *hold*: until the arrival of another message that the job needs first, such as the one that closes the window;
+* *downtime*: until the job was running;
 * *job*: from then until the write has finished.
 
-Time in which the job was not running is reported apart, as downtime. So the figures for a backlog, or for recorded
-topics, say what they say for a live run, except that a large batch takes longer than a small one.
+So a change that waited through an outage is not fresh, and neither is any change of recorded topics. What a live run
+would have achieved is reported beside that, as the delay without downtime.
 """
 
 import threading
@@ -28,6 +30,7 @@ from shopwake.plans.estimates import QUANTILE_ACCURACY
 from shopwake.plans.revenue import LATENESS_SECONDS, WINDOW_SECONDS
 from shopwake.plans.rules import is_counted
 from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, Table
+from shopwake.sinks.commits import Retention
 from shopwake.sinks.tables import AppendLog
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.topics import TopicSource
@@ -49,10 +52,12 @@ _FATES = ("shown", "waiting", "late", "ignored")
 
 
 class FreshnessMonitor:
-    """Keeps the receipts of running jobs in a small table at ``path``, and reports on them."""
+    """Keeps the receipts of running jobs in a small table below their ``output``, and reports on them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.receipts = AppendLog(spark, path, RECEIPT_SCHEMA, ["output_name", "source_table", "seq"], probe=["seq"])
+    def __init__(self, spark: SparkSession, output: str):
+        identity = ["output_name", "source_table", "seq"]
+        self.receipts = AppendLog(spark, f"{output}/receipts", RECEIPT_SCHEMA, identity, probe=["seq"])
+        self._retention = Retention(spark)
         self._writing = threading.Lock()
 
     def watch(self, jobs: Sequence[MicroBatchJob]) -> None:
@@ -73,7 +78,7 @@ class FreshnessMonitor:
             instant(running_since).alias("running_since"),
             instant(datetime.now(UTC)).alias("visible_at"),
         )
-        with self._writing:
+        with self._writing, self._retention.in_charge():
             self.receipts.append_new(receipts)
 
 
@@ -103,9 +108,11 @@ def freshness_report(changes: Mapping[Table, DataFrame], receipts: DataFrame, ta
     parts = {
         "capture_ms": F.zeroifnull(arrived - F.col("source_ts_ms")),
         "hold_ms": released - arrived,
+        "downtime_ms": picked_up - released,
         "job_ms": F.unix_millis("receipt.visible_at") - picked_up,
     }
-    spans = {**parts, "delay_ms": sum(parts.values()), "downtime_ms": picked_up - released}
+    spans = {**parts, "delay_ms": sum(parts.values())}
+    without_downtime = F.col("delay_ms") - F.col("downtime_ms")
     quantiles = F.percentile_approx("delay_ms", [0.5, 0.95], QUANTILE_ACCURACY)
     return (
         asof_join(materialize(demands), batches, "feed", "release_seq", "receipt")
@@ -121,6 +128,8 @@ def freshness_report(changes: Mapping[Table, DataFrame], receipts: DataFrame, ta
             F.max("delay_ms").alias("max_delay_ms"),
             *(F.avg(name).alias(f"avg_{name}") for name in parts),
             F.max("downtime_ms").alias("max_downtime_ms"),
+            F.count_if(without_downtime <= target_seconds * 1000).alias("fresh_without_downtime_count"),
+            F.percentile_approx(without_downtime, 0.95, QUANTILE_ACCURACY).alias("p95_delay_without_downtime_ms"),
         )
     )
 
@@ -176,7 +185,7 @@ def stream_output_freshness(
 ) -> DataFrame:
     """Run the three document jobs under watch, and report whether their outputs showed each change within seconds."""
     output = output or new_folder(spark, "documents")
-    jobs, monitor = document_jobs(spark, output, checkpoint), FreshnessMonitor(spark, f"{output}/receipts")
+    jobs, monitor = document_jobs(spark, output, checkpoint), FreshnessMonitor(spark, output)
     monitor.watch(jobs)
     run_together(jobs, FolderStream(spark, data_dir), interval=None)
     return monitor.report(Folder(spark, data_dir))

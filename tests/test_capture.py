@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shopwake.operators.messages import decode
@@ -15,6 +16,8 @@ from shopwake.plans.topics import topic_schema_drift
 from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES
 from shopwake.sinks.bulk_files import read_bulk_files, write_bulk_files
 from shopwake.sources.folder import Folder
+from shopwake.sources.snapshot import ReplayedLogs
+from shopwake.streaming.audit import documents_from_snapshot
 from shopwake.streaming.capture import change_capture_job
 from shopwake.streaming.deployment import capture_to_documents, document_jobs
 from tests.comparison import assert_same_rows, records, tuples
@@ -103,6 +106,7 @@ def test_snapshot_decodes_to_the_exports_also_after_a_second_run(spark, messy_di
     initial_snapshot_job(spark, messy_dir, str(tmp_path))
     messages = initial_snapshot_job(spark, messy_dir, str(tmp_path))
     assert all(key == f'{{"id":{row_id}}}' for row_id, key in tuples(messages, "row_id", "msg_key"))
+    assert pq.read_table(tmp_path).num_rows == spark.read.parquet(str(tmp_path)).count() == messages.count()
     for table in TABLES:
         topic = messages.where(F.col("topic") == table.topic)
         decoded = decode(topic.select(F.lit(0).alias("seq"), F.now().alias("arrived_at"), "payload"), table)
@@ -131,6 +135,32 @@ def test_envelopes_reach_the_documents(spark, shop, tmp_path):
     assert tuples(profiles, "customer_id", "total_spend") == [(1, 13.0)]
 
 
+def test_documents_start_from_the_snapshot_and_follow_later_changes(spark, shop, tmp_path):
+    taken, locations = at(seconds=100), (str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    shop.dump(CUSTOMERS, taken, customer(0, 9, tier="GOLD")).dump(PRODUCTS, taken, product(0, 9))
+    shop.dump(ORDERS, taken, order(0, 1, customer_id=9, product_id=9))
+    shop.log(ORDERS, order(100, 1, customer_id=9), order(101, 2, customer_id=9, product_id=9))
+    documents_from_snapshot(spark, shop.path, *locations)
+    shop.log(CUSTOMERS, customer(102, 9, "u")).log(ORDERS, order(103, 3, customer_id=9, created_at=at(hours=1)))
+    audit = documents_from_snapshot(spark, shop.path, *locations)
+
+    assert tuples(audit) == [("customer-360", 1, 0, 0, 0), ("enriched-orders", 3, 0, 0, 0), ("revenue-5m", 1, 0, 0, 0)]
+    orders, windows, profiles = (job.result() for job in document_jobs(spark, locations[0]))
+    assert tuples(orders, "order_id", "customer_tier") == [(1, "GOLD"), (2, "GOLD"), (3, "STANDARD")]
+    assert tuples(windows, "category", "order_count") == [("HOME", 2)]
+    assert tuples(profiles, "order_count") == [(3,)]
+
+
+def test_documents_from_the_sample_snapshot_equal_a_recomputation(spark, data_root):
+    audit = records(documents_from_snapshot(spark, str(data_root / "sf0.01")))
+    assert all(row["equal_count"] > 100 and not any(list(row.values())[2:]) for row in audit)
+
+
+def test_replayed_logs_decode_to_themselves(spark, messy_dir):
+    replayed = ReplayedLogs(Folder(spark, messy_dir))
+    assert_same_rows(decode(replayed.messages(ORDERS), ORDERS), replayed.changes(ORDERS))
+
+
 def test_export_holds_each_document_once(spark, messy_dir, tmp_path):
     export_search_bulk_files(spark, messy_dir, str(tmp_path))
     exported = records(export_search_bulk_files(spark, messy_dir, str(tmp_path)))
@@ -140,6 +170,7 @@ def test_export_holds_each_document_once(spark, messy_dir, tmp_path):
         row["event_time"] = f"{row['event_time'].isoformat(timespec='microseconds')}Z"
         expected[str(row["order_id"])] = {name: value for name, value in row.items() if value is not None}
     assert len(exported) == len(expected)
+    assert sum(file.read_bytes().count(b"\n") for file in tmp_path.glob("*/*.txt")) == 2 * len(expected)
     assert {row["doc_id"]: json.loads(row["document"]) for row in exported} == expected
     assert all(row["field_count"] == len(expected[row["doc_id"]]) for row in exported)
 

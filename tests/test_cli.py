@@ -6,6 +6,7 @@ import pytest
 
 from shopwake.catalog import entry_points
 from shopwake.cli import main
+from shopwake.plans.dashboards import gold_tier_orders
 from shopwake.schema import CUSTOMERS, ORDERS
 from shopwake.sinks.tables import load_table
 from tests.comparison import tuples
@@ -51,6 +52,21 @@ def test_second_snapshot_makes_the_first_obsolete(spark, shop, tmp_path, capsys)
     for _ in range(2):
         main(["snapshot", "--data", shop.path, "--output", str(tmp_path / "out" / "snapshot")])
     main(["obsolete", str(tmp_path / "out")])
-    first, second = sorted(tmp_path.glob("out/snapshot/*"))
-    assert capsys.readouterr().out.splitlines() == [str(first)]
-    assert tuples(spark.read.parquet(str(second)), "topic", "row_id") == [(ORDERS.topic, 7)]
+    (first,) = capsys.readouterr().out.splitlines()
+    assert first.startswith(f"{tmp_path}/out/snapshot/_superseded/")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/snapshot"), "topic", "row_id") == [(ORDERS.topic, 7)]
+
+
+def test_streams_start_from_a_snapshot(spark, shop, tmp_path):
+    shop.dump(CUSTOMERS, at(), customer(0, 1, tier="GOLD")).topic(ORDERS, order(0, 6), order(5, 7))
+    main(["snapshot", "--data", shop.path, "--output", f"{tmp_path}/snapshot"])
+    folders = ["--data", shop.path, "--output", f"{tmp_path}/output", "--checkpoint", f"{tmp_path}/checkpoint"]
+    main(["stream", *folders, "--jobs", "enriched-orders", "--snapshot", f"{tmp_path}/snapshot", "--drain"])
+    assert tuples(gold_tier_orders(spark, shop.path, f"{tmp_path}/output"), "order_id") == [(7,)]
+
+
+def test_watched_streams_have_a_freshness_report(spark, shop, tmp_path, capsys):
+    folders = ["--data", shop.topic(ORDERS, order(1, 7)).path, "--output", f"{tmp_path}/output"]
+    main(["stream", *folders, "--checkpoint", f"{tmp_path}/progress", "--jobs", "enriched-orders", "--watch", "--drain"])
+    main(["freshness", *folders])
+    assert "|enriched-orders|orders|2025-05-0510:00:00|1|1|0|0|0|0|" in capsys.readouterr().out.replace(" ", "")

@@ -10,6 +10,8 @@ from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shopwake.operators.messages import decode
 from shopwake.plans.capture import snapshot_messages
@@ -20,9 +22,10 @@ from shopwake.sinks.search import BulkRejected, SearchIndex, pack
 from shopwake.sources.database import Database
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.kafka import KafkaTopics, as_messages
+from shopwake.streaming.capture import BrokerCapture
 from shopwake.streaming.revenue import NetRevenue
 from tests.comparison import tuples
-from tests.shop import at, millis, order, product
+from tests.shop import at, envelope, millis, order, product
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,42 @@ def test_kafka_is_read_from_the_earliest_message(spark):
     }
 
 
+def test_kafka_batches_are_bounded_by_default(spark):
+    assert int(KafkaTopics(spark, "broker.example:9092").reader_options(ORDERS)["maxOffsetsPerTrigger"]) > 0
+
+
+def test_kafka_partitions_never_tie(spark):
+    columns = ("null AS key", "null AS value", "id % 4 AS partition", "id DIV 4 AS offset")
+    records = spark.range(12).selectExpr(*columns, "timestamp_millis(5) AS timestamp")
+    assert len(set(tuples(as_messages(records), "seq"))) == 12
+    with pytest.raises(PySparkException, match="raise max_partitions"):
+        as_messages(records, max_partitions=2).collect()
+
+
+def test_routed_messages_reach_the_broker_in_order_for_each_key(spark, shop, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    changes = [order(seq, seq % 5, "d" if seq >= 15 else "u", quantity=seq) for seq in range(20)]
+    shop.deliver({"capture_envelopes": [{**change, "payload": envelope(change, ORDERS)} for change in changes[::-1]]})
+    sent = []
+    job = BrokerCapture(spark)
+    job.send = lambda messages: sent.extend(as_records(messages).withColumn("task", F.spark_partition_id()).collect())
+    assert tuples(job.drain(FolderStream(spark, shop.path))) == [(0, ORDERS.topic, 25)]
+
+    for row_id in range(5):
+        own = [record for record in sent if (record.topic, record.key) == (ORDERS.topic, f'{{"id":{row_id}}}')]
+        assert [record.value and json.loads(record.value)["quantity"] for record in own] == [*range(row_id, 20, 5), None]
+        assert len({record.task for record in own}) == 1
+
+
+def test_a_replay_forwards_deletes_for_the_keys_that_have_vanished(spark, shop, tmp_path):
+    source, forwarded = FolderStream(spark, shop.log(ORDERS, order(1, 1), order(2, 2, created_at=at(hours=1))).path), []
+    NetRevenue(spark, str(tmp_path / "output")).drain(source)
+    shop.log(ORDERS, order(3, 1, "d"))
+    replay = NetRevenue(spark, str(tmp_path / "output"), forward=forwarded.append)
+    assert tuples(replay.drain(source), "window_start") == [(at(hours=1),)]
+    assert tuples(*forwarded, "window_start", "__deleted") == [(at(), True), (at(hours=1), False)]
+
+
 def test_kafka_records_keep_their_order(spark):
     now, later = (at(seconds=seconds).replace(tzinfo=UTC) for seconds in (0, 1))
     positions = [(0, 2**21 - 1, now), (0, 2**21, now), (1, 5, later)]

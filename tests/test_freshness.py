@@ -11,6 +11,12 @@ from tests.shop import at, customer, order, product
 FATES = ("shown_count", "waiting_count", "late_count", "ignored_count")
 
 
+def report_for(spark, shop, receipts: list[tuple]):
+    utc = [(*row[:4], *(f"{time}Z" for time in row[4:])) for row in receipts]
+    frame = spark.createDataFrame(utc).selectExpr(f"cast(struct(*) AS struct<{RECEIPT_SCHEMA}>) AS r").select("r.*")
+    return freshness_report({table: Folder(spark, shop.path).changes(table) for table in TABLES}, frame, 10)
+
+
 def test_fates_and_delays_of_hand_written_changes(spark, shop):
     closing = order(20, 2, created_at=at(minutes=6), customer_id=2)
     shop.topic(ORDERS, order(2, 1), order(3, 1, "d"), closing, order(21, 3), order(40, 4, created_at=at(minutes=6)))
@@ -18,10 +24,7 @@ def test_fates_and_delays_of_hand_written_changes(spark, shop):
     outputs = ("customer-360", "enriched-orders", "revenue-5m")
     # One batch per job held everything up to seq 30 and was visible 25 seconds in. Each commit is a second early.
     receipts = [(output, table.name, 0, 30, at(), at(seconds=25)) for output in outputs for table in TABLES]
-    utc = [(*row[:4], *(f"{time}Z" for time in row[4:])) for row in receipts]
-    frame = spark.createDataFrame(utc).selectExpr(f"cast(struct(*) AS struct<{RECEIPT_SCHEMA}>) AS r").select("r.*")
-
-    report = freshness_report({table: Folder(spark, shop.path).changes(table) for table in TABLES}, frame, 10)
+    report = report_for(spark, shop, receipts)
     assert tuples(report, "output_name", "source_table", *FATES, "fresh_count", "max_delay_ms", "avg_hold_ms") == [
         ("customer-360", "customers", 1, 0, 0, 0, 0, 21_000, 0.0),
         ("customer-360", "orders", 2, 2, 0, 1, 1, 24_000, 1_500.0),
@@ -31,6 +34,16 @@ def test_fates_and_delays_of_hand_written_changes(spark, shop):
     ]
 
 
+def test_a_change_that_waited_through_an_outage_is_not_fresh(spark, shop):
+    shop.topic(ORDERS, order(1, 1), order(3600, 2))
+    report = report_for(spark, shop, [("enriched-orders", "orders", 1, 3600, at(hours=1), at(hours=1, seconds=2))])
+    shown = ("hour_start", "fresh_count", "p95_delay_ms", "max_downtime_ms", "fresh_without_downtime_count")
+    assert tuples(report.where("output_name = 'enriched-orders'"), *shown) == [
+        (at(), 0, 3_602_000, 3_599_000, 1),
+        (at(hours=1), 1, 3_000, 0, 1),
+    ]
+
+
 def test_every_change_is_accounted_for(spark, messy_dir):
     rows = records(stream_output_freshness(spark, messy_dir))
     totals = Counter()

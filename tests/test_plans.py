@@ -6,11 +6,14 @@ import pytest
 
 from shopwake.operators.changelog import current_rows
 from shopwake.operators.joins import look_up
+from shopwake.plans import dashboards
 from shopwake.plans.replicas import orders_as_of
 from shopwake.plans.revenue import REVENUE_INPUTS
 from shopwake.plans.sales import top_products_per_category
 from shopwake.schema import ORDERS
 from shopwake.sources.folder import Folder
+from shopwake.streaming.deployment import run_all_jobs
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -43,11 +46,31 @@ def test_filter_on_decoded_fields_parses_nothing_again(spark, messy_dir, plan_of
     changes = Folder(spark, messy_dir).changes(REVENUE_INPUTS[0])
     plan = plan_of(changes.where("status = 'PLACED' AND total_amount > 0"))
     second_look, first_parse = (step for step in plan.splitlines() if "from_json" in step)
-    assert "Generate" in first_parse and re.search(r"Generate .*CASE WHEN RLIKE\(quick", second_look)
+    assert "Generate" in first_parse and re.search(r"Generate .*CASE WHEN \(RLIKE\(quick", second_look)
     assert plan.count("from_json") == plan_of(changes).count("from_json")
     assert "order_ref" not in plan and "Python" not in plan
 
 
+def test_dashboards_read_the_stored_documents_and_parse_nothing(spark, messy_dir, tmp_path, plan_of):
+    with pytest.raises(FileNotFoundError, match="No job has written"):
+        dashboards.gold_tier_orders(spark, messy_dir, documents=str(tmp_path))
+    run_all_jobs(spark, messy_dir, str(tmp_path))
+    for dashboard in (
+        dashboards.gold_tier_orders,
+        dashboards.enriched_orders_histogram,
+        dashboards.revenue_by_category,
+        dashboards.top_customers_by_spend,
+        dashboards.revenue_time_range,
+    ):
+        stored = dashboard(spark, "no topics here", documents=str(tmp_path))
+        assert "from_json" not in plan_of(stored)
+        assert_same_rows(stored, dashboard(spark, messy_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(window_start,.*LessThan\(window_start,", plan_of(stored))
+
+    exports = (dashboards.export_search_bulk_files(spark, messy_dir, None, source) for source in (str(tmp_path), None))
+    assert_same_rows(*(export.drop("bulk_file") for export in exports))
+
+
 def test_hot_partition_of_a_lookup_is_split(spark, configure, plan_of):
     configure(
         {
