@@ -31,7 +31,7 @@ class ChatTemplate:
         nested = any(one.startswith(other) for one in controls for other in set(controls) - {one})
         overlapping = any(len(control) < 2 or control[0] == "\\" or firsts & set(control[1:]) for control in controls)
         if nested or overlapping or len(set(controls)) < len(controls):
-            raise ValueError("Control strings must differ, and begin with a character that occurs nowhere else in them.")
+            raise ValueError("Control strings must differ, and their first characters occur nowhere else in them.")
 
     @property
     def _controls(self) -> tuple[str, ...]:
@@ -69,7 +69,8 @@ def format_conversations(
     divided = rows.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("divided"), F.count("*").alias("turns"))
     divided = divided.where(F.col("divided") & (F.col("turns") > turns_per_part)).select("conv_id", "divided")
     rows = join_null_safe(rows, sized_for_join(divided), ["conv_id"], "left")
-    rows = rows.withColumns({"is_whole": F.isnull("divided"), "part": F.when(F.col("divided"), F.col("part")).otherwise(0)})
+    is_whole = F.isnull("divided")
+    rows = rows.withColumns({"is_whole": is_whole, "part": F.when(is_whole, 0).otherwise(F.col("part"))})
 
     parts = rows.groupBy("conv_id", "part", "is_whole").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     parts = parts.withColumn("pieces", _pieces(_messages(F.col("turns")), template))
@@ -93,8 +94,8 @@ def parse_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate()
 
 def loss_text(formatted: Column | str, loss_spans: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    masked = F.transform(loss_spans, lambda span: template.unescape(F.substr(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(masked, "")
+    masked = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
+    return F.array_join(F.transform(masked, template.unescape), "")
 
 
 def _messages(turns: Column) -> Column:
@@ -105,7 +106,8 @@ def _messages(turns: Column) -> Column:
 
     def add(messages: Column, turn: Column) -> Column:
         last, text = F.try_element_at(messages, F.lit(-1)), F.array(turn["text"])
-        extended = F.concat(F.slice(messages, 1, F.size(messages) - 1), message(turn["role"], F.concat(last["texts"], text)))
+        earlier = F.slice(messages, 1, F.size(messages) - 1)
+        extended = F.concat(earlier, message(turn["role"], F.concat(last["texts"], text)))
         return F.when(last["role"] == turn["role"], extended).otherwise(F.concat(messages, message(turn["role"], text)))
 
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)

@@ -1,7 +1,8 @@
 """A convolutional text classifier after Kim, "Convolutional Neural Networks for Sentence Classification" (2014).
 
-A word's vector is the sum of the embeddings of its hashed features. Filters of several widths slide over the words, each
-keeps its greatest response, and a logistic unit weighs those. Max pooling lets one passage decide, however long the text.
+A word's vector is the sum of the embeddings of its hashed features. Filters of several widths slide over the words,
+each keeps its greatest response, and a logistic unit weighs those. Max pooling lets one passage decide, however long
+the text.
 """
 
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Texts:
-    """Texts laid end to end: for each word the embedding rows of its features, and for each text its number of words."""
+    """Texts laid end to end: for each word the embedding rows of its features, and each text's number of words."""
 
     rows: np.ndarray
     lengths: np.ndarray
@@ -41,7 +42,7 @@ class ConvNet:
     """Row 0 of the embeddings stays zero. It stands for padding and for features that have no row of their own."""
 
     def __init__(self, evidence: np.ndarray, training: Training):
-        """``evidence`` has a number for each further row, positive for the positive class, that seeds its first dimension.
+        """``evidence``, positive for the positive class, seeds the first dimension of each further row.
 
         Under max pooling only the winning words get a gradient, so from a random start a rare cue is hardly ever found.
         """

@@ -1,4 +1,4 @@
-"""Plain SQL, in DuckDB's dialect, that states what some of the corpus reports return. The tests compare them with it."""
+"""Plain SQL, in DuckDB's dialect, that states what some corpus reports return. The tests compare them with it."""
 
 from importlib.resources import files
 

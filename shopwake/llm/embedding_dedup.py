@@ -49,7 +49,8 @@ def near_duplicate_vectors(
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must lie above 0 and not above 1.")
-    rows = embeddings.select("vec_id", "embedding", F.when(_is_usable("embedding"), _digest("embedding")).alias("digest"))
+    digest = F.when(_is_usable("embedding"), _digest("embedding"))
+    rows = embeddings.select("vec_id", "embedding", digest.alias("digest"))
     copies = rows.where(F.col("digest").isNotNull()).groupBy("digest", "embedding")
     copies = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
     classes = materialize(copies.withColumn("node", F.monotonically_increasing_id()))

@@ -33,7 +33,7 @@ class Forest:
 
 
 def with_component_ids(classes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component_id`` to ``classes (node, first_id, ...)``: the least ``first_id`` within reach by ``edges (a, b)``."""
+    """Add to ``classes (node, first_id, ...)`` the least ``first_id`` that ``edges (a, b)`` lead to."""
     rooted = classes.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = materialize(rooted)
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

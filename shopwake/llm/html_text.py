@@ -1,9 +1,9 @@
 """The main text of web pages, after Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 
-Every node gets a composite text density: its characters per tag, weighed down by links. A node's density sum is the total
-of its children's densities, and the greatest marks the article. The least density on the path from there to the body is
-the threshold that further parts of the content have to reach. What a page itself marks as navigation, advert, comment
-or the like counts towards the densities, but is never content.
+Every node gets a composite text density: its characters per tag, weighed down by links. A node's density sum is the
+total of its children's densities, and the greatest marks the article. The least density on the path from there to the
+body is the threshold that further parts of the content have to reach. What a page itself marks as navigation, advert,
+comment or the like counts towards the densities, but is never content.
 """
 
 import math
@@ -107,7 +107,8 @@ class _Page:
         landmarks = self._totals([int(node.tag in ("h1", "main")) for node in self.nodes])
         excluded = [False] * len(self.nodes)
         for index, node in enumerate(self.nodes[1:], 1):
-            wraps_page = node.tag in _CONTAINERS and landmarks[index] and 2 * self.characters[index] > self.characters[0]
+            holds_most = 2 * self.characters[index] > self.characters[0]
+            wraps_page = node.tag in _CONTAINERS and landmarks[index] and holds_most
             excluded[index] = excluded[node.parent] or (node.furniture and not wraps_page)
         return excluded
 
@@ -132,7 +133,8 @@ class _Page:
         return best
 
     def _denser(self, one: int | None, other: int | None) -> int | None:
-        return max((index for index in (one, other) if index is not None), key=self.density_sum.__getitem__, default=None)
+        present = (index for index in (one, other) if index is not None)
+        return max(present, key=self.density_sum.__getitem__, default=None)
 
     def _whole_article(self, index: int) -> int:
         """The article element around a node, if there is one, so that its headline and short sections stay with it."""

@@ -12,8 +12,9 @@ from html.parser import HTMLParser
 # Classes of elements, by the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
 _BREAKS = frozenset("br hr".split())
 _VOID = _BREAKS | frozenset("area base col embed img input link meta param source track wbr".split())
@@ -62,7 +63,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, starting with the body. Any input gives a tree."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     return builder.nodes
 

@@ -17,7 +17,7 @@ from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -182,7 +182,7 @@ def _weights(sources: list[str | None], recipe: Recipe) -> np.ndarray:
 
 
 def _lay_out(rows: DataFrame, measured: DataFrame, sources: DataFrame, bucket_rows: int, seed: int) -> DataFrame:
-    """Add the ``start`` of each row in its source's stream: the words of the earlier buckets, and those before it in its own."""
+    """Add each row's ``start`` in its source's stream: the words in earlier buckets, and before it in its own."""
     crowded = materialize(measured.groupBy("key").count().where(F.col("count") > bucket_rows).select("key"))
     has_crowds = not crowded.isEmpty()
 
@@ -197,13 +197,13 @@ def _lay_out(rows: DataFrame, measured: DataFrame, sources: DataFrame, bucket_ro
     return placed.withColumn("start", F.col("bucket_start") + _words_before(["number", "bucket"], "order"))
 
 
-def _words_before(group: list[str], order: str):
+def _words_before(group: list[str], order: str) -> Column:
     up_to_here = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(up_to_here) - F.col("size")
 
 
 def _tell_apart(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Give each copy of a row that alone would overfill a bucket a key of its own. Copies are counted, then remade in runs."""
+    """Give a key of its own to each copy of a row that would overfill a bucket. They are counted and remade in runs."""
     run = 10_000
     counted = rows.join(crowded, "key", "left_semi").groupBy(*rows.columns).count()
     runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(run))))

@@ -6,7 +6,8 @@ that collide draw again. Only given names, which identify nobody alone, are swap
 """
 
 import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
@@ -41,8 +42,8 @@ def replace_personal_data(
     """
     detector, surrogates = Detector(given_names), Surrogates(key, given_names)
     texts = documents.select("text", F.xxhash64("text").alias("text_hash"))
-    named = texts.mapInArrow(lambda batches: _entities(batches, detector, surrogates), from_arrow_schema(_ENTITIES))
-    named = materialize(named)
+    find = partial(_entities, detector=detector, surrogates=surrogates)
+    named = materialize(texts.mapInArrow(lambda batches: map(find, batches), from_arrow_schema(_ENTITIES)))
 
     # Tasks can compute first draws from the key, so a text only needs to learn which of its entities drew again.
     redrawn = materialize(named.join(_settle_collisions(named, surrogates), "entity").drop("kind", "shape"))
@@ -77,16 +78,13 @@ def surrogate_key(documents: DataFrame) -> bytes:
     return hashlib.sha256(secret.encode()).digest()
 
 
-def _entities(batches: Iterator[pa.RecordBatch], detector: Detector, surrogates: Surrogates) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = {
-            (batch["text_hash"][index].as_py(), surrogates.entity(kind, text[start:end]), kind, shape_of(kind, text[start:end]))
-            for index, text, mentions in detector.scan(batch["text"])
-            for start, end, kind in mentions
-            if kind != "given_name"
-        }
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), _ENTITIES)
+def _entities(batch: pa.RecordBatch, detector: Detector, surrogates: Surrogates) -> pa.RecordBatch:
+    hashes, rows = batch["text_hash"].to_pylist(), []
+    for index, text, mentions in detector.scan(batch["text"]):
+        for kind, written in {(kind, text[start:end]) for start, end, kind in mentions if kind != "given_name"}:
+            entity, shape = surrogates.entity(kind, written), shape_of(kind, written)
+            rows.append({"text_hash": hashes[index], "entity": entity, "kind": kind, "shape": shape})
+    return pa.RecordBatch.from_pylist(rows, _ENTITIES)
 
 
 def _rewrite(text: str, mentions: list[Mention], surrogates: Surrogates, attempts: Mapping[bytes, int]) -> dict:

@@ -116,11 +116,14 @@ class Detector:
         suspected = texts.take(suspects)
         cues = np.stack([_matches(suspected, cue) for cue in (*(rule.cue for rule in _RULES), self._name_cue)], axis=1)
         for index, encoded, (*applicable, has_names) in zip(suspects, suspected.cast(pa.binary()), cues.tolist()):
+            if not (has_names or any(applicable)):
+                continue
             text = unclaimed = encoded.as_py().decode(errors="replace")
             mentions = []
             for rule, pattern, applies in zip(_RULES, self._patterns, applicable):
                 if applies:
-                    found = [Mention(*match.span(1), rule.kind) for match in pattern.finditer(unclaimed) if rule.confirm(match[1])]
+                    matches = (match for match in pattern.finditer(unclaimed) if rule.confirm(match[1]))
+                    found = [Mention(*match.span(1), rule.kind) for match in matches]
                     unclaimed = replace_spans(unclaimed, found, ["\0" * (end - start) for start, end, _ in found])
                     mentions += found
             if has_names:

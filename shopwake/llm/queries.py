@@ -41,7 +41,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     judged = judge_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
-    return judged.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "lang", "threshold", "rejected")
+    held_out = _is_held_out().alias("held_out")
+    return judged.select("doc_id", held_out, "score", predicted, "lang", "threshold", "rejected")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +70,10 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
     A digest has to run over a conversation in one piece, so the parts of a divided one are put together for it.
     """
+    lines = F.transform(parse_turns("formatted"), lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
     parts = format_conversations(turns).select(
         *("conv_id", "part", "is_whole"),
-        F.transform(parse_turns("formatted"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))).alias("turns"),
+        lines.alias("turns"),
         loss_text("formatted", "loss_spans").alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )

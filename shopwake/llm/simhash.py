@@ -56,7 +56,8 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_majority(*_shingle_hashes(texts[part], shingle_words)) for part in chunks(texts)]))
+        parts = [_majority(*_shingle_hashes(texts[part], shingle_words)) for part in chunks(texts)]
+        return pa.array(np.concatenate(parts))
 
     return F.arrow_udf(fingerprints, "bigint")(text)
 

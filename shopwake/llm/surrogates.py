@@ -1,8 +1,8 @@
 """Keyed stand-ins for personal data.
 
-An *entity* is the keyed digest of a value in its canonical form, so all ways of writing the value name the same one. Its
-*shape* keeps only the classes of its characters and a few that identify nobody. Stand-ins follow from those two alone,
-so collisions can be settled without storing any personal data.
+An *entity* is the keyed digest of a value in its canonical form, so all ways of writing the value name the same one.
+Its *shape* keeps only the classes of its characters and a few that identify nobody. Stand-ins follow from those two
+alone, so collisions can be settled without storing any personal data.
 """
 
 import hmac
@@ -16,7 +16,7 @@ import regex
 from shopwake.llm.pii_detection import iban_remainder, passes_luhn
 
 # Vowels and consonants of the Latin, Cyrillic and Greek scripts. Keeping them apart keeps a stand-in pronounceable.
-_LETTER_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+_LETTER_CLASSES = "aeiou bcdfghjklmnpqrstvwxyz аеиоуыэюя бвгджзклмнпрстфхцчшщ αεηιουω βγδζθκλμνξπρστφχψ".split()
 # Endings by which Slavic, Greek and Icelandic family names show gender.
 _GENDERED_ENDING = regex.compile(
     "(?<=..)(?:ova?|eva?|sk[aiy]|skaya|ова?|ева?|ина?|ский|ская|ος|ης|ας|ου|son|dóttir)$"
@@ -66,7 +66,8 @@ class Surrogates:
             body = next((symbol for symbol in body if len(_alphabet(symbol)) > 1), "0") * extra + body
         drawn = head + "".join(chance.choice(_alphabet(symbol)) for symbol in body)
         if kind == "card":
-            return drawn + chance.choice([last for last in "0123456789" if passes_luhn(drawn + last) == (tail == "valid")])
+            completed = (drawn + last for last in "0123456789")
+            return chance.choice([number for number in completed if passes_luhn(number) == (tail == "valid")])
         if kind == "iban":
             return f"{head}{98 - iban_remainder(f'{head}00{drawn[2:]}'):02d}{drawn[2:]}"
         return drawn + tail
@@ -91,9 +92,10 @@ def shape_of(kind: str, written: str) -> str:
 def _canonical(kind: str, written: str) -> str:
     if kind == "secret":
         return written.lower() if _HEXADECIMAL.fullmatch(written) else written
+    if kind == "ip_address" and ":" in written:
+        return ipaddress.IPv6Address(written).compressed
     if kind == "ip_address":
-        is_v6 = ":" in written
-        return ipaddress.IPv6Address(written).compressed if is_v6 else ".".join(str(int(part)) for part in written.split("."))
+        return ".".join(str(int(octet)) for octet in written.split("."))
     compact = "".join(filter(str.isalnum, written))
     # Bare digits are never detected as a phone number, so they are a stand-in, and canonical already.
     if kind == "phone" and not written.isdigit():
@@ -127,10 +129,11 @@ def _draw_address(chance: random.Random, body: str, extra: int) -> str:
 
 
 def _in_layout_of(written: str, drawn: str) -> str:
-    """Put the letters and digits of ``drawn`` in place of the last ones of ``written``. Any left over go before them."""
+    """Put the letters and digits of ``drawn`` in place of the last ones of ``written``. Any surplus goes first."""
     fresh, result = [character for character in drawn if character.isalnum()], list(written)
     places = [place for place, character in enumerate(written) if character.isalnum()][-len(fresh) :]
     surplus = len(fresh) - len(places) + 1
     for place, character in zip(places, ["".join(fresh[:surplus]), *fresh[surplus:]]):
-        result[place] = character.upper() if written.isupper() else character.title() if written[place].isupper() else character
+        capital = character.upper() if written.isupper() else character.title()
+        result[place] = capital if written[place].isupper() else character
     return "".join(result)

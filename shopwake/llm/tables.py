@@ -1,6 +1,7 @@
 """The corpus tables of a data folder, one Parquet file or folder of files each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopwake.files import escape_glob
 
@@ -15,5 +16,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with at least the columns that ``SCHEMAS`` lists for it. Their types may be wider or narrower."""
-    return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+    """A table as it is stored, with any further columns. One that was written as all null gets its usual type."""
+    rows = spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+    untyped = (field for field in StructType.fromDDL(SCHEMAS[name]) if (field.name, "void") in rows.dtypes)
+    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in untyped})

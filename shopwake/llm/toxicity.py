@@ -118,7 +118,8 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     examples = scores.select("doc_id", "lang", step.alias("step")).join(_verdicts(labels), "doc_id")
-    counts = examples.groupBy("lang", "step").agg(F.struct(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).alias("n"))
+    tally = F.struct(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+    counts = examples.groupBy("lang", "step").agg(tally.alias("n"))
     histograms = counts.groupBy("lang").agg(
         F.map_from_entries(F.collect_list(F.struct("step", "n"))).alias("histogram"),
         F.sum("n.toxic").alias("toxic"),
@@ -149,10 +150,10 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 
 
 def _telling_features(labelled: DataFrame, n_toxic: int, n_clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that depend most on the label, sorted, and their log odds ratios, shrunk where chance may explain them."""
+    """The features that depend most on the label, and their log odds ratios, shrunk where chance may explain them."""
     if not (n_toxic and n_clean):
         return np.empty(0, np.int64), np.empty(0)
-    counts = labelled.select("text", "toxic").mapInArrow(_count_features, "feature bigint, toxic int, clean int")
+    counts = labelled.select("text", "toxic").mapInArrow(_count_features, "feature long, toxic long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
     log_likelihood_ratio = sum(
@@ -177,7 +178,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             seen = seen[np.diff(seen, prepend=-1) != 0]
             is_toxic, number = batch["toxic"][part].to_numpy()[seen >> 32] == 1, seen & 0xFFFFFFFF
             toxic, clean = (np.bincount(number[side], minlength=len(features)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"feature": features, "toxic": toxic.astype(np.int32), "clean": clean.astype(np.int32)})
+            yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

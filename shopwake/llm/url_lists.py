@@ -24,10 +24,10 @@ _CAPTURE = ["url", "fetched_at"]
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn ``entries (list_name, pattern, action, dated_at, expires_at)`` into the times in which each holds.
 
-    The result has ``list_name``, the normalized ``pattern``, ``action``, ``valid_from`` and ``valid_to``. An entry holds
-    from its date until just before it expires or its list says something new about the pattern; a null ``valid_to``
-    means for ever. Entries without a host, a date or one of the ``ACTIONS`` are ignored, and those without a list form
-    the list with the empty name. Repeated entries count once. Other columns are ignored.
+    The result has ``list_name``, the normalized ``pattern``, ``action``, ``valid_from`` and ``valid_to``. An entry
+    holds from its date until just before it expires or its list says something new about the pattern; a null
+    ``valid_to`` means for ever. Entries without a host, a date or one of the ``ACTIONS`` are ignored, and those without
+    a list form the list with the empty name. Repeated entries count once. Other columns are ignored.
     """
     dated = entries.select(
         F.coalesce("list_name", F.lit("")).alias("list_name"),
@@ -71,9 +71,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     merit = F.struct(host_length, F.length("pattern"), _precedence("action"), "list_name")
     entry = F.struct(*_ENTRY, "action", "valid_from", "valid_to")
     verdicts = _in_force(listed, intervals).groupBy(*_CAPTURE).agg(F.max_by(entry, merit).alias("entry"))
-    return look_up(captures, verdicts, _CAPTURE).select(
-        *captures.columns, _host("url").alias("host"), F.col("entry.action").eqNullSafe("block").alias("blocked"), "entry.*"
-    )
+    blocked = F.col("entry.action").eqNullSafe("block").alias("blocked")
+    judged = look_up(captures, verdicts, _CAPTURE)
+    return judged.select(*captures.columns, _host("url").alias("host"), blocked, "entry.*")
 
 
 def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def _segments(url: str) -> Column:
 
 def _enclosing_hosts(host: Column) -> Column:
     """The host and all domains above it, down to the 127 labels that a name can have. An address has none above it."""
-    labels = F.least(F.size(F.split(host, r"\.")), F.lit(127))
-    domains = F.transform(F.sequence(F.lit(1), labels), lambda count: F.call_function("substring_index", host, F.lit("."), -count))
+    counts = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(127)))
+    domains = F.transform(counts, lambda count: F.call_function("substring_index", host, F.lit("."), -count))
     return F.when(host.rlike(_IP_ADDRESS), F.array(host)).when(host.isNotNull(), domains)
 
 

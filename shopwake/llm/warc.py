@@ -93,8 +93,9 @@ def read_archives(
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     files = reader.load(escape_glob(path))
-    small = files.where(F.col("length") <= stream_above_bytes).select("path", "content")
-    large = files.where(F.col("length") > stream_above_bytes).select("path", F.lit(None).cast("binary").alias("content"))
+    is_small = F.col("length") <= stream_above_bytes
+    small = files.where(is_small).select("path", "content")
+    large = files.where(~is_small).select("path", F.lit(None).cast("binary").alias("content"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,7 +43,8 @@ class Record:
 
 def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     """Headers without a value are left out."""
-    lines = [f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items() if value is not None]
+    fields = {**headers, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
@@ -141,7 +142,8 @@ def _parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
         raise DamagedArchive("the record does not end with a blank line")
     if headers["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
         raise DamagedArchive(f"Content-Length is {headers['content-length']}, but the block has {len(block)} bytes")
-    payload = block.partition(_BLANK_LINE)[2] if headers.get("content-type", "").startswith("application/http") else block
+    is_http = headers.get("content-type", "").startswith("application/http")
+    payload = block.partition(_BLANK_LINE)[2] if is_http else block
     _check_digest(headers, "warc-block-digest", block)
     if headers["warc-type"] != "revisit" and "warc-truncated" not in headers:
         _check_digest(headers, "warc-payload-digest", payload)

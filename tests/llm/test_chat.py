@@ -15,7 +15,7 @@ from tests.comparison import tuples
 from tests.llm.corpus import frame, prose, with_clashing_columns
 
 TURNS = SCHEMAS["conversations"]
-FRAGMENTS = ["<", "/s>", "s>", "</s>", "<s>", "<|text|>", "<|more|>", "|more|>", "[", "INST]", "[/INST]", "\\", "\n", "$1", "😀"]
+FRAGMENTS = "< /s> s> </s> <s> <|text|> <|more|> |more|> [ INST] [/INST] \\ \n $1 😀".split(" ")
 
 
 def digests(rows: list[tuple]) -> list[tuple]:
@@ -26,15 +26,17 @@ def digests(rows: list[tuple]) -> list[tuple]:
         turns = [turn[2:] for turn in turns]
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.append((conv_id, len(turns), whole_digest, len(loss), loss_digest))
     return expected
 
 
 def test_adjacent_turns_merge_and_only_answers_are_masked(spark):
-    rows = [(1, 3, "assistant", "b"), (1, 1, "user", "😀 </s> a<b \\"), (1, 2, "assistant", "[INST]"), (1, 10, "user", None)]
+    rows = [(3, "assistant", "b"), (1, "user", "😀 </s> a<b \\"), (2, "assistant", "[INST]"), (10, "user", None)]
+    turns = with_clashing_columns(frame(spark, TURNS, [(1, *row) for row in rows]))
     formatted = "<s>user<|text|>😀 <\\/s> a<b \\</s><s>assistant<|text|>[\\INST]<|more|>b</s><s>user<|text|></s>"
     spans = [{"start": formatted.index("[\\INST]"), "length": 7}, {"start": formatted.index("b</s>"), "length": 1}]
-    assert tuples(format_conversations(with_clashing_columns(frame(spark, TURNS, rows)))) == [(1, 0, True, formatted, spans)]
+    assert tuples(format_conversations(turns)) == [(1, 0, True, formatted, spans)]
 
 
 def test_hostile_and_odd_turns_survive_the_round_trip(spark):
@@ -44,10 +46,8 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
         return "".join(chance.choices(FRAGMENTS, k=chance.randrange(7)))
 
     roles = ["user", "assistant", "assistant", None, "<|text|>assistant", "a\nb"]
-    rows = [
-        (chance.choice([None, *range(60)]), chance.choice([None, *range(-2, 6)]), chance.choice(roles), hostile() or None)
-        for _ in range(900)
-    ]
+    choices = ([None, *range(60)], [None, *range(-2, 6)], roles)
+    rows = [(*map(chance.choice, choices), hostile() or None) for _ in range(900)]
     rows += [*rows[:20], (99, 0, "assistant", prose(0, 200_000) + "<" + "\\" * 50_000)]
     assert tuples(chat_round_trip(frame(spark, TURNS, rows)).drop("formatted_chars")) == digests(rows)
 
@@ -65,7 +65,8 @@ def test_sample_data_round_trips_without_python(spark, data_root):
     turns = read_table(spark, str(data_root / "sf0.01"), "conversations")
     report = chat_round_trip(turns)
     assert tuples(report.drop("formatted_chars")) == digests(tuples(turns))
-    assert tuples(report, "conv_id", "formatted_chars") == tuples(format_conversations(turns).select("conv_id", F.length("formatted")))
+    lengths = format_conversations(turns).select("conv_id", F.length("formatted"))
+    assert tuples(report, "conv_id", "formatted_chars") == tuples(lengths)
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().executedPlan().toString())
 
 

@@ -32,7 +32,12 @@ def test_search_finds_what_a_scan_finds(spark, tmp_path, slop):
     index = PhraseIndex.open(spark, str(tmp_path / "index"))
 
     found = index.search(frame(spark, "phrase_id bigint, text string", [*phrases, (98, "?"), (99, None)]), slop)
-    expected = [(p, d, *match) for p, phrase in phrases for d, text in texts for match in shortest_matches(text, phrase, slop)]
+    expected = [
+        (phrase_id, doc_id, *match)
+        for phrase_id, phrase in phrases
+        for doc_id, text in texts
+        for match in shortest_matches(text, phrase, slop)
+    ]
     assert index.postings.select("segment").distinct().count() > 5
     assert tuples(found) == sorted(expected)
 
@@ -47,7 +52,8 @@ def test_report_agrees_with_its_sql_on_odd_rows(spark, tmp_path):
     item = prose(1, 20)
     items = [(2, item), (10, item), (10, item), (3, "Éa, ÉB!"), (4, None), (5, "..."), (None, "no id"), (6, "x " * 15)]
     texts = [None, "", "?!", item.upper(), item, "Éa Éb", "éa éb", "no-id", "x " * 40, f"{prose(2, 30_000)} {item}"]
-    folder = write_tables(tmp_path, benchmark=items, documents=[*enumerate(texts), (4, item), (4, "other"), (None, item)])
+    documents = [*enumerate(texts), (4, item), (4, "other"), (None, item)]
+    folder = write_tables(tmp_path, benchmark=items, documents=documents)
     assert_same_rows(benchmark_contamination(spark, folder), run_sql(definition("benchmark_contamination"), folder))
 
 

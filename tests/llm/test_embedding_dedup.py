@@ -21,8 +21,8 @@ def at_cosine(vectors: np.ndarray, cosines: np.ndarray | float, seed: int) -> np
 
 def brute_force(vectors: np.ndarray) -> list[tuple]:
     linked = unit(vectors) @ unit(vectors).T >= 0.9
-    ids = list(range(len(vectors)))
-    return list(zip(ids, (linked.sum(axis=1) - 1).tolist(), least_reachable(ids, np.argwhere(np.triu(linked, 1)).tolist())))
+    ids, links = list(range(len(vectors))), np.argwhere(np.triu(linked, 1)).tolist()
+    return list(zip(ids, (linked.sum(axis=1) - 1).tolist(), least_reachable(ids, links)))
 
 
 def run(spark, vectors: np.ndarray, **options) -> list[tuple]:
@@ -42,7 +42,8 @@ def test_a_crowd_with_core_fringe_and_copies_is_counted_exactly_in_small_blocks(
     chance = np.random.default_rng(3)
     others = unit(chance.normal(size=(200, 32)))
     crowd = at_cosine(np.tile(others[0], (150, 1)), chance.uniform(0.93, 1, 150), 4)
-    vectors = chance.permutation(np.concatenate([others, crowd, crowd[:20], 3 * crowd[:5], np.tile(others[1], (40, 1))]))
+    copies = [crowd[:20], 3 * crowd[:5], np.tile(others[1], (40, 1))]
+    vectors = chance.permutation(np.concatenate([others, crowd, *copies]))
     assert run(spark, vectors, min_shared=1, block_size=16) == brute_force(vectors)
 
 

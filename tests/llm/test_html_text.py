@@ -28,12 +28,14 @@ LAYOUTS = {
     "bare body": f"{LINKS}{STORY}",
     "wrapped in a form": f'<form><div class="sidebar-layout"><div>{LINKS}</div><div>{STORY}</div></div></form>',
     "furniture inside": f'<article><header><h1>Title</h1></header><p>{FIRST}</p><div class="ad">{NOISE}</div><p>Short.'
-    f'<span hidden>x</span></p><form><p>Sign up</p><button>Go</button></form><p>{SECOND}</p><footer>Tags</footer></article>',
+    f"<span hidden>x</span></p><form><p>Sign up</p><button>Go</button></form><p>{SECOND}</p><footer>Tags</footer>"
+    "</article>",
     "sections": f"<div>{prose(6, 25)}</div><article><h1>Title</h1><section><p>{FIRST}</p></section><section>Short."
     f"</section><section><p>{SECOND}</p></section></article>",
     "two containers": f"<div>{LINKS}</div><div><div><h1>Title</h1><p>{FIRST}</p></div></div><div>{LINKS}</div>"
     f"<div><div><p>Short.</p><p>{SECOND}</p></div></div>",
-    "headline outside": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p></div></div>",
+    "headline outside": f"<div>{LINKS}</div><div><h1>Title</h1>"
+    f"<div><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p></div></div>",
 }
 
 
@@ -62,11 +64,15 @@ def test_blocks_references_and_broken_markup(markup, text):
 def test_density_follows_the_formula_and_falls_with_links():
     base = math.log(100 / 80 * 20 + 0.3 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.3) == pytest.approx(100 / 4 * math.log(100 / 20 * 4 / 2, base))
-    assert composite_density(100, 4, 0, 0, 0.3) > composite_density(100, 4, 20, 2, 0.3) > composite_density(100, 4, 100, 4, 0.3)
+    plain, mixed, menu = (composite_density(100, 4, *links, 0.3) for links in ((0, 0), (20, 2), (100, 4)))
+    assert plain > mixed > menu
+
+
+SOUP = "<p> </p> <li> <ul> </ul> <td> <tr> <table> <div> </div> <nav> <article> <h1> <a href=x> <svg> <! <![ < & word"
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <ul> </ul> <td> <tr> <table> <div> </div> <nav> <a href=x> <svg> <! <![ < & word".split())))
+@given(st.lists(st.sampled_from(SOUP.split())))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     assert all(line and line == line.strip() for line in main_text(" ".join(pieces)).splitlines())
 

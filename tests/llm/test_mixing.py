@@ -39,12 +39,12 @@ def test_the_tree_deals_exact_quotas_with_hypergeometric_spread(unit):
 
 def test_report_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     sizes = {"B": 600, "a": 300, "é": 20, None: 280}
-    rows = [(number, prose(number, size // 2), "en", source) for number, (source, size) in enumerate([*sizes.items()] * 2)]
+    rows = [(number, prose(number, sizes[source] // 2), "en", source) for number, source in enumerate([*sizes] * 2)]
     rows += [(8, None, None, "a"), (None, " \t\r\n", "en", "B")]
     report = records(source_mix(spark, write_tables(tmp_path, documents=rows)))
     targets = {"B": 285, "a": 570, "é": 60, None: 285}
     assert len(report) == len(rows) and all(0 <= row["taken"] <= 3 * row["size"] for row in report)
-    assert {(row["source"], row["source_size"], row["target"]) for row in report} == {(s, sizes[s], targets[s]) for s in sizes}
+    assert all((row["source_size"], row["target"]) == (sizes[row["source"]], targets[row["source"]]) for row in report)
     assert {source: sum(row["taken"] for row in report if row["source"] == source) for source in sizes} == targets
 
 

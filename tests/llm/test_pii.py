@@ -61,7 +61,8 @@ def test_each_kind_is_found_and_keeps_its_format(before, written, kind, form):
 def test_ordinary_text_is_left_alone():
     text = (
         "Licensed under the GNU General Public License, version 3.10.2. On 2025-01-31 at 10:30:15 we sold 1,234,567 "
-        "items for 3.1415926535897932 each; build 1.2.3.4.5, range 999.1.1.1. The secret: nobody knows @home. Maria left."
+        "items for 3.1415926535897932 each; build 1.2.3.4.5, range 999.1.1.1. The secret: nobody knows @home. "
+        "Maria left."
     )
     assert mentions(text) == []
 
@@ -72,7 +73,8 @@ def test_neighbouring_numbers_are_told_apart():
 
 
 def test_check_digits_stay_as_valid_as_they_were():
-    assert passes_luhn(stand_in("card", "4111-1111-1111-1111")) and not passes_luhn(stand_in("card", "4111111111111112"))
+    assert passes_luhn(stand_in("card", "4111-1111-1111-1111"))
+    assert not passes_luhn(stand_in("card", "4111111111111112"))
     assert iban_remainder(stand_in("iban", "GB82 WEST 1234 5698 7654 32")) == 1
 
 
@@ -119,7 +121,8 @@ def test_odd_rows_and_spans(spark):
 
 
 def test_the_key_is_the_setting_or_follows_from_the_corpus(spark, configure):
-    one, same, other = (frame(spark, DOCUMENTS, [(1, "a"), (2, text)], count) for text, count in (("b", 1), ("b", 2), ("c", 1)))
+    variants = (("b", 1), ("b", 2), ("c", 1))
+    one, same, other = (frame(spark, DOCUMENTS, [(1, "a"), (2, text)], partitions) for text, partitions in variants)
     assert surrogate_key(one) == surrogate_key(same) != surrogate_key(other)
     configure({KEY_SETTING: "made up"})
     assert surrogate_key(one) == surrogate_key(other)
@@ -127,7 +130,7 @@ def test_the_key_is_the_setting_or_follows_from_the_corpus(spark, configure):
 
 def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, data_root):
     folder = str(data_root / "sf0.1")
-    private = re.compile(r"\S+@[\w.]+|\d{3}\) 555-\d{4}|(?:\d+\.){3}\d+|AKIA\w+|\b(?=[a-f]*\d)[0-9a-f]{16,}", re.IGNORECASE)
+    private = re.compile(r"(?i)\S+@[\w.]+|\d{3}\) 555-\d{4}|(?:\d+\.){3}\d+|AKIA\w+|\b(?=[a-f]*\d)[0-9a-f]{16,}")
     before = dict(tuples(read_table(spark, folder, "documents"), "doc_id", "text"))
     after = dict(tuples(documents_with_surrogates(spark, folder), "doc_id", "text"))
     assert before.keys() == after.keys()

@@ -10,7 +10,7 @@ from tests.llm.corpus import frame, prose, with_clashing_columns, write_tables
 
 ITEM, ORIGINAL = prose(5000, 20), prose(5001, 3000)
 LABELLED = [(number, prose(number, 40) + " grubworm" * (number % 4 == 0)) for number in range(160)]
-CLEAN = [(200, ORIGINAL), (201, None), (202, f"{prose(5002, 30_000)} {ITEM}"), (203, "write to a.b@example.com"), (None, "no id")]
+CLEAN = [(200, ORIGINAL), (201, None), (202, f"{prose(5002, 30_000)} {ITEM}"), (203, "a.b@example.com"), (None, "anon")]
 TOXIC = [(210, f"{prose(5003, 80)} grubworm"), (None, "grubworm")]
 COPIES = [(220, ORIGINAL.upper()), (221, f"{ORIGINAL} more"), (222, ""), CLEAN[0], CLEAN[4]]
 CONTAMINATED = [(230, f"{prose(5004, 50)} {ITEM}"), (203, ITEM)]
@@ -19,7 +19,8 @@ CONTAMINATED = [(230, f"{prose(5004, 50)} {ITEM}"), (203, ITEM)]
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     texts = LABELLED + CLEAN + TOXIC + COPIES + CONTAMINATED
-    documents = [(doc_id, text, "en" if text else None, ["a", "b", None][(doc_id or 0) % 3], None) for doc_id, text in texts]
+    sources = ["a", "b", None]
+    documents = [(doc_id, text, "en" if text else None, sources[(doc_id or 0) % 3], None) for doc_id, text in texts]
     labels = [(doc_id, 1, int("grubworm" in text)) for doc_id, text in LABELLED]
     return write_tables(tmp_path_factory.mktemp("corpus"), documents=documents, labels=labels, benchmark=[(1, ITEM)])
 

@@ -63,8 +63,8 @@ def test_groups_of_sample_data_equal_brute_force(spark, data_root):
 
 
 def test_odd_texts_equal_brute_force(spark, tmp_path):
-    texts = [None, "", " \t\n", "one", "ONE ", "a b c", "a\vb\fc\rd  e", "A B C D E", "É a", "é a", "a\xa0b", prose(1, 20_000)]
-    rows = [*enumerate(texts), (3, "one")]
+    texts = [None, "", " \t\n", "one", "ONE ", "a b c", "a\vb\fc\rd  e", "A B C D E", "É a", "é a", "a\xa0b"]
+    rows = [*enumerate(texts), (3, "one"), (20, prose(1, 20_000))]
     assert tuples(simhash_near_duplicates(spark, write_tables(tmp_path, documents=rows))) == brute_force(rows)
 
 

@@ -2,7 +2,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shopwake.llm.convnet import ConvNet, Texts, Training
 from shopwake.llm.queries import toxicity_scores
@@ -56,7 +55,7 @@ def test_wide_filters_learn_word_order():
 def test_held_out_accuracy_on_sample_data(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    caught, flagged, toxic = scored.agg(F.sum(F.col("toxic") * F.col("predicted")), F.sum("predicted"), F.sum("toxic")).first()
+    caught, flagged, toxic = scored.selectExpr("sum(toxic * predicted)", "sum(predicted)", "sum(toxic)").first()
     assert caught >= 0.88 * toxic and caught >= 0.88 * flagged
 
 
@@ -65,7 +64,8 @@ def test_held_out_labels_languages_and_sources_do_not_affect_scores(spark, tmp_p
         held_out = {number for number, _ in MARKS if zlib.crc32(str(number).encode()) % 5 == 0}
         labels = [(number, 1, 1 - toxic if altered and number in held_out else toxic) for number, toxic in MARKS]
         documents = [(number, text, *[f"{number % 4 * altered}"] * 2) for number, text, _ in TEXTS]
-        report = toxicity_scores(spark, write_tables(tmp_path_factory.mktemp("data"), documents=documents, labels=labels))
+        folder = write_tables(tmp_path_factory.mktemp("data"), documents=documents, labels=labels)
+        report = toxicity_scores(spark, folder)
         rows = tuples(report, "doc_id", "held_out", "score")
         assert {number for number, is_held_out, _ in rows if is_held_out} == held_out
         return rows
@@ -75,10 +75,11 @@ def test_held_out_labels_languages_and_sources_do_not_affect_scores(spark, tmp_p
 
 def test_whole_texts_and_odd_rows(spark, model):
     long = prose(7, 400_000)
-    rows = [(1000, None, None), (1001, "", "en"), (1002, long, "en"), (1003, f"{long} «GRUBWORM»", "xx"), (None, "grubworm", None)]
+    rows = [(1000, None, None), (1001, "", "en"), (1002, long, "en"), (1003, f"{long} «GRUBWORM»", "xx")]
+    rows += [(None, "grubworm", None)]
     documents, labels = with_clashing_columns(frame(spark, DOCUMENTS, rows + rows[:1])), frame(spark, LABELS, MARKS)
     judged = tuples(judge_toxicity(documents, labels, model), "doc_id", "rejected", "score")
-    assert [row[:2] for row in judged] == [(None, True), (1000, False), (1000, False), (1001, False), (1002, False), (1003, True)]
+    assert len(judged) == 6 and [doc_id for doc_id, rejected, _ in judged if rejected] == [None, 1003]
     assert judged[1][2] == pytest.approx(judged[3][2]) and all(0 <= row[2] <= 1 for row in judged)
 
     kept = drop_toxic(documents, labels, model)

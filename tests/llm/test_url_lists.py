@@ -42,15 +42,17 @@ def test_entries_become_intervals(spark):
 
 
 def test_borders_forms_of_urls_and_odd_rows(spark):
-    entries = [("l", "a.example", "block", 2, 4), ("l", "a.example/ok", "allow", 0, None), ("l", "3.4", "block", 0, None)]
+    entries = [("l", "a.example", "block", 2, 4), ("l", "a.example/ok", "allow", 0, 9), ("l", "3.4", "block", 0, None)]
     blocked, allowed, unlisted = (True, "a.example"), (False, "a.example/ok"), (False, None)
     cases = [
-        *[(("http://a.example", fetched), verdict) for fetched, verdict in ((1, unlisted), (2, blocked), (4, unlisted))],
+        (("http://a.example", 1), unlisted),
+        (("http://a.example", 2), blocked),
+        (("http://a.example", 4), unlisted),
         *[(("HTTPS://user:pw@WWW.A.Example.:8443/x?ok#ok", 3), blocked)] * 2,
         (("a.example/%6Fk/" + "deep/" * 3000, 3), allowed),
         (("http://a.example/ok/../no", 3), blocked),
         (("http://a.example/okay%", 3), blocked),
-        *[((url, 3), unlisted) for url in ("http://nota.example", "http://a.example@b.example", "http://1.2.3.4", "", None)],
+        *[((url, 3), unlisted) for url in ("nota.example", "//a.example@b.example", "http://1.2.3.4", "", None)],
         (("http://a.example", None), unlisted),
     ]
     assert judge(spark, entries, [capture for capture, _ in cases]) == [verdict for _, verdict in cases]
@@ -70,7 +72,7 @@ def test_a_hot_host_agrees_with_replaying_the_lists(spark, as_if_large):
         in_order = sorted(entries, key=lambda entry: (entry[3], ACTIONS.index(entry[2]), entry[4] or 99))
         latest = {entry[:2]: entry for entry in in_order if entry[3] <= fetched and f"{entry[1]}/" in url}
         active = [entry for entry in latest.values() if entry[2] != "remove" and fetched < (entry[4] or 99)]
-        ranked = [(len(pattern.split("/")[0]), len(pattern), action == "block", pattern) for _, pattern, action, *_ in active]
+        ranked = [(len(name.split("/")[0]), len(name), action == "block", name) for _, name, action, *_ in active]
         return max(ranked)[2:] if ranked else (False, None)
 
     assert judge(spark, entries, captures) == [replay(*capture) for capture in captures]

@@ -25,7 +25,8 @@ def outcomes(archive: bytes, max_record_bytes: int = 10**7) -> list[bytes | str]
 
 def test_round_trip_agrees_with_its_sql(spark, data_root, tmp_path):
     limit, tricky = "é" * 50, "\r\n\r\nWARC/1.1\r\n\r\n" * 10
-    texts = [None, "", limit[1:] + "x", limit[1:] + "x", limit, limit, limit, tricky, tricky, prose(0, 300_000), "z" * 300_000]
+    texts = [None, "", limit[1:] + "x", limit[1:] + "x", limit, limit, limit, tricky, tricky]
+    texts += [prose(0, 300_000), "z" * 300_000]
     rows = [(20 - number, None, text) for number, text in enumerate(texts)]
     rows += [rows[6], rows[4], (None, "http://example.com/a b\r\nWARC-Type: revisit", limit), (None, "", "alone")]
     for folder in (str(data_root / "sf0.01"), write_tables(tmp_path, pages=rows)):
@@ -84,7 +85,8 @@ def test_reads_plain_dictionaries_unsized_frames_and_base_32_digests():
     dictionary = zstandard.train_dictionary(4096, [page[2].encode() for page in PAGES])
     record = format_record({**HEADERS, "WARC-Block-Digest": "sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N"}, b"hello")
     head = struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary.as_bytes()
-    assert outcomes(head + zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(record)) == [b"hello"]
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    assert outcomes(head + compressor.compress(record)) == [b"hello"]
 
 
 def test_inventory_reports_damage_and_dangling_revisits(spark, tmp_path):
