@@ -1,9 +1,9 @@
 """From raw documents to a training mix: drop what is toxic, repeated or contaminated, replace personal data, and mix.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the labels and the benchmark.
-All but the last return the columns of ``docs``, extra ones included. A document is known by its id together with its
-text, so rows whose id is null or shared are still judged on their own. Null texts count as empty, and no input gives no
-output.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark. All
+but the last return the columns of ``docs``, extra ones included. A document is known by its id together with its text,
+so rows whose id is null or shared are still judged on their own. Null texts count as empty, long ones in full, and no
+input gives no output.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,4 +87,5 @@ def _identified(docs: DataFrame) -> DataFrame:
 def _join(docs: DataFrame, judged: DataFrame, how: str) -> DataFrame:
     """A semi or anti join with rows whose ``doc_id`` is an identity."""
     name = unused_name(docs, "judged")
-    return docs.join(sized_for_join(judged.select(F.col("doc_id").alias(name)).distinct()), _identity() == F.col(name), how)
+    identities = sized_for_join(judged.select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(identities, _identity() == F.col(name), how)
