@@ -57,10 +57,11 @@ def documents_from_snapshot(
     jobs, snapshot = document_jobs(spark, output, checkpoint), f"{output}/snapshot"
     if not any(Location(spark, job.progress).exists() for job in jobs):
         initial_snapshot_job(spark, data_dir, snapshot)
-    live, whole = (SnapshotThenLive(spark, snapshot, ReplayedLogs(kind(spark, data_dir))) for kind in (FolderStream, Folder))
-    run_together(jobs, live, interval=None)
-    return _audit(jobs, whole)
+    run_together(jobs, SnapshotThenLive(spark, snapshot, ReplayedLogs(FolderStream(spark, data_dir))), interval=None)
+    return _audit(jobs, SnapshotThenLive(spark, snapshot, ReplayedLogs(Folder(spark, data_dir))))
 
 
 def _audit(jobs: Sequence[UpsertJob], topics: TopicSource) -> DataFrame:
-    return union_all(compare_documents(job.name, job.result(), BATCH_FORMS[type(job)](topics), job.keys) for job in jobs)
+    return union_all(
+        compare_documents(job.name, job.result(), BATCH_FORMS[type(job)](topics), job.keys) for job in jobs
+    )

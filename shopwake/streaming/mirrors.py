@@ -68,7 +68,8 @@ class EvolvingOrdersMirror(UpsertJob[TopicSource]):
     def _widen(self, batch: DataFrame) -> list[str]:
         """Add columns for the batch's new fields, and return the columns of all its added fields."""
         self.table.adopt_stored_schema()
-        columns = sorted(column for (column,) in batch.select(F.explode(F.map_keys("__added"))).distinct().take(TOO_WIDE))
+        found = batch.select(F.explode(F.map_keys("__added"))).distinct().take(TOO_WIDE)
+        columns = sorted(column for (column,) in found)
         new = sorted(set(columns) - set(self.table.schema.names))
         if len(self.table.schema) + len(new) >= TOO_WIDE:
             raise RuntimeError(f"The order topic has {TOO_WIDE} different fields or more; no table can hold them all.")

@@ -127,8 +127,8 @@ def test_a_stock_out_holds_its_first_seq_but_not_that_of_its_end(spark, shop):
 def test_three_times_or_a_third_of_the_baseline_is_still_normal(spark, shop):
     usual = [(day, hour, "30") for day in range(4) for hour in range(6)]
     last_day = [(4, 0, "90"), (4, 1, "90.01"), (4, 3, "9.99"), (4, 4, "10")]
-    sales = enumerate(usual + last_day)
-    shop.log(ORDERS, *(order(seq, seq, amount=sale[2], created_at=at(days=sale[0], hours=sale[1])) for seq, sale in sales))
+    sales = [(amount, at(days=day, hours=hour)) for day, hour, amount in usual + last_day]
+    shop.log(ORDERS, *(order(seq, seq, amount=amount, created_at=time) for seq, (amount, time) in enumerate(sales)))
     assert tuples(revenue_spikes(spark, shop.path)) == [
         (at(days=4, hours=1), Decimal("90.01"), 30, "spike"),
         (at(days=4, hours=2), 0, 30, "drop"),
@@ -139,7 +139,8 @@ def test_three_times_or_a_third_of_the_baseline_is_still_normal(spark, shop):
 def test_each_way_of_breaking_a_chain(spark, shop):
     steps = [("u", 1, 2), ("u", 2, 3), ("u", 2, 3), ("c", None, 4), ("r", None, 5), ("d", None, 5), ("d", None, 5)]
     steps += [("c", None, 6), ("u", None, 7)]
-    texts = (envelope(order(0, 1, op, quantity=new), ORDERS, old and order(0, 1, quantity=old)) for op, old, new in steps)
+    images = ((order(0, 1, op, quantity=new), old and order(0, 1, quantity=old)) for op, old, new in steps)
+    texts = (envelope(after, ORDERS, before) for after, before in images)
     breaks = envelope_chain_breaks(spark, shop.payloads("capture_envelopes", *texts).path)
     assert tuples(breaks, "seq", "reason", "previous_seq") == [
         (1, "no_prior_row", None),

@@ -76,7 +76,8 @@ def test_routed_messages_reach_the_broker_in_order_for_each_key(spark, shop, con
 
     for row_id in range(5):
         own = [record for record in sent if (record.topic, record.key) == (ORDERS.topic, f'{{"id":{row_id}}}')]
-        assert [record.value and json.loads(record.value)["quantity"] for record in own] == [*range(row_id, 20, 5), None]
+        quantities = [record.value and json.loads(record.value)["quantity"] for record in own]
+        assert quantities == [*range(row_id, 20, 5), None]
         assert len({record.task for record in own}) == 1
 
 

@@ -118,7 +118,8 @@ def test_suggestions_hit_as_often_as_best_sellers(spark, sample_dir):
 
 @pytest.mark.parametrize(("data_set", "count"), [("messy", 3), ("sf0.01", 10)])
 def test_suggestions_are_the_best_of_all_products(spark, messy_dir, data_root, as_if_large, data_set, count):
-    data_dir, until = (messy_dir, MESSY_CUT) if data_set == "messy" else (str(data_root / data_set), datetime(2025, 4, 14))
+    sample = (str(data_root / data_set), datetime(2025, 4, 14))
+    data_dir, until = (messy_dir, MESSY_CUT) if data_set == "messy" else sample
     bought = histories(data_dir, until)
     buyers = Counter(product for products in bought.values() for product in set(products))
     moves = [(first, second) for products in bought.values() for first, second in pairwise(products) if first != second]

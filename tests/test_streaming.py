@@ -162,7 +162,8 @@ def test_a_backlog_is_read_in_bounded_batches_that_each_save_progress(deploy, co
     assert len(list(job.folder.glob("checkpoint/progress/commits/[0-9]"))) == 4
 
 
-def test_a_running_job_removes_the_commits_it_has_superseded_and_no_others(spark, shop, tmp_path, configure, eager_compaction):
+@pytest.mark.usefixtures("eager_compaction")
+def test_a_running_job_removes_the_commits_it_has_superseded_and_no_others(spark, shop, tmp_path, configure):
     def commits() -> set[Path]:
         return set(tmp_path.glob("job/**/*-since-*"))
 
