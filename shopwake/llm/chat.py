@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shopwake.llm.frames import sized_for_join
 from shopwake.operators.joins import join_null_safe
+from shopwake.operators.timeline import Timeline, sum_before
+from shopwake.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -55,23 +57,15 @@ def format_conversations(
     """Format ``turns (conv_id, turn, role, text)`` as ``conv_id, part, is_whole, formatted, loss_spans``.
 
     Adjacent turns of one role are merged into one message. ``loss_spans`` has the ``start`` (from 0) and ``length``, in
-    code points, of each text of the trained role. A row covers ``turns_per_part`` turn numbers, so that an endless
-    conversation does not have to fit one task: its parts follow one another by ``part``, and are not ``is_whole``.
+    code points, of each text of the trained role. A row holds ``turns_per_part`` turns at most, so that an endless
+    conversation does not have to fit one task: its parts are numbered from 0, and are not ``is_whole``.
 
     A null role or text is empty. Turns without a number come last, and those with equal numbers go by role and text. A
     repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("number"), *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    part = F.call_function("div", number, F.lit(turns_per_part))
-    rows = turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-
-    divided = rows.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("divided"), F.count("*").alias("turns"))
-    divided = divided.where(F.col("divided") & (F.col("turns") > turns_per_part)).select("conv_id", "divided")
-    rows = join_null_safe(rows, sized_for_join(divided), ["conv_id"], "left")
-    is_whole = F.isnull("divided")
-    rows = rows.withColumns({"is_whole": is_whole, "part": F.when(is_whole, 0).otherwise(F.col("part"))})
-
+    rows = _in_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
     parts = rows.groupBy("conv_id", "part", "is_whole").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     parts = parts.withColumn("pieces", _pieces(_messages(F.col("turns")), template))
     formatted = F.array_join("pieces.text", "").alias("formatted")
@@ -98,6 +92,22 @@ def loss_text(formatted: Column | str, loss_spans: Column | str, template: ChatT
     return F.array_join(F.transform(masked, template.unescape), "")
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``is_whole``. The turns of the conversations that are too long are ranked across many tasks."""
+    too_long = sized_for_join(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    whole, divided = (join_null_safe(rows, too_long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    whole = whole.withColumns({"part": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+    if too_long.isEmpty():
+        return whole
+
+    # The first numbering only parts equal rows, so that the sort can spread them.
+    in_order = divided.withColumn("place", F.monotonically_increasing_id()).orderBy("conv_id", "turn", "place")
+    placed = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
+    ranked = Timeline.fit(placed, ["conv_id"], ["place"]).scan(placed, rank=sum_before(F.lit(1)))
+    part = F.floor(F.zeroifnull("rank") / turns_per_part).alias("part")
+    return whole.unionByName(ranked.select("conv_id", "turn", part, F.lit(False).alias("is_whole")))
+
+
 def _messages(turns: Column) -> Column:
     """Fold sorted turns into messages, each with a ``role`` and the ``texts`` of its adjacent turns."""
 

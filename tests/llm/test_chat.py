@@ -52,12 +52,13 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
     assert tuples(chat_round_trip(frame(spark, TURNS, rows)).drop("formatted_chars")) == digests(rows)
 
 
-def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
+def test_endless_conversations_are_formatted_in_bounded_parts_even_if_all_turns_tie(spark, as_if_large):
     rows = [(1, turn, ("user", "assistant")[turn % 3 > 0], f"t{turn}") for turn in range(2500)]
     rows += [(2, 0, "user", "far"), (2, 10**12, "assistant", "apart")]
+    rows += [(None, None, "assistant", f"t{number % 3}") for number in range(1025)]
     turns = frame(spark, TURNS, rows)
     parts = tuples(format_conversations(turns), "conv_id", "part", "is_whole")
-    assert parts == [(1, 0, False), (1, 1, False), (1, 2, False), (2, 0, True)]
+    assert parts == [(None, 0, False), (None, 1, False), (1, 0, False), (1, 1, False), (1, 2, False), (2, 0, True)]
     assert tuples(chat_round_trip(turns).drop("formatted_chars")) == digests(rows)
 
 
