@@ -1,11 +1,20 @@
-"""Joining small verdicts back to wide rows."""
+"""Helpers for frames of wide rows: handing them to Python, and joining small verdicts back to them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwake.operators.joins import fits_broadcast
+from shopwake.session import set_unless_chosen
 from shopwake.workspace import materialize
 
+# A batch is held several times over, in the JVM and in Python, and all of that lies outside the executor's heap.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def use_small_batches(rows: DataFrame) -> None:
+    """Bound the batches in which the session of ``rows`` passes data to Python, unless its user has done so."""
+    set_unless_chosen(rows.sparkSession, _BATCH_SETTINGS)
+
 
 def sized_for_join(narrow: DataFrame) -> DataFrame:
     """Rows of a few fixed-width columns, counted and marked for broadcast if there are few enough.

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwake.llm.frames import use_small_batches
 from shopwake.llm.html_tree import Node, parse_page
 
 # Elements that may hold a whole article, as opposed to one paragraph, list or table of it.
@@ -29,6 +30,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         pages = (page.as_py() or b"" for page in markup.cast(pa.binary()))
         return pa.array([main_text(page.decode(errors="replace")) for page in pages], pa.string())
 
+    use_small_batches(pages)
     return pages.withColumn("text", F.arrow_udf(texts, "string")("html")).drop("html")
 
 

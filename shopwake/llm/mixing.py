@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopwake.llm.arrays import as_lists, expand
-from shopwake.llm.frames import sized_for_join
+from shopwake.llm.frames import sized_for_join, use_small_batches
 from shopwake.llm.mix_plan import capped_targets, permute, scramble, split_quotas
 from shopwake.llm.words import NON_SPACE, chunks, split_words, word_count
 from shopwake.operators.joins import join_null_safe
@@ -34,7 +34,9 @@ MAX_PLAN_CELLS = 16_000_000
 
 # Documents are laid out in buckets, which have this many rows unless that makes too many of them.
 _BUCKET_ROWS, _MAX_BUCKETS = 64, 500_000
-_PIECES = "array<struct<shard: int, position: bigint, block_offset: int, epoch: int, first_word: bigint, n_words: int>>"
+_PLACE = ("number", "start", "size")
+_PIECE = "struct<shard: int, position: bigint, block_offset: int, epoch: int, first_word: bigint, n_words: int>"
+_PIECES = f"array<{_PIECE}>"
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,9 @@ def mix_usage(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """
     measured = materialize(_measure(documents.select("doc_id", "source", "text")).drop("text"))
     taken = F.aggregate("pieces.n_words", F.lit(0).cast("long"), lambda total, words: total + words)
-    placed = _place(measured, measured, recipe)
+    placed, plan = _place(measured, measured, recipe)
+    pieces = F.arrow_udf(lambda *columns: plan.pieces(*(column.to_numpy() for column in columns)), _PIECES)
+    placed = placed.withColumn("pieces", pieces(*_PLACE))
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "pieces")
 
 
@@ -78,10 +82,10 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     treated as by ``mix_usage``.
     """
     measured = _measure(documents.select("doc_id", "source", "text"))
-    placed = _place(measured, materialize(measured.drop("text")), recipe)
-    placed = placed.select("doc_id", "source", "text", "pieces")
-    schema = StructType([*placed.schema["pieces"].dataType.elementType, *placed.drop("pieces").schema])
-    pieces = placed.mapInArrow(_cut_texts, schema)
+    placed, plan = _place(measured, materialize(measured.drop("text")), recipe)
+    placed = placed.select("doc_id", "source", "text", *_PLACE)
+    schema = StructType([*StructType.fromDDL(_PIECE), *placed.drop(*_PLACE).schema])
+    pieces = placed.mapInArrow(lambda batches: _cut_texts(batches, plan), schema)
     return pieces.repartition("shard").sortWithinPartitions("shard", "position", "block_offset")
 
 
@@ -138,11 +142,12 @@ class _Plan:
 
 
 def _measure(documents: DataFrame) -> DataFrame:
+    use_small_batches(documents)
     return documents.withColumns({"size": word_count("text"), "key": F.xxhash64("doc_id", "source", "text")})
 
 
-def _place(rows: DataFrame, measured: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``pieces`` to ``rows``. ``measured`` is a stored copy without the texts."""
+def _place(rows: DataFrame, measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, _Plan]:
+    """The ``rows`` with their places and their sources' figures, and the plan. ``measured`` is a copy without texts."""
     spark = rows.sparkSession
     totals = measured.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
     totals = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
@@ -163,12 +168,7 @@ def _place(rows: DataFrame, measured: DataFrame, recipe: Recipe) -> DataFrame:
             "buckets": pa.array([math.ceil(total.rows / bucket_rows) for total in totals], pa.int64()),
         }
     )
-    laid_out = _lay_out(rows, measured, F.broadcast(spark.createDataFrame(sources)), bucket_rows, recipe.seed)
-
-    def pieces(numbers: pa.Array, starts: pa.Array, words: pa.Array) -> pa.Array:
-        return plan.pieces(numbers.to_numpy(), starts.to_numpy(), words.to_numpy())
-
-    return laid_out.withColumn("pieces", F.arrow_udf(pieces, _PIECES)("number", "start", "size"))
+    return _lay_out(rows, measured, F.broadcast(spark.createDataFrame(sources)), bucket_rows, recipe.seed), plan
 
 
 def _weights(sources: list[str | None], recipe: Recipe) -> np.ndarray:
@@ -213,12 +213,13 @@ def _tell_apart(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     return rows.join(crowded, "key", "left_anti").unionByName(copies)
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(batches: Iterator[pa.RecordBatch], plan: _Plan) -> Iterator[pa.RecordBatch]:
     """A row for each piece. Its text runs up to the next word, or from and to the ends of the document."""
     for batch in batches:
         for documents in (batch[part] for part in chunks(batch["text"])):
-            words, pieces = split_words(documents["text"], NON_SPACE), documents["pieces"].flatten()
-            document, _ = expand(documents["pieces"].value_lengths().to_numpy())
+            drawn = plan.pieces(*(documents[name].to_numpy() for name in _PLACE))
+            words, pieces = split_words(documents["text"], NON_SPACE), drawn.flatten()
+            document, _ = expand(drawn.value_lengths().to_numpy())
             first = words.bounds[document] + pieces.field("first_word").to_numpy()
             after = first + pieces.field("n_words").to_numpy()
             starts = np.where(first == words.bounds[document], words.origins[document], words.starts[first])

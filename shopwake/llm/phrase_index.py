@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shopwake.llm.arrays import as_lists, bounded_slices, expand, flat_lists, offsets_of
+from shopwake.llm.frames import use_small_batches
 from shopwake.llm.words import ALPHANUMERIC, chunks, split_words
 from shopwake.operators.joins import look_up
 from shopwake.workspace import materialize
@@ -63,6 +64,7 @@ class PhraseIndex:
         """
         schema = StructType().add("segment", "long").add("term", "string").add("count", "long")
         schema.add("gaps", ArrayType(IntegerType())).add("doc_ids", ArrayType(documents.schema["doc_id"].dataType))
+        use_small_batches(documents)
         texts = documents.select("doc_id", "text")
         postings = texts.mapInArrow(lambda batches: _segments(batches, segment_bytes), schema)
         if path is None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopwake.llm.frames import unused_name
+from shopwake.llm.frames import unused_name, use_small_batches
 from shopwake.llm.pii_detection import GIVEN_NAMES, Detector, Mention, replace_spans
 from shopwake.llm.surrogates import Surrogates, shape_of
 from shopwake.operators.changelog import union_all
@@ -40,6 +40,7 @@ def replace_personal_data(
     Texts are read in full. One without mentions, such as a null or empty one, stays as it is and has an empty list.
     Repeated rows are rewritten alike. Other columns pass through, but one called ``surrogates`` is replaced.
     """
+    use_small_batches(documents)
     detector, surrogates = Detector(given_names), Surrogates(key, given_names)
     texts = documents.select("text", F.xxhash64("text").alias("text_hash"))
     find = partial(_entities, detector=detector, surrogates=surrogates)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwake.llm.arrays import bounded_slices, expand, flat_lists, offsets_of
+from shopwake.llm.frames import use_small_batches
 from shopwake.llm.groups import Forest, with_component_ids
 from shopwake.llm.words import NON_SPACE, SPACE, chunks, split_words
 from shopwake.operators.changelog import union_all
@@ -41,6 +42,7 @@ def near_duplicate_groups(
     """
     if max_bucket < 2**max_distance:
         raise ValueError("max_bucket must be at least 2 ** max_distance, as no mask can divide a smaller cube.")
+    use_small_batches(documents)
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("node")))
     classes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     buckets = _shared_buckets(classes.select("node"), max_distance, max_bucket)

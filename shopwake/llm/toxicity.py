@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopwake.llm.arrays import as_lists, flat_lists
 from shopwake.llm.convnet import ConvNet, Texts, Training
-from shopwake.llm.frames import sized_for_join
+from shopwake.llm.frames import sized_for_join, use_small_batches
 from shopwake.llm.words import ALPHANUMERIC, chunks, split_words
 from shopwake.operators.joins import join_null_safe
 from shopwake.workspace import materialize
@@ -57,6 +57,7 @@ class ToxicityModel:
         Null labels are ignored, and a document with labels that disagree counts as toxic. Without a toxic example,
         every score is below one half.
         """
+        use_small_batches(documents)
         labelled = documents.select("doc_id", "text").join(sized_for_join(_verdicts(labels)), "doc_id")
         labelled = labelled.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
         sizes = materialize(labelled.select("draw", "toxic", F.coalesce(F.length("text"), F.lit(0)).alias("size")))
@@ -95,6 +96,7 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, model: ToxicityModel
     the text alone; null and empty texts share one score. A null language is a language of its own. Repeated rows and
     rows without an id are scored like any other. Other columns are ignored.
     """
+    use_small_batches(documents)
     model = model or ToxicityModel.fit(documents, labels)
     scores = materialize(documents.select("doc_id", "lang", model.score("text").alias("score")))
     judged = _with_thresholds(scores, language_thresholds(scores, labels))
@@ -103,6 +105,7 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, model: ToxicityModel
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
     """The rows of ``documents``, with all their columns, that ``judge_toxicity`` does not reject."""
+    use_small_batches(documents)
     model = model or ToxicityModel.fit(documents, labels)
     labelled = documents.join(sized_for_join(_verdicts(labels)), "doc_id", "left_semi")
     thresholds = language_thresholds(labelled.select("doc_id", "lang", model.score("text").alias("score")), labels)

@@ -3,9 +3,9 @@
 import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from typing import BinaryIO
+from typing import BinaryIO, TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopwake.files import Location, escape_glob
-from shopwake.llm.frames import sized_for_join
+from shopwake.llm.frames import sized_for_join, use_small_batches
 from shopwake.llm.warc_format import EMPTY_SKIPPABLE_FRAME, Record, format_archive, format_record, parse_archive
-from shopwake.llm.words import chunks
 from shopwake.operators.joins import look_up
 from shopwake.workspace import materialize
 
@@ -28,6 +27,8 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 8 * 1024 * 1024
 
+_Item = TypeVar("_Item")
+
 _RECORD_SCHEMA = pa.schema(
     {
         "archive": pa.string(),
@@ -50,11 +51,12 @@ def write_archives(
     """Write a record for each row of ``pages (page_id, url, html)`` to archives in the new folder ``path``.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, those with the least id are responses and the others
-    revisit them. An archive holds ``archive_bytes`` of payload at most, or one larger page.
+    revisit them. An archive holds ``archive_bytes`` of records at most, or one larger record.
 
     Null markup is an empty payload, and a null URL becomes ``about:blank``. A page without an id revisits one that has
     an id if it can. A repeated row is written as often as it came. Other columns are ignored.
     """
+    use_small_batches(pages)
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumns({"size": F.length("payload"), "digest": F.unhex(F.sha2("payload", 256))})
     originals = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
@@ -65,10 +67,9 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["payload"], archive_bytes):
-                records = [_page_record(date, **page) for page in batch[part].to_pylist()]
-                yield pa.record_batch({"archive": pa.array([format_archive(records)], pa.binary())})
+        records = (_page_record(date, **page) for batch in batches for page in batch.to_pylist())
+        for archived in _in_groups(records, len, archive_bytes):
+            yield pa.record_batch({"archive": pa.array([format_archive(archived)], pa.binary())})
 
     # Spark's text writer copies bytes as they are, to any file system, and commits only one attempt of each task. It
     # insists on ending every row with a separator, so it is given one that Zstandard readers skip.
@@ -169,12 +170,18 @@ def _open(name: str) -> BinaryIO:
 
 
 def _record_batches(archive: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for record in records:
-        rows.append({"archive": archive, **vars(record)})
-        size += record.length + len(record.payload or b"")
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
-            rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
+    for group in _in_groups(records, lambda record: record.length + len(record.payload or b""), _BATCH_BYTES):
+        yield pa.RecordBatch.from_pylist([{"archive": archive, **vars(record)} for record in group], _RECORD_SCHEMA)
+
+
+def _in_groups(items: Iterable[_Item], size_of: Callable[[_Item], int], limit: int) -> Iterator[list[_Item]]:
+    """Consecutive items whose sizes add up to ``limit`` at most. A larger one stands alone."""
+    group, size = [], 0
+    for item in items:
+        if group and size + size_of(item) > limit:
+            yield group
+            group, size = [], 0
+        group.append(item)
+        size += size_of(item)
+    if group:
+        yield group

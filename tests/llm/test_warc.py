@@ -1,6 +1,7 @@
 """The damaged archives here are corrupted on purpose."""
 
 import io
+import math
 import struct
 
 import pytest
@@ -42,7 +43,8 @@ def test_archives_are_plain_zstandard_under_the_leading_dictionary(spark, tmp_pa
         assert magic == 0x184D2A5D
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + size]))
         content += zstandard.ZstdDecompressor(dictionary).stream_reader(data, read_across_frames=True).read()
-    assert len(files) == 2 and content.count(b"WARC/1.1\r\n") == len(PAGES)
+    assert len(files) == math.ceil(len(content) / 300_000) > 1
+    assert content.count(b"WARC/1.1\r\n") == len(PAGES)
 
     whole, streamed = (read_archives(spark, str(tmp_path / "out dir"), size) for size in (10**9, 0))
     assert tuples(whole, "payload") == sorted((page[2].encode(),) for page in PAGES)
