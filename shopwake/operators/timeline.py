@@ -93,8 +93,8 @@ class Timeline:
     cuts: tuple[tuple[int, ...], ...] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Choose the cuts from ``rows``, which are counted and sampled.
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = _MIN_SLICE_ROWS) -> Self:
+        """Choose the cuts from ``rows``, which are counted and sampled. Keys with under ``min_rows`` stay whole.
 
         They need not be the rows that are scanned later. Any frame with a like distribution will do, so a raw log
         can stand in for a costly table derived from it.
@@ -103,7 +103,7 @@ class Timeline:
         spark = rows.sparkSession
         slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
         row_count = rows.count()
-        slice_rows = max(row_count // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
+        slice_rows = max(row_count // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_rows))))
         if row_count <= slice_rows:
             return uncut
 
