@@ -17,6 +17,8 @@ ACTIONS = ("remove", "allow", "block")
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _IP_ADDRESS = r"^(\[.*\]|[0-9.]+)$"
+# Crawls nearly always have a hot host, so any with more than its share of a partition is sliced.
+_MIN_SLICE_ROWS = 100
 _ENTRY = ["list_name", "pattern"]
 _CAPTURE = ["url", "fetched_at"]
 
@@ -85,7 +87,8 @@ def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     interval = F.struct("action", "valid_from", "valid_to").alias("interval")
     starts = intervals.select(*_ENTRY, F.col("valid_from").alias("at"), F.lit(0).alias("is_probe"), interval)
     merged = union_all([starts, probes.select("*", F.col("fetched_at").alias("at"), F.lit(1).alias("is_probe"))])
-    scanned = Timeline.fit(merged, _ENTRY, ["at", "is_probe"]).scan(merged, latest=previous("interval"))
+    timeline = Timeline.fit(merged, _ENTRY, ["at", "is_probe"], _MIN_SLICE_ROWS)
+    scanned = timeline.scan(merged, latest=previous("interval"))
     holds = F.col("latest").isNotNull() & _before(F.col("at"), F.col("latest.valid_to"))
     return scanned.where((F.col("is_probe") == 1) & holds).select(*_CAPTURE, *_ENTRY, "latest.*")
 
