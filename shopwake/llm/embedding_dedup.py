@@ -4,8 +4,9 @@ The index follows Tellez, Chavez and Navarro, "Succinct Nearest Neighbor Search"
 nearest pivots in order and enters the inverted list of each. Two members of a list are candidates if they share enough
 pivots, and link if their exact cosine is high enough. Each pair is judged only in the list of its least shared pivot.
 
-Lists are cut into blocks, and a task compares one block with one other, so no list has to fit a task. Equal vectors are
-merged beforehand, and the members of a pivot's core (see ``Pivots``) are counted rather than compared.
+When the lists grow long, each is divided by a second pivot, which candidates have to share anyway. Lists are also cut
+into blocks, and a task compares one block with one other, so none has to fit a task. Neither step changes the result.
+Equal vectors are merged beforehand, and the members of a pivot's core (see ``Pivots``) are counted, not compared.
 """
 
 import math
@@ -20,12 +21,17 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from shopwake.llm.arrays import as_lists, flat_lists
 from shopwake.llm.frames import sized_for_join
 from shopwake.llm.groups import Forest, with_component_ids
-from shopwake.llm.pivots import Pivots, rescaled
+from shopwake.llm.pivots import Pivots, rescaled, row_blocks
 from shopwake.operators.joins import look_up
+from shopwake.session import shuffle_partitions
 from shopwake.workspace import materialize
 
 # The sample has so many numbers at most, and so have the pivots, which go to every task.
 _MAX_SAMPLE_VALUES = 16_000_000
+# A block has about so many numbers at most.
+_MAX_BLOCK_VALUES = 1_000_000
+_MIN_BLOCK_SIZE = 128
+_LIST = ["dimensions", "pivot", "second"]
 _FINDINGS = "node bigint, n_links bigint, root bigint"
 
 
@@ -35,13 +41,15 @@ def near_duplicate_vectors(
     prefix_length: int = 12,
     min_shared: int = 2,
     max_pivots: int = 32_768,
-    block_size: int = 1024,
+    long_list: int = 20_000,
+    block_size: int | None = None,
 ) -> DataFrame:
     """For each row of ``embeddings (vec_id, embedding)``: ``vec_id``, ``n_links`` and ``component_id``.
 
     No pair below ``min_cosine``, in double precision, is linked. A pair above it is missed only if fewer than
     ``min_shared`` of its ``prefix_length`` nearest pivots agree. The pivots come from a sample of ``max_pivots``
-    vectors at most; every row is indexed. ``component_id`` is the least ``vec_id`` within reach.
+    vectors at most; every row is indexed. ``component_id`` is the least ``vec_id`` within reach. Lists are divided
+    if they average ``long_list`` entries, and by default a pair of blocks is about as large as a shuffle partition.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors link only
     with those of their own dimension. Every row counts as a vector, so a repeated row links with its copies. A null
@@ -59,7 +67,11 @@ def near_duplicate_vectors(
     if pivots := _fit_pivots(classes, min_cosine, prefix_length, max_pivots):
         described = materialize(_describe(classes.select("node", "weight", "embedding"), pivots, prefix_length))
         enough = min(min_shared, prefix_length, len(pivots.points))
-        compared = _tiles(described, block_size).groupBy("dimensions", "pivot", "low", "high")
+        entries = described.count() * prefix_length
+        by_pairs = enough > 1 and entries > long_list * len(pivots.points)
+        even_share = max(entries // (2 * shuffle_partitions(embeddings.sparkSession)), _MIN_BLOCK_SIZE)
+        block_size = block_size or min(even_share, math.ceil(_MAX_BLOCK_VALUES / pivots.points.shape[1]))
+        compared = _tiles(described, by_pairs, block_size).groupBy(*_LIST, "low", "high")
         compared = compared.applyInArrow(lambda tile: _compare(tile, min_cosine, enough), _FINDINGS)
         findings = materialize(compared.unionByName(_within_cores(described)))
 
@@ -114,25 +126,27 @@ def _describe(vectors: DataFrame, pivots: Pivots, prefix_length: int) -> DataFra
     return vectors.mapInArrow(describe, schema)
 
 
-def _tiles(described: DataFrame, block_size: int) -> DataFrame:
+def _tiles(described: DataFrame, by_pairs: bool, block_size: int) -> DataFrame:
     """The entries of the inverted lists, once for each pair of blocks ``(low, high)`` that their ``block`` is in.
 
-    A list's loose vectors fill its first blocks and those in cores the rest, which need not meet one another.
+    A list belongs to a ``pivot`` and a greater ``second`` one, or, if it is not divided, the same again. Its loose
+    vectors fill its first blocks and those in cores the rest, which need not meet one another.
     """
+    seconds = F.filter("pivots", lambda other: other > F.col("pivot")) if by_pairs else F.array("pivot")
     entries = described.withColumn("dimensions", F.size("embedding")).withColumn("pivot", F.explode("pivots"))
-    lists = entries.groupBy("dimensions", "pivot").agg(
+    entries = entries.withColumn("second", F.explode(seconds))
+    lists = entries.groupBy(_LIST).agg(
         F.count("*").alias("members"),
         F.ceil(F.count_if(~F.col("in_core")) / block_size).alias("loose_blocks"),
         F.ceil(F.count_if("in_core") / block_size).alias("core_blocks"),
     )
     loose, core, in_core = F.col("loose_blocks"), F.col("core_blocks"), F.col("in_core")
-    entries = entries.join(sized_for_join(lists.where((F.col("members") > 1) & (loose > 0))), ["dimensions", "pivot"])
-    draw = F.xxhash64("node", "pivot")
+    entries = entries.join(sized_for_join(lists.where((F.col("members") > 1) & (loose > 0))), _LIST)
+    draw = F.xxhash64("node", *_LIST)
     entries = entries.withColumn("block", F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose)))
     partners = F.sequence(F.lit(0).cast("long"), F.when(in_core, loose).otherwise(loose + core) - 1)
-    paired = entries.withColumn("partner", F.explode(partners))
-    return paired.select(
-        *("dimensions", "pivot", "block", "node", "weight", "embedding", "pivots"),
+    return entries.withColumn("partner", F.explode(partners)).select(
+        *(*_LIST, "block", "node", "weight", "embedding", "pivots"),
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
     )
@@ -140,35 +154,34 @@ def _tiles(described: DataFrame, block_size: int) -> DataFrame:
 
 def _compare(tile: pa.Table, min_cosine: float, min_shared: int) -> pa.Table:
     """For the vectors that have links within one pair of blocks: how many, and a spanning forest of them."""
-    pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
+    pivot, second, low, high = (tile[name][0].as_py() for name in ("pivot", "second", "low", "high"))
     block, nodes, weights = (tile[name].to_numpy() for name in ("block", "node", "weight"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    prefixes = _matrix(tile["pivots"])
-    candidates = _candidates(prefixes, left, right, pivot, min_shared)
-    if low == high:
-        candidates = np.triu(candidates, 1)
-
-    vectors = rescaled(_matrix(tile["embedding"]))
-    norms = np.linalg.norm(vectors, axis=1)
-    rows, columns = np.nonzero(candidates)
-    cosines = (vectors[left] @ vectors[right].T)[rows, columns] / (norms[left[rows]] * norms[right[columns]])
-    ones, others = left[rows[cosines >= min_cosine]], right[columns[cosines >= min_cosine]]
-
-    forest = Forest(len(tile))
-    forest.link(ones, others)
-    n_links = np.bincount(ones, weights[others], len(tile)) + np.bincount(others, weights[ones], len(tile))
-    findings = pa.table({"node": nodes, "n_links": n_links.astype(np.int64), "root": nodes[forest.roots]})
-    return findings.filter(n_links > 0)
-
-
-def _candidates(prefixes: np.ndarray, left: np.ndarray, right: np.ndarray, pivot: int, min_shared: int) -> np.ndarray:
-    """Which pairs of ``left`` and ``right`` share ``min_shared`` pivots or more, and none less than ``pivot``."""
+    prefixes, vectors = _matrix(tile["pivots"]), rescaled(_matrix(tile["embedding"]))
+    norms, is_earlier = np.linalg.norm(vectors, axis=1), (prefixes < second) & (prefixes != pivot)
+
+    forest, n_links = Forest(len(tile)), np.zeros(len(tile), np.int64)
+    lefts, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    for left in (lefts[rows] for rows in row_blocks(len(lefts), max(len(right), prefixes.max() + 1))):
+        rows, columns = np.nonzero(_candidates(prefixes, is_earlier, left, right, min_shared))
+        ones, others = left[rows], right[columns]
+        cosines = (vectors[left] @ vectors[right].T)[rows, columns] / (norms[ones] * norms[others])
+        linked = (cosines >= min_cosine) & ((ones < others) | (low != high))
+        forest.link(ones[linked], others[linked])
+        np.add.at(n_links, ones[linked], weights[others[linked]])
+        np.add.at(n_links, others[linked], weights[ones[linked]])
+    return pa.table({"node": nodes, "n_links": n_links, "root": nodes[forest.roots]}).filter(n_links > 0)
+
+
+def _candidates(
+    prefixes: np.ndarray, is_earlier: np.ndarray, left: np.ndarray, right: np.ndarray, min_shared: int
+) -> np.ndarray:
+    """Which pairs of ``left`` and ``right`` share ``min_shared`` pivots or more, and none that has an earlier list."""
     present, numbers = np.unique(prefixes, return_inverse=True)
     numbers, length = numbers.reshape(prefixes.shape), prefixes.shape[1]
-    # A lesser pivot counts for more than all others together, so one sum answers both questions.
-    holders = np.zeros((len(present), len(right)), np.min_scalar_type(length * (length + 1)))
-    holders[numbers[right], np.arange(len(right))[:, None]] = np.where(prefixes[right] < pivot, length + 1, 1)
-    shared = sum(holders[column] for column in numbers[left].T)
+    # An earlier pivot counts for more than all others together, so one sum answers both questions.
+    holders = np.zeros((len(present), len(left)), np.min_scalar_type(length * (length + 1)))
+    holders[numbers[left], np.arange(len(left))[:, None]] = np.where(is_earlier[left], length + 1, 1)
+    shared = sum(holders[column] for column in numbers[right].T).T
     return (shared >= min_shared) & (shared <= length)
 
 

@@ -28,14 +28,14 @@ class Pivots:
         """Move each sampled vector to the centre of those that it links with, and thin them out, the densest first."""
         sample = unit(sample).astype(np.float32)
         centres, density = sample.copy(), np.ones(len(sample), np.int64)
-        for rows in _row_blocks(len(sample), len(sample)):
+        for rows in row_blocks(len(sample), len(sample)):
             near = sample[rows] @ sample.T >= min_cosine - _MARGIN
             centres[rows], density[rows] = unit(near.astype(np.float32) @ sample), near.sum(axis=1)
 
         centres = centres[np.argsort(-density, kind="stable")]
         too_close = math.cos(min(2 * math.acos(min_cosine), math.pi)) - _MARGIN
         chosen = np.ones(len(centres), bool)
-        for rows in _row_blocks(len(centres), len(centres)):
+        for rows in row_blocks(len(centres), len(centres)):
             for row, near in enumerate(centres[rows] @ centres.T >= too_close, rows.start):
                 if chosen[row]:
                     chosen[row + 1 :] &= ~near[row + 1 :]
@@ -49,7 +49,7 @@ class Pivots:
         length = min(length, len(self.points))
         nearest, in_core = np.tile(np.arange(length, dtype=np.int32), (len(vectors), 1)), np.zeros(len(vectors), bool)
         if vectors.shape[1] == self.points.shape[1]:
-            for rows in _row_blocks(len(vectors), len(self.points)):
+            for rows in row_blocks(len(vectors), len(self.points)):
                 cosines = unit(vectors[rows]).astype(np.float32) @ self.points.T
                 best = np.argpartition(cosines, -length, axis=1)[:, -length:]
                 best_cosines = np.take_along_axis(cosines, best, axis=1)
@@ -69,6 +69,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _row_blocks(rows: int, columns: int) -> list[slice]:
+def row_blocks(rows: int, columns: int) -> list[slice]:
+    """The rows of a matrix in blocks that are small enough to compute at once."""
     step = max(1, _CELLS_AT_ONCE // columns)
     return [slice(first, first + step) for first in range(0, rows, step)]

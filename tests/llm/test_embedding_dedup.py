@@ -47,6 +47,14 @@ def test_a_crowd_with_core_fringe_and_copies_is_counted_exactly_in_small_blocks(
     assert run(spark, vectors, min_shared=1, block_size=16) == brute_force(vectors)
 
 
+def test_dividing_the_lists_changes_nothing_even_where_links_are_missed(spark):
+    origins = unit(np.random.default_rng(7).normal(size=(150, 64)))
+    vectors = np.concatenate([origins, at_cosine(origins, 0.91, 8)])
+    whole = run(spark, vectors, prefix_length=4)
+    assert 0 < sum(row[1] for row in whole) < len(vectors)
+    assert run(spark, vectors, prefix_length=4, long_list=0, block_size=2) == whole
+
+
 def test_a_crowd_gets_one_pivot_whose_core_holds_it():
     others = unit(np.random.default_rng(5).normal(size=(200, 64)))
     crowd = at_cosine(np.tile(others[0], (100, 1)), 0.985, 6)
