@@ -1,5 +1,7 @@
 """Graph algorithms as joins and aggregations. No step gathers a node's neighbours, so hubs are harmless."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,19 @@ from shopwake.operators.joins import fits_broadcast, look_up
 from shopwake.workspace import cut_lineage, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = cut_lineage) -> DataFrame:
     """For undirected edges ``(a, b)``: each ``node`` with the least node of its component, its ``root``.
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), which shorten chains geometrically and never add to the edge count.
+    ``store`` saves the edges after each step.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
-    links = cut_lineage(links.distinct())
+    links = store(links.distinct())
     while not _only_stars(links):
-        links = cut_lineage(_small_star(cut_lineage(_large_star(links))))
+        links = store(_small_star(store(_large_star(links))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
