@@ -1,30 +1,33 @@
 """The customer dimension with its past versions, kept up to date as changes arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopwake.operators.changelog import having
+from shopwake.operators.changelog import having, newest_per_key, union_all
+from shopwake.operators.joins import look_up
 from shopwake.plans.replicas import TRACKED_CUSTOMER_COLUMNS, version_history
-from shopwake.schema import CUSTOMERS
+from shopwake.schema import CUSTOMERS, DELETE
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.streaming.job import UpsertJob
 
 _ATTRIBUTES = CUSTOMERS.only(TRACKED_CUSTOMER_COLUMNS).ddl
+_VERSION = f"version_no int, {_ATTRIBUTES}, valid_from timestamp, valid_to timestamp"
 _CHANGES = f"id bigint, seq bigint, arrived_at timestamp, op string, {_ATTRIBUTES}"
+_HEADS = f"id bigint, batch_id bigint, last_seq bigint, {_VERSION}"
 
 
 class CustomerHistory(UpsertJob[Folder]):
     """One row per version of a customer, with its period of validity.
 
-    A batch rebuilds the versions of just the customers that it concerns, so changes may be read in any order, and
-    writes those that differ from before. A further change can split a version but never joins two, so no version
-    number ever has to be removed.
+    A batch goes on from the *head* of each customer: their last version and the last seq read. Only a change that
+    comes out of order has its customer's versions rebuilt from all their changes. A further change can split a version
+    but never joins two, so no version number ever has to be removed.
     """
 
     name = "customer-history"
-    schema = (
-        f"customer_id bigint, version_no int, {_ATTRIBUTES}, valid_from timestamp, valid_to timestamp, "
-        "is_current boolean"
-    )
+    schema = f"customer_id bigint, {_VERSION}, is_current boolean"
     keys = ("customer_id", "version_no")
 
     def stream(self, source: Folder) -> DataFrame:
@@ -32,13 +35,30 @@ class CustomerHistory(UpsertJob[Folder]):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.state("changes", _CHANGES, "id").add(batch, batch_id)
-        before, after = changes.before_and_after()
-        versions = version_history(after, TRACKED_CUSTOMER_COLUMNS)
-        if not changes.is_first:
-            versions = versions.subtract(version_history(before, TRACKED_CUSTOMER_COLUMNS))
+        unseen = changes.added.join(changes.stored_with(changes.added.select("id", "seq")), ["id", "seq"], "left_anti")
+        heads = self.state("heads", _HEADS, "id", partial(newest_per_key, keys=["id"], order=["batch_id"]))
+        touched = unseen.groupBy("id").agg(F.min("seq").alias("from_seq"), F.max("seq").alias("to_seq"))
+        touched = self.cached(touched.join(heads.before(batch_id, changes.added), "id", "left"))
+
+        resumed = having(touched, "version_no").where("from_seq > last_seq")
+        overtaken = changes.stored_with(touched.where("from_seq < last_seq").select("id"))
+        versions = version_history(union_all([unseen, overtaken, _restated(resumed)]), TRACKED_CUSTOMER_COLUMNS)
+        versions = look_up(versions, resumed.select("id", (F.col("version_no") - 1).alias("earlier")), ["id"])
+        versions = self.cached(versions.withColumn("version_no", F.col("version_no") + F.zeroifnull("earlier")))
+
+        reached = touched.select("id", F.greatest("last_seq", "to_seq").alias("last_seq"))
+        new_heads = reached.join(newest_per_key(versions, ["id"], ["version_no"]), "id", "left")
+        heads.add(new_heads.withColumn("batch_id", F.lit(batch_id)), batch_id)
         self.publish(versions.withColumnRenamed("id", "customer_id"), batch_id)
 
 
+def _restated(heads: DataFrame) -> DataFrame:
+    """The changes that give just each head's version: one that opens it, and a delete if it has ended."""
+    opening = heads.selectExpr("id", "last_seq - 1 AS seq", "valid_from AS arrived_at", *TRACKED_CUSTOMER_COLUMNS)
+    ending = having(heads, "valid_to").selectExpr("id", "last_seq AS seq", "valid_to AS arrived_at")
+    return union_all([opening, ending.withColumn("op", F.lit(DELETE))])
+
+
 def stream_customer_history(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

@@ -34,12 +34,17 @@ class StateTable(GrowingTable):
     def merge(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows)
 
+    def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The merged state of the keys in ``wanted``, for a batch that needs it to work out what it will add."""
+        earlier = [commit for commit in self.folder.live() if commit.label != _label(batch_id)]
+        return self.merge(matching(self.scan(earlier), wanted.select(self.key))) if earlier else self.scan(earlier)
+
     def add(self, rows: DataFrame, batch_id: int) -> "StateChange":
         """Append the already merged rows of a batch, in place of those that an earlier attempt at it wrote.
 
         A retry must not skip the write: a stream that aggregates saves its own state only when its rows are read.
         """
-        label = f"batch-{batch_id}"
+        label = _label(batch_id)
         live = self.folder.live()
         if live and live[-1].label == label:
             earlier, own = live[:-1], self.write(rows, label, since=live[-1].since)
@@ -94,3 +99,7 @@ class StateChange:
         While the inputs are read in order there are none, and file statistics skip the whole table.
         """
         return self.stored if self.is_first else self.stored.where(F.col("seq") >= changes.agg(F.min(seq)).first()[0])
+
+
+def _label(batch_id: int) -> str:
+    return f"batch-{batch_id}"

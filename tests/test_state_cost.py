@@ -10,6 +10,7 @@ from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS
 from shopwake.sources.folder import FolderStream
 from shopwake.sources.snapshot import ReplayedLogs
 from shopwake.streaming.deployment import DOCUMENT_JOBS
+from tests.comparison import tuples
 from tests.shop import Shop, at, customer, order, product
 
 JOBS = [*(job.name for job in DOCUMENT_JOBS), "enriched-orders-refreshed", "customer-360-net", "customer-history"]
@@ -52,3 +53,14 @@ def test_tenfold_state_does_not_make_a_batch_read_more(spark, tmp_path, name):
     plain = spark.newSession()
     small, large = (cost_of_a_small_batch(plain, tmp_path / f"{name}-{size}", name, size) for size in (SMALL, LARGE))
     assert 0 < large < 1.5 * small and large < LARGE / 5
+
+
+def test_a_hot_customer_history_goes_on_from_its_last_version(spark, shop):
+    changes = [customer(seq, 1, "u", city=f"City {seq}") for seq in range(LARGE + 1)]
+    job, source = stream_jobs()["customer-history"](spark), FolderStream(spark, shop.log(CUSTOMERS, *changes[:-1]).path)
+    job.drain(source)
+    shop.log(CUSTOMERS, changes[-1], changes[7])
+    query = job.start(source, interval=None)
+    query.awaitTermination()
+    assert rows_read(spark, str(query.runId)) < LARGE / 50
+    assert tuples(job.result().where("is_current"), "version_no", "city") == [(LARGE + 1, f"City {LARGE}")]
