@@ -26,12 +26,13 @@ from shopwake.sources.database import Database
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.kafka import MAX_PARTITIONS, KafkaTopics
 from shopwake.sources.routed import RoutedTopics
-from shopwake.sources.snapshot import SnapshotThenLive
+from shopwake.sources.snapshot import ReplayedLogs, SnapshotThenLive
 from shopwake.sources.topics import TopicSource
 from shopwake.streaming.capture import BrokerCapture
 from shopwake.streaming.deployment import DOCUMENT_JOBS, document_jobs, run_together
 from shopwake.streaming.freshness import TARGET_SECONDS, FreshnessMonitor
 from shopwake.streaming.job import DEFAULT_INTERVAL, StreamJob, UpsertJob
+from shopwake.streaming.landing import LandedLogs
 
 # How a parameter of an entry point is read from the command line, by its annotation.
 _PARAMETER_FORMS = {
@@ -63,7 +64,7 @@ def stream(arguments: Namespace) -> None:
     source = _stream_source(spark, arguments)
     if arguments.snapshot:
         source = SnapshotThenLive(spark, arguments.snapshot, source)
-    kinds = [stream_jobs()[name] for name in dict.fromkeys(arguments.jobs)]
+    kinds = [stream_jobs()[name] for name in dict.fromkeys(arguments.jobs + [LandedLogs.name] * arguments.watch)]
     if unfit := [kind.name for kind in kinds if not isinstance(source, _source_type(kind))]:
         raise SystemExit(f"These jobs read more than topics, so they need --data: {', '.join(unfit)}")
     if BrokerCapture in kinds and not arguments.publish:
@@ -106,8 +107,8 @@ def dashboard(arguments: Namespace) -> None:
 def freshness(arguments: Namespace) -> None:
     """Show how long changes took from their commit to a document, for jobs that were started with --watch."""
     spark = build_session(arguments.master)
-    topics = Folder(spark, arguments.data) if arguments.data else _kafka_topics(spark, arguments, streaming=False)
-    report = FreshnessMonitor(spark, arguments.output).report(topics, arguments.target)
+    landed = ReplayedLogs(Folder(spark, f"{arguments.output}/{LandedLogs.name}"))
+    report = FreshnessMonitor(spark, arguments.output).report(landed, arguments.target)
     report.orderBy("hour_start", ascending=False).show(arguments.rows)
 
 
@@ -165,7 +166,7 @@ def _add_stream_arguments(parser: ArgumentParser) -> None:
         metavar="JOB",
         help="any of %(choices)s (default: the three document jobs)",
     )
-    _add_topic_arguments(parser, routed=True)
+    _add_topic_arguments(parser)
     parser.add_argument("--snapshot", metavar="FOLDER", help="start from this output of the snapshot command")
     parser.add_argument("--output", required=True, help="where the tables go")
     parser.add_argument("--checkpoint", required=True, help="where progress and state go")
@@ -181,22 +182,20 @@ def _add_stream_arguments(parser: ArgumentParser) -> None:
     )
     parser.add_argument("--search", metavar="URL", help="also keep an index per keyed output in this search store")
     parser.add_argument("--publish", metavar="SERVERS", help=f"the Kafka cluster to which {BrokerCapture.name} sends")
-    parser.add_argument("--watch", action="store_true", help="note when documents show, for the freshness command")
+    parser.add_argument("--watch", action="store_true", help="keep the receipts and logs that freshness reads")
 
 
 def _add_freshness_arguments(parser: ArgumentParser) -> None:
-    _add_topic_arguments(parser, routed=False)
     parser.add_argument("--output", required=True, help="the output folder of the stream command")
     parser.add_argument("--target", type=float, default=TARGET_SECONDS, help="in seconds (default: %(default)s)")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
 
 
-def _add_topic_arguments(parser: ArgumentParser, routed: bool) -> None:
+def _add_topic_arguments(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="read a data folder")
     source.add_argument("--kafka", metavar="SERVERS", help="read Kafka topics")
-    if routed:
-        source.add_argument("--routed", metavar="FOLDER", help="read the output of the change-capture job")
+    source.add_argument("--routed", metavar="FOLDER", help="read the output of the change-capture job")
     parser.add_argument(
         "--max-partitions",
         type=int,
@@ -230,12 +229,8 @@ def _stream_source(spark: SparkSession, arguments: Namespace) -> TopicSource:
         return RoutedTopics(spark, arguments.routed, **encoding)
     if arguments.data:
         return FolderStream(spark, arguments.data, max_files_per_trigger=arguments.batch_limit, **encoding)
-    return _kafka_topics(spark, arguments, max_messages_per_trigger=arguments.batch_limit, **encoding)
-
-
-def _kafka_topics(spark: SparkSession, arguments: Namespace, **settings) -> KafkaTopics:
-    options = arguments.options.get("kafka", {})
-    return KafkaTopics(spark, arguments.kafka, options=options, max_partitions=arguments.max_partitions, **settings)
+    limits = {"max_messages_per_trigger": arguments.batch_limit, "max_partitions": arguments.max_partitions}
+    return KafkaTopics(spark, arguments.kafka, options=arguments.options.get("kafka", {}), **limits, **encoding)
 
 
 def _source_type(job: type[StreamJob]) -> type[TopicSource]:

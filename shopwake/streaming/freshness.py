@@ -33,11 +33,13 @@ from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, Table
 from shopwake.sinks.commits import Retention
 from shopwake.sinks.tables import AppendLog
 from shopwake.sources.folder import Folder, FolderStream
+from shopwake.sources.snapshot import ReplayedLogs
 from shopwake.sources.topics import TopicSource
 from shopwake.streaming.customer_360 import Customer360
 from shopwake.streaming.deployment import document_jobs, run_together
 from shopwake.streaming.enriched_orders import EnrichedOrders
 from shopwake.streaming.job import MicroBatchJob
+from shopwake.streaming.landing import LandedLogs
 from shopwake.streaming.revenue import Revenue5m
 from shopwake.workspace import materialize, new_folder
 
@@ -136,12 +138,11 @@ def freshness_report(changes: Mapping[Table, DataFrame], receipts: DataFrame, ta
 
 def _demands(changes: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per change and output that it can alter, with the ``release``: the message after which it can show."""
-    stacked = materialize(
-        union_tables(changes).select(
-            *("source_table", "seq", "source_ts_ms", "op", *_DECODED[ORDERS]),
-            F.struct("seq", "arrived_at", "source_table").alias("message"),
-        )
+    stacked = union_tables(changes).select(
+        *("source_table", "seq", "source_ts_ms", "op", *_DECODED[ORDERS]),
+        F.struct("seq", "arrived_at", "source_table").alias("message"),
     )
+    stacked = materialize(stacked.distinct())
     orders = rows_of(stacked, ORDERS)
     customers = rows_of(stacked, CUSTOMERS).withColumn("customer_id", F.col("id"))
     products = rows_of(stacked, PRODUCTS).withColumn("product_id", F.col("id"))
@@ -183,9 +184,13 @@ def _demands(changes: Mapping[Table, DataFrame]) -> DataFrame:
 def stream_output_freshness(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Run the three document jobs under watch, and report whether their outputs showed each change within seconds."""
+    """Run the three document jobs under watch, and report whether their outputs showed each change within seconds.
+
+    The topics are also landed below ``output``, so that a later run decodes only the messages that are new.
+    """
     output = output or new_folder(spark, "documents")
     jobs, monitor = document_jobs(spark, output, checkpoint), FreshnessMonitor(spark, output)
+    landing = LandedLogs(spark, f"{output}/{LandedLogs.name}")
     monitor.watch(jobs)
-    run_together(jobs, FolderStream(spark, data_dir), interval=None)
-    return monitor.report(Folder(spark, data_dir))
+    run_together([*jobs, landing], FolderStream(spark, data_dir), interval=None)
+    return monitor.report(ReplayedLogs(Folder(spark, landing.output)))

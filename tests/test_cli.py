@@ -68,5 +68,5 @@ def test_streams_start_from_a_snapshot(spark, shop, tmp_path):
 def test_watched_streams_have_a_freshness_report(spark, shop, tmp_path, capsys):
     folders = ["--data", shop.topic(ORDERS, order(1, 7)).path, "--output", f"{tmp_path}/output"]
     main(["stream", *folders, "--checkpoint", f"{tmp_path}/saved", "--jobs", "enriched-orders", "--watch", "--drain"])
-    main(["freshness", *folders])
+    main(["freshness", "--output", f"{tmp_path}/output"])
     assert "|enriched-orders|orders|2025-05-0510:00:00|1|1|0|0|0|0|" in capsys.readouterr().out.replace(" ", "")
