@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwake.llm.frames import store
 from shopwake.llm.phrase_index import PhraseIndex, index_terms
-from shopwake.workspace import materialize
 
 _DOCUMENT = ["segment", "ordinal"]
 
@@ -22,12 +22,12 @@ def contamination(
     Null and empty texts have no words, so they match nothing. Repeated documents each get their row, and a repeated
     item counts once. An item with a null id hits words but is not listed. Other columns are ignored.
     """
-    windows = materialize(_windows(benchmark, window_words))
+    windows = store(_windows(benchmark, window_words))
     # A passage that many items share is searched for once.
-    phrases = materialize(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
-    matches = materialize(index.occurrences(phrases, slop))
+    phrases = store(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
+    matches = store(index.occurrences(phrases, slop))
 
-    items = matches.join(materialize(windows.join(phrases, "terms").select("phrase_id", "item_id")), "phrase_id")
+    items = matches.join(store(windows.join(phrases, "terms").select("phrase_id", "item_id")), "phrase_id")
     items = items.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     report = index.documents().join(_words_hit(matches), _DOCUMENT, "left").join(items, _DOCUMENT, "left")
     n_hit = F.coalesce("n_hit", F.lit(0))

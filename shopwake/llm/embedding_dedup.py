@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shopwake.llm.arrays import as_lists, flat_lists
-from shopwake.llm.frames import sized_for_join
+from shopwake.llm.frames import sized_for_join, store
 from shopwake.llm.groups import Forest, with_component_ids
 from shopwake.llm.pivots import Pivots, rescaled, row_blocks
 from shopwake.operators.joins import look_up
@@ -61,7 +61,7 @@ def near_duplicate_vectors(
     rows = embeddings.select("vec_id", "embedding", digest.alias("digest"))
     copies = rows.where(F.col("digest").isNotNull()).groupBy("digest", "embedding")
     copies = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
-    classes = materialize(copies.withColumn("node", F.monotonically_increasing_id()))
+    classes = store(copies.withColumn("node", F.monotonically_increasing_id()))
 
     findings = embeddings.sparkSession.createDataFrame([], _FINDINGS)
     if pivots := _fit_pivots(classes, min_cosine, prefix_length, max_pivots):
@@ -73,7 +73,7 @@ def near_duplicate_vectors(
         block_size = block_size or min(even_share, math.ceil(_MAX_BLOCK_VALUES / pivots.points.shape[1]))
         compared = _tiles(described, by_pairs, block_size).groupBy(*_LIST, "low", "high")
         compared = compared.applyInArrow(lambda tile: _compare(tile, min_cosine, enough), _FINDINGS)
-        findings = materialize(compared.unionByName(_within_cores(described)))
+        findings = store(compared).unionByName(store(_within_cores(described)))
 
     edges = findings.select(F.col("node").alias("a"), F.col("root").alias("b"))
     degrees = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))

@@ -1,14 +1,17 @@
-"""Helpers for frames of wide rows: handing them to Python, and joining small verdicts back to them."""
+"""Handing wide rows to Python, storing the narrow rows that are derived from them, and joining those back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwake.operators.joins import fits_broadcast
-from shopwake.session import set_unless_chosen
+from shopwake.session import PLAN_SETTINGS, set_unless_chosen
 from shopwake.workspace import materialize
 
 # A batch is held several times over, in the JVM and in Python, and all of that lies outside the executor's heap.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+# Without this, adaptive execution leaves the last stage of a cached plan as it is.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_MIN_FILE_ROWS, _MAX_FILE_ROWS = 1000, 1_000_000
 
 
 def use_small_batches(rows: DataFrame) -> None:
@@ -16,14 +19,19 @@ def use_small_batches(rows: DataFrame) -> None:
     set_unless_chosen(rows.sparkSession, _BATCH_SETTINGS)
 
 
+def store(narrow: DataFrame) -> DataFrame:
+    """Materialize narrow rows in as few files as keep the cores busy, however many partitions computed them."""
+    return _store_and_count(narrow)[0]
+
+
 def sized_for_join(narrow: DataFrame) -> DataFrame:
-    """Rows of a few fixed-width columns, counted and marked for broadcast if there are few enough.
+    """Rows of a few fixed-width columns, stored, counted, and marked for broadcast if there are few enough.
 
     That spares the texts on the other side a shuffle. Beyond the bound the join is shuffled, and since the rows then
     come straight from a table, Spark can split its hot partitions.
     """
-    stored = materialize(narrow)
-    return F.broadcast(stored) if fits_broadcast(stored.count()) else stored
+    stored, count = _store_and_count(narrow)
+    return F.broadcast(stored) if fits_broadcast(count) else stored
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -32,3 +40,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def _store_and_count(narrow: DataFrame) -> tuple[DataFrame, int]:
+    spark = narrow.sparkSession
+    set_unless_chosen(spark, PLAN_SETTINGS | _CACHE_SETTINGS)
+    narrow.persist()
+    try:
+        count = narrow.count()
+        one_per_core = min(spark.sparkContext.defaultParallelism, count // _MIN_FILE_ROWS)
+        return materialize(narrow.coalesce(max(one_per_core, count // _MAX_FILE_ROWS + 1))), count
+    finally:
+        narrow.unpersist()

@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwake.llm.frames import store
 from shopwake.operators.graph import connected_components
 from shopwake.operators.joins import look_up
-from shopwake.workspace import materialize
 
 
 class Forest:
@@ -34,7 +34,7 @@ class Forest:
 
 def with_component_ids(classes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``classes (node, first_id, ...)`` the least ``first_id`` that ``edges (a, b)`` lead to."""
-    rooted = classes.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = materialize(rooted)
+    roots = connected_components(edges, store)
+    rooted = store(classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return look_up(rooted, least, ["root"]).drop("root")

@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shopwake.llm.arrays import as_lists, bounded_slices, expand, flat_lists, offsets_of
-from shopwake.llm.frames import use_small_batches
+from shopwake.llm.frames import store, use_small_batches
 from shopwake.llm.words import ALPHANUMERIC, chunks, split_words
 from shopwake.operators.joins import look_up
 from shopwake.workspace import materialize
 
-SEGMENT_BYTES = 8 * 1024 * 1024
+SEGMENT_BYTES = 4 * 1024 * 1024
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -97,7 +97,7 @@ class PhraseIndex:
         ``phrase_id`` is a unique integer. A phrase without terms matches nothing.
         """
         words = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        vocabulary = materialize(words.select(F.explode(F.array("term", F.lit(_DIRECTORY))).alias("term")).distinct())
+        vocabulary = store(words.select(F.explode(F.array("term", F.lit(_DIRECTORY))).alias("term")).distinct())
         lists = self.postings.join(vocabulary, "term", "left_semi")
         holders = materialize(lists.select("term", "segment", "count"))
 
@@ -112,7 +112,7 @@ class PhraseIndex:
             F.col("rarest_first.term").alias("terms"),
             F.col("rarest_first.offset").alias("offsets"),
         )
-        probes = holders.join(materialize(plans), "term").select("segment", "phrase_id", "terms", "offsets")
+        probes = holders.join(store(plans), "term").select("segment", "phrase_id", "terms", "offsets")
         by_segment = probes.groupBy("segment").cogroup(lists.select("segment", "term", "gaps").groupBy("segment"))
         schema = ", ".join(f"{name} bigint" for name in _MATCH_COLUMNS)
         return by_segment.applyInArrow(lambda asked, held: _search_segment(asked, held, slop), schema)

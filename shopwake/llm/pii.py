@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopwake.llm.frames import unused_name, use_small_batches
+from shopwake.llm.frames import store, unused_name, use_small_batches
 from shopwake.llm.pii_detection import GIVEN_NAMES, Detector, Mention, replace_spans
 from shopwake.llm.surrogates import Surrogates, shape_of
 from shopwake.operators.changelog import union_all
@@ -103,14 +103,14 @@ def _settle_collisions(named: DataFrame, surrogates: Surrogates) -> DataFrame:
     def claims(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(surrogates.claim, *(column.to_pylist() for column in columns))), pa.binary())
 
-    pending = materialize(named.select("entity", "kind", "shape").distinct())
+    pending = store(named.select("entity", "kind", "shape").distinct())
     taken, winners = [pending.select(F.col("entity").alias("claim"))], []
     for attempt in count():
         claimed = pending.withColumn("attempt", F.lit(attempt))
         claimed = claimed.withColumn("claim", F.arrow_udf(claims, "binary")("entity", "kind", "shape", "attempt"))
         claimed = claimed.join(union_all(taken).withColumn("taken", F.lit(True)), "claim", "left")
         is_first = F.col("entity") == F.min("entity").over(Window.partitionBy("claim"))
-        judged = materialize(claimed.withColumn("won", F.isnull("taken") & is_first))
+        judged = store(claimed.withColumn("won", F.isnull("taken") & is_first))
         winners.append(judged.where(F.col("won") & (F.col("attempt") > 0)).select("entity", "attempt"))
         taken.append(judged.where("won").select("claim"))
         pending = judged.where(~F.col("won")).select("entity", "kind", "shape")

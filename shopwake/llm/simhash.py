@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwake.llm.arrays import bounded_slices, expand, flat_lists, offsets_of
-from shopwake.llm.frames import use_small_batches
+from shopwake.llm.frames import store, use_small_batches
 from shopwake.llm.groups import Forest, with_component_ids
 from shopwake.llm.words import NON_SPACE, SPACE, chunks, split_words
 from shopwake.operators.changelog import union_all
@@ -44,7 +44,7 @@ def near_duplicate_groups(
         raise ValueError("max_bucket must be at least 2 ** max_distance, as no mask can divide a smaller cube.")
     use_small_batches(documents)
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("node")))
-    classes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
+    classes = store(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     buckets = _shared_buckets(classes.select("node"), max_distance, max_bucket)
     edges = buckets.mapInArrow(lambda batches: _spanning_edges(batches, max_distance), "a bigint, b bigint")
     groups = with_component_ids(classes, edges).select("node", "component_id")
@@ -124,7 +124,7 @@ def _shared_buckets(nodes: DataFrame, radius: int, max_bucket: int) -> DataFrame
         # The masks of a level depend on the radius alone, so their number does not grow with the data.
         finer = [(mask, covering_masks(radius, mask)) for (mask,) in crowded.select("mask").distinct().collect()]
         finer = spark.createDataFrame(finer, "mask bigint, masks array<bigint>")
-        entries = materialize(keyed.join(crowded, ["mask", "key"], "left_semi")).join(finer, "mask")
+        entries = store(keyed.join(crowded, ["mask", "key"], "left_semi")).join(finer, "mask")
 
 
 def _spanning_edges(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,8 @@ class ToxicityModel:
         Null labels are ignored, and a document with labels that disagree counts as toxic. Without a toxic example,
         every score is below one half.
         """
+        if max_features >= 2**15:
+            raise ValueError("max_features must be below 32,768, as the sample holds them in 16 bits.")
         use_small_batches(documents)
         labelled = documents.select("doc_id", "text").join(sized_for_join(_verdicts(labels)), "doc_id")
         labelled = labelled.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
@@ -69,7 +71,7 @@ class ToxicityModel:
         so_far = first_draws.withColumn("so_far", F.sum("size").over(Window.orderBy("draw")))
         drawn = sized_for_join(so_far.where(F.col("so_far") <= sample_characters).select("draw"))
         sample = labelled.join(drawn, "draw").where(F.coalesce(F.length("text"), F.lit(0)) <= sample_characters)
-        rows = F.arrow_udf(lambda texts: _embedding_rows(texts, features), "array<int>")("text")
+        rows = F.arrow_udf(lambda texts: _embedding_rows(texts, features), "array<smallint>")("text")
         sample = sample.select("draw", "toxic", rows.alias("rows"))
         sample = sample.groupBy("draw").agg(F.max("toxic").alias("toxic"), F.max("rows").alias("rows"))
         sample = sample.toArrow().sort_by("draw")
@@ -203,4 +205,5 @@ def _encode(texts: pa.Array, features: np.ndarray) -> Texts:
 
 def _embedding_rows(texts: pa.Array, features: np.ndarray) -> pa.Array:
     parts = (_encode(texts[part], features) for part in chunks(texts))
-    return pa.concat_arrays([as_lists(part.rows.ravel(), part.lengths * _FEATURES_PER_WORD) for part in parts])
+    lists = [as_lists(part.rows.ravel(), part.lengths * _FEATURES_PER_WORD) for part in parts]
+    return pa.concat_arrays(lists).cast(pa.list_(pa.int16()))

@@ -7,10 +7,10 @@ it. Scheme, credentials, port, query and fragment play no part.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwake.llm.frames import store
 from shopwake.operators.changelog import union_all
 from shopwake.operators.joins import look_up
 from shopwake.operators.timeline import Timeline, following, previous
-from shopwake.workspace import materialize
 
 # What a dated entry can do. Of several at the same instant, or of equally specific patterns, the later one here wins.
 ACTIONS = ("remove", "allow", "block")
@@ -40,7 +40,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     dated = dated.where(F.col("precedence") > 0).dropna(subset=["pattern", "valid_from"])
     strongest = F.max(F.struct("precedence", F.col("expires_at").isNull(), "expires_at"))
-    changes = materialize(dated.groupBy(*_ENTRY, "valid_from").agg(strongest.alias("entry")))
+    changes = store(dated.groupBy(*_ENTRY, "valid_from").agg(strongest.alias("entry")))
     changes = Timeline.fit(changes, _ENTRY, ["valid_from"]).scan(changes, superseded_at=following("valid_from"))
     intervals = changes.select(
         *_ENTRY,
@@ -60,14 +60,14 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     captures = captures.select("page_id", "url", F.col("fetched_at").cast("timestamp"))
-    intervals = materialize(intervals)
+    intervals = store(intervals)
     depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
     probes = captures.select(*_CAPTURE).dropna().distinct()
     probes = probes.select("*", _host("url").alias("host"), F.slice(_segments("url"), 1, depth).alias("segments"))
     probes = probes.select(*_CAPTURE, "segments", F.explode(_enclosing_hosts(F.col("host"))).alias("host"))
     probes = probes.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("segments"))))
     probes = probes.select(*_CAPTURE, _pattern(F.col("host"), F.slice("segments", 1, F.col("depth"))).alias("pattern"))
-    listed = materialize(look_up(probes, intervals.select(*_ENTRY).distinct(), ["pattern"], "inner"))
+    listed = store(look_up(probes, intervals.select(*_ENTRY).distinct(), ["pattern"], "inner"))
 
     host_length = F.length(F.substring_index("pattern", "/", 1))
     merit = F.struct(host_length, F.length("pattern"), _precedence("action"), "list_name")
