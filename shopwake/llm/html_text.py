@@ -66,7 +66,10 @@ class _Page:
 
         self.excluded = self._furniture()
         self.density_sum = [0.0] * len(nodes)
+        # The nearest article element at or above each node; 0, the body, if there is none.
+        self.article_of = [0] * len(nodes)
         for index, node in enumerate(nodes[1:], 1):
+            self.article_of[index] = index if node.tag == "article" else self.article_of[node.parent]
             if not self.excluded[index]:
                 self.density_sum[node.parent] += self.density[index]
 
@@ -140,7 +143,7 @@ class _Page:
 
     def _whole_article(self, index: int) -> int:
         """The article element around a node, if there is one, so that its headline and short sections stay with it."""
-        return next((outer for outer in self._path(index) if self.nodes[outer].tag == "article"), index)
+        return self.article_of[index] or index
 
     def _continues(self, article: int, part: int) -> bool:
         """A further part has half the article's density sum at least, and is declared as an article if that one is."""
@@ -150,7 +153,7 @@ class _Page:
 
     def _headline_before(self, first: int) -> int | None:
         """The top-level heading that directly precedes undeclared content, which is too short to be dense itself."""
-        if any(self.nodes[index].tag == "article" for index in self._path(first)):
+        if self.article_of[first]:
             return None
         runs = (index for index in range(first - 1, 0, -1) if self.nodes[index].text and not self.excluded[index])
         block = self.nodes[next(runs, 0)].parent

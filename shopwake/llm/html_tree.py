@@ -41,8 +41,10 @@ _FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe".split()
 )
-# A class such as "has-sidebar" describes what is beside its element.
-_QUALIFIERS = frozenset("has no with without".split())
+# A class such as "has-sidebar" or "tag-cookies" does not say what its element is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+# With one of these, as in "post-header", a header belongs to the article rather than to the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -152,7 +154,7 @@ class _TreeBuilder(HTMLParser):
         for name in f"{attributes.get('class', '')} {attributes.get('id', '') if tag not in HEADINGS else ''}".split():
             parts = {word.lower() for word in _NAME_WORDS.findall(name)}
             words |= set() if parts & _QUALIFIERS else parts
-        in_article = self._open_tags["article"] or self._open_tags["main"]
+        in_article = self._open_tags["article"] or self._open_tags["main"] or words & _ARTICLE_WORDS
         return bool(
             tag in _FURNITURE_TAGS
             or attributes.get("role", "").lower() in _FURNITURE_ROLES

@@ -1,4 +1,4 @@
-"""Reference points for a pivot-permutation index of vectors under the cosine."""
+"""The pivots of a permutation index of vectors under the cosine."""
 
 import math
 from dataclasses import dataclass

@@ -12,7 +12,7 @@ from shopwake.llm.phrase_index import PhraseIndex
 from shopwake.llm.pii import replace_personal_data, surrogate_key
 from shopwake.llm.simhash import near_duplicate_groups
 from shopwake.llm.tables import read_table
-from shopwake.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from shopwake.llm.toxicity import DEFAULT_THRESHOLD, rate_toxicity
 from shopwake.llm.warc import page_inventory, read_archives, write_archives
 from shopwake.workspace import new_folder
 
@@ -39,7 +39,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``predicted`` is the verdict at one half, and ``rejected`` that at the threshold of the document's language.
     """
-    judged = judge_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    judged = rate_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
     held_out = _is_held_out().alias("held_out")
     return judged.select("doc_id", held_out, "score", predicted, "lang", "threshold", "rejected")

@@ -91,7 +91,7 @@ class ToxicityModel:
         return F.arrow_udf(scores, "double")(text)
 
 
-def judge_toxicity(documents: DataFrame, labels: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
+def rate_toxicity(documents: DataFrame, labels: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
     """For each row of ``documents (doc_id, text, lang)``: ``doc_id, lang, score, threshold, rejected``.
 
     ``labels (doc_id, toxic)`` calibrate the thresholds, and train the model unless one is given. The score depends on
@@ -106,7 +106,7 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, model: ToxicityModel
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
-    """The rows of ``documents``, with all their columns, that ``judge_toxicity`` does not reject."""
+    """The rows of ``documents``, with all their columns, that ``rate_toxicity`` does not reject."""
     use_small_batches(documents)
     model = model or ToxicityModel.fit(documents, labels)
     labelled = documents.join(sized_for_join(_verdicts(labels)), "doc_id", "left_semi")

@@ -51,7 +51,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return intervals.where((F.col("action") != "remove") & _before(F.col("valid_from"), F.col("valid_to")))
 
 
-def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+def check_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Judge each row of ``captures (page_id, url, fetched_at)`` by the ``validity_intervals`` that held at its fetch.
 
     The result adds ``host``, ``blocked``, and the ``list_name, pattern, action, valid_from, valid_to`` of the entry

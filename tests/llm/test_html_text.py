@@ -22,6 +22,8 @@ LAYOUTS = {
     f"<aside><p>{NOISE}</p></aside></main><footer>{NOISE}</footer>",
     "classes": f'<div class="site-header">Site</div><div class="cookieNotice">{NOISE}</div><div id="post">{STORY}</div>'
     f'<div id="comments"><article><p>{NOISE}</p><p>{NOISE}</p></article></div>',
+    "blog": '<div class="post tag-cookies has-comments"><div class="post-header"><h1>Title</h1></div>'
+    f'<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p></div><ol class="comment-list"><li>{NOISE}</ol>',
     "no hints": f'<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>(c) <a href="/">Site</a></div>',
     "no hints, long notice": f"<div>{LINKS}</div><div>{prose(4, 30)}</div><div>{STORY}</div><div>{prose(5, 20)}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/a>Imprint</a></table>",

@@ -6,7 +6,7 @@ import pytest
 from shopwake.llm.convnet import ConvNet, Texts, Training
 from shopwake.llm.queries import toxicity_scores
 from shopwake.llm.tables import read_table
-from shopwake.llm.toxicity import ToxicityModel, drop_toxic, judge_toxicity, language_thresholds
+from shopwake.llm.toxicity import ToxicityModel, drop_toxic, rate_toxicity, language_thresholds
 from tests.comparison import records, tuples
 from tests.llm.corpus import frame, prose, with_clashing_columns, write_tables
 
@@ -78,7 +78,7 @@ def test_whole_texts_and_odd_rows(spark, model):
     rows = [(1000, None, None), (1001, "", "en"), (1002, long, "en"), (1003, f"{long} «GRUBWORM»", "xx")]
     rows += [(None, "grubworm", None)]
     documents, labels = with_clashing_columns(frame(spark, DOCUMENTS, rows + rows[:1])), frame(spark, LABELS, MARKS)
-    judged = tuples(judge_toxicity(documents, labels, model), "doc_id", "rejected", "score")
+    judged = tuples(rate_toxicity(documents, labels, model), "doc_id", "rejected", "score")
     assert len(judged) == 6 and [doc_id for doc_id, rejected, _ in judged if rejected] == [None, 1003]
     assert judged[1][2] == pytest.approx(judged[3][2]) and all(0 <= row[2] <= 1 for row in judged)
 
@@ -96,6 +96,6 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
 
 
 def test_without_documents_or_labels(spark):
-    assert tuples(judge_toxicity(frame(spark, DOCUMENTS, []), frame(spark, LABELS, MARKS))) == []
-    unlabelled = records(judge_toxicity(frame(spark, DOCUMENTS, TEXTS[:5]), frame(spark, LABELS, [])))
+    assert tuples(rate_toxicity(frame(spark, DOCUMENTS, []), frame(spark, LABELS, MARKS))) == []
+    unlabelled = records(rate_toxicity(frame(spark, DOCUMENTS, TEXTS[:5]), frame(spark, LABELS, [])))
     assert len(unlabelled) == 5 and not any(row["rejected"] for row in unlabelled)

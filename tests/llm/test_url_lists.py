@@ -1,7 +1,7 @@
 import random
 from datetime import datetime, timedelta
 
-from shopwake.llm.url_lists import ACTIONS, judge_captures, validity_intervals
+from shopwake.llm.url_lists import ACTIONS, check_captures, validity_intervals
 from tests.comparison import tuples
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -20,7 +20,7 @@ def intervals_of(spark, entries: list[tuple]):
 
 def judge(spark, entries: list[tuple], captures: list[tuple]) -> list[tuple]:
     rows = frame(spark, CAPTURES, [(number, url, day(fetched)) for number, (url, fetched) in enumerate(captures)])
-    verdicts = judge_captures(with_clashing_columns(rows), intervals_of(spark, entries))
+    verdicts = check_captures(with_clashing_columns(rows), intervals_of(spark, entries))
     return [row[1:] for row in tuples(verdicts, "page_id", "blocked", "pattern")]
 
 
