@@ -134,6 +134,5 @@ def _in_layout_of(written: str, drawn: str) -> str:
     places = [place for place, character in enumerate(written) if character.isalnum()][-len(fresh) :]
     surplus = len(fresh) - len(places) + 1
     for place, character in zip(places, ["".join(fresh[:surplus]), *fresh[surplus:]]):
-        capital = character.upper() if written.isupper() else character.title()
-        result[place] = capital if written[place].isupper() else character
-    return "".join(result)
+        result[place] = character.title() if written[place].isupper() else character
+    return "".join(result).upper() if written.isupper() else "".join(result)
