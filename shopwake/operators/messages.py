@@ -21,10 +21,6 @@ METADATA_PREFIX = "__"
 
 _METADATA = "__op:string,op:string,__source_ts_ms:string,source:struct<ts_ms:string>"
 _ENVELOPE = "struct<before:{image},after:{image},op:string,source:struct<db:string,table:string,ts_ms:string>>"
-
-# What the parser gives for a text field that held a fraction, alone or nested, and for an amount that needs rounding.
-_RESPELLED_TEXT = r'^(-?\d+\.\d|"-?Infinity|[\[{])'
-_ROUNDED_AMOUNT = r"\.\d{3}"
 _HAS_FRACTION = r"\d[.eE][\d.eE+-]++\s*+[,\]}]"
 
 
@@ -51,7 +47,8 @@ def open_messages(messages: DataFrame, table: Table = ORDERS.only(["id"])) -> Da
     )
     is_wrapped = top["after"].isNotNull() | has_key(F.col("payload"), "after")
     opened = _with_fields(parsed, F.when(is_wrapped, wrapped).otherwise(flat)).withColumnRenamed("image", "quick")
-    return _with_fields(opened, F.struct(_with_own_digits(F.col("quick"), table).alias("image"))).select(
+    exact = opened.withColumn("exact", _with_own_digits(F.col("quick"), table))
+    return _with_fields(exact, F.struct(F.col("exact").alias("image"))).select(
         *messages.columns,
         top.isNotNull().alias("is_object"),
         "image",
@@ -144,8 +141,8 @@ def flat_payload(table: Table, op: Column, committed_ms: Column) -> Column:
 
 def _with_own_digits(image: Column, table: Table) -> Column:
     """The quick parse passes fractions through a double. The rare rows in which that could show are read again."""
-    doubts = [image[field.name].rlike(_RESPELLED_TEXT) for field in table.fields if field.type == "string"]
-    doubts += [image[field.name].rlike(_ROUNDED_AMOUNT) for field in table.fields if field.type.startswith("decimal")]
+    doubts = [_may_be_respelled(image[field.name]) for field in table.fields if field.type == "string"]
+    doubts += [_needs_rounding(image[field.name]) for field in table.fields if field.type.startswith("decimal")]
     if not doubts:
         return image
     as_struct = F.transform(
@@ -154,6 +151,15 @@ def _with_own_digits(image: Column, table: Table) -> Column:
     return F.when(reduce(or_, doubts), as_struct[0]).otherwise(image)
 
 
+def _may_be_respelled(text: Column) -> Column:
+    """Whether a parsed text could be, or could enclose, the parser's spelling of a double."""
+    return text.contains("Infinity") | (text.contains(".") & text.rlike(r"^(-?\d+\.\d|[\[{])"))
+
+
+def _needs_rounding(amount: Column) -> Column:
+    return F.instr(amount, ".").between(1, F.octet_length(amount) - 3)
+
+
 def _as_text(columns: Sequence[str]) -> str:
     return ",".join(f"{name}:string" for name in columns)
 

@@ -46,7 +46,7 @@ def test_filter_on_decoded_fields_parses_nothing_again(spark, messy_dir, plan_of
     changes = Folder(spark, messy_dir).changes(REVENUE_INPUTS[0])
     plan = plan_of(changes.where("status = 'PLACED' AND total_amount > 0"))
     second_look, first_parse = (step for step in plan.splitlines() if "from_json" in step)
-    assert "Generate" in first_parse and re.search(r"Generate .*CASE WHEN \(RLIKE\(quick", second_look)
+    assert "Generate" in first_parse and re.search(r"Project .*CASE WHEN \(+Contains\(image", second_look)
     assert plan.count("from_json") == plan_of(changes).count("from_json")
     assert "order_ref" not in plan and "Python" not in plan
 

@@ -1,8 +1,10 @@
 """A small batch must read what it touches, however much state there is, also in a session with no settings."""
 
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from shopwake.catalog import stream_jobs
@@ -23,8 +25,12 @@ def rows_read(spark: SparkSession, job_group: str) -> int:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    return sum(stages.lastStageAttempt(stage).inputRecords() for stage in {key for job in jobs for key in job.stageIds})
+    jobs, rows = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group)), 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Stages that were skipped, and so read nothing, are the first that Spark forgets.
+        with suppress(Py4JJavaError):
+            rows += stages.lastStageAttempt(stage).inputRecords()
+    return rows
 
 
 def cost_of_a_small_batch(spark: SparkSession, folder: Path, name: str, size: int) -> int:
