@@ -1,10 +1,13 @@
 """Small helpers for the array work inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+_Item = TypeVar("_Item")
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by where the last one ends."""
@@ -26,6 +29,19 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def bounded_groups(items: Iterable[_Item], size_of: Callable[[_Item], int], limit: int) -> Iterator[list[_Item]]:
+    """Like ``bounded_slices``, for items that arrive one by one."""
+    group, size = [], 0
+    for item in items:
+        if group and size + size_of(item) > limit:
+            yield group
+            group, size = [], 0
+        group.append(item)
+        size += size_of(item)
+    if group:
+        yield group
+
+
 def as_lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """``values`` cut into lists of these lengths."""
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)

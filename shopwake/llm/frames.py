@@ -8,7 +8,7 @@ from shopwake.session import PLAN_SETTINGS, set_unless_chosen
 from shopwake.workspace import materialize
 
 # A batch is held several times over, in the JVM and in Python, and all of that lies outside the executor's heap.
-_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # Without this, adaptive execution leaves the last stage of a cached plan as it is.
 _CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _MIN_FILE_ROWS, _MAX_FILE_ROWS = 1000, 1_000_000

@@ -27,13 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from shopwake.llm.arrays import as_lists, bounded_slices, expand, flat_lists, offsets_of
+from shopwake.llm.arrays import as_lists, bounded_groups, bounded_slices, expand, flat_lists, offsets_of
 from shopwake.llm.frames import store, use_small_batches
 from shopwake.llm.words import ALPHANUMERIC, chunks, split_words
 from shopwake.operators.joins import look_up
 from shopwake.workspace import materialize
 
-SEGMENT_BYTES = 4 * 1024 * 1024
+SEGMENT_BYTES = 5 * 1024 * 1024
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -120,7 +120,7 @@ class PhraseIndex:
 
 def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
+    for batch in map(pa.concat_batches, bounded_groups(batches, lambda batch: batch.nbytes, segment_bytes)):
         for part in chunks(batch["text"], segment_bytes):
             yield _invert(batch[part], next(numbers))
 

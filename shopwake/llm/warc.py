@@ -3,9 +3,9 @@
 import io
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from typing import BinaryIO, TypeVar
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopwake.files import Location, escape_glob
+from shopwake.llm.arrays import bounded_groups
 from shopwake.llm.frames import sized_for_join, use_small_batches
 from shopwake.llm.warc_format import EMPTY_SKIPPABLE_FRAME, Record, format_archive, format_record, parse_archive
 from shopwake.operators.joins import look_up
@@ -25,9 +26,7 @@ SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
-_BATCH_BYTES = 8 * 1024 * 1024
-
-_Item = TypeVar("_Item")
+_BATCH_BYTES = 2 * 1024 * 1024
 
 _RECORD_SCHEMA = pa.schema(
     {
@@ -68,7 +67,7 @@ def write_archives(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(date, **page) for batch in batches for page in batch.to_pylist())
-        for archived in _in_groups(records, len, archive_bytes):
+        for archived in bounded_groups(records, len, archive_bytes):
             yield pa.record_batch({"archive": pa.array([format_archive(archived)], pa.binary())})
 
     # Spark's text writer copies bytes as they are, to any file system, and commits only one attempt of each task. It
@@ -170,18 +169,5 @@ def _open(name: str) -> BinaryIO:
 
 
 def _record_batches(archive: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
-    for group in _in_groups(records, lambda record: record.length + len(record.payload or b""), _BATCH_BYTES):
+    for group in bounded_groups(records, lambda record: record.length + len(record.payload or b""), _BATCH_BYTES):
         yield pa.RecordBatch.from_pylist([{"archive": archive, **vars(record)} for record in group], _RECORD_SCHEMA)
-
-
-def _in_groups(items: Iterable[_Item], size_of: Callable[[_Item], int], limit: int) -> Iterator[list[_Item]]:
-    """Consecutive items whose sizes add up to ``limit`` at most. A larger one stands alone."""
-    group, size = [], 0
-    for item in items:
-        if group and size + size_of(item) > limit:
-            yield group
-            group, size = [], 0
-        group.append(item)
-        size += size_of(item)
-    if group:
-        yield group
