@@ -46,6 +46,8 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 # With one of these, as in "post-header", a header belongs to the article rather than to the site.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Python refuses to convert numbers of thousands of digits.
+_ENDLESS_CODE_POINT = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -65,7 +67,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, starting with the body. Any input gives a tree."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(_ENDLESS_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     return builder.nodes
 
@@ -121,6 +123,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
+        """Like a browser, drop a tag or comment that never ends. The tokenizer's own recovery takes quadratic time."""
+        if self.rawdata.startswith("<") and self.rawdata != "<":
+            self.rawdata = ""
         super().close()
         self._end_run()
 

@@ -30,6 +30,7 @@ GIVEN_NAMES = {
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*"
 _CREDENTIAL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? ?"""
+_VALUE = r"""[^\s\x00-\x1f"',;]{5,}[0-9A-Za-z]"""
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
@@ -78,8 +79,8 @@ def _token(kind: str, body: str, confirm: Callable[[str], bool] = bool, prefix:
 _RULES = (
     _token("secret", r"[0-9A-Z]{16}", prefix="(?:AKIA|ASIA)"),
     _token("secret", r"[0-9A-Za-z_-]{20,}", prefix="(?:gh[opsu]_|sk_live_|xox[abp]-)"),
-    _Rule("secret", _CREDENTIAL + "=", _CREDENTIAL + r"""= ?["']?([^\s"',;]{5,}[0-9A-Za-z])"""),
-    _Rule("secret", _CREDENTIAL + ":", _CREDENTIAL + r""": ?["']?(?=[^\s0-9]{0,64}[0-9])([^\s"',;]{5,}[0-9A-Za-z])"""),
+    _Rule("secret", _CREDENTIAL + "=", _CREDENTIAL + rf"""= ?["']?({_VALUE})"""),
+    _Rule("secret", _CREDENTIAL + ":", _CREDENTIAL + rf""": ?["']?(?=[^\s0-9]{{0,64}}[0-9])({_VALUE})"""),
     _Rule("email", "@", r"(?<![\w%+-])([\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24})"),
     _token("iban", r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?", lambda iban: iban_remainder(iban) == 1),
     _token("card", r"[0-9]{4}(?:[ -]?[0-9]{4}){3}"),

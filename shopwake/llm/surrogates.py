@@ -102,7 +102,8 @@ def _canonical(kind: str, written: str) -> str:
         return compact[-_SUBSCRIBER_DIGITS:] if len(compact) > _SUBSCRIBER_DIGITS else compact[2:]
     if kind in ("card", "iban", "national_id"):
         return compact
-    return written.lower()
+    # This is the only letter whose lower case has two code points.
+    return written.replace("İ", "I").lower()
 
 
 def _alphabet(character: str) -> str:

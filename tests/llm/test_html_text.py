@@ -54,7 +54,10 @@ def test_finds_the_story(layout):
         ("<p> a \n\t b<i>c</i> <a href=/x>d</a> </p><p> </p>", "a bc d"),
         ("<p><b>never closed<br><p>next<ul><li>one<li>two</ul>tail", "never closed\nnext\none\ntwo\ntail"),
         ("<article><p><a href=/x>only a link</a></p></article>", "only a link"),
-        ("plain < text", "plain < text"),
+        ("plain < text <", "plain < text <"),
+        pytest.param("<p>kept" + "<a " * 50_000, "kept", id="endless tag"),
+        pytest.param("<p>kept" + "<!--" * 50_000, "kept", id="endless comment"),
+        pytest.param(f"a&#{'9' * 5000};b &", "a\ufffdb &", id="endless number"),
         ("</div></p><![odd]>kept<script>cut off", "kept"),
         (f"<nav>{LINKS}</nav>", ""),
     ],

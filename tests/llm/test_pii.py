@@ -72,6 +72,10 @@ def test_neighbouring_numbers_are_told_apart():
     assert kinds == ["phone", "ip_address", "card", "phone"]
 
 
+def test_a_credential_inside_another_is_one_mention():
+    assert mentions(f"password=ghp_{'a1' * 12}.x") == [("secret", "a1" * 12)]
+
+
 def test_check_digits_stay_as_valid_as_they_were():
     assert passes_luhn(stand_in("card", "4111-1111-1111-1111"))
     assert not passes_luhn(stand_in("card", "4111111111111112"))
