@@ -18,7 +18,7 @@ from shopwake.llm.arrays import bounded_slices, offsets_of
 SPACE = 0x20
 
 # Text is worked on in pieces of this size, which bounds the memory of a task whatever the size of its batches.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 512 * 1024
 
 
 def _alphabet(separators: Iterable[int]) -> bytes:
