@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from shopwake.files import Location, OwnFolder
 from shopwake.session import PLAN_SETTINGS, set_unless_chosen
 from shopwake.sinks.partitions import SET_ASIDE
+from shopwake.workspace import collecting_steps
 
 # How long a running job keeps the commits that it has superseded, for reads that began earlier.
 GRACE_SETTING = "spark.shopwake.commitGraceSeconds"
@@ -40,25 +41,37 @@ class Commit:
 
 
 class Retention:
-    """Removes the commits that one run of a job has written, once they have been superseded for the grace period."""
+    """Removes what one run of a job has written, once it has been superseded or finished for the grace period."""
 
     current: ContextVar["Retention"] = ContextVar("retention")
 
-    def __init__(self, spark: SparkSession):
-        self._grace_seconds = float(spark.conf.get(GRACE_SETTING, str(_GRACE_SECONDS)))
+    def __init__(self, spark: SparkSession, grace_seconds: float | None = None):
+        configured = float(spark.conf.get(GRACE_SETTING, str(_GRACE_SECONDS)))
+        self._grace_seconds = configured if grace_seconds is None else grace_seconds
         self._live: dict[str, list[tuple[int, OwnFolder]]] = defaultdict(list)
         self._superseded: deque[tuple[float, OwnFolder]] = deque()
+        self.freed_bytes = 0
 
     @contextmanager
     def in_charge(self) -> Iterator[None]:
-        """Take on the commits that this thread makes in the block, and remove those that are due after it."""
+        """Take on the commits and intermediate tables that this thread makes in the block, then remove what is due."""
         outer = self.current.set(self)
         try:
-            yield
+            with collecting_steps() as steps:
+                yield
         finally:
             self.current.reset(outer)
-        while self._superseded and time.monotonic() >= self._superseded[0][0] + self._grace_seconds:
-            self._superseded.popleft()[1].remove()
+        self._superseded.extend((time.monotonic(), step) for step in steps)
+        self.remove_older_than(self._grace_seconds)
+
+    def remove_older_than(self, seconds: float) -> None:
+        """A folder stays listed until it is gone, so a removal that was interrupted is finished the next time."""
+        while self._superseded and time.monotonic() >= self._superseded[0][0] + seconds:
+            folder = self._superseded[0][1]
+            size = folder.size().bytes
+            folder.remove()
+            self._superseded.popleft()
+            self.freed_bytes += size
 
     def note(self, table_path: str, commit: Commit, folder: OwnFolder) -> None:
         live = self._live[table_path]
@@ -78,7 +91,7 @@ class CommitFolder:
     def live(self) -> list[Commit]:
         """The finished commits that make up the content, oldest first."""
         found: list[Commit] = []
-        for commit in reversed(self._all()):
+        for commit in reversed(self.all()):
             superseded = found and commit.number >= found[-1].since
             if not superseded and Location(self.spark, commit.path).has(_MARKER):
                 found.append(commit)
@@ -87,11 +100,11 @@ class CommitFolder:
     def obsolete(self) -> list[Commit]:
         """The superseded and failed commits. They may be deleted once the reads that began earlier are over."""
         live = self.live()
-        return [commit for commit in self._all() if live and commit < live[-1] and commit not in live]
+        return [commit for commit in self.all() if live and commit < live[-1] and commit not in live]
 
     def commit(self, write: Callable[[str], None], label: str, since: int | None = None) -> Commit:
         """Let ``write`` fill a new folder. With ``since=0`` it replaces everything; without, it adds to it."""
-        number = max((commit.number for commit in self._all()), default=-1) + 1
+        number = max((commit.number for commit in self.all()), default=-1) + 1
         since = number if since is None else since
         path = f"{self.path}/{number:010d}-since-{since:010d}-{label}"
         set_unless_chosen(self.spark, PLAN_SETTINGS)
@@ -102,7 +115,8 @@ class CommitFolder:
             retention.note(self.path, commit, folder)
         return commit
 
-    def _all(self) -> list[Commit]:
+    def all(self) -> list[Commit]:
+        """Every commit that is still stored, whether live, superseded or unfinished."""
         names = filter(None, map(_NAME.fullmatch, self._location.children()))
         return sorted(Commit(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names)
 

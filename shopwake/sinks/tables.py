@@ -91,8 +91,19 @@ class GrowingTable:
         kept, merged = live[:-2], live[-2:]
         while kept and (is_unmerged_bulk(kept[-1]) or size[kept[-1]] <= sum(size[commit] for commit in merged)):
             merged.insert(0, kept.pop())
-        rows = self.merge(self.scan(merged)).repartitionByRange(*self._sort_columns())
-        return [*kept, self.write(rows, _MERGED, merged[0].since)]
+        return [*kept, self._replace(merged, self.merge(self.scan(merged)))]
+
+    def consolidate(self) -> None:
+        """Merge all commits into one, so that no live file holds a superseded row. This rewrites the whole table."""
+        if len(live := self.folder.live()) > 1:
+            self._replace(live, self.merge(self.scan(live)))
+
+    def stored_rows(self) -> DataFrame:
+        """The rows in all of the table's files, current or not."""
+        return self.scan(self.folder.all())
+
+    def _replace(self, newest: Sequence[Commit], rows: DataFrame) -> Commit:
+        return self.write(rows.repartitionByRange(*self._sort_columns()), _MERGED, newest[0].since)
 
     def _sort_columns(self) -> list[str]:
         """The key, and then the next column, by which the rows of a hot key can be divided among tasks."""
@@ -155,6 +166,13 @@ class KeyedTable(GrowingTable):
     def merge(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, [*self.newest_by, _COMMIT])
 
+    def consolidate(self) -> None:
+        """Where the last write always wins, no row can be stale, so the markers of deleted keys go as well."""
+        live = self.folder.live()
+        needless = F.lit(False) if self.newest_by else F.col(DELETED)
+        if len(live) > 1 or not self.scan(live).where(needless).isEmpty():
+            self._replace(live, self.merge(self.scan(live)).where(~needless))
+
 
 class AppendLog(GrowingTable):
     """A log that takes each row once, so it is its own memory across retries, restarts and replays.

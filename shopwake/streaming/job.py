@@ -17,7 +17,7 @@ from shopwake.operators.changelog import having, last_changes, newest_per_key, r
 from shopwake.schema import Table
 from shopwake.session import PLAN_SETTINGS, STATE_STORE_SETTINGS, scheduler_pool, set_unless_chosen
 from shopwake.sinks.commits import Retention
-from shopwake.sinks.tables import KeyedTable
+from shopwake.sinks.tables import GrowingTable, KeyedTable
 from shopwake.sources.folder import Folder
 from shopwake.sources.topics import TopicSource
 from shopwake.streaming.state import StateChange, StateTable, Transform
@@ -63,10 +63,14 @@ class StreamJob(ABC, Generic[Source]):
     def result(self) -> DataFrame:
         """What a reader of the output sees now. The job need not be running, or have run in this session."""
 
+    def has_written(self) -> bool:
+        """Whether the output holds anything from earlier batches."""
+        return bool(Location(self.spark, self.output).children())
+
     def start(self, source: Source, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Process new input and save progress at every ``interval``; with ``None``, stop when the input is used up."""
         is_new = not Location(self.spark, self.progress).exists()
-        if is_new and not self.can_replay and Location(self.spark, self.output).children():
+        if is_new and not self.can_replay and self.has_written():
             raise FileNotFoundError(f"{self.output} was not written with {self.checkpoint}; choose a new output.")
         set_unless_chosen(self.spark, PLAN_SETTINGS | STATE_STORE_SETTINGS)
         writer = self.writer(source).option("checkpointLocation", self.progress)
@@ -91,6 +95,7 @@ class MicroBatchJob(StreamJob[Source]):
         self.watchers: list[Callable[[DataFrame], None]] = []
         self._cached: list[DataFrame] = []
         self._retention = Retention(spark)
+        self._merging_states: dict[str, StateTable] = {}
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -111,13 +116,36 @@ class MicroBatchJob(StreamJob[Source]):
             while self._cached:
                 self._cached.pop().unpersist()
 
+    def clean(self, grace_seconds: float = 0) -> int:
+        """Rid the stopped job's tables of superseded rows, and return how many bytes that has freed.
+
+        Each table is written anew before anything is removed, so an interruption loses nothing. Only the files that
+        this instance has written are removed, and only if they have been superseded or finished for the grace period.
+        """
+        freed_before = self._retention.freed_bytes
+        with self._retention.in_charge():
+            for table in self.tables_to_clean():
+                table.consolidate()
+        self._retention.remove_older_than(grace_seconds)
+        return self._retention.freed_bytes - freed_before
+
+    def tables_to_clean(self) -> list[GrowingTable]:
+        """The state whose rows merge. While a batch awaits its retry there is none: its rows have to stay apart."""
+        begun, finished = (Location(self.spark, f"{self.progress}/{log}").children() for log in ("offsets", "commits"))
+        return list(self._merging_states.values()) if _last_batch(begun) == _last_batch(finished) else []
+
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are read several times until the end of the batch."""
         self._cached.append(rows.persist())
         return rows
 
-    def state(self, name: str, schema: str, key: str, merge: Transform = lambda rows: rows) -> StateTable:
-        return StateTable(self.spark, f"{self.checkpoint}/state/{name}", schema, key, merge, self.cached)
+    def state(self, name: str, schema: str, key: str, merge: Transform | None = None) -> StateTable:
+        """A state table in the checkpoint. Without ``merge``, all of its rows stay as they were added."""
+        path = f"{self.checkpoint}/state/{name}"
+        table = StateTable(self.spark, path, schema, key, merge or (lambda rows: rows), self.cached)
+        if merge:
+            self._merging_states[name] = table
+        return table
 
     def track_rows(self, batch: DataFrame, batch_id: int, table: Table, columns: Sequence[str]) -> StateChange:
         """Keep the last change of each row of ``table`` from a batch of :func:`stacked_logs`.
@@ -179,6 +207,9 @@ class UpsertJob(MicroBatchJob[Source]):
         """The table's rows. A condition on the keys may be given as ``where``, and then reaches the files."""
         return self.table.read(where).drop(*self.hidden)
 
+    def tables_to_clean(self) -> list[GrowingTable]:
+        return [self.table, *super().tables_to_clean()]
+
 
 def stacked_topics(source: TopicSource, tables: Sequence[Table]) -> DataFrame:
     """Several decoded topics as one stream: ``source_table``, ``seq``, ``op`` and the columns of each table."""
@@ -204,3 +235,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("__is_new")
         .drop("__is_new")
     )
+
+
+def _last_batch(log_entries: Sequence[str]) -> int:
+    return max(map(int, filter(str.isdigit, log_entries)), default=-1)

@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,21 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_only_result(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
-    """Materialize what ``compute`` returns, and remove the intermediate tables that it made on the way."""
+@contextmanager
+def collecting_steps() -> Iterator[list[OwnFolder]]:
+    """Yields a list that gains every intermediate table which this thread materializes in the block."""
     steps: list[OwnFolder] = []
     outer = _steps.set(steps)
     try:
-        rows = compute(*arguments)
+        yield steps
     finally:
         _steps.reset(outer)
+
+
+def materialize_only_result(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the intermediate tables that it made on the way."""
+    with collecting_steps() as steps:
+        rows = compute(*arguments)
     result = materialize(rows)
     for step in steps:
         step.remove()
