@@ -27,12 +27,13 @@ from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.kafka import MAX_PARTITIONS, KafkaTopics
 from shopwake.sources.routed import RoutedTopics
 from shopwake.sources.snapshot import ReplayedLogs, SnapshotThenLive
+from shopwake.sources.stored import StoredTopics
 from shopwake.sources.topics import TopicSource
-from shopwake.streaming.capture import BrokerCapture
 from shopwake.streaming.deployment import DOCUMENT_JOBS, document_jobs, run_together
 from shopwake.streaming.freshness import TARGET_SECONDS, FreshnessMonitor
 from shopwake.streaming.job import DEFAULT_INTERVAL, StreamJob, UpsertJob
 from shopwake.streaming.landing import LandedLogs
+from shopwake.streaming.publishing import BrokerCapture
 
 # How a parameter of an entry point is read from the command line, by its annotation.
 _PARAMETER_FORMS = {
@@ -196,6 +197,7 @@ def _add_topic_arguments(parser: ArgumentParser) -> None:
     source.add_argument("--data", help="read a data folder")
     source.add_argument("--kafka", metavar="SERVERS", help="read Kafka topics")
     source.add_argument("--routed", metavar="FOLDER", help="read the output of the change-capture job")
+    source.add_argument("--stored", metavar="FOLDER", help="read the output of stored-capture or snapshot-topics")
     parser.add_argument(
         "--max-partitions",
         type=int,
@@ -227,6 +229,10 @@ def _stream_source(spark: SparkSession, arguments: Namespace) -> TopicSource:
     encoding = {"amounts": arguments.amounts} if arguments.amounts else {}
     if arguments.routed:
         return RoutedTopics(spark, arguments.routed, **encoding)
+    if arguments.stored:
+        if not arguments.amounts:
+            raise SystemExit("--stored needs --amounts: base64 after stored-capture, number after snapshot-topics")
+        return StoredTopics(spark, arguments.stored, arguments.amounts, arguments.batch_limit)
     if arguments.data:
         return FolderStream(spark, arguments.data, max_files_per_trigger=arguments.batch_limit, **encoding)
     limits = {"max_messages_per_trigger": arguments.batch_limit, "max_partitions": arguments.max_partitions}

@@ -9,14 +9,17 @@ from shopwake.functions.json_text import field_types, to_document
 from shopwake.functions.wire import message_key, read_base64_amount, read_integer
 from shopwake.operators.changelog import having, is_delete, union_all
 from shopwake.operators.messages import flat_metadata, flat_payload, image_key, image_text, open_envelopes
-from shopwake.operators.timeline import Timeline, previous
-from shopwake.schema import CREATE, DATABASE, OPS, ORDERS, SNAPSHOT, TABLES, TOPIC_PREFIX, UPDATE, Table
+from shopwake.operators.timeline import Timeline, previous, sum_before
+from shopwake.schema import CREATE, DATABASE, OPS, ORDERS, PARENTS_FIRST, SNAPSHOT, TABLES, TOPIC_PREFIX, UPDATE, Table
 from shopwake.sinks.partitions import save_partitions
 from shopwake.sources.folder import Folder
 from shopwake.workspace import materialize, new_folder
 
 SHOP_TABLES = tuple(table.name for table in TABLES)
 
+# Snapshot messages are numbered from here, far below the seq of any change.
+_FIRST_SNAPSHOT_SEQ = -(2**62)
+
 
 def route_envelopes(records: DataFrame, tables: Sequence[str] = SHOP_TABLES, database: str = DATABASE) -> DataFrame:
     """Turn the envelopes of the allowed tables into flat, keyed messages for one topic per table.
@@ -48,7 +51,7 @@ def route_envelopes(records: DataFrame, tables: Sequence[str] = SHOP_TABLES, dat
     )
 
 
-def snapshot_messages(dump: DataFrame, table: Table) -> DataFrame:
+def snapshot_messages(dump: DataFrame, table: Table, *keep: Column | str) -> DataFrame:
     """One flat message per row of a table export, as a change with op ``r`` committed at ``dumped_at``."""
     op, taken_at = F.lit(SNAPSHOT), F.unix_millis("dumped_at")
     return dump.select(
@@ -58,6 +61,7 @@ def snapshot_messages(dump: DataFrame, table: Table) -> DataFrame:
         op.alias("op"),
         taken_at.alias("source_ts_ms"),
         flat_payload(table, op, taken_at).alias("payload"),
+        *keep,
     )
 
 
@@ -66,6 +70,32 @@ def snapshot_all(dump: Callable[[Table], DataFrame]) -> DataFrame:
     return union_all(snapshot_messages(dump(table), table) for table in TABLES)
 
 
+def ordered_snapshot(dump: Callable[[Table], DataFrame]) -> DataFrame:
+    """The snapshot messages with ``seq`` and ``arrived_at``: parents first, each table by ``created_at`` and id.
+
+    In that order no exported row finds its event-time window closed by another.
+    """
+    arrival = F.col("dumped_at").alias("arrived_at")
+    messages = union_all(
+        snapshot_messages(dump(table), table, F.lit(place).alias("place"), "created_at", arrival)
+        for place, table in enumerate(PARENTS_FIRST)
+    )
+    ranked = Timeline.fit(messages, [], ["place", "created_at", "row_id"]).scan(messages, seq=sum_before(F.lit(1)))
+    return ranked.withColumn("seq", F.zeroifnull("seq") + _FIRST_SNAPSHOT_SEQ)
+
+
+def logged_messages(log: DataFrame, table: Table, since_ms: int | None = None) -> DataFrame:
+    """One flat message per row of a change log that has a commit time, from ``since_ms`` on."""
+    committed_ms = F.col("source_ts_ms")
+    return log.where(committed_ms.isNotNull() if since_ms is None else committed_ms >= since_ms).select(
+        F.lit(table.topic).alias("topic"),
+        "seq",
+        "arrived_at",
+        message_key("id").alias("msg_key"),
+        flat_payload(table, F.col("op"), committed_ms).alias("payload"),
+    )
+
+
 def order_amounts(records: DataFrame) -> DataFrame:
     """The exact amounts of every order envelope, which the capture writes as base64 strings."""
     image, amounts = F.coalesce("after", "before"), ORDERS.only(["unit_price", "total_amount"])

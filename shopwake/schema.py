@@ -118,3 +118,5 @@ ORDERS = Table(
 )
 
 TABLES = (ORDERS, CUSTOMERS, PRODUCTS)
+# The order of a snapshot, in which an order follows the rows that it names.
+PARENTS_FIRST = (CUSTOMERS, PRODUCTS, ORDERS)

@@ -12,7 +12,7 @@ from http import HTTPStatus
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -45,9 +45,8 @@ class SearchIndex:
         self.entries(changes).foreachPartition(self._send_all)
 
     def entries(self, changes: DataFrame) -> DataFrame:
-        """Each row's lines of a request. Its id is its keys joined by ``_``, with times in epoch milliseconds."""
-        times = {column.name for column in changes.schema if isinstance(column.dataType, TimestampType)}
-        doc_id = F.concat_ws("_", *(F.unix_millis(key) if key in times else key for key in self.keys))
+        """Each row's lines of a request."""
+        doc_id = document_id(changes, self.keys)
         document = to_document(F.struct(*changes.drop(DELETED).columns), keep_nulls=False)
         removal = action_line("delete", F.lit(self.name), doc_id)
         upsert = F.concat(action_line("index", F.lit(self.name), doc_id), F.lit("\n"), document)
@@ -81,6 +80,12 @@ class SearchIndex:
             self.send(body)
 
 
+def document_id(documents: DataFrame, keys: Sequence[str]) -> Column:
+    """A document's keys joined by ``_``, with times in epoch milliseconds."""
+    times = {column.name for column in documents.schema if isinstance(column.dataType, TimestampType)}
+    return F.concat_ws("_", *(F.unix_millis(key) if key in times else key for key in keys))
+
+
 def pack(entries: Iterable[bytes], max_bytes: int) -> Iterator[bytes]:
     """Join entries into bodies of ``max_bytes`` at most. A larger entry makes a body of its own."""
     body = bytearray()

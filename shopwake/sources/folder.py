@@ -10,7 +10,7 @@
 The entities are ``order``, ``customer`` and ``product``. Every data set is read under a declared schema.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,8 @@ class Folder(TopicSource):
     spark: SparkSession
     path: str
     amounts: AmountEncoding = AmountEncoding.NUMBER
+    # Whether a few small files of payloads are shuffled to all cores. A reader that parses none has no need of that.
+    spread: bool = field(default=True, kw_only=True)
 
     def messages(self, table: Table) -> DataFrame:
         return self._load_payloads(f"{table.entity}_topic.parquet", MESSAGE_SCHEMA)
@@ -80,7 +82,7 @@ class Folder(TopicSource):
         rows = self._load(name, schema)
         cores = self.spark.sparkContext.defaultParallelism
         size = Location(self.spark, f"{self.path}/{name}").size_of_first(cores)
-        if size.files < cores and _SPREAD_FROM_BYTES < size.bytes < cores * _SPREAD_UP_TO_BYTES:
+        if self.spread and size.files < cores and _SPREAD_FROM_BYTES < size.bytes < cores * _SPREAD_UP_TO_BYTES:
             return rows.repartition(cores, "seq")
         return rows
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from shopwake.functions.wire import AmountEncoding, message_key
 from shopwake.operators.messages import decode, flat_payload
-from shopwake.schema import CUSTOMERS, ORDERS, PRODUCTS, Table
+from shopwake.schema import PARENTS_FIRST, Table
 from shopwake.sources.folder import Folder, file_stream
 from shopwake.sources.topics import TopicSource
 
 _SNAPSHOT_SCHEMA = "row_id bigint, msg_key string, source_ts_ms bigint, payload string, topic string"
 
 # Each table's rows get a range of negative seq, in the order of their ids, so an order follows the rows that it names.
-_PARENTS_FIRST = (CUSTOMERS.name, PRODUCTS.name, ORDERS.name)
+_PARENTS_FIRST = [table.name for table in PARENTS_FIRST]
 _SEQS_PER_TABLE = 2**61
 
 

@@ -14,6 +14,7 @@ from shopwake.functions.times import instant
 from shopwake.operators.changelog import union_all
 from shopwake.plans.dashboards import document_counts, order_counts
 from shopwake.schema import CUSTOMERS, ORDERS
+from shopwake.sinks.search import document_id
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.routed import RoutedTopics
 from shopwake.sources.topics import TopicSource
@@ -21,6 +22,7 @@ from shopwake.streaming.capture import ChangeCapture
 from shopwake.streaming.customer_360 import Customer360
 from shopwake.streaming.enriched_orders import EnrichedOrders
 from shopwake.streaming.job import DEFAULT_INTERVAL, StreamJob, UpsertJob
+from shopwake.streaming.publishing import SnapshotTopics
 from shopwake.streaming.revenue import Revenue5m
 from shopwake.workspace import new_folder
 
@@ -73,6 +75,22 @@ def run_together(jobs: Sequence[StreamJob], source: TopicSource, interval: str |
         raise JobsFailed(failures)
 
 
+def all_documents(jobs: Sequence[UpsertJob]) -> DataFrame:
+    """The tables of several jobs as one, keyed by ``output_name`` and ``doc_id``. Other jobs' columns are null."""
+
+    def labelled(job: UpsertJob) -> DataFrame:
+        rows = job.result()
+        return rows.select(F.lit(job.name).alias("output_name"), document_id(rows, job.keys).alias("doc_id"), "*")
+
+    return union_all(map(labelled, jobs))
+
+
+def before_arrival(messages: DataFrame, moment: datetime) -> Column:
+    """Whether a message precedes the first of ``messages`` that arrived from ``moment`` on; true if none did."""
+    cut = messages.where(F.col("arrived_at") >= instant(moment)).agg(F.min("seq")).first()[0]
+    return F.lit(True) if cut is None else F.col("seq") < cut
+
+
 def run_all_jobs(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -94,6 +112,22 @@ def capture_to_documents(
     return document_counts({job.name: job.result() for job in jobs})
 
 
+def snapshot_then_live_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Start the three outputs from a snapshot of the exports, and keep them current with the changes committed since.
+
+    The topics lie below ``output``, together with the progress of their publisher. So a later run only appends the
+    new changes, and jobs that have lost their ``checkpoint`` replay the same snapshot. Returns every document.
+    """
+    output = output or new_folder(spark, "documents")
+    publisher = SnapshotTopics(spark, f"{output}/{SnapshotTopics.name}")
+    publisher.drain(FolderStream(spark, data_dir))
+    jobs = document_jobs(spark, output, checkpoint)
+    run_together(jobs, publisher.topics, interval=None)
+    return all_documents(jobs)
+
+
 def restart_and_replay(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 5, 5, 12, tzinfo=UTC)
 ) -> DataFrame:
@@ -106,8 +140,7 @@ def restart_and_replay(
     """
     drill = new_folder(spark, "drill")
     topics = {table: Folder(spark, data_dir).messages(table) for table in (ORDERS, CUSTOMERS)}
-    cut = union_all(topics.values()).where(F.col("arrived_at") >= instant(stop_at)).agg(F.min("seq")).first()[0]
-    before_cut = F.lit(True) if cut is None else F.col("seq") < cut
+    before_cut = before_arrival(union_all(topics.values()), stop_at)
 
     def deliver(part: Column) -> None:
         for table, messages in topics.items():

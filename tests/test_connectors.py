@@ -22,7 +22,7 @@ from shopwake.sinks.search import BulkRejected, SearchIndex, pack
 from shopwake.sources.database import Database
 from shopwake.sources.folder import Folder, FolderStream
 from shopwake.sources.kafka import KafkaTopics, as_messages
-from shopwake.streaming.capture import BrokerCapture
+from shopwake.streaming.publishing import BrokerCapture
 from shopwake.streaming.revenue import NetRevenue
 from tests.comparison import tuples
 from tests.shop import at, envelope, millis, order, product

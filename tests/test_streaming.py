@@ -24,19 +24,22 @@ from shopwake.streaming.job import MicroBatchJob
 from shopwake.streaming.mirrors import EvolvingOrdersMirror, OrdersMirror
 from shopwake.streaming.revenue import Revenue5m
 from tests.comparison import assert_as_defined, records, tuples
+from tests.crashes import Crash
 from tests.messy import messy_data
 from tests.shop import Shop, at, customer, flat, message, order, product
 
 JOBS = entry_points()
 RESUMABLE = {name for name, job in JOBS.items() if "checkpoint" in inspect.signature(job).parameters}
-TESTED_APART = {"audit_documents", "run_all_jobs", "stream_land_topics", "stream_revenue_5m_watermarked"}
+TESTED_APART = {
+    "audit_documents",
+    "run_all_jobs",
+    "snapshot_then_live_job",
+    "stream_land_topics",
+    "stream_revenue_5m_watermarked",
+}
 BATCH_INDEPENDENT = sorted(filter(has_definition, RESUMABLE - TESTED_APART))
 
 
-class Crash(Exception):
-    pass
-
-
 class Deployment:
     """A job with a data folder, an output and a checkpoint of its own."""
 
