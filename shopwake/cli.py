@@ -31,7 +31,7 @@ from shopwake.sources.stored import StoredTopics
 from shopwake.sources.topics import TopicSource
 from shopwake.streaming.deployment import DOCUMENT_JOBS, document_jobs, run_together
 from shopwake.streaming.freshness import TARGET_SECONDS, FreshnessMonitor
-from shopwake.streaming.job import DEFAULT_INTERVAL, StreamJob, UpsertJob
+from shopwake.streaming.job import DEFAULT_INTERVAL, MicroBatchJob, StreamJob, UpsertJob
 from shopwake.streaming.landing import LandedLogs
 from shopwake.streaming.publishing import BrokerCapture
 
@@ -70,6 +70,8 @@ def stream(arguments: Namespace) -> None:
         raise SystemExit(f"These jobs read more than topics, so they need --data: {', '.join(unfit)}")
     if BrokerCapture in kinds and not arguments.publish:
         raise SystemExit(f"{BrokerCapture.name} needs --publish")
+    if arguments.clean is not None and not arguments.drain:
+        raise SystemExit("--clean needs --drain")
 
     jobs = [kind(spark, f"{arguments.output}/{kind.name}", f"{arguments.checkpoint}/{kind.name}") for kind in kinds]
     for job in jobs:
@@ -80,6 +82,9 @@ def stream(arguments: Namespace) -> None:
     if arguments.watch:
         FreshnessMonitor(spark, arguments.output).watch([job for job in jobs if type(job) in DOCUMENT_JOBS])
     run_together(jobs, source, None if arguments.drain else arguments.interval)
+    for job in jobs:
+        if arguments.clean is not None and isinstance(job, MicroBatchJob):
+            print(f"{job.name}: {job.clean(arguments.clean)} bytes freed")
 
 
 def snapshot(arguments: Namespace) -> None:
@@ -174,6 +179,12 @@ def _add_stream_arguments(parser: ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches (default: %(default)s)")
     pace.add_argument("--drain", action="store_true", help="stop when the input is used up")
+    parser.add_argument(
+        "--clean",
+        type=float,
+        metavar="SECONDS",
+        help="after --drain, merge each table and remove what this run wrote and has not needed for so long",
+    )
     parser.add_argument("--batch-limit", type=int, help="most files of a data set, or Kafka messages, per batch")
     parser.add_argument(
         "--amounts",

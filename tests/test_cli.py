@@ -10,7 +10,7 @@ from shopwake.plans.dashboards import gold_tier_orders
 from shopwake.schema import CUSTOMERS, ORDERS
 from shopwake.sinks.tables import load_table
 from tests.comparison import tuples
-from tests.shop import at, customer, order
+from tests.shop import at, customer, envelope, order
 
 
 def test_help_lists_every_job(capsys):
@@ -65,6 +65,17 @@ def test_streams_start_from_a_snapshot(spark, shop, tmp_path):
     assert tuples(gold_tier_orders(spark, shop.path, f"{tmp_path}/output"), "order_id") == [(7,)]
 
 
+def test_streams_read_stored_topics_and_clean_up_after_themselves(spark, shop, tmp_path):
+    for change in (order(1, 7), order(2, 7, "u", status="SHIPPED")):
+        shop.deliver({"capture_envelopes": [{**change, "payload": envelope(change, ORDERS)}]})
+    drain = ["stream", "--output", str(tmp_path), "--checkpoint", f"{tmp_path}/saved", "--batch-limit", "1", "--drain"]
+    main([*drain, "--jobs", "stored-capture", "--data", shop.path])
+    stored = ["--stored", f"{tmp_path}/stored-capture", "--amounts", "base64"]
+    main([*drain, "--jobs", "enriched-orders", *stored, "--clean", "0"])
+    in_files = spark.read.parquet(f"{tmp_path}/enriched-orders/*")
+    assert tuples(in_files, "order_id", "status", "total_amount") == [(7, "SHIPPED", 10.0)]
+
+
 def test_watched_streams_have_a_freshness_report(spark, shop, tmp_path, capsys):
     folders = ["--data", shop.topic(ORDERS, order(1, 7)).path, "--output", f"{tmp_path}/output"]
     main(["stream", *folders, "--checkpoint", f"{tmp_path}/saved", "--jobs", "enriched-orders", "--watch", "--drain"])
